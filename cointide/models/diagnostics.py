@@ -1,141 +1,117 @@
 """How far the pooled regimes can be trusted: whether their number fits, and whether they survive a refit."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointide.functions.labels import regime_name
-from cointide.models.kmeans import LEVEL_SPACE, RegimeModel, fit_weighted, squared_distance, weighted_points
+from cointide.models.batched_kmeans import Clusters, Trial, coordinates, fit_together, squared_distances
+from cointide.models.kmeans import LEVEL_SPACE, fit_weighted, weighted_points
 from cointide.models.regimes import STUDY_POINT
-from cointide.operators.columns import compute_once
+from cointide.models.training import sum_over_rows
 from cointide.session import checkpoint, concurrently
 from cointide.settings import REGIME_COUNT, SEED
 from cointide.sources.tables import literal_table
 
-FEATURES = LEVEL_SPACE.features
 SCORES_SCHEMA = (
     "k int, cluster int, centre_level double, centre_interest double, "
     "n_months bigint, cost double, silhouette double, chosen boolean"
 )
+MAX_DRAWS = 10
 
 
 def score_regime_counts(levels: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED) -> DataFrame:
-    """Fit each number of regimes that the points allow, and choose the one with the best mean silhouette.
-
-    The fits run side by side on one cached copy of the points. Two more passes then score all of them together.
-    """
-    spark = levels.sparkSession
+    """Fit each number of regimes that the points allow, and choose the one with the best mean silhouette."""
     with weighted_points(levels, LEVEL_SPACE, STUDY_POINT) as points:
-        fits = concurrently(spark, *[partial(fit_weighted, points, LEVEL_SPACE, k, seed) for k in counts])
-        models = {k: model for k, model in zip(counts, fits) if len(model.centres) == k}
-        clusters, silhouettes = _measure(points, models) if models else ([], {})
-    best = min(silhouettes, key=lambda k: (-silhouettes[k], k), default=None)
+        fits = list(fit_together(points, LEVEL_SPACE, STUDY_POINT, [Trial(k, seed) for k in sorted(counts)]).values())
+        totals = sum_over_rows(points, partial(_silhouette_sums, fits)) if fits else []
+    silhouettes = [float(total / fit.sizes.sum()) for fit, total in zip(fits, totals)]
     rows = [
-        (c.k, c.cluster, *models[c.k].centres[c.cluster], c.n_months, c.cost, silhouettes[c.k], c.k == best)
-        for c in clusters
+        (len(fit.centres), cluster, *centre, int(size), cost, silhouettes[place], bool(place == np.argmax(silhouettes)))
+        for place, fit in enumerate(fits)
+        for cluster, (centre, size, cost) in enumerate(zip(fit.centres, fit.sizes, fit.costs))
     ]
-    return literal_table(spark, rows, SCORES_SCHEMA)
+    return literal_table(levels.sparkSession, rows, SCORES_SCHEMA)
 
 
 def label_stability(levels: DataFrame, n_refits: int = 16, k: int = REGIME_COUNT, seed: int = SEED) -> DataFrame:
     """For each month, the share of refits in which it keeps its pooled regime, and its most frequent other regime.
 
     Every refit has another seed and another bootstrap sample. Whole studies are resampled, as the months of one study
-    are not independent. A refit's clusters are matched one to one with the pooled clusters by their centres.
+    are not independent; a sample that is too small for ``k`` clusters does not count. A refit's clusters are matched
+    one to one with the pooled clusters by their centres.
     """
     levels = checkpoint(levels)
+    trials = [Trial(k, seed + draw, f"weight_{draw}") for draw in range(1, n_refits + 1)]
     with weighted_points(levels, LEVEL_SPACE, STUDY_POINT) as points:
-        samples = [points, *[_bootstrap(points, seed + draw) for draw in range(1, n_refits + 1)]]
-        fits = [partial(fit_weighted, sample, LEVEL_SPACE, k, seed + draw) for draw, sample in enumerate(samples)]
-        pooled, *refits = concurrently(levels.sparkSession, *fits)
-    votes = [F.get(F.lit(_matching(refit, pooled)), refit.nearest(FEATURES)) for refit in refits if refit.centres]
-    tally = [len(votes) - F.array_size(F.array_remove("votes", cluster)) for cluster in range(k)]
-    voted = compute_once(pooled.assign(levels, LEVEL_SPACE), votes=F.array(*votes).cast("array<int>"))
-    tallied = compute_once(
-        voted,
-        n_kept=F.get(F.array(*tally), "cluster"),
-        rivals=F.array(*[F.when(F.col("cluster") != cluster, n).otherwise(0) for cluster, n in enumerate(tally)]),
-    )
-    rival = F.array_position("rivals", F.nullif(F.array_max("rivals"), F.lit(0))).cast("int") - 1
-    return tallied.select(
-        *levels.columns,
-        "cluster",
-        "regime",
-        F.lit(len(votes)).alias("n_refits"),
-        "n_kept",
-        F.try_divide("n_kept", F.lit(len(votes))).alias("stability"),
-        regime_name(rival).alias("rival_regime"),
-    )
-
-
-def _measure(points: DataFrame, models: Mapping[int, RegimeModel]) -> tuple[list[Row], dict[int, float]]:
-    """Size, cost and mean of every model's clusters, and every model's mean silhouette."""
-    memberships = [
-        F.struct(
-            F.lit(k).alias("k"),
-            model.nearest(FEATURES).alias("cluster"),
-            F.least(*[squared_distance(FEATURES, centre) for centre in model.centres]).alias("cost"),
+        samples = points.withColumns({trial.weight: F.col("weight") * _n_draws(trial.seed) for trial in trials})
+        pooled, refits = concurrently(
+            levels.sparkSession,
+            lambda: fit_weighted(points, LEVEL_SPACE, k, seed),
+            lambda: fit_together(samples, LEVEL_SPACE, STUDY_POINT, trials),
         )
-        for k, model in models.items()
-    ]
-    members = points.select("weight", *FEATURES, F.inline(F.array(*memberships)))
-    measured = members.groupBy("k", "cluster").agg(
-        F.sum("weight").alias("n_months"),
-        F.sum(F.col("weight") * F.col("cost")).alias("cost"),
-        F.array(*[_weighted_mean(F.col(feature)) for feature in FEATURES]).alias("mean"),
-    )
-    clusters = sorted(measured.collect())
-
-    def of_own_model(values: Mapping[int, list[Column]]) -> Column:
-        return F.coalesce(*[F.when(F.col("k") == k, F.array(*columns)) for k, columns in values.items()])
-
-    scored = compute_once(
-        members,
-        distances=of_own_model({k: [_mean_distance(c, models[k]) for c in clusters if c.k == k] for k in models}),
-        sizes=of_own_model({k: [F.lit(c.n_months) for c in clusters if c.k == k] for k in models}),
+    matched = [_matched(refit.centres, np.array(pooled.centres)) for refit in refits.values()]
+    labelled = pooled.assign(levels, LEVEL_SPACE).drop(*LEVEL_SPACE.centre_names)
+    voted = labelled.mapInArrow(partial(_count_votes, matched, k), f"{labelled.schema.toDDL()}, n_kept int, rival int")
+    return voted.select(
+        *labelled.columns,
+        F.lit(len(matched)).alias("n_refits"),
+        "n_kept",
+        F.try_divide("n_kept", F.lit(len(matched))).alias("stability"),
+        regime_name("rival").alias("rival_regime"),
     )
-    return clusters, dict(scored.groupBy("k").agg(_weighted_mean(_silhouette())).collect())
-
-
-def _mean_distance(cluster: Row, model: RegimeModel) -> Column:
-    """A row's mean squared distance to a cluster's points, without pairs: that to their mean, plus their variance."""
-    variance = cluster.cost / cluster.n_months - math.dist(cluster.mean, model.centres[cluster.cluster]) ** 2
-    return squared_distance(FEATURES, cluster.mean) + max(variance, 0.0)
-
-
-def _silhouette() -> Column:
-    size, to_own = F.get("sizes", "cluster"), F.get("distances", "cluster")
-    ascending = F.sort_array("distances")
-    outside = F.when(ascending[0] == to_own, ascending[1]).otherwise(ascending[0])
-    inside = F.try_divide(to_own * size, size - 1)
-    return F.coalesce(F.try_divide(outside - inside, F.greatest(outside, inside)), F.lit(0.0))
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(F.col("weight") * value) / F.sum("weight")
+def _silhouette_sums(fits: Sequence[Clusters], batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Each fit's weighted sum of silhouettes under squared distance; a point alone in its cluster scores 0.
 
-
-def _bootstrap(points: DataFrame, seed: int) -> DataFrame:
-    """Resample studies with replacement. Each gets a Poisson(1) count from its hash, so a retried task draws alike."""
-    uniform = F.xxhash64("study_id", F.lit(seed)) / 2.0**64 + 0.5
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    n_draws = sum((uniform > probability).cast("int") for probability in cumulative)
-    return points.withColumn("weight", F.col("weight") * n_draws).where(F.col("weight") > 0)
-
-
-def _matching(refit: RegimeModel, pooled: RegimeModel) -> list[int]:
-    """For each cluster of a refit its pooled cluster, pairing off the closest centres first."""
-    gaps = sorted(
-        (math.dist(centre, other), own, partner)
-        for own, centre in enumerate(refit.centres)
-        for partner, other in enumerate(pooled.centres)
-    )
-    partners: dict[int, int] = {}
-    for _, own, partner in gaps:
-        if own not in partners and partner not in partners.values():
-            partners[own] = partner
-    return [partners.get(own, -1) for own in range(len(refit.centres))]
+    No pairs are needed: the mean squared distance to a cluster's points is that to their mean, plus their variance.
+    """
+    axes, rows, sums = coordinates(batch, LEVEL_SPACE), np.arange(len(batch)), []
+    for fit in fits:
+        own = squared_distances(axes, fit.centres).argmin(axis=0)
+        variances = np.maximum(fit.costs / fit.sizes - ((fit.means - fit.centres) ** 2).sum(axis=1), 0)
+        mean_distances = squared_distances(axes, fit.means) + variances[:, None]
+        inside = mean_distances[own, rows] * (fit.sizes / np.maximum(fit.sizes - 1, 1))[own]
+        mean_distances[own, rows] = np.inf
+        outside = mean_distances.min(axis=0)
+        scores = np.where(fit.sizes[own] > 1, (outside - inside) / np.maximum(outside, inside), 0)
+        sums.append((scores * batch["weight"].to_numpy()).sum())
+    return sums
+
+
+def _n_draws(seed: int) -> Column:
+    """How often a bootstrap sample draws a row's study: Poisson(1) from a hash, so that a retried task draws alike."""
+    probabilities = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_DRAWS))
+    uniform = f"xxhash64(study_id, {seed}) / pow(2, 64) + 0.5"
+    steps = " ".join(f"WHEN {uniform} < {probability}D THEN {count}" for count, probability in enumerate(probabilities))
+    return F.expr(f"CASE {steps} ELSE {MAX_DRAWS} END")
+
+
+def _matched(centres: np.ndarray, pooled: np.ndarray) -> np.ndarray:
+    """A refit's centres in the order of the pooled centres that they stand for, the closest two paired off first."""
+    gaps, ordered = squared_distances(pooled.T, centres), np.empty_like(pooled)
+    for _ in pooled:
+        own, partner = np.unravel_index(gaps.argmin(), gaps.shape)
+        ordered[partner] = centres[own]
+        gaps[own, :] = gaps[:, partner] = np.inf
+    return ordered
+
+
+def _count_votes(matched: Sequence[np.ndarray], k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add how many refits agree with a row's cluster, and the cluster that most of the others name; -1 if none."""
+    for batch in batches:
+        axes, rows, own = coordinates(batch, LEVEL_SPACE), np.arange(len(batch)), batch["cluster"].to_numpy()
+        votes = np.zeros((k, len(batch)), dtype=np.int32)
+        for centres in matched:
+            votes[squared_distances(axes, centres).argmin(axis=0), rows] += 1
+        n_kept = votes[own, rows]
+        votes[own, rows] = 0
+        rival = np.where(votes.any(axis=0), votes.argmax(axis=0), -1).astype(np.int32)
+        yield batch.append_column("n_kept", pa.array(n_kept)).append_column("rival", pa.array(rival))

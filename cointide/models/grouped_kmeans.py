@@ -5,7 +5,6 @@ Lloyd's algorithm on all groups of an Arrow batch at once.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -15,31 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cointide.functions.labels import regime_name
+from cointide.models import lloyd
 from cointide.models.kmeans import Space, fit_weighted
 from cointide.models.training import training_layout
-from cointide.settings import MAX_ROUNDS, REGIME_COUNT, SEED
+from cointide.settings import REGIME_COUNT, SEED
 
 MAX_POINTS_IN_TASK = 200_000
 
 
-@dataclass(frozen=True)
-class Groups:
-    """The distinct points of several groups, one group after another and ascending within each."""
-
-    points: np.ndarray
-    weights: np.ndarray
-    group: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-
 def cluster_from_quantiles(months: DataFrame, key: str, space: Space, k: int = REGIME_COUNT) -> DataFrame:
     """Cluster each group from a start without chance: centres evenly spaced through its sorted points.
 
     ``months`` has one row per ``key`` and calendar month, which bounds a group. A centre that loses all its points
     stays where it is, and gets no cluster number unless it wins some back.
     """
-    start = partial(_quantile_start, k=k)
+    start = partial(lloyd.quantile_start, k=k)
     return _cluster_in_tasks(months.withColumn("weight", F.lit(1)), key, space, start, refill=False).drop("weight")
 
 
@@ -57,7 +46,7 @@ def cluster_from_seed(
     gets a distributed fit of its own.
     """
     large = [row[0] for row in points.groupBy(key).count().where(F.col("count") > max_points_in_task).collect()]
-    start = partial(_seeded_start, k=k, seed=seed)
+    start = partial(lloyd.seeded_start, k=k, seed=seed)
     parts = [_cluster_in_tasks(points.where(~F.col(key).isin(large)), key, space, start, refill=True)]
     for value in large:
         group = points.where(F.col(key) == value)
@@ -68,7 +57,7 @@ def cluster_from_seed(
 
 
 def _cluster_in_tasks(
-    points: DataFrame, key: str, space: Space, start: Callable[[Groups], np.ndarray], refill: bool
+    points: DataFrame, key: str, space: Space, start: Callable[[lloyd.Groups], np.ndarray], refill: bool
 ) -> DataFrame:
     features, centre_names = space.features, space.centre_names
     member = [*features, *[name for name in points.columns if name != key and name not in features]]
@@ -80,92 +69,13 @@ def _cluster_in_tasks(
             members = batch["members"].flatten()
             group = np.repeat(np.arange(batch.num_rows), batch["members"].value_lengths())
             coordinates = np.column_stack([members.field(name).to_numpy() for name in features])
-            groups, distinct_at = _distinct_points(coordinates, members.field("weight").to_numpy(), group)
-            labels, centres, n_rounds = _lloyd(groups, start(groups), refill)
+            groups, distinct_at = lloyd.distinct_points(coordinates, members.field("weight").to_numpy(), group)
+            labels, centres, n_rounds = lloyd.run_rounds(groups, start(groups), refill)
             own = (group, labels[distinct_at])
-            found = [_cluster_numbers(groups, labels, centres)[own], *centres[own].T, n_rounds[group]]
+            found = [lloyd.cluster_numbers(groups, labels, centres)[own], *centres[own].T, n_rounds[group]]
             yield pa.record_batch([batch[key].take(group), *members.flatten(), *found], names=schema.names)
 
     packed = points.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
     return packed.mapInArrow(cluster_batches, schema).select(
         *points.columns, "cluster", regime_name("cluster").alias("regime"), *centre_names, "n_rounds"
     )
-
-
-def _distinct_points(points: np.ndarray, weights: np.ndarray, group: np.ndarray) -> tuple[Groups, np.ndarray]:
-    """Merge the equal neighbours of sorted points, and say where each point went."""
-    is_new = np.r_[True, (group[1:] != group[:-1]) | (points[1:] != points[:-1]).any(axis=1)]
-    distinct_at = np.cumsum(is_new) - 1
-    sizes = np.bincount(group[is_new])
-    merged = Groups(points[is_new], np.bincount(distinct_at, weights), group[is_new], np.cumsum(sizes) - sizes, sizes)
-    return merged, distinct_at
-
-
-def _quantile_start(groups: Groups, k: int) -> np.ndarray:
-    """Centres as (group, centre, axis). Those that a small group cannot fill lie at infinity."""
-    n, j = groups.sizes[:, None], np.arange(k)
-    positions = np.minimum((2 * j + 1) * n // (2 * np.minimum(n, k)), n - 1)
-    return np.where((j < n)[:, :, None], groups.points[groups.starts[:, None] + positions], np.inf)
-
-
-def _seeded_start(groups: Groups, k: int, seed: int) -> np.ndarray:
-    """Draw each next centre with odds in proportion to weight times squared distance from the centres so far.
-
-    The draw is a race: the point with the smallest exponential time divided by its odds wins. Times depend only on a
-    point's place in its group, so a group's result does not depend on which others share its batch.
-    """
-    times = np.random.default_rng(seed).exponential(size=(groups.sizes.max(), k))
-    place = np.arange(len(groups.group)) - groups.starts[groups.group]
-    centres = np.full((len(groups.sizes), k, groups.points.shape[1]), np.inf)
-    odds = groups.weights
-    for j in range(k):
-        winners = np.lexsort((-odds / times[place, j], groups.group))[groups.starts]
-        centres[groups.sizes > j, j] = groups.points[winners[groups.sizes > j]]
-        odds = groups.weights * _squared_distances(groups, centres).min(axis=1)
-    return centres
-
-
-def _lloyd(groups: Groups, centres: np.ndarray, refill: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's centre, the final centres, and the round after which each group stopped changing."""
-    n_rounds = np.full(len(groups.sizes), MAX_ROUNDS, dtype=np.int32)
-    labels = _assign(groups, centres, refill)
-    for round_no in range(1, MAX_ROUNDS + 1):
-        mass = _sum_by_centre(groups, labels, centres, groups.weights)[:, :, None]
-        sums = np.dstack([_sum_by_centre(groups, labels, centres, groups.weights * axis) for axis in groups.points.T])
-        centres = np.divide(sums, mass, out=centres, where=mass > 0)
-        before, labels = labels, _assign(groups, centres, refill)
-        settled = np.logical_and.reduceat(labels == before, groups.starts)
-        n_rounds[settled] = np.minimum(n_rounds[settled], round_no)
-        if settled.all():
-            break
-    return labels, centres, n_rounds
-
-
-def _assign(groups: Groups, centres: np.ndarray, refill: bool) -> np.ndarray:
-    """Each point's nearest centre. With ``refill``, a centre without points takes the worst-served one to spare."""
-    distances = _squared_distances(groups, centres)
-    labels = distances.argmin(axis=1)
-    if refill:
-        is_idle = (_sum_by_centre(groups, labels, centres, groups.weights) == 0) & np.isfinite(centres[:, :, 0])
-        for group, idle in zip(*np.nonzero(is_idle)):
-            span = slice(groups.starts[group], groups.starts[group] + groups.sizes[group])
-            has_company = np.bincount(labels[span])[labels[span]] > 1
-            labels[span][np.where(has_company, distances[span].min(axis=1), -1).argmax()] = idle
-    return labels
-
-
-def _cluster_numbers(groups: Groups, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Number the centres that have points from 0, in ascending order of their coordinates."""
-    is_idle = _sum_by_centre(groups, labels, centres, groups.weights) == 0
-    order = np.lexsort([*np.moveaxis(centres, 2, 0)[::-1], is_idle])
-    return order.argsort(axis=1).astype(np.int32)
-
-
-def _squared_distances(groups: Groups, centres: np.ndarray) -> np.ndarray:
-    axes = range(groups.points.shape[1])
-    return sum((np.repeat(centres[:, :, axis], groups.sizes, 0) - groups.points[:, [axis]]) ** 2 for axis in axes)
-
-
-def _sum_by_centre(groups: Groups, labels: np.ndarray, centres: np.ndarray, values: np.ndarray) -> np.ndarray:
-    n_groups, k, _ = centres.shape
-    return np.bincount(groups.group * k + labels, values, n_groups * k).reshape(n_groups, k)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cointide.functions.dates import month_number
 from cointide.functions.labels import regime_name
-from cointide.models.training import training_layout
+from cointide.models.training import sum_over_rows, training_layout
 from cointide.settings import REGIME_NAMES
 from cointide.sources.tables import literal_table
 
@@ -88,10 +88,10 @@ class RegimeChain:
     def updated(self, evidence: Evidence) -> "RegimeChain":
         """The chain that best explains the evidence."""
         starts = evidence.starts + PSEUDO_COUNT
-        moves = evidence.moves.reshape(self.transitions.shape) + PSEUDO_COUNT
+        moves = evidence.moves + PSEUDO_COUNT
         visits = evidence.visits[:, None] + PSEUDO_COUNT
-        means = (evidence.sums.reshape(self.means.shape) + PSEUDO_COUNT * self.means) / visits
-        squares = (evidence.squares.reshape(self.means.shape) + PSEUDO_COUNT * self.means**2) / visits
+        means = (evidence.sums + PSEUDO_COUNT * self.means) / visits
+        squares = (evidence.squares + PSEUDO_COUNT * self.means**2) / visits
         variances = np.maximum(squares - means**2, MIN_VARIANCE)
         return RegimeChain(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), means, variances)
 
@@ -123,14 +123,13 @@ def fit_chain(
     sequences: DataFrame, n_states: int = len(REGIME_NAMES), max_rounds: int = 30, tolerance: float = 1e-3
 ) -> RegimeChain:
     """Fit a chain to ``study_sequences``, until the log-likelihood per month gains less than ``tolerance``."""
-    schema = ", ".join(f"{name} array<double>" for name in Evidence._fields)
     with training_layout(sequences, ["study_id"], STUDIES_PER_PARTITION) as sequences:
         chain, fit = _initial_chain(sequences, n_states), -np.inf
         for _ in range(max_rounds):
-            per_partition = sequences.mapInArrow(partial(_gather_evidence, chain), schema).collect()
-            if not per_partition:
+            totals = sum_over_rows(sequences, partial(_evidence, chain))
+            if not totals:
                 break
-            evidence = _total(per_partition)
+            evidence = Evidence(*totals)
             chain, fit_before, fit = chain.updated(evidence), fit, evidence.log_likelihood[0] / evidence.visits.sum()
             if fit - fit_before < tolerance:
                 break
@@ -186,13 +185,8 @@ def _initial_chain(sequences: DataFrame, n_states: int) -> RegimeChain:
     return RegimeChain(uniform, 0.8 * np.eye(n_states) + 0.2 * uniform, means, variances)
 
 
-def _gather_evidence(chain: RegimeChain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := [chain.infer(*_observations(batch))[1] for batch in batches]:
-        yield pa.record_batch({name: [values.ravel()] for name, values in _total(parts)._asdict().items()})
-
-
-def _total(parts: Sequence[Sequence]) -> Evidence:
-    return Evidence(*[np.sum(values, axis=0) for values in zip(*parts)])
+def _evidence(chain: RegimeChain, batch: pa.RecordBatch) -> Evidence:
+    return chain.infer(*_observations(batch))[1]
 
 
 def _observations(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,11 @@
-"""Laying out training rows so that a fit is fast and repeatable."""
+"""Laying out training rows so that a fit is fast and repeatable, and passing over them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -35,3 +37,18 @@ def training_layout(
         yield laid_out
     finally:
         laid_out.unpersist()
+
+
+def sum_over_rows(laid_out: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add up the small arrays that ``measure`` gives for each batch of a ``training_layout``; none if it has no rows.
+
+    Each partition sends back one set of sums, and a layout has at most ``MAX_PARTITIONS`` partitions.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if totals := [np.sum(parts, axis=0) for parts in zip(*map(measure, batches))]:
+            shapes = pa.array([[total.shape for total in totals]], pa.list_(pa.list_(pa.int64())))
+            yield pa.record_batch({"shapes": shapes, "sums": [[total.ravel().astype(float) for total in totals]]})
+
+    partitions = laid_out.mapInArrow(sum_partition, "shapes array<array<bigint>>, sums array<array<double>>").collect()
+    return [np.sum(parts, axis=0) for parts in zip(*[map(np.reshape, row.sums, row.shapes) for row in partitions])]

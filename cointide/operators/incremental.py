@@ -41,7 +41,8 @@ class CurrentCloses:
         self.table = MergeTable(spark, f"{folder}/current_closes", self.SCHEMA, key, by_month, self._combine)
 
     def apply(self, raw: DataFrame) -> None:
-        self.table.merge(self._combine(readable_closes(raw).withColumn("first_loaded_at", F.col("loaded_at"))))
+        closes = readable_closes(raw).withColumn("first_loaded_at", F.col("loaded_at"))
+        self.table.merge(checkpoint(self._combine(closes)))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,9 @@ class CurrentInterest:
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """Merge in raw export lines, and return the terms and months that they state."""
-        return self.table.merge(newest_interest(typed_interest(raw))).select(*TERM_MONTH)
+        stated = checkpoint(newest_interest(typed_interest(raw)))
+        self.table.merge(stated)
+        return stated.select(*TERM_MONTH)
 
 
 class PriceBoard:
@@ -84,7 +87,7 @@ class PriceBoard:
 
     def apply(self, raw: DataFrame) -> None:
         as_record = {"record_high": F.col("close_price"), "record_at": F.col("quoted_at")}
-        self.table.merge(self._combine(readable_closes(raw).withColumns(as_record)))
+        self.table.merge(checkpoint(self._combine(readable_closes(raw).withColumns(as_record))))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -102,9 +105,10 @@ class QuoteLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = AppendTable(spark, f"{folder}/quotes", self.SCHEMA, QUOTE_KEY, Partitioning.by_month("trade_date"))
 
-    def apply(self, raw: DataFrame) -> DataFrame:
-        """Append the batch's new quotes, and return all of its quotes."""
-        return self.table.append_new(distinct_quotes(raw))
+    def apply(self, raw: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Append the batch's new quotes. Returns all of its quotes, and the monthly partitions that they fall into."""
+        quotes = checkpoint(distinct_quotes(raw))
+        return quotes, self.table.append_new(quotes)
 
 
 class MonthlyPrices:
@@ -120,21 +124,20 @@ class MonthlyPrices:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_year = Partitioning.by_year("month_start")
+        by_month = Partitioning.by_month("month_start")
         self.quotes = QuoteLog(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/monthly_prices", self.SCHEMA, SYMBOL_MONTH, by_year)
+        self.table = MergeTable(spark, f"{folder}/monthly_prices", self.SCHEMA, SYMBOL_MONTH, by_month)
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """Take in raw price rows, and return each month that they name with its old and new count and mean.
 
         ``change_kind`` is ``inserted``, ``updated``, or null for a month that gained no quote and was left as it is.
         """
-        log = self.quotes.table
-        arrived = self.quotes.apply(raw)
+        arrived, months = self.quotes.apply(raw)
         named = arrived.select("symbol", month_of("trade_date").alias("month_start")).distinct()
-        logged = log.read(log.partitioning.values_in(arrived)).withColumn("month_start", month_of("trade_date"))
+        logged = self.quotes.table.read(months).withColumn("month_start", month_of("trade_date"))
         new = monthly_prices(logged.join(named, SYMBOL_MONTH, "semi")).drop("n_days", "first_day_price")
-        old = self.table.read(self.table.partitioning.values_in(named)).select(
+        old = self.table.read(months).select(
             *SYMBOL_MONTH, *[F.col(name).alias(f"old_{name}") for name in ("n_prices", "avg_close_price")]
         )
         grew = F.col("n_prices") > F.col("old_n_prices")
@@ -158,15 +161,12 @@ class AlignedStudies:
 
     def apply(self, raw_prices: DataFrame, raw_interest: DataFrame) -> None:
         """Take in a batch of each source, either of which may be empty, and realign the months that they name."""
-        price_months, interest_months = concurrently(
+        repriced, restated = concurrently(
             self.table.spark, lambda: self.prices.apply(raw_prices), lambda: self.interest.apply(raw_interest)
         )
-        prices = _flag(self.prices.table.read(), price_months.select(*SYMBOL_MONTH), "price_arrived")
-        interest = _flag(self.interest.table.read(), interest_months, "interest_arrived")
-        revised = align(self.studies, prices, interest).where(F.col("price_arrived") | F.col("interest_arrived"))
-        self.table.merge(revised.select("study_id", "month_start", "avg_close_price", "interest"))
-
-
-def _flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a column that is true for the rows with one of ``keys``, else null."""
-    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")
+        prices, interest = self.prices.table, self.interest.table.read()
+        other_prices = prices.read(prices.partitioning.values_in(restated)).join(repriced, SYMBOL_MONTH, "anti")
+        by_price = align(self.studies, repriced, interest)
+        by_interest = align(self.studies, other_prices, interest.join(restated, TERM_MONTH, "semi"))
+        columns = ["study_id", "month_start", "avg_close_price", "interest"]
+        self.table.merge(checkpoint(by_price.select(*columns).unionByName(by_interest.select(*columns))))

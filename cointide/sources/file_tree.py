@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from cointide.functions.paths import decode_uri
 from cointide.operators.joins import broadcast_if_small
-from cointide.session import checkpoint
+from cointide.session import checkpoint, session_with
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table, literal_table
 
 LINES_SCHEMA = "file_uri string, n_bytes bigint, split_start bigint, line string"
 BLOCK_BYTES = 128 * 1024 * 1024
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class LoadedFiles(NamedTuple):
@@ -61,8 +62,12 @@ class FileTree:
         return _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)
 
     def arriving_lines(self, max_bytes_per_batch: int) -> DataFrame:
-        """``lines`` as a stream, in which each file appears once and whole."""
-        reader = self.spark.readStream.options(**self._options, maxBytesPerTrigger=max_bytes_per_batch)
+        """``lines`` as a stream, in which each file appears once and whole.
+
+        Listing is limited to one task per core; by default Spark would start one for every file of a batch.
+        """
+        session = session_with(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
+        reader = session.readStream.options(**self._options, maxBytesPerTrigger=max_bytes_per_batch)
         return _non_empty_lines(reader.text(self._root))
 
     def heads(self, lines: DataFrame | None = None) -> DataFrame:

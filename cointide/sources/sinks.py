@@ -42,8 +42,9 @@ def save_csv(rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequ
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``save_csv`` wrote. CSV cannot tell an empty text from a null; both come back as null."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read headed CSV files, failing on a header or value that does not fit. Empty texts come back as null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(**CSV_OPTIONS).schema(schema)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST").select(*schema.names)
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cointide.session import checkpoint
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
 
@@ -74,17 +73,16 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that only gains rows, each key once."""
 
-    def append_new(self, rows: DataFrame) -> DataFrame:
-        """Append those of ``rows``, one per key, that the table lacks. Returns all of ``rows``, checkpointed.
+    def append_new(self, rows: DataFrame) -> list[int]:
+        """Append those of the checkpointed ``rows``, one per key, that the table lacks. Returns the rows' partitions.
 
         Each call writes subfolders of its own, so nothing stored is rewritten and the leftovers of a failed call are
         never committed by a later one.
         """
-        rows = checkpoint(rows)
         if touched := self.partitioning.values_in(rows):
             new = rows.join(self.read(touched), list(self.keys), "anti")
             self._write_partitions(new.withColumn("part_append", F.lit(f"a{uuid.uuid4().hex}")), "part_append")
-        return rows
+        return touched
 
 
 @dataclass(frozen=True)
@@ -103,9 +101,8 @@ class MergeTable(StoredTable):
         self._publish_pending()
         return super().read(partitions)
 
-    def merge(self, changes: DataFrame) -> DataFrame:
-        """Merge in ``changes``, one row per key. Returns them, checkpointed."""
-        changes = checkpoint(changes)
+    def merge(self, changes: DataFrame) -> None:
+        """Merge in the checkpointed ``changes``, one row per key."""
         touched = self.partitioning.values_in(changes)
         self._publish_pending()
         if self._holds_any(touched):
@@ -114,7 +111,6 @@ class MergeTable(StoredTable):
             self._publish_pending()
         elif touched:
             self._write_partitions(changes)
-        return changes
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.combine:

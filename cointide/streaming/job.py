@@ -14,9 +14,9 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``landing_dir``, oldest first, with the schema of ``table``."""
+    """The rows of the Parquet files that arrive below ``landing_dir``, oldest first, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(str(landing_dir))
+    return reader.parquet(str(landing_dir), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,8 @@ def regime_scoring_job(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         quotes = distinct_quotes(batch).withColumn("month_start", month_of("trade_date"))
-        scores.append_new(model.assign(quotes.join(by_month, "month_start").select(*key, "interest"), QUOTE_SPACE))
+        points = quotes.join(by_month, "month_start").select(*key, "interest")
+        scores.append_new(checkpoint(model.assign(points, QUOTE_SPACE)))
 
     closes = of_symbol(feed, symbol).select("symbol", "date_text", "close_text")
     return StreamJob(closes, folder, apply_batch, scores.read)
