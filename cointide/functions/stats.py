@@ -9,12 +9,16 @@ MIN_PAIRS = 3
 
 
 def mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean, kept within the values' range.
+    """Aggregate: a mean that does not depend on the order of the rows.
 
-    A plain average of thirty times 0.1 is not exactly 0.1, which would give a pegged coin tiny price changes and a
-    meaningless correlation.
+    A plain average rounds after every addition. Two coins with the same prices would then not tie, and a coin pegged
+    at 0.1 would show tiny price changes. Here each value is split into two halves of 26 bits (Veltkamp's method), whose
+    sums are exact for millions of values of similar size.
     """
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    value = as_column(value).cast("double")
+    scaled = value * (2.0**27 + 1)
+    upper_half = F.nanvl(scaled - (scaled - value), value)
+    return F.avg(upper_half) + F.avg(F.nanvl(value - upper_half, F.lit(0.0)))
 
 
 def varies(value: ColumnOrName, over: WindowSpec | None = None) -> Column:

@@ -18,6 +18,7 @@ from cointide.models.training import sum_over_rows
 from cointide.settings import MAX_ROUNDS
 
 START_SAMPLE_POINTS = 2000
+START_DRAWS = 4
 TOLERANCE = 1e-4
 
 
@@ -81,14 +82,17 @@ def _starts(
     weights = [F.sum(name).alias(name) for name in {trial.weight for trial in trials}]
     distinct = points.groupBy(*space.features).agg(F.min(F.xxhash64(*identity)).alias("lot"), *weights)
     sample = distinct.orderBy("lot").limit(START_SAMPLE_POINTS).toArrow()
-    starts = {}
-    for trial in trials:
-        counted = sample.filter(sample[trial.weight].to_numpy() > 0)
-        if len(counted) >= trial.k:
-            one_group = np.zeros(len(counted), dtype=int)
-            group, _ = lloyd.distinct_points(coordinates(counted, space).T, counted[trial.weight].to_numpy(), one_group)
-            starts[trial] = _ascending(lloyd.seeded_start(group, trial.k, trial.seed)[0])
-    return starts
+    counted = {trial: sample.filter(sample[trial.weight].to_numpy() > 0) for trial in trials}
+    return {trial: _best_start(rows, space, trial) for trial, rows in counted.items() if len(rows) >= trial.k}
+
+
+def _best_start(sample: pa.Table, space: Space, trial: Trial) -> np.ndarray:
+    """The cheapest of a few draws. One unlucky draw would make a good ``k`` or a stable regime look poor."""
+    axes, weights = coordinates(sample, space), sample[trial.weight].to_numpy()
+    group, _ = lloyd.distinct_points(axes.T, weights, np.zeros(len(sample), dtype=int))
+    seeds = range(trial.seed * START_DRAWS, (trial.seed + 1) * START_DRAWS)
+    draws = [lloyd.seeded_start(group, trial.k, seed)[0] for seed in seeds]
+    return _ascending(min(draws, key=lambda centres: squared_distances(axes, centres).min(axis=0) @ weights))
 
 
 def _cluster_sums(space: Space, centres_by_trial: dict[Trial, np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:

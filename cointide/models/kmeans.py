@@ -20,6 +20,7 @@ from cointide.sources.tables import literal_table
 
 MODEL_TABLE = "regime_model"
 MODEL_SCHEMA = "cluster int, centre array<double>, n_rounds int"
+GLIMPSE_ROWS = 200
 MAX_RESTARTS = 10
 
 
@@ -98,14 +99,15 @@ def fit_weighted(
 ) -> RegimeModel:
     """Fit ``k`` clusters to ``weighted_points``; fewer only if there are fewer distinct points.
 
-    MLlib's sampled start can miss points that lie close together and so end with too few clusters. Such a fit is
-    repeated from ``k`` distinct points.
+    MLlib fails on a single distinct point, and its sampled start can miss points that lie close together. So if the
+    first rows show too few distinct points, or the fit ends with too few clusters, it is made on the distinct points
+    and started from ``k`` of them.
     """
-    if points.isEmpty():
+    glimpse = set(points.select(*space.features).take(GLIMPSE_ROWS))
+    if not glimpse:
         return RegimeModel((), 0)
     estimator = KMeans(k=k, seed=seed, maxIter=max_rounds, weightCol="weight")
-    model = _fit(estimator, points, space)
-    if len(model.centres) == k:
+    if len(glimpse) > k and len((model := _fit(estimator, points, space)).centres) == k:
         return model
     distinct = points.groupBy(*space.features).agg(F.sum("weight").alias("weight"))
     with training_layout(distinct, space.features) as distinct:

@@ -51,7 +51,7 @@ quotes AS (SELECT DISTINCT symbol, quoted_at, close_price, quoted_at::DATE AS tr
 daily AS (SELECT symbol, trade_date, count(*) AS n_prices, avg(close_price) AS avg_close_price FROM quotes GROUP BY ALL),
 monthly AS (
     SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start, count(*) AS n_prices,
-           count(DISTINCT trade_date) AS n_days, avg(close_price) AS avg_close_price,
+           count(DISTINCT trade_date) AS n_days, avg(close_price ORDER BY close_price) AS avg_close_price,
            avg(close_price) FILTER (day(trade_date) = 1) AS first_day_price
     FROM quotes GROUP BY ALL),
 changes AS (

@@ -16,8 +16,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def catalog_tree(tree: FileTree) -> DataFrame:
     """The layout, number of data lines and size of every file in a folder tree."""
     line_counts = tree.lines().groupBy("file_uri").agg(F.count("*").alias("n_lines"))
-    outlines = tree.paths().join(tree.heads().join(line_counts, "file_uri"), "file_path", "left")
-    return _recognise(outlines.fillna({"n_bytes": 0}))
+    outlines = tree.heads().drop("n_bytes").join(line_counts, "file_uri")
+    return _recognise(tree.sizes().join(outlines, "file_path", "left"))
 
 
 def catalog_archive(files: DataFrame) -> DataFrame:

@@ -57,6 +57,15 @@ class FileTree:
         listing = literal_table(self.spark, zip(uris), "file_uri string")
         return listing.select(self._relative_path().alias("file_path"))
 
+    def sizes(self) -> DataFrame:
+        """Each file's ``file_path`` and ``n_bytes``. No contents are read."""
+        if not self._exists:
+            return empty_table(self.spark, "file_path string, n_bytes bigint")
+        found = self.spark.read.options(**self._options).format("binaryFile").load(self._root)
+        sized = found.select(F.col("_metadata.file_path").alias("file_uri"), F.col("length").alias("n_bytes"))
+        non_empty = sized.select(self._relative_path().alias("file_path"), "n_bytes")
+        return self.paths().join(non_empty, "file_path", "left").fillna(0)
+
     def lines(self) -> DataFrame:
         """Every non-empty line, without its line end and without a file's leading byte-order mark."""
         return _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)

@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,18 @@ from cointide.sources.tables import SCHEMAS, literal_table
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+def stopping_in(owner: type, method: str) -> AbstractContextManager:
+    return mock.patch.object(owner, method, side_effect=Stop)
+
+
+def data_files_in(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def price_row(symbol: str, date_text: str | None, close_text: str | None, loaded_at: str = "2031-01-01") -> tuple:
     """A raw price row whose open, high and low equal its close."""
     return (symbol, date_text, *[close_text] * 4, "1", "USD", datetime.fromisoformat(loaded_at))
