@@ -42,8 +42,8 @@ def cluster_from_seed(
 ) -> DataFrame:
     """Cluster each group of checkpointed, complete points with a ``weight`` from a k-means++ start.
 
-    Every group ends with ``k`` clusters unless it has fewer distinct points. A group that is too large for one task
-    gets a distributed fit of its own.
+    Every group ends with ``k`` clusters, numbered by their members' means, unless it has fewer distinct points. A group
+    that is too large for one task gets a distributed fit of its own.
     """
     large = [row[0] for row in points.groupBy(key).count().where(F.col("count") > max_points_in_task).collect()]
     start = partial(lloyd.seeded_start, k=k, seed=seed)
@@ -71,6 +71,8 @@ def _cluster_in_tasks(
             coordinates = np.column_stack([members.field(name).to_numpy() for name in features])
             groups, distinct_at = lloyd.distinct_points(coordinates, members.field("weight").to_numpy(), group)
             labels, centres, n_rounds = lloyd.run_rounds(groups, start(groups), refill)
+            if refill:
+                centres = lloyd.member_means(groups, labels, centres)
             own = (group, labels[distinct_at])
             found = [lloyd.cluster_numbers(groups, labels, centres)[own], *centres[own].T, n_rounds[group]]
             yield pa.record_batch([batch[key].take(group), *members.flatten(), *found], names=schema.names)

@@ -148,7 +148,8 @@ def label_sequences(sequences: DataFrame, chain: RegimeChain, names: Sequence[st
             states, _ = chain.infer(*_observations(batch))
             study_ids = np.repeat(batch["study_id"].to_numpy(), batch["months"].value_lengths())
             months = [batch["months"].flatten().field(name) for name in kept]
-            yield pa.record_batch([study_ids, *months, states.argmax(axis=1).astype(np.int32), *states.T], list(columns))
+            likeliest = states.argmax(axis=1).astype(np.int32)
+            yield pa.record_batch([study_ids, *months, likeliest, *states.T], list(columns))
 
     labelled = sequences.mapInArrow(label_batches, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
     regime = regime_name("cluster", names).alias("regime")

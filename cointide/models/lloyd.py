@@ -59,9 +59,7 @@ def run_rounds(groups: Groups, centres: np.ndarray, refill: bool) -> tuple[np.nd
     n_rounds = np.full(len(groups.sizes), MAX_ROUNDS, dtype=np.int32)
     labels = _assign(groups, centres, refill)
     for round_no in range(1, MAX_ROUNDS + 1):
-        mass = _sum_by_centre(groups, labels, centres, groups.weights)[:, :, None]
-        sums = np.dstack([_sum_by_centre(groups, labels, centres, groups.weights * axis) for axis in groups.points.T])
-        centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+        centres = member_means(groups, labels, centres)
         before, labels = labels, _assign(groups, centres, refill)
         settled = np.logical_and.reduceat(labels == before, groups.starts)
         n_rounds[settled] = np.minimum(n_rounds[settled], round_no)
@@ -70,6 +68,22 @@ def run_rounds(groups: Groups, centres: np.ndarray, refill: bool) -> tuple[np.nd
     return labels, centres, n_rounds
 
 
+def member_means(groups: Groups, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each centre moved to the mean of its points; one without points stays.
+
+    Upper and lower halves of the values are averaged apart. Equal prices then have exactly that mean in every cluster,
+    and leave the clusters' order to their interest.
+    """
+    scaled = groups.points * (2.0**27 + 1)
+    upper = scaled - (scaled - groups.points)
+    mass = _sum_by_centre(groups, labels, centres, groups.weights)[:, :, None]
+    sums = [
+        np.dstack([_sum_by_centre(groups, labels, centres, groups.weights * axis) for axis in half.T])
+        for half in (upper, groups.points - upper)
+    ]
+    return np.where(mass > 0, sum(half / np.maximum(mass, 1) for half in sums), centres)
+
+
 def cluster_numbers(groups: Groups, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Number the centres that have points from 0, in ascending order of their coordinates."""
     is_idle = _sum_by_centre(groups, labels, centres, groups.weights) == 0

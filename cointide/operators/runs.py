@@ -59,9 +59,8 @@ class RunInputs:
     @classmethod
     def load(cls, runs: DataFrame, tree: FileTree) -> "RunInputs":
         found = locate_files(runs, tree.paths()).groupBy("run_id")
-        paths = found.agg(
-            *[F.max(F.when(F.col("file_role") == role, F.col("found_path"))).alias(f"{role}_path") for role in FILE_ROLES]
-        )
+        in_role = {role: F.when(F.col("file_role") == role, F.col("found_path")) for role in FILE_ROLES}
+        paths = found.agg(*[F.max(path).alias(f"{role}_path") for role, path in in_role.items()])
         located, heads = concurrently(
             tree.spark, lambda: checkpoint(runs.select("run_id", "symbol").join(paths, "run_id")), tree.heads
         )

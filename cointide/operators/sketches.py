@@ -28,13 +28,11 @@ def monthly_activity_sketches(readable: DataFrame, log2_buckets: int = 14) -> Da
 def activity_by_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates for every month, every year and ``all``."""
     month = month_label("month_start")
-    periods = F.array(month, F.substring_index(month, "-", 1), F.lit("all"))
-    return (
-        sketches.withColumn("period_label", F.explode(periods))
-        .groupBy("period_label")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("n_symbols"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbol_days")).alias("n_symbol_days"),
-        )
-    )
+    periods = sketches.withColumn("period_label", F.explode(F.array(month, F.substring_index(month, "-", 1))))
+    totals = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("n_symbols"),
+        F.hll_sketch_estimate(F.hll_union_agg("symbol_days")).alias("n_symbol_days"),
+    ]
+    overall = sketches.agg(F.lit("all").alias("period_label"), *totals)
+    return periods.groupBy("period_label").agg(*totals).unionByName(overall)

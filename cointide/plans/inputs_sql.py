@@ -39,7 +39,8 @@ def correlation_of(x: str, y: str) -> str:
 
 INPUTS = f"""
 WITH RECURSIVE
-parsed_rows AS (SELECT *, {time_of("date_text")} AS quoted_at, {number_of("close_text")} AS close_price FROM price_rows),
+parsed_rows AS (
+    SELECT *, {time_of("date_text")} AS quoted_at, {number_of("close_text")} AS close_price FROM price_rows),
 parsed_bars AS (
     SELECT *, {number_of("open_text")} AS open_price, {number_of("high_text")} AS high_price,
            {number_of("low_text")} AS low_price, {number_of("volume_text")} AS volume,
@@ -48,7 +49,8 @@ parsed_bars AS (
     FROM parsed_rows),
 readable AS (SELECT * FROM parsed_rows WHERE quoted_at IS NOT NULL AND close_price IS NOT NULL),
 quotes AS (SELECT DISTINCT symbol, quoted_at, close_price, quoted_at::DATE AS trade_date FROM readable),
-daily AS (SELECT symbol, trade_date, count(*) AS n_prices, avg(close_price) AS avg_close_price FROM quotes GROUP BY ALL),
+daily AS (
+    SELECT symbol, trade_date, count(*) AS n_prices, avg(close_price) AS avg_close_price FROM quotes GROUP BY ALL),
 monthly AS (
     SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start, count(*) AS n_prices,
            count(DISTINCT trade_date) AS n_days, avg(close_price ORDER BY close_price) AS avg_close_price,
@@ -58,14 +60,14 @@ changes AS (
     SELECT m.symbol, m.month_start, m.avg_close_price, p.avg_close_price AS prev_close_price,
            m.avg_close_price / nullif(p.avg_close_price, 0) - 1 AS pct_change
     FROM monthly m LEFT JOIN monthly p ON p.symbol = m.symbol AND p.month_start = m.month_start - INTERVAL 1 MONTH),
-judged_days AS (
+screened_days AS (
     SELECT d.symbol, d.trade_date, d.avg_close_price, median(n.avg_close_price) AS local_median,
            CASE WHEN d.avg_close_price <= 0 THEN 'not_positive'
                 WHEN local_median > 0 AND d.avg_close_price > 3 * local_median THEN 'too_high'
                 WHEN local_median > 0 AND 3 * d.avg_close_price < local_median THEN 'too_low' END AS reason
     FROM daily d JOIN daily n ON n.symbol = d.symbol AND n.trade_date BETWEEN d.trade_date - 7 AND d.trade_date + 7
     GROUP BY d.symbol, d.trade_date, d.avg_close_price),
-plausible AS (SELECT symbol, trade_date, avg_close_price AS close_price FROM judged_days WHERE reason IS NULL),
+plausible AS (SELECT symbol, trade_date, avg_close_price AS close_price FROM screened_days WHERE reason IS NULL),
 day_returns AS (
     SELECT d.*, ln(d.close_price / p.close_price) AS log_return
     FROM plausible d LEFT JOIN plausible p ON p.symbol = d.symbol AND p.trade_date = d.trade_date - 1),
@@ -79,7 +81,8 @@ history AS (
         PARTITION BY symbol, trade_date
         ORDER BY sno DESC, close_price DESC, market_cap DESC NULLS LAST, volume DESC NULLS LAST) = 1),
 interest_rows AS (
-    SELECT *, {month_of("period_text")} AS month_start, {interest_of("interest_text")} AS interest FROM search_interest),
+    SELECT *, {month_of("period_text")} AS month_start, {interest_of("interest_text")} AS interest
+    FROM search_interest),
 current_interest AS (
     SELECT term, month_start, interest, exported_at FROM interest_rows
     WHERE month_start IS NOT NULL AND interest IS NOT NULL

@@ -23,13 +23,14 @@ def quarantine_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     raw = read_table(spark, data_dir, "price_rows")
-    judged, reason = quality.with_rejection_reason(raw), F.col("reason")
-    rejected, _ = concurrently(
+    checked, reason = quality.with_rejection_reason(raw), F.col("reason")
+    rejected = checked.where(reason.isNotNull()).select(*raw.columns, reason)
+    quarantined, _ = concurrently(
         spark,
-        lambda: save_table(judged.where(reason.isNotNull()).select(*raw.columns, reason), out_dir, "quarantined_prices"),
-        lambda: save_table(judged.where(reason.isNull()).drop("reason"), out_dir, "readable_prices"),
+        lambda: save_table(rejected, out_dir, "quarantined_prices"),
+        lambda: save_table(checked.where(reason.isNull()).drop("reason"), out_dir, "readable_prices"),
     )
-    return rejected.select("symbol", "date_text", "close_text", "loaded_at", "reason")
+    return quarantined.select("symbol", "date_text", "close_text", "loaded_at", "reason")
 
 
 def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ SELECT symbol, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*
        (count(*) FILTER (day(trade_date) = 1))::INT AS n_month_starts
 FROM unpriced GROUP BY symbol, run"""
 
-PRICE_OUTLIERS = f"{INPUTS} SELECT * FROM judged_days WHERE reason IS NOT NULL"
+PRICE_OUTLIERS = f"{INPUTS} SELECT * FROM screened_days WHERE reason IS NOT NULL"
 
 VALIDATE_INTEREST_EXPORTS = f"""{INPUTS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY term, exported_at, month_start) AS n_same FROM interest_rows)

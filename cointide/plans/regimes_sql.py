@@ -32,7 +32,8 @@ labelled AS (
     FROM assigned),
 followed AS (
     SELECT l.*, n.regime AS next_regime
-    FROM labelled l LEFT JOIN labelled n ON n.study_id = l.study_id AND n.month_start = l.month_start + INTERVAL 1 MONTH)
+    FROM labelled l
+    LEFT JOIN labelled n ON n.study_id = l.study_id AND n.month_start = l.month_start + INTERVAL 1 MONTH)
 """
 
 REGIMES_PER_STUDY = f"{LABELLED} SELECT * FROM labelled"

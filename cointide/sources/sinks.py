@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cointide.session import fresh_folder
@@ -29,15 +29,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def save_table(rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table ``out_dir/name`` and return them as read back."""
     spark = rows.sparkSession
-    path = _replaceable_path(spark, out_dir, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    path = f"{output_folder(spark, out_dir)}/{name}"
+    _replacing_writer(rows, path, partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def save_csv(rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as headed CSV files below ``out_dir/name`` and return them as read back."""
-    path = _replaceable_path(rows.sparkSession, out_dir, name)
-    rows.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path, mode="overwrite", quoteAll=True)
+    path = f"{output_folder(rows.sparkSession, out_dir)}/{name}"
+    _replacing_writer(rows, path, partition_by).options(**CSV_OPTIONS).csv(path, quoteAll=True)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -48,10 +48,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST").select(*schema.names)
 
 
-def _replaceable_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """The table's path, once it is certain that nothing but an earlier table lies there."""
-    path = f"{output_folder(spark, out_dir)}/{name}"
-    for entry in Location(spark, path).entries():
-        if not entry.startswith(TABLE_ENTRIES) and "=" not in entry:
+def _replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces the whole table, once it is certain that nothing but an earlier one lies at ``path``."""
+    expected = (*TABLE_ENTRIES, *[f"{column}=" for column in partition_by])
+    for entry in Location(rows.sparkSession, path).entries():
+        if not entry.startswith(expected):
             raise FileExistsError(f"{path} holds {entry!r}, which is not part of a result table.")
-    return path
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

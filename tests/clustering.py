@@ -34,7 +34,7 @@ def assert_good_fit(rows, space, k=4) -> None:
 
 
 def assert_good_groups(rows, key, features, k=4) -> None:
-    """Within each group: ``k`` clusters by ascending mean, equal points together, and each point at its nearest mean."""
+    """Within each group: ``k`` clusters by ascending mean, equal points together, each point at its nearest mean."""
     for value in {row[key] for row in rows}:
         group = [row for row in rows if row[key] == value]
         points, labels = matrix(group, features), np.array([row.cluster for row in group])

@@ -40,10 +40,15 @@ def files() -> dict[str, str]:
     months = [f"2023-{month:02}" for month in range(1, 13)]
     closes = "".join(f"{month}-01,1,1,1,{10 ** (n % 4) + n},1,USD\n" for n, month in enumerate(months))
     values = "".join(f"{month},{5 * n}\n" for n, month in enumerate(months))
+    quoted_header = 'Month,"""q"", ok: (a): (Land)"'
     return {
-        "a/coins/alpha.csv": f"{PRICE_HEADER}\n{closes}{PRICE_HEADER}\n2023-01-01,1,1,1,1.0\n2023-01-15,1,1,1,21\n2023\n",
+        "a/coins/alpha.csv": (
+            f"{PRICE_HEADER}\n{closes}{PRICE_HEADER}\n2023-01-01,1,1,1,1.0\n2023-01-15,1,1,1,21\n2023\n"
+        ),
         "a/coins/2022 old/alpha.csv": f"{PRICE_HEADER}\n2022-01-01,1,1,1,5,1,USD",
-        "a/coins/z/Beta+ (v2.0) 100%.csv": f'{MARK}\r\n"Close",Volume,"Date"\r\n\r\n" 7 ",,2023-02-01\r\n"1,5",,2023-02-02\r\n',
+        "a/coins/z/Beta+ (v2.0) 100%.csv": (
+            f'{MARK}\r\n"Close",Volume,"Date"\r\n\r\n" 7 ",,2023-02-01\r\n"1,5",,2023-02-02\r\n'
+        ),
         "a/coins/b/Beta+ (v2.0) 100%.csv": "Close,Date\n-0,2023-01-01,surplus\n0,2023-01-01\n,2023-01-02\n  \n",
         "a/coins history/coin_Gamma.csv": (
             'SNo,Name,Symbol,Date,Close\n1,"Gamma, ""2""",GAM,2023-03-01 23:59:59,2\n2,Gamma,,2023-03-01 23:59:59,2\n'
@@ -56,8 +61,10 @@ def files() -> dict[str, str]:
         "a/coins/semicolons.csv": "Date;Close\n2023-01-01;1\n",
         "a/coins/alpha.csv.bak": f"{PRICE_HEADER}\n2023-05-01,1,1,1,9,1,USD\n",
         "a/coins/[board] {1}.csv": "Rank,Name,Symbol\n1,Alpha,ALP\n",
-        "a/timeline.csv": f"Note\n\nMês,coins: (guide): (Far, away)\n{values}2023-01,0\n2023-02,<1\n2023-03,<10\n2023-13,4\n",
-        "a/timeline (2).csv": f'{MARK}2023-01,5\r\nMonth,"""q"", ok: (a): (Land)"\r\n2023-01,5\r\n2023-02\r\nMonth,"""q"", ok: (a): (Land)"',
+        "a/timeline.csv": (
+            f"Note\n\nMês,coins: (guide): (Far away)\n{values}2023-01,0\n2023-02,<1\n2023-03,<10\n2023-13,4\n"
+        ),
+        "a/timeline (2).csv": f"{MARK}2023-01,5\r\n{quoted_header}\r\n2023-01,5\r\n2023-02\r\n{quoted_header}",
         "a/exports/timeline (3).csv": "Note\nWeek,plain term,more\n2023-01-01,5\n",
         "a/exports/timeline (4).csv": "Note\n\nMonth,none: (Land)\n",
         "a/exports/timeline (5).csv": "Note\nno data\n2023-01,5\n",
@@ -99,7 +106,8 @@ def _price_rows() -> list[tuple]:
     rows += draw.sample(rows, 40)
     rows += [price_row("VRAXO", text, "1", "2023-06-01") for text in BAD_TIMES]
     rows += [price_row("VRAXO", "2023-03-05", text, "2024-06-01") for text in BAD_NUMBERS]
-    rows += [price_row("SPELT", " 2023-01-01 ", text, "2023-01-02") for text in ("7", "7.", "+7.0", " .7E+1 ", "0", "-0")]
+    spellings = ("7", "7.", "+7.0", " .7E+1 ", "0", "-0")
+    rows += [price_row("SPELT", " 2023-01-01 ", text, "2023-01-02") for text in spellings]
     return rows + [
         price_row("SPELT", "2023-01-01T00:00:00", "7", "2024-02-01"),
         price_row("SPELT", "2023-01-01 23:59:59", "7", "2024-02-01"),

@@ -64,7 +64,7 @@ def test_only_the_preamble_of_an_export_is_skipped(spark, root, tmp_path):
 
 
 def test_one_named_file_with_a_given_symbol_and_date_format(spark, tmp_path):
-    root = write_tree(tmp_path, {"deep/er/c[1].csv": "Date,Close\n03/17/2030,2\n", "c1.csv": "Date,Close\n03/17/2030,9"})
+    root = write_tree(tmp_path, {"deep/er/c[1].csv": "Date,Close\n03/17/2030,2", "c1.csv": "Date,Close\n03/17/2030,9"})
     quotes = read_price_files(spark, root, literal_glob("c[1].csv"), "ABC", "MM/dd/yyyy").rows
     assert_rows(quotes, [("deep/er/c[1].csv", "ABC", datetime(2030, 3, 17), 2.0, date(2030, 3, 17))])
 
@@ -86,7 +86,8 @@ def test_a_large_file_is_read_by_many_tasks(spark, spark_setting, tmp_path):
         "timeline.csv": "Note" + "\n" * 5000 + "Month,term\n" + "2020-01,5\n" * 2000,
     }
     root = write_tree(tmp_path, tree)
-    assert_rows(read_price_files(spark, root).rows.select("trade_date", "close_price"), zip(days, map(float, range(3000))))
+    quotes = read_price_files(spark, root).rows
+    assert_rows(quotes.select("trade_date", "close_price"), zip(days, map(float, range(3000))))
     assert_rows(read_interest_files(spark, root).rows.groupBy("term", "interest").count(), [("term", 5.0, 2000)])
 
     big = FileTree(spark, root, "big.csv")

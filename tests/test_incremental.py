@@ -60,7 +60,7 @@ def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_pat
 
 
 def test_an_older_or_unreadable_export_never_overwrites_a_newer_value(spark, tmp_path):
-    newer = [("t", "2030-01", "10", "2030-06-01"), ("t", "2030-01", "<1", "2030-06-01"), ("t", "2030-02", "?", "2030-06-01")]
+    newer = [("t", *line, "2030-06-01") for line in [("2030-01", "10"), ("2030-01", "<1"), ("2030-02", "?")]]
     older = [("t", "2030-01", "99", "2030-05-01"), ("t", "2030-02", "7", "2030-05-01")]
     interest = CurrentInterest(spark, tmp_path)
     for export in (newer, older, older):
@@ -79,7 +79,8 @@ def test_a_half_written_append_is_completed_not_doubled(spark, tmp_path):
 
 
 def test_a_refresh_heals_a_stop_and_a_second_one_changes_nothing(spark, tmp_path):
-    monthly, second = MonthlyPrices(spark, tmp_path), raw_prices(spark, *SECOND_LOAD, ("B", "2030-02-01T00:00:00", "9."))
+    monthly = MonthlyPrices(spark, tmp_path)
+    second = raw_prices(spark, *SECOND_LOAD, ("B", "2030-02-01T00:00:00", "9."))
     monthly.apply(raw_prices(spark, *FIRST_LOAD))
     with stopping_in(MergeTable, "merge"), pytest.raises(Stop):
         monthly.apply(second)

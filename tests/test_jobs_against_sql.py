@@ -49,6 +49,6 @@ def test_job_matches_its_sql(comparisons, name, tables):
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_job_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+def test_job_without_sql_accepts_empty_tables(spark, empty_dir, name):
     assert STATEMENTS[name] is None
-    assert JOBS[name](spark, empty_dir).collect() == []
+    assert JOBS[name](spark, empty_dir).collect() == ([("all", 0, 0, 0)] if name == "approx_active_assets" else [])

@@ -71,7 +71,8 @@ def test_a_missing_tree_stops_no_run(spark, root, runs):
 
 
 def test_one_run_from_the_command_line(spark, root, tmp_path, capsys):
-    (tmp_path / "shares.csv").write_text("panel_id,trait,grp,yr,pct\r\n1,gender,men,2021,94\r\n1,gender,men,2023,91\r\n")
+    lines = ["panel_id,trait,grp,yr,pct", "1,gender,men,2021,94", "1,gender,men,2023,91"]
+    (tmp_path / "shares.csv").write_text("\r\n".join(lines))
     run = ["--run", "ALP", "a/coins/alpha.csv", "a/timeline.csv", "--shares", f"{tmp_path}/shares.csv"]
     main(["study", "--files", root, *run, "-k", "2", "--pricing", "monthly_mean", "--out", f"{tmp_path}/out"])
     assert "growth" in capsys.readouterr().out

@@ -59,7 +59,13 @@ def test_each_text_is_parsed_once(spark, sample_dir, plan_of):
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
-    [("clean_interest", 0), ("clean_prices", 1), ("avg_price_monthly", 2), ("window_filled_shares", 2), ("max_drawdown", 3)],
+    [
+        ("clean_interest", 0),
+        ("clean_prices", 1),
+        ("avg_price_monthly", 2),
+        ("window_filled_shares", 2),
+        ("max_drawdown", 3),
+    ],
 )
 def test_steps_share_their_shuffles(spark, sample_dir, plan_of, name, n_shuffles):
     assert plan_of(JOBS[name](spark, sample_dir)).count("Exchange") == n_shuffles
@@ -96,7 +102,7 @@ def test_studies_of_one_coin_and_term_are_spread_over_tasks(spark, spark_setting
     studies = spark.range(200_000).selectExpr("id AS study_id", f"{name} AS symbol", f"{name} AS term")
     one_month = spark.range(5000).selectExpr("string(id) AS name", "date'2020-01-01' AS month_start")
     aligned = align(studies, one_month.withColumnRenamed("name", "symbol"), one_month.withColumnRenamed("name", "term"))
-    sizes = [row["count"] for row in aligned.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [size for _, size in aligned.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 1.5 * statistics.mean(sizes)
 
 

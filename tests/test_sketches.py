@@ -34,7 +34,8 @@ def test_quantiles_of_a_busy_coin(spark):
 def test_activity_follows_from_the_stored_sketches(spark, odd_dir, tmp_path):
     counts = f"""{INPUTS}
         SELECT period, count(*), count(DISTINCT symbol), count(DISTINCT (symbol, quoted_at::DATE))
-        FROM (SELECT *, unnest([strftime(quoted_at, '%Y-%m'), strftime(quoted_at, '%Y'), 'all']) AS period FROM readable)
+        FROM (SELECT *, unnest([strftime(quoted_at, '%Y-%m'), strftime(quoted_at, '%Y'), 'all']) AS period
+              FROM readable)
         GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(prices.approx_active_assets(spark, odd_dir, tmp_path).collect())
     for estimate, truth in zip(estimates, run_sql(counts, odd_dir).fetchall(), strict=True):

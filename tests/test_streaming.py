@@ -5,7 +5,6 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cointide.models.kmeans import RegimeModel
 from cointide.operators.interest import typed_interest
 from cointide.sources.tables import SCHEMAS, literal_table
 from cointide.streaming import feed, scoring
@@ -14,7 +13,11 @@ from cointide.streaming.job import StreamJob, read_arrivals
 from tests.support import Stop, assert_rows, raw_interest, raw_prices, write_tree
 
 JANUARY, FEBRUARY = date(2030, 1, 1), date(2030, 2, 1)
-ON_TIME = [("A", "2030-01-02", "10", "2030-01-03"), ("A", "2030-02-02", "30", "2030-02-03"), ("B", "x", "1", "2030-02-03")]
+ON_TIME = [
+    ("A", "2030-01-02", "10", "2030-01-03"),
+    ("A", "2030-02-02", "30", "2030-02-03"),
+    ("B", "x", "1", "2030-02-03"),
+]
 YEARS_LATE = [
     ("A", "2030-01-02T00:00:00", "10.0", "2033-01-01"),
     ("A", "2030-01-01", "30", "2033-01-01"),
