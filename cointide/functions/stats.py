@@ -8,17 +8,25 @@ from cointide.functions import ColumnOrName, as_column
 MIN_PAIRS = 3
 
 
+def halves(value: ColumnOrName) -> tuple[Column, Column]:
+    """The value split into two parts of 26 bits (Veltkamp's method).
+
+    Either part adds up without rounding, and so alike in any order, over millions of values of similar size.
+    """
+    value = as_column(value).cast("double")
+    scaled = value * (2.0**27 + 1)
+    upper = F.nanvl(scaled - (scaled - value), value)
+    return upper, F.nanvl(value - upper, F.lit(0.0))
+
+
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: a mean that does not depend on the order of the rows.
 
     A plain average rounds after every addition. Two coins with the same prices would then not tie, and a coin pegged
-    at 0.1 would show tiny price changes. Here each value is split into two halves of 26 bits (Veltkamp's method), whose
-    sums are exact for millions of values of similar size.
+    at 0.1 would show tiny price changes.
     """
-    value = as_column(value).cast("double")
-    scaled = value * (2.0**27 + 1)
-    upper_half = F.nanvl(scaled - (scaled - value), value)
-    return F.avg(upper_half) + F.avg(F.nanvl(value - upper_half, F.lit(0.0)))
+    upper, lower = halves(value)
+    return F.avg(upper) + F.avg(lower)
 
 
 def varies(value: ColumnOrName, over: WindowSpec | None = None) -> Column:

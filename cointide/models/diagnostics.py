@@ -14,7 +14,7 @@ from cointide.functions.labels import regime_name
 from cointide.models.batched_kmeans import Clusters, Trial, coordinates, fit_together, squared_distances
 from cointide.models.kmeans import LEVEL_SPACE, fit_weighted, weighted_points
 from cointide.models.regimes import STUDY_POINT
-from cointide.models.training import sum_over_rows
+from cointide.models.training import sum_over_rows, training_layout
 from cointide.session import checkpoint, concurrently
 from cointide.settings import REGIME_COUNT, SEED
 from cointide.sources.tables import literal_table
@@ -24,6 +24,7 @@ SCORES_SCHEMA = (
     "n_months bigint, cost double, silhouette double, chosen boolean"
 )
 MAX_DRAWS = 10
+REFIT_ROWS_PER_PARTITION = 20_000
 
 
 def score_regime_counts(levels: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED) -> DataFrame:
@@ -50,13 +51,10 @@ def label_stability(levels: DataFrame, n_refits: int = 16, k: int = REGIME_COUNT
     levels = checkpoint(levels)
     trials = [Trial(k, seed + draw, f"weight_{draw}") for draw in range(1, n_refits + 1)]
     with weighted_points(levels, LEVEL_SPACE, STUDY_POINT) as points:
-        samples = points.withColumns({trial.weight: F.col("weight") * _n_draws(trial.seed) for trial in trials})
         pooled, refits = concurrently(
-            levels.sparkSession,
-            lambda: fit_weighted(points, LEVEL_SPACE, k, seed),
-            lambda: fit_together(samples, LEVEL_SPACE, STUDY_POINT, trials),
+            levels.sparkSession, lambda: fit_weighted(points, LEVEL_SPACE, k, seed), lambda: _refit(points, trials)
         )
-    matched = [_matched(refit.centres, np.array(pooled.centres)) for refit in refits.values()]
+    matched = [_matched(refit.centres, np.array(pooled.centres)) for refit in refits]
     labelled = pooled.assign(levels, LEVEL_SPACE).drop(*LEVEL_SPACE.centre_names)
     voted = labelled.mapInArrow(partial(_count_votes, matched, k), f"{labelled.schema.toDDL()}, n_kept int, rival int")
     return voted.select(
@@ -86,6 +84,12 @@ def _silhouette_sums(fits: Sequence[Clusters], batch: pa.RecordBatch) -> list[np
     return sums
 
 
+def _refit(points: DataFrame, trials: Sequence[Trial]) -> list[Clusters]:
+    samples = points.withColumns({trial.weight: F.col("weight") * _n_draws(trial.seed) for trial in trials})
+    with training_layout(samples, STUDY_POINT, REFIT_ROWS_PER_PARTITION) as samples:
+        return list(fit_together(samples, LEVEL_SPACE, STUDY_POINT, trials).values())
+
+
 def _n_draws(seed: int) -> Column:
     """How often a bootstrap sample draws a row's study: Poisson(1) from a hash, so that a retried task draws alike."""
     probabilities = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_DRAWS))

@@ -3,14 +3,17 @@
 Every ``apply`` may be repeated, and batches may come in any order: the tables end up the same.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointide.functions.dates import month_of
+from cointide.functions.stats import halves
 from cointide.operators.interest import newest_interest, typed_interest
-from cointide.operators.prices import QUOTE_KEY, distinct_quotes, monthly_prices, readable_closes
+from cointide.operators.prices import QUOTE_KEY, distinct_quotes, readable_closes
 from cointide.operators.studies import align
 from cointide.session import checkpoint, concurrently
 from cointide.sources.stored_tables import AppendTable, MergeTable, Partitioning
@@ -111,16 +114,25 @@ class QuoteLog:
         return quotes, self.table.append_new(quotes)
 
 
+class Refresh(NamedTuple):
+    """The monthly partitions and the coins' months that a batch named, and those months that it changed."""
+
+    partitions: list[int]
+    named: DataFrame
+    changes: DataFrame
+
+
 class MonthlyPrices:
     """The number, mean and range of each coin's distinct quotes per month.
 
-    The months that a batch names are recomputed from the quote log instead of being added to. That keeps repeats from
-    counting twice, and heals a stop between the two writes.
+    The quote log decides what is new, and only that is added to a month's running sums. Each row notes the last append
+    that it includes, so an append is counted exactly once even after a stop between the two tables' writes.
     """
 
+    COLUMNS = [*SYMBOL_MONTH, "n_prices", "avg_close_price", "min_close_price", "max_close_price"]
     SCHEMA = (
-        "symbol string, month_start date, n_prices bigint, "
-        "avg_close_price double, min_close_price double, max_close_price double"
+        "symbol string, month_start date, n_prices bigint, avg_close_price double, min_close_price double, "
+        "max_close_price double, upper_sum double, lower_sum double, append_no bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -128,23 +140,52 @@ class MonthlyPrices:
         self.quotes = QuoteLog(spark, folder)
         self.table = MergeTable(spark, f"{folder}/monthly_prices", self.SCHEMA, SYMBOL_MONTH, by_month)
 
-    def apply(self, raw: DataFrame) -> DataFrame:
-        """Take in raw price rows, and return each month that they name with its old and new count and mean.
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table without its bookkeeping columns."""
+        return self.table.read(partitions).select(*self.COLUMNS)
 
-        ``change_kind`` is ``inserted``, ``updated``, or null for a month that gained no quote and was left as it is.
-        """
+    def apply(self, raw: DataFrame) -> Refresh:
+        """Take in raw price rows. A change is ``inserted`` or ``updated``, and has its old count and mean."""
         arrived, months = self.quotes.apply(raw)
+        old = self.table.read(months)
+        parts = self._uncounted_quotes(old, months).unionByName(old, allowMissingColumns=True)
+        is_old = F.col("avg_close_price").isNotNull()
+        totals = parts.groupBy(*SYMBOL_MONTH).agg(
+            *[F.sum(name).alias(name) for name in ("n_prices", "upper_sum", "lower_sum")],
+            F.min("min_close_price").alias("min_close_price"),
+            F.max("max_close_price").alias("max_close_price"),
+            F.max("append_no").alias("append_no"),
+            F.max(F.when(is_old, F.col("n_prices"))).alias("old_n_prices"),
+            F.max("avg_close_price").alias("old_avg_close_price"),
+        )
+        n_prices = F.col("n_prices")
+        derived = {
+            "avg_close_price": F.col("upper_sum") / n_prices + F.col("lower_sum") / n_prices,
+            "change_kind": F.when(F.col("old_n_prices").isNull(), "inserted").otherwise("updated"),
+        }
+        changes = checkpoint(totals.where(~n_prices.eqNullSafe(F.col("old_n_prices"))).withColumns(derived))
+        self.table.merge(changes.select(*old.columns))
         named = arrived.select("symbol", month_of("trade_date").alias("month_start")).distinct()
-        logged = self.quotes.table.read(months).withColumn("month_start", month_of("trade_date"))
-        new = monthly_prices(logged.join(named, SYMBOL_MONTH, "semi")).drop("n_days", "first_day_price")
-        old = self.table.read(months).select(
-            *SYMBOL_MONTH, *[F.col(name).alias(f"old_{name}") for name in ("n_prices", "avg_close_price")]
+        return Refresh(months, named, changes)
+
+    def _uncounted_quotes(self, old: DataFrame, months: list[int]) -> DataFrame:
+        """The logged quotes that their month does not include yet, each as the totals of a month with one quote."""
+        partitioning = self.table.partitioning
+        last_counted = old.groupBy(partitioning.value).agg(F.max("append_no")).collect()
+        by_month = F.expr(f"map({', '.join(f'{month}, {append_no}' for month, append_no in last_counted)})")
+        counted_up_to = F.try_element_at(by_month.cast("map<int, bigint>"), F.col(partitioning.name))
+        logged = self.quotes.table.read_numbered(months)
+        upper, lower = halves("close_price")
+        return logged.where(F.col("append_no") > F.coalesce(counted_up_to, F.lit(0))).select(
+            "symbol",
+            month_of("trade_date").alias("month_start"),
+            F.lit(1).alias("n_prices"),
+            upper.alias("upper_sum"),
+            lower.alias("lower_sum"),
+            F.col("close_price").alias("min_close_price"),
+            F.col("close_price").alias("max_close_price"),
+            "append_no",
         )
-        grew = F.col("n_prices") > F.col("old_n_prices")
-        change_kind = F.when(F.col("old_n_prices").isNull(), "inserted").when(grew, "updated")
-        report = checkpoint(new.join(old, SYMBOL_MONTH, "left").withColumn("change_kind", change_kind))
-        self.table.merge(report.where(F.col("change_kind").isNotNull()).select(*new.columns))
-        return report
 
 
 class AlignedStudies:
@@ -160,12 +201,17 @@ class AlignedStudies:
         self.table = MergeTable(spark, f"{folder}/aligned_studies", self.SCHEMA, ["study_id", "month_start"], by_year)
 
     def apply(self, raw_prices: DataFrame, raw_interest: DataFrame) -> None:
-        """Take in a batch of each source, either of which may be empty, and realign the months that they name."""
-        repriced, restated = concurrently(
+        """Take in a batch of each source, either of which may be empty.
+
+        All months that the batches name are realigned, changed or not, which heals a stop between the tables' writes.
+        """
+        refresh, restated = concurrently(
             self.table.spark, lambda: self.prices.apply(raw_prices), lambda: self.interest.apply(raw_interest)
         )
-        prices, interest = self.prices.table, self.interest.table.read()
-        other_prices = prices.read(prices.partitioning.values_in(restated)).join(repriced, SYMBOL_MONTH, "anti")
+        interest = self.interest.table.read()
+        repriced = self.prices.read(refresh.partitions).join(refresh.named, SYMBOL_MONTH, "semi")
+        restated_months = self.prices.table.partitioning.row_counts(restated)
+        other_prices = self.prices.read(restated_months).join(refresh.named, SYMBOL_MONTH, "anti")
         by_price = align(self.studies, repriced, interest)
         by_interest = align(self.studies, other_prices, interest.join(restated, TERM_MONTH, "semi"))
         columns = ["study_id", "month_start", "avg_close_price", "interest"]

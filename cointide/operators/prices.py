@@ -68,7 +68,7 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
 
 
 def monthly_prices(quotes: DataFrame) -> DataFrame:
-    """Each coin's quotes per calendar month: how many, on how many days, their mean and range, and the mean on the 1st.
+    """Each coin's quotes per calendar month: how many, on how many days, their mean, and the mean on the 1st.
 
     The days are counted as bits of one integer, which spares the extra shuffle of a distinct count.
     """
@@ -78,8 +78,6 @@ def monthly_prices(quotes: DataFrame) -> DataFrame:
         F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("n_days"),
         mean("close_price").alias("avg_close_price"),
         mean(F.when(is_month_start("trade_date"), F.col("close_price"))).alias("first_day_price"),
-        F.min("close_price").alias("min_close_price"),
-        F.max("close_price").alias("max_close_price"),
     )
 
 

@@ -31,7 +31,7 @@ def avg_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_price_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean close per coin and month, next to the price of the month's first day."""
-    return prices.monthly_prices(Inputs(spark, data_dir).quotes()).drop("min_close_price", "max_close_price")
+    return prices.monthly_prices(Inputs(spark, data_dir).quotes())
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,7 @@ def refresh_monthly_prices(
     is_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     monthly = MonthlyPrices(spark, output_folder(spark, out_dir))
     monthly.apply(raw.where(is_earlier))
-    changed = monthly.apply(raw.where(~is_earlier)).dropna(subset=["change_kind"])
-    return changed.select(
+    return monthly.apply(raw.where(~is_earlier)).changes.select(
         "symbol", "month_start", "change_kind", "old_n_prices", "old_avg_close_price", "n_prices", "avg_close_price"
     )
 

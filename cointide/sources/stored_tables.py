@@ -1,19 +1,23 @@
 """Partitioned Parquet tables that are kept up to date batch by batch, by one writer at a time.
 
-A batch reads and writes only the partitions that its rows fall into. Applying a batch twice has the effect of applying
-it once, so after a stop the caller simply sends the unconfirmed batch again. Any Parquet reader can read the folders.
+A batch lists, reads and writes only the partitions that its rows fall into. Applying a batch twice has the effect of
+applying it once, so after a stop the caller simply sends the unconfirmed batch again. Any Parquet reader can read the
+folders.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -34,8 +38,9 @@ class Partitioning:
     def by_hash(cls, key: str, n_buckets: int = 16) -> "Partitioning":
         return cls("part_bucket", F.pmod(F.hash(key), n_buckets))
 
-    def values_in(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.select(self.value).distinct().collect()]
+    def row_counts(self, rows: DataFrame) -> dict[int, int]:
+        """The partitions that ``rows`` fall into, each with its number of rows."""
+        return dict(rows.groupBy(self.value).count().collect())
 
 
 @dataclass(frozen=True)
@@ -46,20 +51,22 @@ class StoredTable:
     keys: Sequence[str]
     partitioning: Partitioning
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table, or only the given partitions; empty before the first batch."""
-        empty = empty_table(self.spark, self.schema)
-        if not self._holds_any(partitions):
-            return empty
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(list(partitions)))
-        return rows.select(*empty.columns)
+        return self._scan(self._folders(partitions), self.schema)
 
-    def _holds_any(self, partitions: Sequence[int] | None) -> bool:
+    def _folders(self, partitions: Iterable[int] | None) -> list[str]:
         prefix = f"{self.partitioning.name}="
-        folders = {name for name in Location(self.spark, self.path).entries() if name.startswith(prefix)}
-        return bool(folders) if partitions is None else any(f"{prefix}{value}" in folders for value in partitions)
+        names = {name for name in Location(self.spark, self.path).entries() if name.startswith(prefix)}
+        if partitions is not None:
+            names &= {f"{prefix}{value}" for value in partitions}
+        return [f"{self.path}/{name}" for name in sorted(names)]
+
+    def _scan(self, folders: Sequence[str], ddl: str) -> DataFrame:
+        schema = StructType.fromDDL(ddl)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _write_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Write the folders that ``rows`` fall into. Rebalancing gives few files, yet splits a large partition."""
@@ -71,18 +78,43 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class AppendTable(StoredTable):
-    """A table that only gains rows, each key once."""
+    """A table that only gains rows, each key once.
+
+    Each append writes subfolders of its own under a rising ``append_no``. So nothing stored is rewritten, and a reader
+    can ask for just the appends that it has not seen.
+    """
 
-    def append_new(self, rows: DataFrame) -> list[int]:
-        """Append those of the checkpointed ``rows``, one per key, that the table lacks. Returns the rows' partitions.
+    def append_new(self, rows: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES) -> list[int]:
+        """Append those of the checkpointed ``rows``, one per key, that the table lacks. Returns their partitions."""
+        counts = self.partitioning.row_counts(rows)
+        if counts:
+            new = rows.join(self._possible_matches(rows, counts, max_broadcast_hashes), list(self.keys), "anti")
+            self._write_partitions(new.withColumn("append_no", F.lit(self._take_append_number())), "append_no")
+        return list(counts)
 
-        Each call writes subfolders of its own, so nothing stored is rewritten and the leftovers of a failed call are
-        never committed by a later one.
+    def read_numbered(self, partitions: Iterable[int]) -> DataFrame:
+        """The given partitions with each row's ``append_no``. A filter on it skips whole folders."""
+        return self._scan(self._folders(partitions), f"{self.schema}, {self.partitioning.name} int, append_no bigint")
+
+    def _possible_matches(self, rows: DataFrame, counts: dict[int, int], max_hashes: int) -> DataFrame:
+        """The stored rows that may share a key with ``rows``.
+
+        A few late rows must not cause a shuffle of all the old partitions that they fall into. So the partitions with
+        the fewest new rows, up to ``max_hashes`` rows in all, are filtered in the scan by those rows' key hashes.
         """
-        if touched := self.partitioning.values_in(rows):
-            new = rows.join(self.read(touched), list(self.keys), "anti")
-            self._write_partitions(new.withColumn("part_append", F.lit(f"a{uuid.uuid4().hex}")), "part_append")
-        return touched
+        ascending = sorted(counts, key=counts.get)
+        sparse = [value for value, total in zip(ascending, accumulate(sorted(counts.values()))) if total <= max_hashes]
+        key_hash = F.xxhash64(*self.keys)
+        hashes = rows.where(self.partitioning.value.isin(sparse)).select(key_hash.alias("new_hash"))
+        filtered = self.read(sparse).join(F.broadcast(hashes), key_hash == F.col("new_hash"), "semi")
+        return filtered.unionByName(self.read(ascending[len(sparse) :]))
+
+    def _take_append_number(self) -> int:
+        """A number above all earlier ones, also those of appends that failed."""
+        taken = Location(self.spark, f"{self.path}/_appends").entries()
+        number = max(map(int, taken), default=0) + 1
+        Location(self.spark, f"{self.path}/_appends/{number}").touch()
+        return number
 
 
 @dataclass(frozen=True)
@@ -92,25 +124,27 @@ class MergeTable(StoredTable):
     ``combine`` reduces a key's stored and new rows to one, and must not mind repeats. Without it the new row wins.
 
     Replacing a partition is not atomic, so its new contents are first written to ``_staged`` and marked as pending.
-    Whoever next opens the table finishes a replacement that was cut short.
+    While they are, reads take those partitions from there, and the next merge finishes the replacement.
     """
 
     combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        self._publish_pending()
-        return super().read(partitions)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        stored = super().read(partitions)
+        if not self._pending_marker.exists():
+            return stored
+        staged, partition = self._read_staged(), self.partitioning.value
+        current = stored.where(~partition.isin(*self.partitioning.row_counts(staged))).unionByName(staged)
+        return current if partitions is None else current.where(partition.isin(list(partitions)))
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge in the checkpointed ``changes``, one row per key."""
-        touched = self.partitioning.values_in(changes)
+        """Merge in the checkpointed ``changes``, one row per key: all of them, or after a stop none."""
         self._publish_pending()
-        if self._holds_any(touched):
-            self._merged(self.read(touched), changes).write.parquet(self._staged, mode="overwrite")
+        if touched := self.partitioning.row_counts(changes):
+            merged = self._merged(self.read(touched), changes) if self._folders(touched) else changes
+            merged.write.parquet(self._staged, mode="overwrite")
             self._pending_marker.touch()
             self._publish_pending()
-        elif touched:
-            self._write_partitions(changes)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.combine:
@@ -120,9 +154,12 @@ class MergeTable(StoredTable):
     def _publish_pending(self) -> None:
         marker = self._pending_marker
         if marker.exists():
-            self._write_partitions(self.spark.read.schema(self.schema).parquet(self._staged))
+            self._write_partitions(self._read_staged())
             marker.rename("_PUBLISHED")
 
+    def _read_staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged)
+
     @property
     def _staged(self) -> str:
         return f"{self.path}/_staged/rows"

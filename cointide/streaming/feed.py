@@ -16,7 +16,7 @@ def quote_log_job(feed: DataFrame, folder: str) -> StreamJob:
 def monthly_prices_job(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each coin's monthly mean, lowest and highest close current, however late or often a quote arrives."""
     monthly = MonthlyPrices(feed.sparkSession, folder)
-    return StreamJob(_closes(feed), folder, lambda batch, _: monthly.apply(batch), monthly.table.read)
+    return StreamJob(_closes(feed), folder, lambda batch, _: monthly.apply(batch), monthly.read)
 
 
 def price_board_job(feed: DataFrame, folder: str) -> StreamJob:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from cointide.operators.incremental import CurrentCloses, CurrentInterest, MonthlyPrices, QuoteLog, batches_by_time
+from cointide.operators.prices import distinct_quotes, monthly_means
 from cointide.sources.stored_tables import MergeTable, StoredTable
 from cointide.sources.tables import read_table
 from tests.support import Stop, assert_rows, data_files_in, raw_interest, raw_prices, stopping_in
@@ -55,8 +56,9 @@ def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_pat
     shutil.rmtree(tmp_path / "current_closes/part_month=203002")
 
     resumed = CurrentCloses(spark, tmp_path)
-    resumed.apply(raw_prices(spark, *SECOND_LOAD))
     assert_rows(resumed.table.read(), CLOSES_AFTER_BOTH)
+    resumed.apply(raw_prices(spark, *SECOND_LOAD))
+    assert_rows(spark.read.parquet(resumed.table.path).drop("part_month"), CLOSES_AFTER_BOTH)
 
 
 def test_an_older_or_unreadable_export_never_overwrites_a_newer_value(spark, tmp_path):
@@ -78,6 +80,33 @@ def test_a_half_written_append_is_completed_not_doubled(spark, tmp_path):
     assert_rows(log.table.read().select("symbol", "close_price"), [("A", 1.0), ("A", 2.0), ("B", 9.0)])
 
 
+@pytest.mark.parametrize("max_broadcast_hashes", [0, 1, 100])
+def test_repeats_are_found_whether_or_not_their_keys_are_broadcast(spark, tmp_path, max_broadcast_hashes):
+    table = QuoteLog(spark, tmp_path).table
+    both = distinct_quotes(raw_prices(spark, *FIRST_LOAD, *SECOND_LOAD))
+    for quotes in (distinct_quotes(raw_prices(spark, *FIRST_LOAD)), both):
+        table.append_new(quotes, max_broadcast_hashes)
+    assert_rows(table.read(), both)
+
+
+def test_monthly_prices_equal_a_rebuild_to_the_last_bit(spark, odd_dir, tmp_path):
+    raw, monthly = read_table(spark, odd_dir, "price_rows"), MonthlyPrices(spark, tmp_path)
+    for batch in reversed(batches_by_time(raw, "loaded_at", 3)):
+        monthly.apply(batch)
+    rebuilt = monthly_means(distinct_quotes(raw))
+    assert sorted(monthly.read().select(*rebuilt.columns).collect()) == sorted(rebuilt.collect())
+
+
+def test_a_stop_before_the_monthly_merge_is_confirmed_counts_nothing_twice(spark, tmp_path):
+    monthly = MonthlyPrices(spark, tmp_path)
+    monthly.apply(raw_prices(spark, *FIRST_LOAD))
+    with stopping_in(MergeTable, "_write_partitions"), pytest.raises(Stop):
+        monthly.apply(raw_prices(spark, *SECOND_LOAD))
+    monthly.apply(raw_prices(spark, *SECOND_LOAD))
+    stored = spark.read.parquet(monthly.table.path).select("symbol", "month_start", "n_prices")
+    assert_rows(stored, [("A", JANUARY, 1), ("A", FEBRUARY, 3), ("B", FEBRUARY, 1), ("C", FEBRUARY, 1)])
+
+
 def test_a_refresh_heals_a_stop_and_a_second_one_changes_nothing(spark, tmp_path):
     monthly = MonthlyPrices(spark, tmp_path)
     second = raw_prices(spark, *SECOND_LOAD, ("B", "2030-02-01T00:00:00", "9."))
@@ -85,12 +114,12 @@ def test_a_refresh_heals_a_stop_and_a_second_one_changes_nothing(spark, tmp_path
     with stopping_in(MergeTable, "merge"), pytest.raises(Stop):
         monthly.apply(second)
 
-    report = monthly.apply(second).select("symbol", "change_kind", "old_n_prices", "n_prices")
-    assert_rows(report, [("A", "updated", 1, 3), ("B", None, 1, 1), ("C", "inserted", None, 1)])
+    report = monthly.apply(second).changes.select("symbol", "change_kind", "old_n_prices", "n_prices")
+    assert_rows(report, [("A", "updated", 1, 3), ("C", "inserted", None, 1)])
     rebuilt = [("A", JANUARY, 1, 1.0, 1.0, 1.0), ("A", FEBRUARY, 3, 1.0, 0.0, 2.0)]
     rebuilt += [("B", FEBRUARY, 1, 9.0, 9.0, 9.0), ("C", FEBRUARY, 1, 5.0, 5.0, 5.0)]
-    assert_rows(monthly.table.read(), rebuilt)
+    assert_rows(monthly.read(), rebuilt)
 
     stored = data_files_in(tmp_path)
-    assert monthly.apply(second).dropna(subset=["change_kind"]).isEmpty()
+    assert monthly.apply(second).changes.isEmpty()
     assert data_files_in(tmp_path) == stored
