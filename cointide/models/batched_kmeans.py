@@ -89,7 +89,7 @@ def _starts(
 def _best_start(sample: pa.Table, space: Space, trial: Trial) -> np.ndarray:
     """The cheapest of a few draws. One unlucky draw would make a good ``k`` or a stable regime look poor."""
     axes, weights = coordinates(sample, space), sample[trial.weight].to_numpy()
-    group, _ = lloyd.distinct_points(axes.T, weights, np.zeros(len(sample), dtype=int))
+    group = lloyd.Groups.of_sizes(axes.T, weights, np.array([len(sample)]))
     seeds = range(trial.seed * START_DRAWS, (trial.seed + 1) * START_DRAWS)
     draws = [lloyd.seeded_start(group, trial.k, seed)[0] for seed in seeds]
     return _ascending(min(draws, key=lambda centres: squared_distances(axes, centres).min(axis=0) @ weights))

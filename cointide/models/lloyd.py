@@ -20,14 +20,16 @@ class Groups:
     starts: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of_sizes(cls, points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> "Groups":
+        return cls(points, weights, np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, sizes)
+
 
 def distinct_points(points: np.ndarray, weights: np.ndarray, group: np.ndarray) -> tuple[Groups, np.ndarray]:
     """Merge the equal neighbours of points sorted within their groups, and say where each point went."""
     is_new = np.r_[True, (group[1:] != group[:-1]) | (points[1:] != points[:-1]).any(axis=1)]
     distinct_at = np.cumsum(is_new) - 1
-    sizes = np.bincount(group[is_new])
-    merged = Groups(points[is_new], np.bincount(distinct_at, weights), group[is_new], np.cumsum(sizes) - sizes, sizes)
-    return merged, distinct_at
+    return Groups.of_sizes(points[is_new], np.bincount(distinct_at, weights), np.bincount(group[is_new])), distinct_at
 
 
 def quantile_start(groups: Groups, k: int) -> np.ndarray:
@@ -56,15 +58,15 @@ def seeded_start(groups: Groups, k: int, seed: int) -> np.ndarray:
 
 def run_rounds(groups: Groups, centres: np.ndarray, refill: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each point's centre, the final centres, and the round after which each group stopped changing."""
-    n_rounds = np.full(len(groups.sizes), MAX_ROUNDS, dtype=np.int32)
-    labels = _assign(groups, centres, refill)
-    for round_no in range(1, MAX_ROUNDS + 1):
-        centres = member_means(groups, labels, centres)
-        before, labels = labels, _assign(groups, centres, refill)
-        settled = np.logical_and.reduceat(labels == before, groups.starts)
-        n_rounds[settled] = np.minimum(n_rounds[settled], round_no)
-        if settled.all():
-            break
+    labels, centres = _assign(groups, centres, refill), centres.copy()
+    n_rounds, moving = np.zeros(len(groups.sizes), dtype=np.int32), np.ones(len(groups.sizes), dtype=bool)
+    while moving.any() and n_rounds.max() < MAX_ROUNDS:
+        rows = moving[groups.group]
+        active, before = Groups.of_sizes(groups.points[rows], groups.weights[rows], groups.sizes[moving]), labels[rows]
+        centres[moving] = member_means(active, before, centres[moving])
+        labels[rows] = after = _assign(active, centres[moving], refill)
+        n_rounds[moving] += 1
+        moving[np.flatnonzero(moving)] = np.logical_or.reduceat(after != before, active.starts)
     return labels, centres, n_rounds
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cointide.functions.dates import month_number
 from cointide.models.grouped_kmeans import cluster_from_quantiles, cluster_from_seed
 from cointide.models.kmeans import LEVEL_SPACE, PRICE_SPACE, RegimeModel, Space, fit_regimes
-from cointide.operators.columns import drop_incomplete, repeat_rows
+from cointide.operators.columns import drop_incomplete
 from cointide.operators.interest import of_term
+from cointide.operators.joins import repeat_rows
 from cointide.operators.prices import MONTH_PRICINGS, of_symbol
 from cointide.operators.studies import align_pair
 from cointide.session import checkpoint

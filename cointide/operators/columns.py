@@ -43,10 +43,3 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     An aggregate rather than a window, so a key's many copies shrink to one per task before the shuffle.
     """
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("greatest")).select(*keys, "greatest.*")
-
-
-def repeat_rows(rows: DataFrame, times: str, step: int = 10_000) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says, in steps, so that a large count needs no large array."""
-    firsts = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(step))))
-    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (step - 1), F.col(times)))
-    return firsts.withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")

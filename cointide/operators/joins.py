@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins and expansions that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY_SLICES = 4096
-MIN_ROWS_PER_SALT = 1000
+MIN_ROWS_PER_SALT = 100
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -29,12 +29,13 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     hot: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which the hot keys of ``many`` are split over several tasks.
 
     Rows of a hot key are dealt out by the hash of ``spread_by``, and only that key's ``lookup`` rows are copied, once
     per salt. ``hot`` is a ``hot_keys`` table over some of the join columns, for when the skew can be measured on a
-    cheaper table than ``many``.
+    cheaper table than ``many``. Set ``fans_out`` if ``lookup`` has many rows per key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}.")
@@ -43,7 +44,25 @@ def salted_join(
     n_salts = F.coalesce("n_salts", F.lit(1))
     dealt = many.join(hot, hot_on, "left").withColumn("salt", F.pmod(F.hash(*spread_by), n_salts))
     copied = lookup.join(hot, hot_on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("n_salts").join(copied.drop("n_salts"), [*on, "salt"], how).drop("salt")
+    left, right = dealt.drop("n_salts"), copied.drop("n_salts")
+    if fans_out:
+        left, right = spread(left, *on, "salt"), spread(right, *on, "salt")
+    return left.join(right, [*on, "salt"], how).drop("salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions, by ``keys`` or else evenly.
+
+    Spark sizes tasks by their input, so it would hand a small table to one task however much that table grows into.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def repeat_rows(rows: DataFrame, times: str, step: int = 10_000) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says. A large count is shared out among tasks in steps."""
+    firsts = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(step))))
+    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (step - 1), F.col(times)))
+    return spread(firsts).withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

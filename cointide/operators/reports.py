@@ -23,10 +23,13 @@ def annual_price_chart(quotes: DataFrame) -> DataFrame:
 
 
 def interest_chart(typed: DataFrame, series: Sequence[str] = ("term", "exported_at")) -> DataFrame:
-    """Every dated interest row in drawing order. A null value stays, as a gap in the line."""
+    """Every dated interest row in drawing order. A null value stays, as a gap in the line.
+
+    Ties are ordered by the task that read them, which lets the sort split a month that has very many rows.
+    """
     dated = typed.dropna(subset=["month_start"])
     chart = dated.select(*series, "month_start", month_label("month_start").alias("month_label"), "interest")
-    return chart.orderBy(*series, "month_start")
+    return chart.withColumn("task", F.spark_partition_id()).orderBy(*series, "month_start", "task").drop("task")
 
 
 def profile_chart(shares: DataFrame, years: Years = PROFILE_YEARS) -> DataFrame:

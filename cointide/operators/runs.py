@@ -48,7 +48,10 @@ def locate_files(runs: DataFrame, files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunInputs:
-    """The runs with their ``price_path`` and ``interest_path``, and the cleaned contents of these files."""
+    """The runs with their ``price_path`` and ``interest_path``, and the cleaned contents of these files.
+
+    Equal lines of an interest file share a row, and are counted in its ``weight``.
+    """
 
     runs: DataFrame
     usable_price_files: DataFrame
@@ -88,12 +91,11 @@ class RunInputs:
         return salted_join(self.runs.select("run_id", "symbol", path), by_file, [path], ["run_id"]).drop(path)
 
     def paired_months(self, pricing: str) -> DataFrame:
-        """Each run's interest lines with their month's price. Equal lines share a row and are counted in ``weight``."""
+        """Each run's interest lines with their month's price, by one of ``MONTH_PRICINGS``."""
         prices = MONTH_PRICINGS[pricing](self.quotes, ["price_path"])
-        lines = self.interest.groupBy("interest_path", "month_start", "interest").agg(F.count("*").alias("weight"))
-        priced = salted_join(self.runs, prices, ["price_path"], ["run_id"])
+        priced = salted_join(self.runs, prices, ["price_path"], ["run_id"], fans_out=True)
         hot_files = hot_keys(self.runs, ["interest_path"])
-        paired = salted_join(priced, lines, ["interest_path", "month_start"], ["run_id"], hot=hot_files)
+        paired = salted_join(priced, self.interest, ["interest_path", "month_start"], ["run_id"], hot=hot_files)
         return paired.select("run_id", "symbol", "month_start", "avg_close_price", "interest", "weight")
 
     def status(self, paired_months: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ class RunInputs:
         quote_counts = self.quotes.groupBy("price_path").agg(
             F.count("*").alias("n_prices"), F.count_if(is_new_year("trade_date")).alias("n_annual")
         )
-        line_counts = self.interest.groupBy("interest_path").agg(F.count("*").alias("n_interest"))
+        line_counts = self.interest.groupBy("interest_path").agg(F.sum("weight").alias("n_interest"))
         price_files = self.usable_price_files.join(quote_counts, "price_path", "left").fillna(0)
         interest_files = self.usable_interest_files.join(line_counts, "interest_path", "left").fillna(0)
         priced = salted_join(self.runs, price_files, ["price_path"], ["run_id"], "left")

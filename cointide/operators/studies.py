@@ -6,19 +6,24 @@ Many studies share the best-known coin or the market-wide term, so every join to
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cointide.operators.joins import hot_keys, salted_join
+from cointide.operators.joins import hot_keys, salted_join, spread
 from cointide.operators.prices import with_month_price, with_monthly_change
 
 
 def align(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:
     """Pair each study's ``prices`` (by symbol) with its ``interest`` rows (by term) of the same ``month_start``.
 
-    Months on one side only drop out, and a month that a side repeats multiplies rows.
+    Months on one side only drop out. Either side has one row per month; for raw interest rows see ``align_repeated``.
     """
-    priced = salted_join(studies, prices, ["symbol"], ["study_id"])
+    priced = salted_join(studies, prices, ["symbol"], ["study_id"], fans_out=True)
     return salted_join(priced, interest, ["term", "month_start"], ["study_id"], hot=hot_keys(studies, ["term"]))
 
 
+def align_repeated(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:
+    """``align`` for interest rows that may state a month any number of times; each of them gives a row."""
+    return align(studies, prices, spread(interest))
+
+
 def align_pair(prices: DataFrame, interest: DataFrame) -> DataFrame:
     """Pair one coin's monthly prices with one term's interest rows."""
     return prices.join(interest, "month_start").select("month_start", "avg_close_price", "interest")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cointide.models.regimes import run_regimes
 from cointide.operators import reports
+from cointide.operators.joins import repeat_rows
 from cointide.operators.prices import new_year_quotes
 from cointide.operators.runs import RunInputs, locate_files
 from cointide.operators.shares import Shares
@@ -73,7 +74,8 @@ def run_market_study(
     out_dir = output_folder(spark, out_dir)
     inputs = RunInputs.load(runs, FileTree(spark, root, missing_ok=True))
     annual = reports.annual_price_chart(inputs.per_run(new_year_quotes(inputs.quotes), "price_path"))
-    interest = reports.interest_chart(inputs.per_run(inputs.interest, "interest_path"), ["run_id", "term", "geo"])
+    lines = repeat_rows(inputs.per_run(inputs.interest, "interest_path"), "weight")
+    interest = reports.interest_chart(lines, ["run_id", "term", "geo"])
 
     def save_regimes() -> DataFrame:
         paired = checkpoint(inputs.paired_months(pricing))

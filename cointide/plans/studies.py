@@ -14,7 +14,7 @@ from cointide.sources.sinks import save_csv, save_table
 def price_interest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's mean monthly price with every interest row of that month."""
     inputs = Inputs(spark, data_dir)
-    aligned = studies.align(inputs.table("studies"), inputs.monthly(), inputs.interest())
+    aligned = studies.align_repeated(inputs.table("studies"), inputs.monthly(), inputs.interest())
     return aligned.select("study_id", "symbol", "term", "month_start", "avg_close_price", "interest")
 
 
@@ -23,7 +23,7 @@ def price_interest_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     prices = first_day_means(inputs.quotes().withColumn("close_price", single_precision("close_price")))
     interest = inputs.interest().withColumn("interest", single_precision("interest"))
-    aligned = studies.align(inputs.table("studies"), prices, interest)
+    aligned = studies.align_repeated(inputs.table("studies"), prices, interest)
     return aligned.select("study_id", "month_start", "avg_close_price", "interest")
 
 

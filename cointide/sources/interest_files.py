@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cointide.functions.csv_text import field_at, raw_fields
 from cointide.operators.columns import compute_once
 from cointide.operators.interest import typed_interest
+from cointide.operators.joins import repeat_rows
 from cointide.sources.file_tree import FileTree, LoadedFiles, lines_with_heads
 
 INTEREST_FILE_GLOB = "timeline*.csv"
@@ -25,16 +26,22 @@ def interest_layouts(heads: DataFrame) -> DataFrame:
 
 
 def interest_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``period_text`` and ``interest_text`` of every line after the header, bound by position.
+    """``period_text`` and ``interest_text``, bound by position, of each distinct line after the header.
 
-    Exactly one copy of the note and of the header is taken away. That needs no line numbers, and holds even where a
-    note looks like data or a header comes again further down.
+    ``weight`` counts a line's copies. The note and the header each count one less, which needs no line numbers and
+    holds even where a note looks like data or a header comes again further down.
     """
     export = ["file_path", "term", "geo"]
     preambles = layouts.select(*export, F.explode(F.array("first_line", "second_line")).alias("line"))
-    data = lines_with_heads(lines, layouts).select(*export, "line").exceptAll(preambles)
-    return compute_once(data, fields=raw_fields("line")).select(
-        *export, field_at("fields", 0).alias("period_text"), field_at("fields", 1).alias("interest_text")
+    counted = (
+        lines_with_heads(lines, layouts)
+        .select(*export, "line", F.lit(1).alias("weight"))
+        .unionByName(preambles.withColumn("weight", F.lit(-1)))
+        .groupBy(*export, "line")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return compute_once(counted.where(F.col("weight") > 0), fields=raw_fields("line")).select(
+        *export, field_at("fields", 0).alias("period_text"), field_at("fields", 1).alias("interest_text"), "weight"
     )
 
 
@@ -45,5 +52,5 @@ def read_interest_files(
     tree = FileTree(spark, root, name_glob, missing_ok)
     heads = tree.heads()
     layouts = interest_layouts(heads)
-    rows = typed_interest(interest_lines(tree.lines(), layouts))
+    rows = repeat_rows(typed_interest(interest_lines(tree.lines(), layouts)), "weight")
     return LoadedFiles(rows, tree.other_files(heads, layouts, "no_header"))

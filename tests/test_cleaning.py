@@ -87,9 +87,3 @@ def test_columns_are_renamed_by_position(spark):
     assert columns.rename_by_position(export, ["period", "value"]).columns == ["period", "value", "note"]
     with pytest.raises(ValueError, match="at least 4"):
         columns.rename_by_position(export, list("abcd"))
-
-
-def test_rows_are_repeated_in_steps(spark):
-    counts = [("a", 1), ("b", 3), ("c", 7)]
-    repeated = columns.repeat_rows(literal_table(spark, counts, "name string, n bigint"), "n", step=3)
-    assert_rows(repeated.groupBy("name").count(), counts)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cointide.cli import JOBS
-from cointide.operators.joins import KEY_SLICES, broadcast_if_small, hot_keys, salted_join
+from cointide.operators.joins import KEY_SLICES, broadcast_if_small, hot_keys, repeat_rows, salted_join
 from cointide.operators.quantiles import exact_median
 from cointide.operators.studies import align
 from cointide.plans.inputs import Inputs
@@ -95,15 +95,26 @@ def test_the_list_of_hot_keys_does_not_grow_with_the_table(spark):
     assert hot_keys(evenly_spread, ["key"], min_rows=1).isEmpty()
 
 
-def test_studies_of_one_coin_and_term_are_spread_over_tasks(spark, spark_setting):
-    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark_setting("spark.sql.adaptive.enabled", "false")
+def assert_evenly_spread(rows, n_rows):
+    sizes = [size for _, size in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 1.5 * n_rows / 8
+
+
+@pytest.mark.parametrize(("broadcast_threshold", "adaptive"), [("-1", "false"), ("100m", "true")])
+def test_studies_of_one_coin_and_term_are_spread_over_tasks(spark, spark_setting, broadcast_threshold, adaptive):
+    spark_setting("spark.sql.adaptive.enabled", adaptive)
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     name = "IF(id < 100000, '0', string(id % 5000))"
-    studies = spark.range(200_000).selectExpr("id AS study_id", f"{name} AS symbol", f"{name} AS term")
-    one_month = spark.range(5000).selectExpr("string(id) AS name", "date'2020-01-01' AS month_start")
-    aligned = align(studies, one_month.withColumnRenamed("name", "symbol"), one_month.withColumnRenamed("name", "term"))
-    sizes = [size for _, size in aligned.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
-    assert sum(sizes) == 200_000 and max(sizes) < 1.5 * statistics.mean(sizes)
+    studies = spark.range(0, 200_000, 1, 1).selectExpr("id AS study_id", f"{name} AS symbol", f"{name} AS term")
+    months = spark.range(0, 20_000, 1, 1).selectExpr("string(id div 4)", "make_date(2020, 1 + id % 4, 1)")
+    assert_evenly_spread(align(studies, *[months.toDF(key, "month_start") for key in ("symbol", "term")]), 800_000)
+
+
+def test_the_many_copies_of_one_row_are_made_by_many_tasks(spark):
+    counts = [("a", 1), ("b", 100), ("c", 9999)]
+    repeated = repeat_rows(literal_table(spark, counts, "name string, n bigint"), "n", step=100)
+    assert_rows(repeated.groupBy("name").count(), counts)
+    assert_evenly_spread(repeated, 10_100)
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
