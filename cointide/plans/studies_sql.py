@@ -16,14 +16,16 @@ EXPORT_STUDY_CSV = f"""{INPUTS}
 SELECT study_id, month_start, year(month_start)::INT AS yr, symbol, term, avg_close_price, interest FROM study_months"""
 
 STUDY_COVERAGE = f"""{INPUTS},
-shared AS (
-    SELECT study_id, count(*) AS n, min(month_start) AS first_shared, max(month_start) AS last_shared,
-           count(*) - count(first_day_price) AS n_without
-    FROM study_months JOIN monthly USING (symbol, month_start) GROUP BY ALL)
-SELECT study_id, (SELECT count(*) FROM monthly WHERE symbol = s.symbol) AS n_price_months,
-       (SELECT count(*) FROM current_interest WHERE term = s.term) AS n_interest_months,
-       coalesce(n, 0) AS n_shared, first_shared, last_shared, coalesce(n_without, 0) AS n_without_first_day
-FROM studies s LEFT JOIN shared USING (study_id)"""
+either_side AS (
+    SELECT *, n_prices IS NOT NULL AND interest IS NOT NULL AS is_shared
+    FROM (SELECT study_id, month_start, n_prices, first_day_price FROM studies JOIN monthly USING (symbol))
+    FULL JOIN (SELECT study_id, month_start, interest FROM studies JOIN current_interest USING (term))
+    USING (study_id, month_start))
+SELECT study_id, count(n_prices) AS n_price_months, count(interest) AS n_interest_months,
+       count(*) FILTER (is_shared) AS n_shared, min(month_start) FILTER (is_shared) AS first_shared,
+       max(month_start) FILTER (is_shared) AS last_shared,
+       count(*) FILTER (is_shared AND first_day_price IS NULL) AS n_without_first_day
+FROM studies LEFT JOIN either_side USING (study_id) GROUP BY study_id"""
 
 PRICE_INTEREST_CORR = f"""{INPUTS}
 SELECT study_id, symbol, term, count(*) AS n_months, {correlation_of("interest", "avg_close_price")} AS corr_price,

@@ -92,7 +92,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [("float" if isinstance(value, float) else str(value)) for value in row]
-        return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
+        floats = [value + 0.0 for value in row if isinstance(value, float)]
+        return exact, [f"{value:.5e}" for value in floats], floats
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 
