@@ -56,10 +56,13 @@ def _run_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         runs = _read_settings(spark, args.runs, "file_runs")
     else:
         symbol, price_path, interest_path = args.run
+        if "/" not in price_path or "/" not in interest_path:
+            raise SystemExit("give each file as FOLDER/NAME, with FOLDER below the root of the tree")
         run = (1, symbol, *posixpath.split(price_path), *posixpath.split(interest_path))
         runs = literal_table(spark, [run], SCHEMAS["file_runs"])
     surveyed = _read_settings(spark, args.shares, "investor_shares") if args.shares else ()
     files.run_market_study(spark, args.files, runs, surveyed, args.out, args.k, args.seed, args.pricing)
+    spark.read.parquet(f"{args.out}/run_status").orderBy("run_id").show(truncate=False)
     return spark.read.parquet(f"{args.out}/regime_summary").orderBy("run_id", "cluster")
 
 

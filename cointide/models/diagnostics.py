@@ -29,7 +29,7 @@ REFIT_ROWS_PER_PARTITION = 20_000
 
 def score_regime_counts(levels: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED) -> DataFrame:
     """Fit each number of regimes that the points allow, and choose the one with the best mean silhouette."""
-    with weighted_points(levels, LEVEL_SPACE, STUDY_POINT) as points:
+    with weighted_points(checkpoint(levels), LEVEL_SPACE, STUDY_POINT) as points:
         fits = list(fit_together(points, LEVEL_SPACE, STUDY_POINT, [Trial(k, seed) for k in sorted(counts)]).values())
         totals = sum_over_rows(points, partial(_silhouette_sums, fits)) if fits else []
     silhouettes = [float(total / fit.sizes.sum()) for fit, total in zip(fits, totals)]

@@ -84,7 +84,7 @@ class RegimeModel:
 
 @contextmanager
 def weighted_points(points: DataFrame, space: Space, identity: Sequence[str]) -> Iterator[DataFrame]:
-    """The complete points, ready for any number of fits. Copies of a row become its ``weight``.
+    """The complete ones of the checkpointed ``points``, ready for fitting. Copies of a row become its ``weight``.
 
     ``identity`` names the columns that tell points apart; it fixes their order, and with it the fits.
     """
@@ -124,7 +124,7 @@ def fit_weighted(
 def fit_regimes(
     points: DataFrame, space: Space, identity: Sequence[str], k: int = REGIME_COUNT, seed: int = SEED
 ) -> RegimeModel:
-    """Fit one model to ``points``. Without complete points nothing is fitted and the model has no centres."""
+    """Fit one model to checkpointed ``points``. Without complete ones it is not fitted and has no centres."""
     with weighted_points(points, space, identity) as weighted:
         return fit_weighted(weighted, space, k, seed)
 

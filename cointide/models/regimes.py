@@ -34,7 +34,7 @@ def pair_points(
 
 def fit_pair(points: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> RegimeModel:
     """The model behind ``pair_regimes``."""
-    return fit_regimes(points, PRICE_SPACE, PAIR_POINT, k, seed)
+    return fit_regimes(checkpoint(points), PRICE_SPACE, PAIR_POINT, k, seed)
 
 
 def pair_regimes(

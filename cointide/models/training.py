@@ -10,7 +10,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from cointide.operators.columns import drop_incomplete
-from cointide.session import checkpoint
 
 ROWS_PER_PARTITION = 50_000
 MAX_PARTITIONS = 10_000
@@ -28,11 +27,11 @@ def training_layout(
     """``rows``, cached for the length of the block in an order that depends only on their ``identity`` columns.
 
     A seed alone does not fix a fit, because random draws follow partitions and row order. This layout is the same
-    whatever the input files or the size of the cluster. A lost executor rebuilds its part from the checkpoint.
+    whatever the input files or the size of the cluster. ``rows`` should derive from a checkpoint: they are counted
+    first, and a lost executor rebuilds its part from there.
     """
-    stored = checkpoint(rows)
-    n_partitions = min(max(math.ceil(stored.count() / rows_per_partition), 1), MAX_PARTITIONS)
-    laid_out = stored.repartition(n_partitions, *identity).sortWithinPartitions(*identity).persist()
+    n_partitions = min(max(math.ceil(rows.count() / rows_per_partition), 1), MAX_PARTITIONS)
+    laid_out = rows.repartition(n_partitions, *identity).sortWithinPartitions(*identity).persist()
     try:
         yield laid_out
     finally:

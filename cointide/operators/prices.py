@@ -60,6 +60,11 @@ def of_symbol(rows: DataFrame, symbol: str) -> DataFrame:
     return rows.where(F.col("symbol") == symbol)
 
 
+def month_start_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that can be dated the first of a month, told from their text so that the rest is never parsed."""
+    return raw.where(F.substring(F.ltrim("date_text"), len("yyyy-MM-"), 3) == "-01")
+
+
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """The number and mean of each coin's quotes per day."""
     return quotes.groupBy("symbol", "trade_date").agg(

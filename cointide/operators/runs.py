@@ -20,6 +20,7 @@ from cointide.sources.interest_files import interest_layouts, interest_lines
 from cointide.sources.price_files import price_layouts, price_lines
 
 FILE_ROLES = ("price", "interest")
+MAX_NAMES_IN_FILTER = 1000
 
 
 def locate_files(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -61,11 +62,16 @@ class RunInputs:
 
     @classmethod
     def load(cls, runs: DataFrame, tree: FileTree) -> "RunInputs":
+        """Find and clean the files of all ``runs``."""
         found = locate_files(runs, tree.paths()).groupBy("run_id")
         in_role = {role: F.when(F.col("file_role") == role, F.col("found_path")) for role in FILE_ROLES}
         paths = found.agg(*[F.max(path).alias(f"{role}_path") for role, path in in_role.items()])
+        price_names, interest_names = (_few_names(runs, role) for role in FILE_ROLES)
+        all_names = None if price_names is None or interest_names is None else price_names | interest_names
         located, heads = concurrently(
-            tree.spark, lambda: checkpoint(runs.select("run_id", "symbol").join(paths, "run_id")), tree.heads
+            tree.spark,
+            lambda: checkpoint(runs.select("run_id", "symbol").join(paths, "run_id")),
+            lambda: tree.heads(tree.lines(all_names)),
         )
 
         def heads_of(path: str) -> DataFrame:
@@ -75,8 +81,8 @@ class RunInputs:
         interest_files = interest_layouts(heads_of("interest_path"))
         quotes, interest = concurrently(
             tree.spark,
-            lambda: checkpoint(distinct_quotes(price_lines(tree.lines(), price_files), ["file_path"])),
-            lambda: checkpoint(typed_interest(interest_lines(tree.lines(), interest_files))),
+            lambda: checkpoint(distinct_quotes(price_lines(tree.lines(price_names), price_files), ["file_path"])),
+            lambda: checkpoint(typed_interest(interest_lines(tree.lines(interest_names), interest_files))),
         )
         return cls(
             located,
@@ -122,3 +128,9 @@ class RunInputs:
             .select("run_id", status.alias("status"), "n_prices", "n_annual", "n_interest", "n_joined")
             .fillna(0)
         )
+
+
+def _few_names(runs: DataFrame, role: str) -> set[str] | None:
+    """The file names that the runs ask for, if they are few enough to narrow the scan; else the joins alone choose."""
+    names = {row[0] for row in runs.select(f"{role}_file").distinct().take(MAX_NAMES_IN_FILTER + 1)}
+    return names if len(names) <= MAX_NAMES_IN_FILTER else None

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cointide.models.regimes import pair_points
 from cointide.operators.interest import newest_interest, typed_interest
-from cointide.operators.prices import daily_prices, distinct_quotes, monthly_means, with_monthly_change
+from cointide.operators.prices import (
+    daily_prices,
+    distinct_quotes,
+    month_start_rows,
+    monthly_means,
+    with_monthly_change,
+)
 from cointide.operators.quality import plausible_days
 from cointide.operators.studies import analysis_table, price_levels
 from cointide.operators.vendors import daily_history
@@ -26,6 +32,9 @@ class Inputs:
     def quotes(self) -> DataFrame:
         return distinct_quotes(self.table("price_rows"))
 
+    def month_start_quotes(self) -> DataFrame:
+        return distinct_quotes(month_start_rows(self.table("price_rows")))
+
     def daily(self) -> DataFrame:
         return daily_prices(self.quotes())
 

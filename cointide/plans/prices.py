@@ -62,7 +62,8 @@ def merge_price_sources(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def report_annual_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table behind the yearly price chart: the closes of 1 January on a log scale."""
-    return save_table(reports.annual_price_chart(Inputs(spark, data_dir).quotes()), out_dir, "annual_prices")
+    chart = reports.annual_price_chart(Inputs(spark, data_dir).month_start_quotes())
+    return save_table(chart, out_dir, "annual_prices")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def target_quotes(spark: SparkSession, data_dir: str, symbol: str = TARGET_SYMBO
 
 def new_year_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes dated 1 January."""
-    return prices.new_year_quotes(Inputs(spark, data_dir).quotes())
+    return prices.new_year_quotes(Inputs(spark, data_dir).month_start_quotes())
 
 
 def narrowed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of the k-means model over all studies."""
-    model = fit_regimes(Inputs(spark, data_dir).price_levels(), LEVEL_SPACE, regimes.STUDY_POINT)
+    model = fit_regimes(checkpoint(Inputs(spark, data_dir).price_levels()), LEVEL_SPACE, regimes.STUDY_POINT)
     centre = [F.col("centre")[axis].alias(name) for axis, name in enumerate(LEVEL_SPACE.centre_names)]
     return model.to_table(spark).select("cluster", *centre, "n_rounds")
 

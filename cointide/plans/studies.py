@@ -21,7 +21,7 @@ def price_interest_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_interest_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's interest rows with the price on their month's first day, from values held in 32 bits."""
     inputs = Inputs(spark, data_dir)
-    prices = first_day_means(inputs.quotes().withColumn("close_price", single_precision("close_price")))
+    prices = first_day_means(inputs.month_start_quotes().withColumn("close_price", single_precision("close_price")))
     interest = inputs.interest().withColumn("interest", single_precision("interest"))
     aligned = studies.align_repeated(inputs.table("studies"), prices, interest)
     return aligned.select("study_id", "month_start", "avg_close_price", "interest")

@@ -8,13 +8,15 @@ As everywhere in Spark, files and folders whose names begin with ``_`` or ``.``
 """
 
 import re
+from collections.abc import Collection
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cointide.functions.paths import decode_uri
+from cointide.functions.paths import decode_uri, file_name
 from cointide.operators.joins import broadcast_if_small
 from cointide.session import checkpoint, session_with
 from cointide.sources.storage import Location
@@ -45,7 +47,7 @@ class FileTree:
             raise FileNotFoundError(f"There is no folder {root}.")
         self.spark = spark
         self._root = literal_glob(str(root))
-        self._root_length = len(location.absolute_path())
+        self._root_length = len(unquote(urlsplit(location.uri()).path).rstrip("/"))
         self._options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob, "lineSep": "\n"}
 
     def paths(self) -> DataFrame:
@@ -66,9 +68,13 @@ class FileTree:
         non_empty = sized.select(self._relative_path().alias("file_path"), "n_bytes")
         return self.paths().join(non_empty, "file_path", "left").fillna(0)
 
-    def lines(self) -> DataFrame:
-        """Every non-empty line, without its line end and without a file's leading byte-order mark."""
-        return _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)
+    def lines(self, names: Collection[str] | None = None) -> DataFrame:
+        """Every non-empty line, without its line end and without a file's leading byte-order mark.
+
+        With ``names``, files of any other name are not even opened.
+        """
+        lines = _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)
+        return lines if names is None else lines.where(decode_uri(file_name("file_uri")).isin(list(names)))
 
     def arriving_lines(self, max_bytes_per_batch: int) -> DataFrame:
         """``lines`` as a stream, in which each file appears once and whole.

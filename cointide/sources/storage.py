@@ -14,9 +14,9 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
-    def absolute_path(self) -> str:
-        """The path from the store's root, without scheme, host or final slash."""
-        return self._store.makeQualified(self._path).toUri().getPath().rstrip("/")
+    def uri(self) -> str:
+        """The encoded URI, with the store's scheme and host even if the path was given without."""
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
 
     def entries(self) -> list[str]:
         """The names directly in this folder; none if it is missing."""

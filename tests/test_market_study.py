@@ -70,6 +70,16 @@ def test_a_missing_tree_stops_no_run(spark, root, runs):
     assert_rows(check_runs(spark, f"{root}/missing", runs), [(run[0], "no_price_file", 0, 0, 0, 0) for run in STATUS])
 
 
+def test_files_that_no_run_names_are_not_opened(spark, runs, tmp_path):
+    root = write_tree(tmp_path, odd_tables.files() | {"a/unrelated.gz": "reading this as gzip would fail"})
+    assert_rows(check_runs(spark, root, runs), STATUS)
+
+
+def test_runs_with_too_many_file_names_for_a_filter_lose_nothing(spark, root, runs, monkeypatch):
+    monkeypatch.setattr("cointide.operators.runs.MAX_NAMES_IN_FILTER", 2)
+    assert_rows(check_runs(spark, root, runs), STATUS)
+
+
 def test_one_run_from_the_command_line(spark, root, tmp_path, capsys):
     lines = ["panel_id,trait,grp,yr,pct", "1,gender,men,2021,94", "1,gender,men,2023,91"]
     (tmp_path / "shares.csv").write_text("\r\n".join(lines))
