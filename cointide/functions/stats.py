@@ -26,7 +26,12 @@ def mean(value: ColumnOrName) -> Column:
     at 0.1 would show tiny price changes.
     """
     upper, lower = halves(value)
-    return F.avg(upper) + F.avg(lower)
+    return mean_from_sums(F.sum(upper), F.sum(lower), F.count(value))
+
+
+def mean_from_sums(upper_sum: Column, lower_sum: Column, count: Column) -> Column:
+    """``mean`` from the stored sums of the ``halves``."""
+    return F.try_divide(upper_sum, count) + F.try_divide(lower_sum, count)
 
 
 def varies(value: ColumnOrName, over: WindowSpec | None = None) -> Column:

@@ -79,8 +79,9 @@ def _silhouette_sums(fits: Sequence[Clusters], batch: pa.RecordBatch) -> list[np
         inside = mean_distances[own, rows] * (fit.sizes / np.maximum(fit.sizes - 1, 1))[own]
         mean_distances[own, rows] = np.inf
         outside = mean_distances.min(axis=0)
-        scores = np.where(fit.sizes[own] > 1, (outside - inside) / np.maximum(outside, inside), 0)
-        sums.append((scores * batch["weight"].to_numpy()).sum())
+        scored = (fit.sizes[own] > 1) & (outside != inside)
+        scores = (outside - inside)[scored] / np.maximum(outside, inside)[scored]
+        sums.append((scores * batch["weight"].to_numpy()[scored]).sum())
     return sums
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointide.functions.dates import month_of
-from cointide.functions.stats import halves
+from cointide.functions.stats import halves, mean_from_sums
 from cointide.operators.interest import newest_interest, typed_interest
 from cointide.operators.prices import QUOTE_KEY, distinct_quotes, readable_closes
 from cointide.operators.studies import align
@@ -160,7 +160,7 @@ class MonthlyPrices:
         )
         n_prices = F.col("n_prices")
         derived = {
-            "avg_close_price": F.col("upper_sum") / n_prices + F.col("lower_sum") / n_prices,
+            "avg_close_price": mean_from_sums(F.col("upper_sum"), F.col("lower_sum"), n_prices),
             "change_kind": F.when(F.col("old_n_prices").isNull(), "inserted").otherwise("updated"),
         }
         changes = checkpoint(totals.where(~n_prices.eqNullSafe(F.col("old_n_prices"))).withColumns(derived))

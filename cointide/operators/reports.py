@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cointide.functions.dates import is_new_year, month_label, month_of
+from cointide.functions.stats import mean
 from cointide.operators.prices import QUOTE_KEY, new_year_quotes, parse_closes
 from cointide.operators.shares import SERIES, Years, filled_shares
 from cointide.operators.studies import align
@@ -38,12 +39,14 @@ def profile_chart(shares: DataFrame, years: Years = PROFILE_YEARS) -> DataFrame:
     return filled_shares(shares, years).select(*SERIES, "yr", "pct", estimated.alias("estimated"))
 
 
-def regime_profiles(labelled: DataFrame, k: int = REGIME_COUNT, keys: Sequence[str] = ()) -> DataFrame:
-    """Each regime's number of months and its members' mean price and interest."""
+def regime_profiles(
+    labelled: DataFrame, k: int = REGIME_COUNT, keys: Sequence[str] = (), price: str = "avg_close_price"
+) -> DataFrame:
+    """Each regime's number of months and its members' mean ``price`` and interest."""
     return labelled.groupBy(*keys, "cluster", "regime").agg(
         F.count("*").alias("n_months"),
-        F.avg("avg_close_price").alias("mean_price"),
-        F.avg("interest").alias("mean_interest"),
+        mean(price).alias("mean_price"),
+        mean("interest").alias("mean_interest"),
         F.lit(k).alias("k"),
     )
 

@@ -175,8 +175,8 @@ def study_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months, mean price level and mean interest of each of every study's own clusters."""
-    labelled = regimes_per_study(spark, data_dir).withColumnRenamed("price_level", "avg_close_price")
-    return reports.regime_profiles(labelled, keys=["study_id"]).withColumnRenamed("mean_price", "mean_level")
+    profiles = reports.regime_profiles(regimes_per_study(spark, data_dir), keys=["study_id"], price="price_level")
+    return profiles.withColumnRenamed("mean_price", "mean_level")
 
 
 def ordered_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

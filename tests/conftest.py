@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
