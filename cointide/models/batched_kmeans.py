@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cointide.models import lloyd
 from cointide.models.kmeans import Space
 from cointide.models.training import sum_over_rows
+from cointide.operators.sampling import lowest_lots
 from cointide.settings import MAX_ROUNDS
 
 START_SAMPLE_POINTS = 2000
@@ -81,7 +82,8 @@ def _starts(
     """k-means++ starts from a small sample of distinct points, which a hash picks alike under any partitioning."""
     weights = [F.sum(name).alias(name) for name in {trial.weight for trial in trials}]
     distinct = points.groupBy(*space.features).agg(F.min(F.xxhash64(*identity)).alias("lot"), *weights)
-    sample = distinct.orderBy("lot").limit(START_SAMPLE_POINTS).toArrow()
+    n_distinct = points.select(F.approx_count_distinct(F.xxhash64(*space.features))).first()[0]
+    sample = lowest_lots(distinct, START_SAMPLE_POINTS, n_distinct).toArrow()
     counted = {trial: sample.filter(sample[trial.weight].to_numpy() > 0) for trial in trials}
     return {trial: _best_start(rows, space, trial) for trial, rows in counted.items() if len(rows) >= trial.k}
 

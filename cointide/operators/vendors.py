@@ -1,5 +1,8 @@
 """The second vendor's daily history and coin ranking, and their combination with the feed."""
 
+from itertools import accumulate
+from operator import mul
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from cointide.functions.dates import day_of
 from cointide.functions.parsing import finite, parse_money, parse_percentage
 from cointide.operators.columns import greatest_per_key
 from cointide.operators.joins import salted_join
+from cointide.session import checkpoint
+from cointide.sources.tables import literal_table
 
 
 def daily_history(raw: DataFrame) -> DataFrame:
@@ -50,11 +55,7 @@ def merge_sources(daily: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def value_weighted_index(history: DataFrame, base_level: float = 100.0) -> DataFrame:
-    """Chain the coins' daily moves, weighted by the previous day's market value, into one index.
-
-    Only the final running product is not split by key. Its input is one row per calendar day, however many coins
-    there are.
-    """
+    """Chain the coins' daily moves, weighted by the previous day's market value, into one index."""
     day_before = F.lag(F.struct("trade_date", "close_price", "market_cap"))
     positive = history.where(F.col("close_price") > 0)
     moves = positive.withColumn("before", day_before.over(Window.partitionBy("symbol").orderBy("trade_date")))
@@ -65,5 +66,15 @@ def value_weighted_index(history: DataFrame, base_level: float = 100.0) -> DataF
         (F.sum(weight * (F.col("close_price") / F.col("before.close_price"))) / F.sum(weight)).alias("growth"),
         (F.max(weight) / F.sum(weight)).alias("top_weight"),
     )
-    level = base_level * F.product("growth").over(Window.orderBy("trade_date"))
-    return days.select("trade_date", "n_members", "growth", level.alias("index_level"), "top_weight")
+    chained = _chained(checkpoint(days), base_level)
+    return chained.select("trade_date", "n_members", "growth", "index_level", "top_weight")
+
+
+def _chained(days: DataFrame, base_level: float) -> DataFrame:
+    """Add ``index_level``. The years' total growths give each year's opening level, so years chain independently."""
+    days = days.withColumn("yr", F.year("trade_date"))
+    growth_by_year = dict(sorted(days.groupBy("yr").agg(F.product("growth")).collect()))
+    openings = zip(growth_by_year, accumulate(growth_by_year.values(), mul, initial=base_level))
+    opened = days.join(F.broadcast(literal_table(days.sparkSession, openings, "yr int, opening double")), "yr")
+    within_year = F.product("growth").over(Window.partitionBy("yr").orderBy("trade_date"))
+    return opened.withColumn("index_level", F.col("opening") * within_year)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cointide.operators.sampling import lowest_lots
 from cointide.session import checkpoint
 from cointide.similarity.profiles import N_MONTHS, unit_matrix
 from cointide.sources.tables import literal_table
@@ -48,7 +49,7 @@ class Pivots:
         one_each = F.min_by(F.struct("yr", "symbol", "unit"), lot)
         years = profiles.groupBy("yr").agg(F.count("*").alias("n_profiles"), one_each.alias("pivot")).collect()
         n_drawn = min(sum(year.n_profiles // sizing.cell_rows for year in years), MAX_PIVOTS)
-        drawn = profiles.orderBy(lot).take(n_drawn) if n_drawn else []
+        drawn = lowest_lots(profiles.withColumn("lot", lot), n_drawn, sum(year.n_profiles for year in years)).collect()
         distinct = {(row.yr, *row.unit): row for row in sorted([*drawn, *[year.pivot for year in years]])}.values()
         return cls(
             np.array([row.yr for row in distinct]),

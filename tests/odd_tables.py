@@ -8,6 +8,7 @@ from tests.support import interest_row, price_row
 
 NAN, INF = math.nan, math.inf
 FIRST_DAY, N_DAYS = date(2022, 11, 25), 500
+FIRST_CLOSE = datetime(2023, 1, 1, 23, 59, 59)
 
 # In code-point order the first comes before the second; in UTF-16 order it comes after.
 WIDE_SYMBOL, EMOJI_SYMBOL = "\N{FULLWIDTH LATIN CAPITAL LETTER X}", "\N{ROCKET}"
@@ -130,10 +131,10 @@ def _price_rows() -> list[tuple]:
 
 def _coin_history() -> list[tuple]:
     def row(sno, symbol, day, close, volume, cap):
-        return (sno, None, symbol, day and datetime(2023, 1, day, 23, 59, 59), None, None, None, close, volume, cap)
+        return (sno, None, symbol, day and FIRST_CLOSE + timedelta(day - 1), None, None, None, close, volume, cap)
 
     return [
-        *[row(day, "VRAXO", day, 100.0 + day, 1.0, 1000.0 * day) for day in (1, 2, 3, 4, 6, 7, 31)],
+        *[row(day, "VRAXO", day, 100.0 + day, 1.0, 1e3 + day) for day in (-5, -4, 1, 2, 3, 4, 6, 365, 366, 367)],
         row(1, "OWN", 1, 5.0, NAN, 10.0),
         row(2, "OWN", 2, 6.0, INF, 0.0),
         row(3, "OWN", 3, 7.0, 1.0, None),

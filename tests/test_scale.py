@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cointide.cli import JOBS
 from cointide.operators.joins import KEY_SLICES, broadcast_if_small, hot_keys, repeat_rows, salted_join
 from cointide.operators.quantiles import exact_median
+from cointide.operators.sampling import lowest_lots
 from cointide.operators.studies import align
 from cointide.plans.inputs import Inputs
 from cointide.sources.tables import literal_table
@@ -117,6 +118,12 @@ def test_the_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert_evenly_spread(repeated, 10_100)
 
 
+@pytest.mark.parametrize("n_rows", [0, 3, 100_000])
+def test_a_sample_holds_the_lowest_lots(spark, n_rows):
+    rows = spark.range(n_rows).withColumn("lot", F.xxhash64("id"))
+    assert lowest_lots(rows, 50, n_rows).collect() == rows.orderBy("lot").drop("lot").take(50)
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     draw = random.Random(1)
