@@ -6,7 +6,7 @@ folders.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
 
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -45,29 +45,45 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A table at ``path`` with at most one row for each value of ``keys``, which also determine a row's partition."""
+
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
     partitioning: Partitioning
+    max_broadcast_hashes: int = field(default=MAX_BROADCAST_HASHES, kw_only=True)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table, or only the given partitions; empty before the first batch."""
-        return self._scan(self._folders(partitions), self.schema)
-
-    def _folders(self, partitions: Iterable[int] | None) -> list[str]:
-        prefix = f"{self.partitioning.name}="
-        names = {name for name in Location(self.spark, self.path).entries() if name.startswith(prefix)}
-        if partitions is not None:
-            names &= {f"{prefix}{value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in sorted(names)]
-
-    def _scan(self, folders: Sequence[str], ddl: str) -> DataFrame:
-        schema = StructType.fromDDL(ddl)
-        if not folders:
+        return self._scan(partitions, self.schema)
+
+    def _stored_partitions(self) -> set[int]:
+        prefix, names = f"{self.partitioning.name}=", Location(self.spark, self.path).entries()
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def _scan(self, partitions: Iterable[int] | None, ddl: str) -> DataFrame:
+        schema, stored = StructType.fromDDL(ddl), self._stored_partitions()
+        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
+        if not wanted:
             return empty_table(self.spark, schema)
+        folders = [f"{self.path}/{self.partitioning.name}={value}" for value in wanted]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
+    def _split_stored(self, batch: DataFrame, counts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of a batch's partitions: those that may share a key with the batch, and those that cannot.
+
+        A few late rows must not cause a shuffle of all the old partitions that they fall into. So the partitions with
+        the fewest new rows, up to ``max_broadcast_hashes`` in all, are split in the scan by those rows' key hashes.
+        """
+        ascending = sorted(self._stored_partitions().intersection(counts), key=counts.get)
+        n_sparse = sum(total <= self.max_broadcast_hashes for total in accumulate(map(counts.get, ascending)))
+        sparse, dense = self.read(ascending[:n_sparse]), self.read(ascending[n_sparse:])
+        key_hash = F.xxhash64(*self.keys)
+        few = batch.where(self.partitioning.value.isin(ascending[:n_sparse]))
+        hashes, same_hash = F.broadcast(few.select(key_hash.alias("new_hash"))), key_hash == F.col("new_hash")
+        return sparse.join(hashes, same_hash, "semi").unionByName(dense), sparse.join(hashes, same_hash, "anti")
+
     def _write_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Write the folders that ``rows`` fall into. Rebalancing gives few files, yet splits a large partition."""
         name = self.partitioning.name
@@ -84,30 +100,18 @@ class AppendTable(StoredTable):
     can ask for just the appends that it has not seen.
     """
 
-    def append_new(self, rows: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES) -> list[int]:
+    def append_new(self, rows: DataFrame) -> list[int]:
         """Append those of the checkpointed ``rows``, one per key, that the table lacks. Returns their partitions."""
         counts = self.partitioning.row_counts(rows)
         if counts:
-            new = rows.join(self._possible_matches(rows, counts, max_broadcast_hashes), list(self.keys), "anti")
+            possible_matches, _ = self._split_stored(rows, counts)
+            new = rows.join(possible_matches, list(self.keys), "anti")
             self._write_partitions(new.withColumn("append_no", F.lit(self._take_append_number())), "append_no")
         return list(counts)
 
     def read_numbered(self, partitions: Iterable[int]) -> DataFrame:
         """The given partitions with each row's ``append_no``. A filter on it skips whole folders."""
-        return self._scan(self._folders(partitions), f"{self.schema}, {self.partitioning.name} int, append_no bigint")
-
-    def _possible_matches(self, rows: DataFrame, counts: dict[int, int], max_hashes: int) -> DataFrame:
-        """The stored rows that may share a key with ``rows``.
-
-        A few late rows must not cause a shuffle of all the old partitions that they fall into. So the partitions with
-        the fewest new rows, up to ``max_hashes`` rows in all, are filtered in the scan by those rows' key hashes.
-        """
-        ascending = sorted(counts, key=counts.get)
-        sparse = [value for value, total in zip(ascending, accumulate(sorted(counts.values()))) if total <= max_hashes]
-        key_hash = F.xxhash64(*self.keys)
-        hashes = rows.where(self.partitioning.value.isin(sparse)).select(key_hash.alias("new_hash"))
-        filtered = self.read(sparse).join(F.broadcast(hashes), key_hash == F.col("new_hash"), "semi")
-        return filtered.unionByName(self.read(ascending[len(sparse) :]))
+        return self._scan(partitions, f"{self.schema}, {self.partitioning.name} int, append_no bigint")
 
     def _take_append_number(self) -> int:
         """A number above all earlier ones, also those of appends that failed."""
@@ -140,16 +144,19 @@ class MergeTable(StoredTable):
     def merge(self, changes: DataFrame) -> None:
         """Merge in the checkpointed ``changes``, one row per key: all of them, or after a stop none."""
         self._publish_pending()
-        if touched := self.partitioning.row_counts(changes):
-            merged = self._merged(self.read(touched), changes) if self._folders(touched) else changes
-            merged.write.parquet(self._staged, mode="overwrite")
+        if counts := self.partitioning.row_counts(changes):
+            self._merged(changes, counts).write.parquet(self._staged, mode="overwrite")
             self._pending_marker.touch()
             self._publish_pending()
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merged(self, changes: DataFrame, counts: dict[int, int]) -> DataFrame:
+        """The new contents of the partitions that ``changes`` fall into."""
+        if self._stored_partitions().isdisjoint(counts):
+            return changes
+        possible_matches, unaffected = self._split_stored(changes, counts)
         if self.combine:
-            return self.combine(stored.unionByName(changes))
-        return stored.join(changes, list(self.keys), "anti").unionByName(changes)
+            return unaffected.unionByName(self.combine(possible_matches.unionByName(changes)))
+        return unaffected.unionByName(possible_matches.join(changes, list(self.keys), "anti")).unionByName(changes)
 
     def _publish_pending(self) -> None:
         marker = self._pending_marker

@@ -1,5 +1,6 @@
 """Stored tables under replays, other orders, and stops at the worst moment."""
 
+import dataclasses
 import shutil
 from datetime import date, datetime
 
@@ -81,12 +82,14 @@ def test_a_half_written_append_is_completed_not_doubled(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_broadcast_hashes", [0, 1, 100])
-def test_repeats_are_found_whether_or_not_their_keys_are_broadcast(spark, tmp_path, max_broadcast_hashes):
-    table = QuoteLog(spark, tmp_path).table
-    both = distinct_quotes(raw_prices(spark, *FIRST_LOAD, *SECOND_LOAD))
-    for quotes in (distinct_quotes(raw_prices(spark, *FIRST_LOAD)), both):
-        table.append_new(quotes, max_broadcast_hashes)
-    assert_rows(table.read(), both)
+def test_stored_keys_are_found_whether_or_not_the_new_ones_are_broadcast(spark, tmp_path, max_broadcast_hashes):
+    log, closes = QuoteLog(spark, tmp_path), CurrentCloses(spark, tmp_path)
+    for store in (log, closes):
+        store.table = dataclasses.replace(store.table, max_broadcast_hashes=max_broadcast_hashes)
+        store.apply(raw_prices(spark, *FIRST_LOAD))
+        store.apply(raw_prices(spark, *FIRST_LOAD[:2], *SECOND_LOAD))
+    assert_rows(log.table.read(), distinct_quotes(raw_prices(spark, *FIRST_LOAD, *SECOND_LOAD)))
+    assert_rows(closes.table.read(), CLOSES_AFTER_BOTH)
 
 
 def test_monthly_prices_equal_a_rebuild_to_the_last_bit(spark, odd_dir, tmp_path):
