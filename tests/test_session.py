@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cointide.session import checkpoint, concurrently, fresh_folder, session_with, shared_folder
+from cointide.session import build_session, checkpoint, concurrently, fresh_folder, session_with, shared_folder
 
 
 def test_working_files_go_to_the_configured_folder(spark):
@@ -20,7 +20,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_session_copy_keeps_the_callers_settings_and_changes_none(spark, spark_setting):
     spark_setting("spark.sql.shuffle.partitions", "3")
-    copy = session_with(spark, {"spark.sql.ansi.enabled": "false"})
+    rebuilt = build_session(settings={"spark.executor.memory": "3g"})
+    copy = session_with(rebuilt, {"spark.sql.ansi.enabled": "false"})
     assert (copy.conf.get("spark.sql.shuffle.partitions"), copy.conf.get("spark.sql.ansi.enabled")) == ("3", "false")
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
