@@ -213,6 +213,7 @@ class AlignedStudies:
         restated_months = self.prices.table.partitioning.row_counts(restated)
         other_prices = self.prices.read(restated_months).join(refresh.named, SYMBOL_MONTH, "anti")
         by_price = align(self.studies, repriced, interest)
-        by_interest = align(self.studies, other_prices, interest.join(restated, TERM_MONTH, "semi"))
+        restated_interest = interest.join(restated, TERM_MONTH, "semi")
+        by_interest = align(self.studies, other_prices, restated_interest, interest_first=True)
         columns = ["study_id", "month_start", "avg_close_price", "interest"]
         self.table.merge(checkpoint(by_price.select(*columns).unionByName(by_interest.select(*columns))))

@@ -10,13 +10,16 @@ from cointide.operators.joins import hot_keys, salted_join, spread
 from cointide.operators.prices import with_month_price, with_monthly_change
 
 
-def align(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:
+def align(studies: DataFrame, prices: DataFrame, interest: DataFrame, interest_first: bool = False) -> DataFrame:
     """Pair each study's ``prices`` (by symbol) with its ``interest`` rows (by term) of the same ``month_start``.
 
     Months on one side only drop out. Either side has one row per month; for raw interest rows see ``align_repeated``.
+    The side with fewer months should be joined first, which is normally the prices.
     """
-    priced = salted_join(studies, prices, ["symbol"], ["study_id"], fans_out=True)
-    return salted_join(priced, interest, ["term", "month_start"], ["study_id"], hot=hot_keys(studies, ["term"]))
+    sides = [(prices, "symbol"), (interest, "term")]
+    (first, first_key), (second, second_key) = reversed(sides) if interest_first else sides
+    months = salted_join(studies, first, [first_key], ["study_id"], fans_out=True)
+    return salted_join(months, second, [second_key, "month_start"], ["study_id"], hot=hot_keys(studies, [second_key]))
 
 
 def align_repeated(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cointide.cli import JOBS
 from cointide.operators.joins import KEY_SLICES, broadcast_if_small, hot_keys, repeat_rows, salted_join
+from cointide.operators.prices import distinct_quotes
 from cointide.operators.quantiles import exact_median
 from cointide.operators.sampling import lowest_lots
 from cointide.operators.studies import align
@@ -111,6 +112,15 @@ def test_studies_of_one_coin_and_term_are_spread_over_tasks(spark, spark_setting
     assert_evenly_spread(align(studies, *[months.toDF(key, "month_start") for key in ("symbol", "term")]), 800_000)
 
 
+def test_a_busy_coin_is_spread_and_copies_of_a_row_are_merged_before_the_shuffle(spark, spark_setting, plan_of):
+    spark_setting("spark.sql.adaptive.enabled", "false")
+    second = "IF(id % 3 = 0, 0, id)"
+    time = f"string(timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, {second}))"
+    quotes = distinct_quotes(spark.range(30_000).selectExpr("'A' symbol", f"{time} date_text", "'1' close_text"))
+    assert re.search(r"Exchange.*\n.*HashAggregate", plan_of(quotes))
+    assert_evenly_spread(quotes, 20_001)
+
+
 def test_the_many_copies_of_one_row_are_made_by_many_tasks(spark):
     counts = [("a", 1), ("b", 100), ("c", 9999)]
     repeated = repeat_rows(literal_table(spark, counts, "name string, n bigint"), "n", step=100)
