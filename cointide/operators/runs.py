@@ -15,6 +15,7 @@ from cointide.operators.interest import typed_interest
 from cointide.operators.joins import hot_keys, salted_join
 from cointide.operators.prices import MONTH_PRICINGS, distinct_quotes
 from cointide.session import checkpoint, concurrently
+from cointide.sources.file_archive import FileArchive
 from cointide.sources.file_tree import FileTree
 from cointide.sources.interest_files import interest_layouts, interest_lines
 from cointide.sources.price_files import price_layouts, price_lines
@@ -61,17 +62,17 @@ class RunInputs:
     interest: DataFrame
 
     @classmethod
-    def load(cls, runs: DataFrame, tree: FileTree) -> "RunInputs":
+    def load(cls, runs: DataFrame, files: FileTree | FileArchive) -> "RunInputs":
         """Find and clean the files of all ``runs``."""
-        found = locate_files(runs, tree.paths()).groupBy("run_id")
+        found = locate_files(runs, files.paths()).groupBy("run_id")
         in_role = {role: F.when(F.col("file_role") == role, F.col("found_path")) for role in FILE_ROLES}
         paths = found.agg(*[F.max(path).alias(f"{role}_path") for role, path in in_role.items()])
         price_names, interest_names = (_few_names(runs, role) for role in FILE_ROLES)
         all_names = None if price_names is None or interest_names is None else price_names | interest_names
         located, heads = concurrently(
-            tree.spark,
+            files.spark,
             lambda: checkpoint(runs.select("run_id", "symbol").join(paths, "run_id")),
-            lambda: tree.heads(tree.lines(all_names)),
+            lambda: files.heads(all_names),
         )
 
         def heads_of(path: str) -> DataFrame:
@@ -80,9 +81,9 @@ class RunInputs:
         price_files = price_layouts(heads_of("price_path"))
         interest_files = interest_layouts(heads_of("interest_path"))
         quotes, interest = concurrently(
-            tree.spark,
-            lambda: checkpoint(distinct_quotes(price_lines(tree.lines(price_names), price_files), ["file_path"])),
-            lambda: checkpoint(typed_interest(interest_lines(tree.lines(interest_names), interest_files))),
+            files.spark,
+            lambda: checkpoint(distinct_quotes(price_lines(files.lines(price_names), price_files), ["file_path"])),
+            lambda: checkpoint(typed_interest(interest_lines(files.lines(interest_names), interest_files))),
         )
         return cls(
             located,

@@ -11,7 +11,8 @@ from cointide.operators.shares import Shares
 from cointide.plans.shares import save_profile_chart
 from cointide.session import checkpoint, concurrently
 from cointide.settings import REGIME_COUNT, SEED
-from cointide.sources.catalog import catalog_archive, catalog_tree
+from cointide.sources.catalog import catalog
+from cointide.sources.file_archive import FileArchive
 from cointide.sources.file_tree import FileTree, LoadedFiles
 from cointide.sources.interest_files import INTEREST_FILE_GLOB, read_interest_files
 from cointide.sources.price_files import PRICE_FILE_GLOB, read_price_files
@@ -21,7 +22,7 @@ from cointide.sources.tables import read_table
 
 def file_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the layout, line count and size of every archived raw file."""
-    return save_table(catalog_archive(read_table(spark, data_dir, "data_files")), out_dir, "file_catalog")
+    return save_table(catalog(FileArchive(read_table(spark, data_dir, "data_files"))), out_dir, "file_catalog")
 
 
 def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,20 @@ def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_files(read_table(spark, data_dir, "file_runs"), read_table(spark, data_dir, "data_files"))
 
 
+def archived_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = REGIME_COUNT) -> DataFrame:
+    """The whole study for every configured run, straight from the archived raw files."""
+    archive, runs, shares = (read_table(spark, data_dir, t) for t in ("data_files", "file_runs", "investor_shares"))
+    return run_market_study(spark, archive, runs, shares, out_dir, k)
+
+
+def archived_study_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every configured run over the archived raw files, the rows that each stage gives and why it would stop."""
+    return check_runs(spark, read_table(spark, data_dir, "data_files"), read_table(spark, data_dir, "file_runs"))
+
+
 def catalog_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store the layout, line count and size of every file in a folder tree."""
-    return save_table(catalog_tree(FileTree(spark, root)), out_dir, "file_catalog")
+    return save_table(catalog(FileTree(spark, root)), out_dir, "file_catalog")
 
 
 def import_price_files(
@@ -48,15 +60,15 @@ def import_interest_files(
     return _save_loaded(read_interest_files(spark, root, name_glob), output_folder(spark, out_dir), "file_interest")
 
 
-def check_runs(spark: SparkSession, root: str, runs: DataFrame, pricing: str = "first_day") -> DataFrame:
-    """For every run over the files below ``root``, the rows that each stage gives and why it would stop."""
-    inputs = RunInputs.load(runs, FileTree(spark, root, missing_ok=True))
+def check_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame, pricing: str = "first_day") -> DataFrame:
+    """The ``run_status`` table of ``run_market_study``, without fitting or storing anything."""
+    inputs = _load_runs(spark, files, runs)
     return inputs.status(inputs.paired_months(pricing))
 
 
 def run_market_study(
     spark: SparkSession,
-    root: str,
+    files: str | DataFrame,
     runs: DataFrame,
     shares: Shares = (),
     out_dir: str | None = None,
@@ -64,15 +76,15 @@ def run_market_study(
     seed: int = SEED,
     pricing: str = "first_day",
 ) -> DataFrame:
-    """Do the whole study for every run over the files below ``root``, and return the labelled months.
+    """Do the whole study for every run, and return the labelled months.
 
-    ``pricing`` says whether a month is priced by its ``first_day`` or its ``monthly_mean``. These tables are stored in
-    ``out_dir``, each replacing that of an earlier or interrupted call: ``run_status``, ``annual_prices``,
-    ``interest_series``, ``profile_series``, ``rejected_profile_series``, ``labelled_months``, ``regime_summary`` and
-    ``regime_chart``.
+    ``files`` is the root of a folder tree, or a table of archived files. ``pricing`` says whether a month is priced by
+    its ``first_day`` or its ``monthly_mean``. These tables are stored in ``out_dir``, each replacing that of an earlier
+    or interrupted call: ``run_status``, ``annual_prices``, ``interest_series``, ``profile_series``,
+    ``rejected_profile_series``, ``labelled_months``, ``regime_summary`` and ``regime_chart``.
     """
     out_dir = output_folder(spark, out_dir)
-    inputs = RunInputs.load(runs, FileTree(spark, root, missing_ok=True))
+    inputs = _load_runs(spark, files, runs)
     annual = reports.annual_price_chart(inputs.per_run(new_year_quotes(inputs.quotes), "price_path"))
     lines = repeat_rows(inputs.per_run(inputs.interest, "interest_path"), "weight")
     interest = reports.interest_chart(lines, ["run_id", "term", "geo"])
@@ -102,6 +114,11 @@ def run_market_study(
     return labelled_months
 
 
+def _load_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame) -> RunInputs:
+    opened = FileArchive(files) if isinstance(files, DataFrame) else FileTree(spark, files, missing_ok=True)
+    return RunInputs.load(runs, opened)
+
+
 def _save_loaded(loaded: LoadedFiles, out_dir: str, name: str) -> DataFrame:
     rows, _ = concurrently(
         loaded.rows.sparkSession,

@@ -4,38 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointide.functions.csv_text import field_at, has_names, header_names, raw_fields
-from cointide.operators.columns import compute_once
+from cointide.sources.file_archive import FileArchive
 from cointide.sources.file_tree import FileTree
 from cointide.sources.interest_files import TERM_AND_GEO
 from cointide.sources.price_files import CLOSE_HEADER, DATE_HEADER, SYMBOL_HEADER
 
 RANK_HEADER = "Rank"
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def catalog_tree(tree: FileTree) -> DataFrame:
-    """The layout, number of data lines and size of every file in a folder tree."""
-    line_counts = tree.lines().groupBy("file_uri").agg(F.count("*").alias("n_lines"))
-    outlines = tree.heads().drop("n_bytes").join(line_counts, "file_uri")
-    return _recognise(tree.sizes().join(outlines, "file_path", "left"))
-
-
-def catalog_archive(files: DataFrame) -> DataFrame:
-    """The same for files kept as table rows (``file_path``, ``file_text``). It needs no shuffle."""
-    text = F.col("file_text")
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    outlines = compute_once(files, lines=lines).select(
-        "file_path",
-        F.get("lines", 0).alias("first_line"),
-        F.get("lines", 1).alias("second_line"),
-        F.array_size("lines").alias("n_lines"),
-        F.octet_length(text).alias("n_bytes"),
-    )
-    return _recognise(outlines)
-
-
-def _recognise(outlines: DataFrame) -> DataFrame:
+def catalog(files: FileTree | FileArchive) -> DataFrame:
+    """The layout, number of data lines and size of every file."""
     header = header_names("first_line")
     layout = (
         F.when(F.col("first_line").isNull(), "empty")
@@ -46,7 +24,8 @@ def _recognise(outlines: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     n_head_lines = F.when(F.col("layout") == "interest", 2).when(~F.col("layout").isin("empty", "unknown"), 1)
-    return outlines.withColumn("layout", layout).select(
+    outlines = files.outlines().withColumn("layout", layout)
+    return outlines.select(
         "file_path",
         "layout",
         (F.col("n_lines") - n_head_lines).cast("bigint").alias("n_rows"),

@@ -59,15 +59,6 @@ class FileTree:
         listing = literal_table(self.spark, zip(uris), "file_uri string")
         return listing.select(self._relative_path().alias("file_path"))
 
-    def sizes(self) -> DataFrame:
-        """Each file's ``file_path`` and ``n_bytes``. No contents are read."""
-        if not self._exists:
-            return empty_table(self.spark, "file_path string, n_bytes bigint")
-        found = self.spark.read.options(**self._options).format("binaryFile").load(self._root)
-        sized = found.select(F.col("_metadata.file_path").alias("file_uri"), F.col("length").alias("n_bytes"))
-        non_empty = sized.select(self._relative_path().alias("file_path"), "n_bytes")
-        return self.paths().join(non_empty, "file_path", "left").fillna(0)
-
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """Every non-empty line, without its line end and without a file's leading byte-order mark.
 
@@ -85,12 +76,15 @@ class FileTree:
         reader = session.readStream.options(**self._options, maxBytesPerTrigger=max_bytes_per_batch)
         return _non_empty_lines(reader.text(self._root))
 
-    def heads(self, lines: DataFrame | None = None) -> DataFrame:
-        """The ``first_line`` and ``second_line`` of each file that has a line, or of the files in ``lines``.
+    def heads(self, names: Collection[str] | None = None) -> DataFrame:
+        """The ``first_line`` and ``second_line`` of each file that has a line, and one of ``names`` if given."""
+        return self.heads_of(self.lines(names))
+
+    def heads_of(self, lines: DataFrame) -> DataFrame:
+        """The ``heads`` of the files in ``lines``, which must still be in the order of their scan.
 
         Spark applies the rank limit before the shuffle, so no more than two lines per file and task are moved.
         """
-        lines = self.lines() if lines is None else lines
         reading_order = Window.partitionBy("file_uri").orderBy("split_start", "position")
         ranked = lines.withColumn("position", F.monotonically_increasing_id()).withColumn(
             "line_no", F.row_number().over(reading_order)
@@ -105,6 +99,12 @@ class FileTree:
         )
         return checkpoint(heads.withColumn("file_path", self._relative_path()))
 
+    def outlines(self) -> DataFrame:
+        """Each file's size, first two lines and ``n_lines``."""
+        line_counts = self.lines().groupBy("file_uri").agg(F.count("*").alias("n_lines"))
+        contents = self.heads().drop("n_bytes").join(line_counts, "file_uri")
+        return self.paths().join(self._sizes(), "file_path", "left").join(contents, "file_path", "left").fillna(0)
+
     def other_files(self, heads: DataFrame, used: DataFrame, reason: str) -> DataFrame:
         """The files that are not among ``used``, each with ``reason``, or with ``empty`` if it has no head."""
         unused = self.paths().join(used, "file_path", "anti").join(heads, "file_path", "left")
@@ -115,6 +115,14 @@ class FileTree:
     def _scan(self) -> DataFrame:
         return self.spark.read.options(**self._options).format("text").load(self._root)
 
+    def _sizes(self) -> DataFrame:
+        """The ``n_bytes`` of each file that has any, for which no contents are read."""
+        if not self._exists:
+            return empty_table(self.spark, "file_path string, n_bytes bigint")
+        found = self.spark.read.options(**self._options).format("binaryFile").load(self._root)
+        sized = found.select(F.col("_metadata.file_path").alias("file_uri"), F.col("length").alias("n_bytes"))
+        return sized.select(self._relative_path().alias("file_path"), "n_bytes")
+
     def _relative_path(self) -> Column:
         absolute = decode_uri(F.regexp_replace("file_uri", r"^[^/]*:(//[^/]*)?", ""))
         return F.substr(absolute, F.lit(self._root_length + 2))

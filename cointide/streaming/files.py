@@ -27,7 +27,7 @@ def price_files_job(
     tree = FileTree(spark, root, PRICE_FILE_GLOB)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_closes(price_lines(lines, price_layouts(tree.heads(lines))))
+        parsed = parse_closes(price_lines(lines, price_layouts(tree.heads_of(lines))))
         trade_date = F.when(F.col("close_price").isNotNull(), day_of("quoted_at"))
         tally = checkpoint(parsed.groupBy("file_path", *QUOTE_KEY).count().withColumn("trade_date", trade_date))
         save_table(tally.dropna(subset=["trade_date"]).drop("count"), f"{folder}/file_prices", f"batch_id={batch_id}")

@@ -14,6 +14,7 @@ STATEMENTS = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper()
 WITHOUT_SQL = {
     "approx_active_assets",
     "approx_price_quantiles",
+    "archived_study",
     "choose_regime_count",
     "market_regimes",
     "pooled_centres",

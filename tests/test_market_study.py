@@ -6,11 +6,12 @@ import pytest
 
 from cointide.cli import main
 from cointide.models.kmeans import PRICE_SPACE
-from cointide.plans.files import check_runs, run_market_study
+from cointide.plans.files import archived_study, check_runs, run_market_study
+from cointide.plans.files_sql import STUDY_POINTS
 from cointide.sources.tables import read_table
 from tests import odd_tables
 from tests.clustering import assert_good_groups
-from tests.support import assert_rows, raw_prices, write_tree
+from tests.support import assert_matches_sql, assert_rows, raw_prices, write_tree
 
 SHARES = [(1, "gender", "women", 2021, 6.0), (1, "gender", "women", 2023, 9.0)]
 STATUS = [
@@ -66,6 +67,12 @@ def test_bad_inputs_empty_only_their_branch_and_a_rerun_doubles_nothing(spark, r
         assert_rows(rows, first[name])
 
 
+def test_an_archive_gives_the_same_study_as_its_folder_tree(spark, root, runs, odd_dir):
+    months = archived_study(spark, odd_dir)
+    assert_matches_sql(months.drop("cluster", "regime", "n_rounds"), STUDY_POINTS, odd_dir)
+    assert_rows(months, run_market_study(spark, root, runs))
+
+
 def test_a_missing_tree_stops_no_run(spark, root, runs):
     assert_rows(check_runs(spark, f"{root}/missing", runs), [(run[0], "no_price_file", 0, 0, 0, 0) for run in STATUS])
 
