@@ -84,36 +84,36 @@ def run_market_study(
     ``rejected_profile_series``, ``labelled_months``, ``regime_summary`` and ``regime_chart``.
     """
     out_dir = output_folder(spark, out_dir)
-    inputs = _load_runs(spark, files, runs)
+    inputs, _ = concurrently(
+        spark, lambda: _load_runs(spark, files, runs), lambda: save_profile_chart(spark, shares, out_dir)
+    )
     annual = reports.annual_price_chart(inputs.per_run(new_year_quotes(inputs.quotes), "price_path"))
     lines = repeat_rows(inputs.per_run(inputs.interest, "interest_path"), "weight")
-    interest = reports.interest_chart(lines, ["run_id", "term", "geo"])
-
-    def save_regimes() -> DataFrame:
-        paired = checkpoint(inputs.paired_months(pricing))
-        labelled, _ = concurrently(
-            spark,
-            lambda: save_table(run_regimes(paired, k, seed), out_dir, "labelled_months"),
-            lambda: save_table(inputs.status(paired), out_dir, "run_status"),
-        )
-        summary = reports.regime_profiles(labelled, k, ["run_id"]).orderBy("run_id", "cluster")
-        concurrently(
-            spark,
-            lambda: save_table(summary, out_dir, "regime_summary"),
-            lambda: save_table(reports.regime_chart(labelled, ["run_id"]), out_dir, "regime_chart"),
-        )
-        return labelled
-
     labelled_months, *_ = concurrently(
         spark,
-        save_regimes,
+        lambda: _save_regimes(spark, inputs, out_dir, k, seed, pricing),
         lambda: save_table(annual, out_dir, "annual_prices"),
-        lambda: save_table(interest, out_dir, "interest_series"),
-        lambda: save_profile_chart(spark, shares, out_dir),
+        lambda: save_table(reports.interest_chart(lines, ["run_id", "term", "geo"]), out_dir, "interest_series"),
     )
     return labelled_months
 
 
+def _save_regimes(spark: SparkSession, inputs: RunInputs, out_dir: str, k: int, seed: int, pricing: str) -> DataFrame:
+    paired = checkpoint(inputs.paired_months(pricing))
+    labelled, _ = concurrently(
+        spark,
+        lambda: save_table(run_regimes(paired, k, seed), out_dir, "labelled_months"),
+        lambda: save_table(inputs.status(paired), out_dir, "run_status"),
+    )
+    summary = reports.regime_profiles(labelled, k, ["run_id"]).orderBy("run_id", "cluster")
+    concurrently(
+        spark,
+        lambda: save_table(summary, out_dir, "regime_summary"),
+        lambda: save_table(reports.regime_chart(labelled, ["run_id"]), out_dir, "regime_chart"),
+    )
+    return labelled
+
+
 def _load_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame) -> RunInputs:
     opened = FileArchive(files) if isinstance(files, DataFrame) else FileTree(spark, files, missing_ok=True)
     return RunInputs.load(runs, opened)
