@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cointide.functions.stats import on_line
+from cointide.operators.joins import spread
 
 
 def densify(rows: DataFrame, keys: Sequence[str], x: str, y: str, span: tuple[int, int]) -> DataFrame:
@@ -63,12 +65,13 @@ def fill_with(
     what one call receives.
     """
 
-    def fill_series(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        filled = fill(series.set_index(x)[y].sort_index())
-        return pd.DataFrame({**dict(zip(keys, key)), x: filled.index, y: filled.to_numpy()})
+    def fill_series(series: pa.Table) -> pa.Table:
+        filled = fill(pd.Series(series[y].to_numpy(), index=series[x].to_numpy()).sort_index())
+        key = {name: pa.repeat(series[name][0], len(filled)) for name in keys}
+        return pa.table({**key, x: pa.array(filled.index, series[x].type), y: pa.array(filled, pa.float64())})
 
     points = grid.select(*keys, x, F.col(y).cast("double"))
-    return points.groupBy(*keys).applyInPandas(fill_series, points.schema)
+    return spread(points, *keys).groupBy(*keys).applyInArrow(fill_series, points.schema.toNullable())
 
 
 def fill_days(daily: DataFrame) -> DataFrame:

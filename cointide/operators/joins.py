@@ -51,9 +51,9 @@ def salted_join(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are about to multiply over all shuffle partitions, by ``keys`` or else evenly.
+    """Deal rows over all shuffle partitions, by ``keys`` or else evenly, before they multiply or get costly.
 
-    Spark sizes tasks by their input, so it would hand a small table to one task however much that table grows into.
+    Spark sizes tasks by their input, so it would hand a small table to one task however much work comes of it.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
