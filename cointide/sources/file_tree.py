@@ -67,13 +67,13 @@ class FileTree:
         lines = _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)
         return lines if names is None else lines.where(decode_uri(file_name("file_uri")).isin(list(names)))
 
-    def arriving_lines(self, max_bytes_per_batch: int) -> DataFrame:
+    def arriving_lines(self, stream_options: dict[str, str]) -> DataFrame:
         """``lines`` as a stream, in which each file appears once and whole.
 
         Listing is limited to one task per core; by default Spark would start one for every file of a batch.
         """
         session = session_with(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
-        reader = session.readStream.options(**self._options, maxBytesPerTrigger=max_bytes_per_batch)
+        reader = session.readStream.options(**self._options | stream_options)
         return _non_empty_lines(reader.text(self._root))
 
     def heads(self, names: Collection[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from cointide.sources.price_files import PRICE_FILE_GLOB, price_layouts, price_l
 from cointide.sources.sinks import save_table
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
-from cointide.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
+from cointide.streaming.job import MAX_BYTES_PER_BATCH, StreamJob, arrival_options
 
 LOG_SCHEMA = "file_path string, n_lines bigint, n_rejected bigint, n_prices bigint, first_date date, last_date date"
 
@@ -38,7 +38,7 @@ def price_files_job(
             return empty_table(spark, LOG_SCHEMA)
         return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/file_log").drop("batch_id")
 
-    return StreamJob(tree.arriving_lines(max_bytes_per_batch), folder, apply_batch, read_log)
+    return StreamJob(tree.arriving_lines(arrival_options(max_bytes_per_batch)), folder, apply_batch, read_log)
 
 
 def _log_entries(tally: DataFrame) -> DataFrame:

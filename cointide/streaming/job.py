@@ -11,12 +11,17 @@ from cointide.sources.tables import SCHEMAS
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 
+def arrival_options(max_bytes_per_batch: int) -> dict[str, str]:
+    """Options for a stream of files. By default Spark would skip a file dated a week before the newest it has seen."""
+    return {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(max_bytes_per_batch), "maxFileAge": "100000d"}
+
+
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive below ``landing_dir``, oldest first, with the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(str(landing_dir), recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(max_bytes_per_batch))
+    return reader.parquet(str(landing_dir))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, repeats, failures and restarts. All rows and files are made up."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from cointide.sources.tables import SCHEMAS, literal_table
 from cointide.streaming import feed, scoring
 from cointide.streaming.files import price_files_job
 from cointide.streaming.job import StreamJob, read_arrivals
-from tests.support import Stop, assert_rows, raw_interest, raw_prices, write_tree
+from tests.support import Stop, assert_rows, data_files_in, raw_interest, raw_prices, write_tree
 
 JANUARY, FEBRUARY = date(2030, 1, 1), date(2030, 2, 1)
 ON_TIME = [
@@ -42,6 +43,12 @@ def prices(spark, tmp_path):
     return Landing(spark, tmp_path / "prices", "price_rows")
 
 
+def backdate(paths):
+    """Make files look years old, as when they were written long ago and only now moved in."""
+    for path in paths:
+        os.utime(path, (1e9, 1e9))
+
+
 def fail_before_commit(job):
     """Let the job do all the work of its next batch, then fail before the batch is recorded as done."""
 
@@ -116,11 +123,13 @@ def test_quotes_are_scored_by_the_same_model_after_a_restart(spark, prices, tmp_
 def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     early = {"d/a b.csv": "Date,Close\n2030-01-01,1\n2030-01-01,1.0\nDate,Close\n\n2030-02-01,2\n", "d/notes.csv": "hi"}
     late = {"e/f/b.csv": "Close,Date\n?,2030-01-01\n3,2030-02-01", "e/header.csv": "Date,Close", "e/empty.csv": ""}
-    root = write_tree(tmp_path / "watched", early)
+    watched = tmp_path / "watched [1]"
+    root = write_tree(watched, early)
     first = price_files_job(spark, root, tmp_path / "out").catch_up().collect()
     assert_rows(first, [("d/a b.csv", 4, 1, 2, JANUARY, FEBRUARY)])
 
-    write_tree(tmp_path / "watched", late)
+    write_tree(watched, late)
+    backdate([watched / path for path in late])
     fail_before_commit(price_files_job(spark, root, tmp_path / "out"))
     log = price_files_job(spark, root, tmp_path / "out").catch_up()
     assert_rows(log, [*first, ("e/f/b.csv", 2, 1, 1, FEBRUARY, FEBRUARY), ("e/header.csv", 0, 0, 0, None, None)])
@@ -128,6 +137,16 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     assert_rows(stored, [("a b", 1.0), ("a b", 2.0), ("b", 3.0)])
 
 
+def test_a_delivery_with_an_old_file_date_is_not_skipped(spark, prices, tmp_path):
+    job = feed.quote_log_job(prices.stream, tmp_path / "out")
+    prices.deliver(raw_prices(spark, *ON_TIME))
+    job.catch_up()
+    earlier = data_files_in(tmp_path / "prices")
+    prices.deliver(raw_prices(spark, *YEARS_LATE))
+    backdate(data_files_in(tmp_path / "prices") - earlier)
+    assert job.catch_up().count() == 4
+
+
 def test_a_running_job_picks_up_new_deliveries(spark, prices, tmp_path):
     job = feed.quote_log_job(prices.stream, tmp_path / "out")
     running = job.start(every="100 milliseconds")
