@@ -9,18 +9,25 @@ from cointide.sources.sinks import output_folder, save_table
 from cointide.sources.tables import read_table
 
 
-def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
-    """Merge the feed's loads into the table of current closes, so that corrections replace earlier values."""
+def upsert_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str = "", n_batches: int = 3
+) -> DataFrame:
+    """Merge the feed's loads into the table of current closes, so that corrections replace earlier values.
+
+    A nightly run passes ``since``, the time of the first load that may be new. Too early a time only costs work.
+    """
     closes = CurrentCloses(spark, output_folder(spark, out_dir))
-    for loads in batches_by_time(read_table(spark, data_dir, "price_rows"), "loaded_at", n_batches):
+    for loads in _backlog(read_table(spark, data_dir, "price_rows"), "loaded_at", since, n_batches):
         closes.apply(loads)
     return closes.table.read()
 
 
-def upsert_interest(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
-    """Merge the exports into the table of current search interest, in which the newest export wins."""
+def upsert_interest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str = "", n_batches: int = 3
+) -> DataFrame:
+    """Merge the exports, or those from ``since`` on, into the table of current search interest; the newest wins."""
     interest = CurrentInterest(spark, output_folder(spark, out_dir))
-    for exports in batches_by_time(read_table(spark, data_dir, "search_interest"), "exported_at", n_batches):
+    for exports in _backlog(read_table(spark, data_dir, "search_interest"), "exported_at", since, n_batches):
         interest.apply(exports)
     return interest.table.read()
 
@@ -44,3 +51,8 @@ def refresh_monthly_prices(
 def price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each close with its period of validity, so that a past study can be reproduced."""
     return save_table(close_versions(read_table(spark, data_dir, "price_rows")), out_dir, "price_revisions")
+
+
+def _backlog(rows: DataFrame, time: str, since: str, n_batches: int) -> list[DataFrame]:
+    recent = rows.where(F.col(time) >= F.lit(since).cast("timestamp_ntz")) if since else rows
+    return batches_by_time(recent, time, n_batches)

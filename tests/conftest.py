@@ -1,11 +1,18 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from cointide.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
 
+# Each example runs a Spark job, so time limits would only measure the machine.
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

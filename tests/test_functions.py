@@ -48,7 +48,7 @@ def test_negative_zero_is_zero(spark):
     assert math.copysign(1, apply(spark, parsing.parse_number, ["-0"])[0]) == 1
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(st.text("0123456789+-.eE dx,", max_size=7), min_size=100, max_size=200))
 def test_numbers_agree_with_python(spark, texts):
     def read(text):
@@ -97,7 +97,7 @@ def test_path_parts(spark):
     assert_reads(spark, paths.decode_uri, {"a%20b+c%25": "a b+c%"})
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(st.lists(st.text('ab ,"é\\', max_size=5), min_size=2, max_size=6), min_size=30, max_size=60))
 def test_fields_undo_standard_csv_quoting(spark, records):
     written = io.StringIO()

@@ -8,9 +8,19 @@ import pytest
 
 from cointide.operators.incremental import CurrentCloses, CurrentInterest, MonthlyPrices, QuoteLog, batches_by_time
 from cointide.operators.prices import distinct_quotes, monthly_means
+from cointide.plans.upkeep import upsert_prices
 from cointide.sources.stored_tables import MergeTable, StoredTable
 from cointide.sources.tables import read_table
-from tests.support import Stop, assert_rows, data_files_in, raw_interest, raw_prices, stopping_in
+from tests.support import (
+    Stop,
+    assert_rows,
+    data_files_in,
+    price_row,
+    raw_interest,
+    raw_prices,
+    stopping_in,
+    write_tables,
+)
 
 JANUARY, FEBRUARY = date(2030, 1, 1), date(2030, 2, 1)
 FIRST_LOAD = [("A", "2030-01-01", "1", "2030-03-01"), ("A", "2030-02-01", "2", "2030-03-01")]
@@ -49,6 +59,15 @@ def test_order_and_replays_of_loads_do_not_matter(spark, tmp_path):
     assert_rows(closes.table.read(), CLOSES_AFTER_BOTH)
 
 
+def test_a_nightly_run_merges_only_the_new_loads(spark, tmp_path):
+    first = write_tables(tmp_path / "first", price_rows=[price_row(*row) for row in FIRST_LOAD])
+    both = write_tables(tmp_path / "both", price_rows=[price_row(*row) for row in [*FIRST_LOAD, *SECOND_LOAD]])
+    upsert_prices(spark, first, tmp_path)
+    january = data_files_in(tmp_path / "current_closes/part_month=203001")
+    assert_rows(upsert_prices(spark, both, tmp_path, since="2030-03-02"), CLOSES_AFTER_BOTH)
+    assert january == data_files_in(tmp_path / "current_closes/part_month=203001")
+
+
 def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_path):
     CurrentCloses(spark, tmp_path).apply(raw_prices(spark, *FIRST_LOAD))
     with stopping_in(StoredTable, "_write_partitions"), pytest.raises(Stop):

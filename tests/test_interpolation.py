@@ -46,7 +46,7 @@ def test_a_repeated_point_or_a_reversed_span_is_refused(spark):
         filled(spark, [[(1, 10.0)]], (3, 1))
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.dictionaries(st.integers(0, 12), st.none() | st.floats(-100, 100), min_size=1), min_size=20))
 def test_interpolation_agrees_with_pandas(spark, series):
     expected = [
