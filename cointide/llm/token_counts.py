@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointide.llm.batches import Memo, once_per_worker, text_function
-from cointide.llm.corpus import document_key, store
+from cointide.llm.corpus import document_key, join_counted, store
 from cointide.llm.vocabularies import VocabularyFile, load_tokenizer
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
