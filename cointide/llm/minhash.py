@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointide.llm.batches import combined
+from cointide.llm.batches import Words, combined
 from cointide.llm.components import LINKS, stars_of
 from cointide.llm.corpus import over_groups, store
 from cointide.settings import SEED
@@ -42,11 +42,12 @@ class MinHash:
                     return n_bands, n_rows
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall} at {self.threshold}.")
 
-    def buckets(self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """One bucket per band for each of some ascending, disjoint, non-empty ranges of shingle hashes."""
+    def buckets(self, words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """One bucket per band for each of some ascending, disjoint ranges of words, none shorter than a shingle."""
         n_bands, n_rows = self.banding()
         draws = np.random.default_rng(self.seed % 2**64).integers(0, 2**64, (n_bands, n_rows, 2), np.uint64)
-        shingles, bounds = np.append(shingles, np.uint64(0)), np.column_stack([starts, stops]).ravel()
+        shingles = np.append(words.windows(self.shingle_words)[0], np.uint64(0))
+        bounds = np.column_stack([starts, stops - self.shingle_words + 1]).ravel()
         minima = [[np.minimum.reduceat((shingles ^ b) * (a | 1), bounds)[::2] for a, b in band] for band in draws]
         return np.column_stack([combined(band) for band in minima]).view(np.int64)
 

@@ -127,7 +127,7 @@ def _units(batches: Iterator[pa.RecordBatch], minhash: MinHash, min_words: int)
             long_enough = np.diff(lines) >= min_words
             starts, stops = lines[:-1][long_enough], lines[1:][long_enough]
             nodes = [xxhash.xxh3_64_intdigest(words.hashes[start:stop]) for start, stop in zip(starts, stops)]
-            buckets = minhash.buckets(words.windows(minhash.shingle_words)[0], starts, stops)
+            buckets = minhash.buckets(words, starts, stops)
             excerpt_starts, excerpt_nodes = _excerpts(words, min_words)
 
             is_excerpt = np.repeat([False, True], [len(starts), len(excerpt_starts)])
