@@ -14,6 +14,7 @@ A text's tokens are the output of the shortest path through ``text o normaliser
 import math
 import re
 from array import array
+from itertools import groupby
 
 from cointide.llm.batches import Memo
 from cointide.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
@@ -108,11 +109,8 @@ class PieceTransducer:
                     surfaces[at] = surfaces[at].removeprefix(b" ")
                 if surfaces[at] or (kind != CONTROL and not self.model.squeezes_spaces):
                     break
-        content = b"".join(surfaces)
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
+        runs = (run for _, run in groupby(surfaces, bool)) if b"" in surfaces else [surfaces]
+        return "".join(_characters(b"".join(run)) for run in runs)
 
     def shortest_path(self, word: str) -> bytes:
         """The output of the lightest path through the composition of ``word`` with the lexicon and the grammar.
@@ -173,3 +171,10 @@ class PieceTransducer:
 
 def _packed(token: int) -> bytes:
     return array("i", [token]).tobytes()
+
+
+def _characters(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return re.sub("[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))

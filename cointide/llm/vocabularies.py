@@ -72,7 +72,7 @@ def _from_json(content: bytes) -> Tokenizer:
     spaced = any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in spec["added_tokens"])
     return Tokenizer(
         encode=lambda text: loaded.encode(text, add_special_tokens=False).ids,
-        is_fallback=lambda token: "�" in loaded.decode([token]),
+        is_fallback=lambda token: "\N{REPLACEMENT CHARACTER}" in loaded.decode([token]),
         n_ids=loaded.get_vocab_size(),
         word_prefix=" ",
         splits_at_spaces=byte_level and not (splitter["add_prefix_space"] or spec.get("normalizer") or spaced),
@@ -99,7 +99,7 @@ def _from_ranks(content: bytes) -> Tokenizer:
     loaded = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
     return Tokenizer(
         encode=loaded.encode_ordinary,
-        is_fallback=lambda token: "�" in loaded.decode([token]),
+        is_fallback=lambda token: "\N{REPLACEMENT CHARACTER}" in loaded.decode([token]),
         n_ids=loaded.n_vocab,
         word_prefix=" ",
         splits_at_spaces=True,
