@@ -45,9 +45,9 @@ class Band:
 
 
 BANDS = {
-    "chars_per_token": Band(below=0.4, above=0.8),
+    "chars_per_token": Band(below=0.35, above=0.9),
     "fallback_share": Band(below=None, above=0.05),
-    "token_entropy": Band(below=0.1, above=None),
+    "token_entropy": Band(below=0.075, above=None),
 }
 
 
