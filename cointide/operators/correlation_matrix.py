@@ -1,18 +1,19 @@
 """The correlation matrix of daily returns among the top-ranked coins.
 
 Joining returns to themselves would make a row for every pair of coins on every day. Instead each calendar year is one
-small matrix of days by coins, whose products give all pairwise sums at once; Spark then adds up the years.
+small matrix of days by coins, which gives the co-moments of all pairs; Spark then merges the years. Values are
+centred before they are multiplied, as raw sums of squares would cancel for nearly constant returns.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cointide.operators.returns import MIN_SHARED_DAYS
 
 MAX_COINS = 1000
-SIDE_SUMS = ("sum", "squares", "low", "high")
+SIDE_SUMS = ("mean", "squares", "low", "high")
 YEAR_SUMS_SCHEMA = "symbol_a string, symbol_b string, n_days bigint, products double, " + ", ".join(
     f"{name}_{side} double" for side in "ab" for name in SIDE_SUMS
 )
@@ -28,18 +29,22 @@ def of_top_ranked(rows: DataFrame, leaderboard: DataFrame, n_ranks: int) -> Data
 
 def correlation_matrix(returns: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
     """Correlate each two coins of an ``of_top_ranked`` selection over the days on which both have a return."""
-    n_days = F.sum("n_days")
+    n_days, all_years = F.sum("n_days"), Window.partitionBy("symbol_a", "symbol_b")
 
-    def scatter(products: str, first: str, second: str) -> Column:
-        return F.sum(products) - F.sum(first) * F.sum(second) / n_days
+    def offset(mean: Column) -> Column:
+        return mean - F.sum(mean * F.col("n_days")).over(all_years) / n_days.over(all_years)
 
-    spread = F.sqrt(scatter("squares_a", "sum_a", "sum_a") * scatter("squares_b", "sum_b", "sum_b"))
+    def scatter(within_years: str, first: str, second: str) -> Column:
+        return F.sum(F.col(within_years) + F.col("n_days") * F.col(f"offset_{first}") * F.col(f"offset_{second}"))
+
+    spread = F.sqrt(scatter("squares_a", "a", "a") * scatter("squares_b", "b", "b"))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    correlation = F.nanvl(F.try_divide(scatter("products", "sum_a", "sum_b"), spread), F.lit(None))
+    correlation = F.nanvl(F.try_divide(scatter("products", "a", "b"), spread), F.lit(None))
     return (
         returns.select("symbol", F.year("trade_date").alias("yr"), F.dayofyear("trade_date").alias("day"), "log_return")
         .groupBy("yr")
         .applyInPandas(_pairwise_sums, YEAR_SUMS_SCHEMA)
+        .withColumns({f"offset_{side}": offset(F.col(f"mean_{side}")) for side in "ab"})
         .groupBy("symbol_a", "symbol_b")
         .agg(n_days.alias("n_days"), F.when(both_vary, correlation).alias("correlation"))
         .where(F.col("n_days") >= min_days)
@@ -47,25 +52,18 @@ def correlation_matrix(returns: DataFrame, min_days: int = MIN_SHARED_DAYS) -> D
 
 
 def _pairwise_sums(year: pd.DataFrame) -> pd.DataFrame:
-    """For each two coins, their sums and ranges over the days of one year that they share."""
+    """For each two coins, their means, ranges and centred sums over the days of one year that they share."""
     table = year.pivot(index="day", columns="symbol", values="log_return").sort_index(axis="columns")
-    present = table.notna().to_numpy()
-    values, weights = table.fillna(0.0).to_numpy(), present.astype(float)
-    own_over_shared_days = {
-        "sum": values.T @ weights,
-        "squares": (values**2).T @ weights,
-        "low": np.column_stack([np.min(values[days], 0, where=present[days], initial=np.inf) for days in present.T]),
-        "high": np.column_stack([np.max(values[days], 0, where=present[days], initial=-np.inf) for days in present.T]),
-    }
-    n_days = (weights.T @ weights).astype(np.int64)
-    a, b = np.nonzero(np.triu(n_days, 1))
-    return pd.DataFrame(
-        {
-            "symbol_a": table.columns[a],
-            "symbol_b": table.columns[b],
-            "n_days": n_days[a, b],
-            "products": (values.T @ values)[a, b],
-            **{f"{name}_a": sums[a, b] for name, sums in own_over_shared_days.items()},
-            **{f"{name}_b": sums[b, a] for name, sums in own_over_shared_days.items()},
-        }
-    )
+    values, present, parts = table.fillna(0.0).to_numpy(), table.notna().to_numpy(), []
+    for a, symbol in enumerate(table.columns):
+        partners = a + 1 + np.flatnonzero(present[present[:, a], a + 1 :].any(axis=0))
+        shared = present[:, partners] & present[:, [a]]
+        pairs, centred = {"symbol_a": symbol, "symbol_b": table.columns[partners], "n_days": shared.sum(axis=0)}, {}
+        for side, returns in {"a": values[:, [a]] * shared, "b": values[:, partners] * shared}.items():
+            pairs[f"mean_{side}"] = returns.sum(axis=0) / pairs["n_days"]
+            centred[side] = (returns - pairs[f"mean_{side}"]) * shared
+            pairs[f"squares_{side}"] = (centred[side] ** 2).sum(axis=0)
+            pairs[f"low_{side}"] = returns.min(axis=0, where=shared, initial=np.inf)
+            pairs[f"high_{side}"] = returns.max(axis=0, where=shared, initial=-np.inf)
+        parts.append(pd.DataFrame(pairs | {"products": (centred["a"] * centred["b"]).sum(axis=0)}))
+    return pd.concat(parts)
