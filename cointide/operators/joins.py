@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 KEY_SLICES = 4096
 MIN_ROWS_PER_SALT = 100
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_ROWS_PER_SALT) -> DataFrame:
@@ -60,11 +61,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: str, step: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says. A large count is shared out among tasks in steps."""
-    firsts = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(step))))
-    copies = F.sequence("first_copy", F.least(F.col("first_copy") + (step - 1), F.col(times)))
-    return spread(firsts).withColumn("copy", F.explode(copies)).drop(times, "first_copy", "copy")
+    return expand_portions(spread(portions(rows, times, step)), times)
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a checkpointed table of narrow rows for broadcast if a count shows it is small; else it is shuffled."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def portions(rows: DataFrame, times: str, step: int) -> DataFrame:
+    """Split each row into numbered ``portion`` rows, whose counts ``times`` are at most ``step`` and add up to its."""
+    numbered = rows.withColumn("portion", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / step))))
+    return numbered.withColumn(times, F.least(F.col(times) - F.col("portion") * step, F.lit(step)).cast("int"))
+
+
+def expand_portions(rows: DataFrame, times: str) -> DataFrame:
+    """The single rows that ``portions`` stand for."""
+    return rows.withColumn("portion", F.explode(F.array_repeat("portion", times))).drop(times, "portion")
+
+
+def broadcast_if_small(
+    stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a checkpointed, flat table for broadcast if its rows and the bytes of its texts are measured to be few."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    n_rows, *n_bytes = stored.agg(F.count("*"), *lengths).first()
+    return F.broadcast(stored) if n_rows <= max_rows and sum(filter(None, n_bytes)) <= max_bytes else stored

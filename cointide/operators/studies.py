@@ -6,7 +6,7 @@ Many studies share the best-known coin or the market-wide term, so every join to
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cointide.operators.joins import hot_keys, salted_join, spread
+from cointide.operators.joins import MIN_ROWS_PER_SALT, expand_portions, hot_keys, portions, salted_join
 from cointide.operators.prices import with_month_price, with_monthly_change
 
 
@@ -23,8 +23,19 @@ def align(studies: DataFrame, prices: DataFrame, interest: DataFrame, interest_f
 
 
 def align_repeated(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:
-    """``align`` for interest rows that may state a month any number of times; each of them gives a row."""
-    return align(studies, prices, spread(interest))
+    """``align`` for interest rows that may state a month any number of times; each of them gives a row.
+
+    Either side can be hot. Besides the salts for a term's many studies, a month's many interest rows are dealt into
+    lanes, and its studies are copied into each. Equal rows travel as counts and multiply only after the join.
+    """
+    month = ["term", "month_start"]
+    busy_months, n_lanes = F.broadcast(hot_keys(interest, month)), F.coalesce("n_salts", F.lit(1))
+    counted = portions(interest.groupBy(*month, "interest").count(), "count", MIN_ROWS_PER_SALT)
+    dealt = counted.join(busy_months, month, "left").withColumn("lane", F.pmod(F.hash("interest", "portion"), n_lanes))
+    priced = salted_join(studies, prices, ["symbol"], ["study_id"], fans_out=True)
+    copied = priced.join(busy_months, month, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    sides, hot_terms = (copied.drop("n_salts"), dealt.drop("n_salts")), hot_keys(studies, ["term"])
+    return expand_portions(salted_join(*sides, [*month, "lane"], ["study_id"], hot=hot_terms, fans_out=True), "count")
 
 
 def align_pair(prices: DataFrame, interest: DataFrame) -> DataFrame:

@@ -49,9 +49,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 
 
 def _replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces the whole table, once it is certain that nothing but an earlier one lies at ``path``."""
+    """A writer that replaces the whole table, once it is certain that nothing but an earlier one lies at ``path``.
+
+    Rows are rebalanced by partition, or every task would leave a file in every folder.
+    """
     expected = (*TABLE_ENTRIES, *[f"{column}=" for column in partition_by])
     for entry in Location(rows.sparkSession, path).entries():
         if not entry.startswith(expected):
             raise FileExistsError(f"{path} holds {entry!r}, which is not part of a result table.")
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

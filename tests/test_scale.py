@@ -12,8 +12,9 @@ from cointide.operators.joins import KEY_SLICES, broadcast_if_small, hot_keys, r
 from cointide.operators.prices import distinct_quotes
 from cointide.operators.quantiles import exact_median
 from cointide.operators.sampling import lowest_lots
-from cointide.operators.studies import align
+from cointide.operators.studies import align, align_repeated
 from cointide.plans.inputs import Inputs
+from cointide.session import checkpoint
 from cointide.sources.tables import literal_table
 from tests.support import assert_rows
 
@@ -81,6 +82,8 @@ def test_only_a_small_table_is_broadcast(spark, plan_of):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(rows, max_rows=10), "id"))
     assert "BroadcastHashJoin" not in plan_of(rows.join(broadcast_if_small(rows, max_rows=9), "id"))
+    wide = rows.withColumn("path", F.repeat(F.col("id").cast("string"), 100))
+    assert "BroadcastHashJoin" not in plan_of(rows.join(broadcast_if_small(wide, max_bytes=999), "id"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -112,6 +115,16 @@ def test_studies_of_one_coin_and_term_are_spread_over_tasks(spark, spark_setting
     assert_evenly_spread(align(studies, *[months.toDF(key, "month_start") for key in ("symbol", "term")]), 800_000)
 
 
+@pytest.mark.parametrize(("broadcast_threshold", "value"), [("-1", "5D"), ("-1", "double(id)"), ("100m", "5D")])
+def test_the_many_interest_rows_of_one_month_are_spread_over_tasks(spark, spark_setting, broadcast_threshold, value):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    month = "date'2020-01-01' AS month_start"
+    studies = spark.range(50).selectExpr("id AS study_id", "'A' AS symbol", "'t' AS term")
+    prices = spark.range(1).selectExpr("'A' AS symbol", month)
+    interest = spark.range(200_000).selectExpr("'t' AS term", month, f"{value} AS interest")
+    assert_evenly_spread(align_repeated(*map(checkpoint, (studies, prices, interest))), 10_000_000)
+
+
 def test_a_busy_coin_is_spread_and_copies_of_a_row_are_merged_before_the_shuffle(spark, spark_setting, plan_of):
     spark_setting("spark.sql.adaptive.enabled", "false")
     second = "IF(id % 3 = 0, 0, id)"
