@@ -3,7 +3,7 @@
 MLlib would read the points once per model and round, which for a sweep over ``k`` or seeds means hundreds of passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointide.models import lloyd
-from cointide.models.kmeans import Space
+from cointide.models.kmeans import TOLERANCE, Space
 from cointide.models.training import sum_over_rows
-from cointide.operators.sampling import lowest_lots
 from cointide.settings import MAX_ROUNDS
 
-START_SAMPLE_POINTS = 2000
 START_DRAWS = 4
-TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -32,6 +29,10 @@ class Trial:
     weight: str = "weight"
 
 
+# The centres so far of each start that is being drawn, by its trial and seed.
+Draws = dict[tuple[Trial, int], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Clusters:
     """Centres in ascending order, with the weight, mean and summed squared distance of the points nearest to each."""
@@ -79,22 +80,39 @@ def squared_distances(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _starts(
     points: DataFrame, space: Space, identity: Sequence[str], trials: Sequence[Trial]
 ) -> dict[Trial, np.ndarray]:
-    """k-means++ starts from a small sample of distinct points, which a hash picks alike under any partitioning."""
-    weights = [F.sum(name).alias(name) for name in {trial.weight for trial in trials}]
-    distinct = points.groupBy(*space.features).agg(F.min(F.xxhash64(*identity)).alias("lot"), *weights)
-    n_distinct = points.select(F.approx_count_distinct(F.xxhash64(*space.features))).first()[0]
-    sample = lowest_lots(distinct, START_SAMPLE_POINTS, n_distinct).toArrow()
-    counted = {trial: sample.filter(sample[trial.weight].to_numpy() > 0) for trial in trials}
-    return {trial: _best_start(rows, space, trial) for trial, rows in counted.items() if len(rows) >= trial.k}
-
-
-def _best_start(sample: pa.Table, space: Space, trial: Trial) -> np.ndarray:
-    """The cheapest of a few draws. One unlucky draw would make a good ``k`` or a stable regime look poor."""
-    axes, weights = coordinates(sample, space), sample[trial.weight].to_numpy()
-    group = lloyd.Groups.of_sizes(axes.T, weights, np.array([len(sample)]))
-    seeds = range(trial.seed * START_DRAWS, (trial.seed + 1) * START_DRAWS)
-    draws = [lloyd.seeded_start(group, trial.k, seed)[0] for seed in seeds]
-    return _ascending(min(draws, key=lambda centres: squared_distances(axes, centres).min(axis=0) @ weights))
+    """k-means++ starts over all points, with one shared pass for each centre.
+
+    A trial takes the cheapest of a few draws, as one unlucky draw would make a good ``k`` or a stable regime look poor.
+    """
+    lot = F.xxhash64(*identity, *space.features).alias("lot")
+    points = points.select(*space.features, *{trial.weight for trial in trials}, lot)
+    none = np.empty((0, len(space.features)))
+    growing = {(trial, trial.seed * START_DRAWS + draw): none for trial in trials for draw in range(START_DRAWS)}
+    drawn: Draws = {}
+    while growing:
+        winners = zip(growing.items(), sum_over_rows(points, partial(_race, space, growing), partial(max, key=tuple)))
+        grown = {draw: np.vstack([centres, point]) for (draw, centres), (score, *point) in winners if score > 0}
+        drawn |= {draw: centres for draw, centres in grown.items() if len(centres) == draw[0].k}
+        growing = {draw: centres for draw, centres in grown.items() if draw not in drawn}
+    costs = dict(zip(drawn, sum_over_rows(points, lambda batch: [odds.sum() for odds in _odds(space, drawn, batch)])))
+    cheapest = {draw[0]: drawn[draw] for draw in sorted(drawn, key=costs.get, reverse=True)}
+    return {trial: _ascending(cheapest[trial]) for trial in trials if trial in cheapest}
+
+
+def _odds(space: Space, draws: Draws, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each draw, the points' weights times their squared distance from its centres, if it has any."""
+    axes = coordinates(batch, space)
+    for (trial, _), centres in draws.items():
+        yield batch[trial.weight].to_numpy() * (squared_distances(axes, centres).min(axis=0) if len(centres) else 1.0)
+
+
+def _race(space: Space, draws: Draws, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """For each draw, the best score in the race to be its next centre, followed by that point."""
+    axes, lots, winners = coordinates(batch, space), [batch["lot"].to_numpy().view(np.uint64)], []
+    for ((trial, seed), centres), odds in zip(draws.items(), _odds(space, draws, batch)):
+        scores = lloyd.race(odds, lots, seed * trial.k + len(centres))
+        winners.append(np.array([scores.max(), *axes[:, scores.argmax()]]))
+    return winners
 
 
 def _cluster_sums(space: Space, centres_by_trial: dict[Trial, np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -1,25 +1,27 @@
-"""A separate k-means for each of very many small groups, such as the months of each study.
+"""A separate k-means for each of very many groups, such as the months of each study.
 
 One MLlib fit per group would launch thousands of tiny jobs. Here Spark packs each group into one row, and a task runs
-Lloyd's algorithm on all groups of an Arrow batch at once.
+Lloyd's algorithm on all groups of an Arrow batch at once. A group that is too large for a row is packed into several,
+and takes the same steps on their merged summaries.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cointide.functions.labels import regime_name
 from cointide.models import lloyd
-from cointide.models.kmeans import Space, fit_weighted
-from cointide.models.training import training_layout
-from cointide.settings import REGIME_COUNT, SEED
+from cointide.models.kmeans import Space
+from cointide.operators.joins import broadcast_if_small
+from cointide.session import checkpoint
+from cointide.settings import REGIME_COUNT, REGIME_NAMES, SEED
 
-MAX_POINTS_IN_TASK = 200_000
+POINTS_PER_ROW = 200_000
 
 
 def cluster_from_quantiles(months: DataFrame, key: str, space: Space, k: int = REGIME_COUNT) -> DataFrame:
@@ -28,8 +30,9 @@ def cluster_from_quantiles(months: DataFrame, key: str, space: Space, k: int = R
     ``months`` has one row per ``key`` and calendar month, which bounds a group. A centre that loses all its points
     stays where it is, and gets no cluster number unless it wins some back.
     """
-    start = partial(lloyd.quantile_start, k=k)
-    return _cluster_in_tasks(months.withColumn("weight", F.lit(1)), key, space, start, refill=False).drop("weight")
+    points = months.withColumn("weight", F.lit(1))
+    packed = _packed(points, key, space)
+    return _labelled(points, packed, key, space, lambda groups, _: lloyd.fit_from_quantiles(groups, k)).drop("weight")
 
 
 def cluster_from_seed(
@@ -38,46 +41,101 @@ def cluster_from_seed(
     space: Space,
     k: int = REGIME_COUNT,
     seed: int = SEED,
-    max_points_in_task: int = MAX_POINTS_IN_TASK,
+    names: Sequence[str] = REGIME_NAMES,
+    points_per_row: int = POINTS_PER_ROW,
 ) -> DataFrame:
     """Cluster each group of checkpointed, complete points with a ``weight`` from a k-means++ start.
 
-    Every group ends with ``k`` clusters, numbered by their members' means, unless it has fewer distinct points. A group
-    that is too large for one task gets a distributed fit of its own.
+    Every group ends with ``k`` clusters, numbered by their members' means, unless it has fewer distinct points.
+    ``points_per_row`` decides only where the work is done; labels and ``n_rounds`` do not depend on it.
     """
-    large = [row[0] for row in points.groupBy(key).count().where(F.col("count") > max_points_in_task).collect()]
-    start = partial(lloyd.seeded_start, k=k, seed=seed)
-    parts = [_cluster_in_tasks(points.where(~F.col(key).isin(large)), key, space, start, refill=True)]
-    for value in large:
-        group = points.where(F.col(key) == value)
-        with training_layout(group, group.columns) as laid_out:
-            model = fit_weighted(laid_out, space, k, seed)
-        parts.append(model.assign(group, space).withColumn("n_rounds", F.lit(model.n_rounds)))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _cluster_in_tasks(
-    points: DataFrame, key: str, space: Space, start: Callable[[lloyd.Groups], np.ndarray], refill: bool
+
+    def in_task(groups: lloyd.Groups, _: pa.RecordBatch) -> np.ndarray:
+        return lloyd.fit_from_seed(groups, k, seed)
+
+    n_blocks = F.ceil(F.count("*") / points_per_row).alias("n_blocks")
+    large = points.groupBy(key).agg(n_blocks).where(F.col("n_blocks") > 1)
+    if large.isEmpty():
+        return _labelled(points, _packed(points, key, space), key, space, in_task, names)
+
+    large, start = broadcast_if_small(checkpoint(large)), lloyd.new_fits(1, k, len(space.features))
+    block = F.pmod(F.xxhash64(*space.features), "n_blocks").alias("block")
+    blocks = checkpoint(points.join(large, key).groupBy(key, block).agg(_members(points, key, space)))
+    fitted = blocks.join(broadcast_if_small(_fit_across_tasks(blocks, key, space, start, seed)), key)
+    small = _packed(points.join(large, key, "anti"), key, space)
+    return _labelled(points, small, key, space, in_task, names).unionByName(
+        _labelled(points, fitted, key, space, lambda _, batch: _unpack(batch["fit"], start.dtype), names)
+    )
+
+
+def _fit_across_tasks(blocks: DataFrame, key: str, space: Space, start: np.ndarray, seed: int) -> DataFrame:
+    """The final ``fit`` of each key. One pass over the blocks takes every unfinished group a step further."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summaries = lloyd.summarise(_groups_of(batch, space)[0], _unpack(batch["fit"], start.dtype)["centres"], seed)
+            yield batch.select([key, "block", "fit"]).append_column("summary", _pack(summaries))
+
+    def advance(group: pa.Table) -> pa.Table:
+        summaries = _unpack(group.sort_by("block")["summary"], lloyd.summary_type(*start["centres"].shape[1:]))
+        fit = lloyd.advance(_unpack(group["fit"][:1], start.dtype), lloyd.merge(summaries))
+        return pa.table({key: group[key][:1], "fit": _pack(fit), "done": fit["done"].tolist()})
+
+    moving, finished = blocks.select(key).distinct().withColumn("fit", F.lit(start.tobytes())), []
+    keyed = blocks.select(key).schema.toNullable().toDDL()
+    while not moving.isEmpty():
+        paired = blocks.join(broadcast_if_small(moving), key)
+        summaries = paired.mapInArrow(summarise, f"{keyed}, block long, fit binary, summary binary")
+        fits = checkpoint(summaries.groupBy(key).applyInArrow(advance, f"{keyed}, fit binary, done boolean"))
+        finished.append(fits.where("done").drop("done"))
+        moving = fits.where(~F.col("done")).drop("done")
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _labelled(
+    points: DataFrame,
+    packed: DataFrame,
+    key: str,
+    space: Space,
+    fit: Callable[[lloyd.Groups, pa.RecordBatch], np.ndarray],
+    names: Sequence[str] = REGIME_NAMES,
 ) -> DataFrame:
-    features, centre_names = space.features, space.centre_names
-    member = [*features, *[name for name in points.columns if name != key and name not in features]]
-    added = StructType.fromDDL(", ".join(["cluster int", *[f"{name} double" for name in centre_names], "n_rounds int"]))
-    schema = StructType([*points.select(key, *member).schema.toNullable(), *added])
+    added = ", ".join(["cluster int", *[f"{name} double" for name in space.centre_names], "n_rounds int"])
+    schema = StructType([*packed.select(key, F.inline("members")).schema.toNullable(), *StructType.fromDDL(added)])
 
-    def cluster_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = batch["members"].flatten()
-            group = np.repeat(np.arange(batch.num_rows), batch["members"].value_lengths())
-            coordinates = np.column_stack([members.field(name).to_numpy() for name in features])
-            groups, distinct_at = lloyd.distinct_points(coordinates, members.field("weight").to_numpy(), group)
-            labels, centres, n_rounds = lloyd.run_rounds(groups, start(groups), refill)
-            if refill:
-                centres = lloyd.member_means(groups, labels, centres)
-            own = (group, labels[distinct_at])
-            found = [lloyd.cluster_numbers(groups, labels, centres)[own], *centres[own].T, n_rounds[group]]
-            yield pa.record_batch([batch[key].take(group), *members.flatten(), *found], names=schema.names)
-
-    packed = points.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
-    return packed.mapInArrow(cluster_batches, schema).select(
-        *points.columns, "cluster", regime_name("cluster").alias("regime"), *centre_names, "n_rounds"
-    )
+            groups, distinct_at = _groups_of(batch, space)
+            fits = fit(groups, batch)
+            group, labels = groups.group[distinct_at], lloyd.nearest(groups, fits["centres"])[distinct_at]
+            reported = fits["reported"]
+            found = [lloyd.cluster_numbers(reported)[group, labels], *reported[group, labels].T, fits["n_rounds"][group]]
+            members = batch["members"].flatten().flatten()
+            yield pa.record_batch([batch[key].take(group), *members, *found], names=schema.names)
+
+    regime = regime_name("cluster", names).alias("regime")
+    return packed.mapInArrow(label, schema).select(*points.columns, "cluster", regime, *space.centre_names, "n_rounds")
+
+
+def _packed(points: DataFrame, key: str, space: Space) -> DataFrame:
+    return points.groupBy(key).agg(_members(points, key, space))
+
+
+def _members(points: DataFrame, key: str, space: Space) -> Column:
+    others = [name for name in points.columns if name != key and name not in space.features]
+    return F.sort_array(F.collect_list(F.struct(*space.features, *others))).alias("members")
+
+
+def _groups_of(batch: pa.RecordBatch, space: Space) -> tuple[lloyd.Groups, np.ndarray]:
+    members = batch["members"].flatten()
+    group = np.repeat(np.arange(batch.num_rows), batch["members"].value_lengths())
+    coordinates = np.column_stack([members.field(name).to_numpy() for name in space.features])
+    return lloyd.distinct_points(coordinates, members.field("weight").to_numpy(), group)
+
+
+def _pack(records: np.ndarray) -> pa.Array:
+    return pa.array([record.tobytes() for record in records], pa.binary())
+
+
+def _unpack(column: pa.Array, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)

@@ -1,5 +1,6 @@
 """One k-means model over any number of points, fitted by MLlib."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,8 +21,7 @@ from cointide.sources.tables import literal_table
 
 MODEL_TABLE = "regime_model"
 MODEL_SCHEMA = "cluster int, centre array<double>, n_rounds int"
-GLIMPSE_ROWS = 200
-MAX_RESTARTS = 10
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,12 @@ class Space:
     features: tuple[str, ...]
     centre_names: tuple[str, ...]
 
+    def only(self, features: Sequence[str]) -> "Space":
+        """The space of some of these features."""
+        if not features or not set(features) <= set(self.features):
+            raise ValueError(f"Features must be among {', '.join(self.features)}, not {list(features)}.")
+        return Space(*zip(*[axis for axis in zip(self.features, self.centre_names) if axis[0] in features]))
+
 
 # Unscaled: where prices dwarf the 0-100 interest, regimes in this space are in effect price bands.
 PRICE_SPACE = Space(("avg_close_price", "interest"), ("centre_price", "centre_interest"))
@@ -99,26 +105,33 @@ def fit_weighted(
 ) -> RegimeModel:
     """Fit ``k`` clusters to ``weighted_points``; fewer only if there are fewer distinct points.
 
-    MLlib fails on a single distinct point, and its sampled start can miss points that lie close together. So if the
-    first rows show too few distinct points, or the fit ends with too few clusters, it is made on the distinct points
-    and started from ``k`` of them.
+    With at most ``k`` distinct points there is nothing to fit, as each is a cluster. Otherwise MLlib fits, and any
+    cluster that it leaves empty is refilled.
     """
-    glimpse = set(points.select(*space.features).take(GLIMPSE_ROWS))
-    if not glimpse:
-        return RegimeModel((), 0)
-    estimator = KMeans(k=k, seed=seed, maxIter=max_rounds, weightCol="weight")
-    if len(glimpse) > k and len((model := _fit(estimator, points, space)).centres) == k:
-        return model
-    distinct = points.groupBy(*space.features).agg(F.sum("weight").alias("weight"))
-    with training_layout(distinct, space.features) as distinct:
-        few = distinct.select(*space.features).take(k + 1)
-        if len(few) <= k:
-            return RegimeModel(tuple(sorted(map(tuple, few))), 1)
-        for restart in range(MAX_RESTARTS):
-            model = _fit(estimator.setInitMode("random").setSeed(seed + restart), distinct, space)
-            if len(model.centres) == k:
-                break
-    return model
+    few = points.select(*space.features).distinct().take(k + 1)
+    if len(few) <= k:
+        return RegimeModel(tuple(sorted(map(tuple, few))), min(len(few), 1))
+    model = _fit(KMeans(k=k, seed=seed, maxIter=max_rounds, tol=TOLERANCE, weightCol="weight"), points, space)
+    return model if len(model.centres) == k else refill(model, points, space, k, max_rounds)
+
+
+def refill(model: RegimeModel, points: DataFrame, space: Space, k: int, max_rounds: int = MAX_ROUNDS) -> RegimeModel:
+    """Carry on a fit to more than ``k`` distinct points, making the worst-served a centre whenever one is missing."""
+    weight = F.col("weight")
+    means = F.array(*[F.sum(F.col(feature) * weight) / F.sum(weight) for feature in space.features]).alias("mean")
+    while True:
+        gap = F.array_min(F.array(*[squared_distance(space.features, centre) for centre in model.centres]))
+        worst = F.max(F.struct(gap, *space.features)).alias("worst")
+        clusters = points.groupBy(model.nearest(space.features).alias("cluster")).agg(means, worst).collect()
+        centres = [model.centres[row.cluster] for row in clusters]
+        widest_gap, *worst_served = max(row.worst for row in clusters)
+        is_settled = all(math.dist(row.mean, centre) <= TOLERANCE for row, centre in zip(clusters, centres))
+        if len(clusters) < k and widest_gap > 0:
+            model = RegimeModel(tuple(sorted([*centres, tuple(worst_served)])), model.n_rounds)
+        elif is_settled or model.n_rounds >= max_rounds:
+            return model
+        else:
+            model = RegimeModel(tuple(sorted(tuple(row.mean) for row in clusters)), model.n_rounds + 1)
 
 
 def fit_regimes(

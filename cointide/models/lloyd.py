@@ -1,6 +1,7 @@
 """The arithmetic that a task does for the per-group k-means, on all groups of its batch at once.
 
-Centres are indexed by (group, centre, axis). Those that a small group cannot fill lie at infinity.
+Centres are indexed by (group, centre, axis). Those that are not placed, as a small group cannot fill them, lie at
+infinity. A seeded fit sees its points only through summaries, which can be made of any parts of a group and merged.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ class Groups:
     def of_sizes(cls, points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> "Groups":
         return cls(points, weights, np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, sizes)
 
+    def only(self, chosen: np.ndarray) -> "Groups":
+        rows = chosen[self.group]
+        return Groups.of_sizes(self.points[rows], self.weights[rows], self.sizes[chosen])
+
 
 def distinct_points(points: np.ndarray, weights: np.ndarray, group: np.ndarray) -> tuple[Groups, np.ndarray]:
     """Merge the equal neighbours of points sorted within their groups, and say where each point went."""
@@ -32,85 +37,121 @@ def distinct_points(points: np.ndarray, weights: np.ndarray, group: np.ndarray)
     return Groups.of_sizes(points[is_new], np.bincount(distinct_at, weights), np.bincount(group[is_new])), distinct_at
 
 
-def quantile_start(groups: Groups, k: int) -> np.ndarray:
-    """Centres in the middle of each ``k``-th of a group's sorted points."""
-    n, j = groups.sizes[:, None], np.arange(k)
+def new_fits(n_groups: int, k: int, n_axes: int) -> np.ndarray:
+    """Fits without any centre yet. Points go to the nearest of ``centres``; ``reported`` is what numbers a cluster."""
+    positions = [(name, float, (k, n_axes)) for name in ("centres", "reported")]
+    fits = np.zeros(n_groups, [*positions, ("n_rounds", np.int32), ("done", bool)])
+    fits["centres"] = np.inf
+    return fits
+
+
+def fit_from_quantiles(groups: Groups, k: int) -> np.ndarray:
+    """Start in the middle of each ``k``-th of a group's sorted points, and report the centres that have points."""
+    n, j, fits = groups.sizes[:, None], np.arange(k), new_fits(len(groups.sizes), k, groups.points.shape[1])
     positions = np.minimum((2 * j + 1) * n // (2 * np.minimum(n, k)), n - 1)
-    return np.where((j < n)[:, :, None], groups.points[groups.starts[:, None] + positions], np.inf)
+    fits["centres"] = np.where((j < n)[:, :, None], groups.points[groups.starts[:, None] + positions], np.inf)
+    while (moving := ~fits["done"]).any():
+        active, centres = groups.only(moving), fits["centres"][moving]
+        fits[moving] = _moved(fits[moving], *_sums(active, nearest(active, centres), k))
+    fits["reported"] = np.where(np.isfinite(fits["reported"]), fits["centres"], np.inf)
+    return fits
+
+
+def fit_from_seed(groups: Groups, k: int, seed: int) -> np.ndarray:
+    """Start by k-means++, refill centres that lose their points, and report the means of the clusters."""
+    fits = new_fits(len(groups.sizes), k, groups.points.shape[1])
+    while (moving := ~fits["done"]).any():
+        fits[moving] = advance(fits[moving], summarise(groups.only(moving), fits["centres"][moving], seed))
+    return fits
+
 
+def summary_type(k: int, n_axes: int) -> np.dtype:
+    return np.dtype([("mass", float, (k,)), ("sums", float, (2, k, n_axes)), ("claim", float), ("claimant", float, (n_axes,))])
 
-def seeded_start(groups: Groups, k: int, seed: int) -> np.ndarray:
-    """k-means++: draw each centre with odds in proportion to weight times squared distance from the centres so far.
 
-    The draw is a race: the point with the smallest exponential time divided by its odds wins. Times depend only on a
-    point's place in its group, so a group's result does not depend on which others share its batch.
+def summarise(groups: Groups, centres: np.ndarray, seed: int) -> np.ndarray:
+    """Each centre's ``mass`` and ``sums``, and the point with the strongest ``claim`` to become a centre.
+
+    While centres remain to be placed, a claim is a k-means++ draw. After that it is the distance to the nearest one.
     """
-    times = np.random.default_rng(seed).exponential(size=(groups.sizes.max(), k))
-    place = np.arange(len(groups.group)) - groups.starts[groups.group]
-    centres = np.full((len(groups.sizes), k, groups.points.shape[1]), np.inf)
-    odds = groups.weights
-    for j in range(k):
-        winners = np.lexsort((-odds / times[place, j], groups.group))[groups.starts]
-        centres[groups.sizes > j, j] = groups.points[winners[groups.sizes > j]]
-        odds = groups.weights * _squared_distances(groups, centres).min(axis=1)
-    return centres
-
-
-def run_rounds(groups: Groups, centres: np.ndarray, refill: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's centre, the final centres, and the round after which each group stopped changing."""
-    labels, centres = _assign(groups, centres, refill), centres.copy()
-    n_rounds, moving = np.zeros(len(groups.sizes), dtype=np.int32), np.ones(len(groups.sizes), dtype=bool)
-    while moving.any() and n_rounds.max() < MAX_ROUNDS:
-        rows = moving[groups.group]
-        active, before = Groups.of_sizes(groups.points[rows], groups.weights[rows], groups.sizes[moving]), labels[rows]
-        centres[moving] = member_means(active, before, centres[moving])
-        labels[rows] = after = _assign(active, centres[moving], refill)
-        n_rounds[moving] += 1
-        moving[np.flatnonzero(moving)] = np.logical_or.reduceat(after != before, active.starts)
-    return labels, centres, n_rounds
-
-
-def member_means(groups: Groups, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each centre moved to the mean of its points; one without points stays.
-
-    Upper and lower halves of the values are averaged apart. Equal prices then have exactly that mean in every cluster,
-    and leave the clusters' order to their interest.
+    k, distances = centres.shape[1], _squared_distances(groups, centres)
+    n_placed, gaps = np.isfinite(centres[:, :, 0]).sum(axis=1)[groups.group], distances.min(axis=1)
+    lots = [*(groups.points + 0.0).view(np.uint64).T, n_placed.astype(np.uint64)]
+    claims = np.where(n_placed < k, race(groups.weights * np.where(n_placed, gaps, 1), lots, seed), gaps)
+    winners = np.lexsort((-claims, groups.group))[groups.starts]
+    summaries = np.empty(len(groups.sizes), summary_type(*centres.shape[1:]))
+    summaries["mass"], summaries["sums"] = _sums(groups, distances.argmin(axis=1), k)
+    summaries["claim"], summaries["claimant"] = claims[winners], groups.points[winners]
+    return summaries
+
+
+def merge(parts: np.ndarray) -> np.ndarray:
+    """The one summary of a group from those of its parts. As within a part, the lowest point wins a tied claim."""
+    whole = parts[np.lexsort([*parts["claimant"].T[::-1], -parts["claim"]])[:1]]
+    whole["mass"], whole["sums"] = parts["mass"].sum(axis=0), parts["sums"].sum(axis=0)
+    return whole
+
+
+def advance(fits: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+    """One step: put the claimant in the place of a centre that has no points, or else move all centres."""
+    vacant = ~np.isfinite(fits["centres"][:, :, 0]) | (summaries["mass"] == 0)
+    filling = np.flatnonzero(vacant.any(axis=1) & (summaries["claim"] > 0))
+    advanced = _moved(fits, summaries["mass"], summaries["sums"])
+    advanced[filling] = fits[filling]
+    advanced["centres"][filling, vacant[filling].argmax(axis=1)] = summaries["claimant"][filling]
+    return advanced
+
+
+def race(odds: np.ndarray, lots: list[np.ndarray], seed: int) -> np.ndarray:
+    """Scores whose highest falls on a row with a chance in proportion to its ``odds``.
+
+    The odds are divided by an exponential time that is a hash of the row's 64-bit ``lots``. So the same row wins in
+    any order, company or partitioning.
     """
+    hashes = np.full(len(odds), seed % 2**64, np.uint64)
+    for lot in lots:
+        hashes = hashes + lot + np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
+    return odds / -np.log(((hashes >> np.uint64(12)) + 0.5) / 2**52)
+
+
+def nearest(groups: Groups, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre, the lowest on ties."""
+    return _squared_distances(groups, centres).argmin(axis=1)
+
+
+def cluster_numbers(reported: np.ndarray) -> np.ndarray:
+    """Number each group's centres from 0, in ascending order of their coordinates."""
+    return np.lexsort(np.moveaxis(reported, 2, 0)[::-1]).argsort(axis=1).astype(np.int32)
+
+
+def _moved(fits: np.ndarray, mass: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Move each centre that has points to their mean. A fit is done instead if that changes nothing or time is up."""
+    has_points, moved = mass[:, :, None] > 0, fits.copy()
+    means = np.where(has_points, (sums / np.maximum(mass, 1)[:, None, :, None]).sum(axis=1), fits["centres"])
+    is_settled = (means == fits["centres"]).all(axis=(1, 2)) & (fits["n_rounds"] > 0)
+    moved["done"], moved["reported"] = is_settled | (fits["n_rounds"] == MAX_ROUNDS), np.where(has_points, means, np.inf)
+    moved["centres"][~moved["done"]] = means[~moved["done"]]
+    moved["n_rounds"] += ~moved["done"]
+    return moved
+
+
+def _sums(groups: Groups, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each centre's points, and the weighted sums of the upper and lower halves of their coordinates.
+
+    Halves add up without rounding, and so alike in any order. Equal prices then have exactly that mean in every
+    cluster, and leave the clusters' order to their interest.
+    """
+
+    def by_centre(values: np.ndarray | float) -> np.ndarray:
+        return np.bincount(groups.group * k + labels, groups.weights * values, len(groups.sizes) * k).reshape(-1, k)
+
     scaled = groups.points * (2.0**27 + 1)
     upper = scaled - (scaled - groups.points)
-    mass = _sum_by_centre(groups, labels, centres, groups.weights)[:, :, None]
-    sums = [
-        np.dstack([_sum_by_centre(groups, labels, centres, groups.weights * axis) for axis in half.T])
-        for half in (upper, groups.points - upper)
-    ]
-    return np.where(mass > 0, sum(half / np.maximum(mass, 1) for half in sums), centres)
-
-
-def cluster_numbers(groups: Groups, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Number the centres that have points from 0, in ascending order of their coordinates."""
-    is_idle = _sum_by_centre(groups, labels, centres, groups.weights) == 0
-    order = np.lexsort([*np.moveaxis(centres, 2, 0)[::-1], is_idle])
-    return order.argsort(axis=1).astype(np.int32)
-
-
-def _assign(groups: Groups, centres: np.ndarray, refill: bool) -> np.ndarray:
-    """Each point's nearest centre. With ``refill``, a centre without points takes the worst-served one to spare."""
-    distances = _squared_distances(groups, centres)
-    labels = distances.argmin(axis=1)
-    if refill:
-        is_idle = (_sum_by_centre(groups, labels, centres, groups.weights) == 0) & np.isfinite(centres[:, :, 0])
-        for group, idle in zip(*np.nonzero(is_idle)):
-            span = slice(groups.starts[group], groups.starts[group] + groups.sizes[group])
-            has_company = np.bincount(labels[span])[labels[span]] > 1
-            labels[span][np.where(has_company, distances[span].min(axis=1), -1).argmax()] = idle
-    return labels
+    return by_centre(1.0), np.stack([np.dstack(list(map(by_centre, half.T))) for half in (upper, groups.points - upper)], 1)
 
 
 def _squared_distances(groups: Groups, centres: np.ndarray) -> np.ndarray:
     axes = range(groups.points.shape[1])
     return sum((np.repeat(centres[:, :, axis], groups.sizes, 0) - groups.points[:, [axis]]) ** 2 for axis in axes)
-
-
-def _sum_by_centre(groups: Groups, labels: np.ndarray, centres: np.ndarray, values: np.ndarray) -> np.ndarray:
-    n_groups, k, _ = centres.shape
-    return np.bincount(groups.group * k + labels, values, n_groups * k).reshape(n_groups, k)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +39,20 @@ def training_layout(
         laid_out.unpersist()
 
 
-def sum_over_rows(laid_out: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up the small arrays that ``measure`` gives for each batch of a ``training_layout``; none if it has no rows.
+def sum_over_rows(
+    laid_out: DataFrame,
+    measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]],
+    combine: Callable[[Sequence[np.ndarray]], np.ndarray] = partial(np.sum, axis=0),
+) -> list[np.ndarray]:
+    """Add up, or else ``combine``, the small arrays that ``measure`` gives for each batch of a ``training_layout``.
 
-    Each partition sends back one set of sums, and a layout has at most ``MAX_PARTITIONS`` partitions.
+    Each partition sends back one set of them, and a layout has at most ``MAX_PARTITIONS``. No rows give no arrays.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if totals := [np.sum(parts, axis=0) for parts in zip(*map(measure, batches))]:
+        if totals := [combine(parts) for parts in zip(*map(measure, batches))]:
             shapes = pa.array([[total.shape for total in totals]], pa.list_(pa.list_(pa.int64())))
             yield pa.record_batch({"shapes": shapes, "sums": [[total.ravel().astype(float) for total in totals]]})
 
     partitions = laid_out.mapInArrow(sum_partition, "shapes array<array<bigint>>, sums array<array<double>>").collect()
-    return [np.sum(parts, axis=0) for parts in zip(*[map(np.reshape, row.sums, row.shapes) for row in partitions])]
+    return [combine(parts) for parts in zip(*[map(np.reshape, row.sums, row.shapes) for row in partitions])]

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from cointide.models import lloyd
+from cointide.models.batched_kmeans import Trial, fit_together
 from cointide.models.grouped_kmeans import cluster_from_quantiles, cluster_from_seed
-from cointide.models.kmeans import LEVEL_SPACE, PRICE_SPACE, RegimeModel
+from cointide.models.kmeans import LEVEL_SPACE, PRICE_SPACE, RegimeModel, refill
 from cointide.models.regimes import pair_regimes
 from cointide.plans import regimes, steps
 from cointide.plans.inputs import Inputs
@@ -130,17 +131,37 @@ def test_the_seeded_start_gives_each_group_the_same_clusters_in_any_company(spar
     assert_rows(alone, [row for row in together if row.run_id in (7, 99)])
 
 
-def test_a_group_too_large_for_one_task_is_fitted_whole(spark):
-    rows = [(1, 1000.0 * (n % 4) + n, 0.0, 1) for n in range(100)] + [(2, float(n), 0.0, 1) for n in range(5)]
+def test_groups_get_the_same_labels_and_rounds_in_one_task_as_across_many(spark):
+    draw = random.Random(5)
+    rows = [(run, draw.gauss(9 * (n % 4), 2), draw.gauss(0, 2), 1 + n % 3) for run in (1, 2) for n in range(150)]
+    rows += [(3, float(n % 3), 0.0, 1) for n in range(60)] + [(4, float(n), 0.0, 1) for n in range(5)]
     table = literal_table(spark, rows, "run_id bigint, avg_close_price double, interest double, weight bigint")
-    found = cluster_from_seed(table, "run_id", PRICE_SPACE, max_points_in_task=10).collect()
-    assert_rows([row[:4] for row in found], rows)
-    assert_good_groups(found, "run_id", PRICE_SPACE.features)
+    across = cluster_from_seed(table, "run_id", PRICE_SPACE, points_per_row=40).collect()
+    assert_rows(across, cluster_from_seed(table, "run_id", PRICE_SPACE))
+    assert_good_groups([row for row in across for _ in range(row.weight)], "run_id", PRICE_SPACE.features)
 
 
-def test_a_centre_without_points_stays_or_is_refilled():
-    points = np.array([[0.0], [1.0], [10.0]])
-    groups, _ = lloyd.distinct_points(points, np.ones(3), np.zeros(3, dtype=int))
-    start = np.array([[[0.0], [10.0], [99.0]]])
-    assert lloyd.run_rounds(groups, start, refill=False)[1].ravel().tolist() == [0.5, 10, 99]
-    assert lloyd.run_rounds(groups, start, refill=True)[1].ravel().tolist() == [0, 10, 1]
+def test_a_centre_without_points_takes_the_worst_served_point():
+    groups, _ = lloyd.distinct_points(np.array([[0.0], [1.0], [10.0]]), np.ones(3), np.zeros(3, dtype=int))
+    fit = lloyd.new_fits(1, 3, 1)
+    fit["centres"] = [[[0.0], [10.0], [99.0]]]
+    assert lloyd.advance(fit, lloyd.summarise(groups, fit["centres"], 1))["centres"].ravel().tolist() == [0, 10, 1]
+
+
+def test_a_model_with_too_few_clusters_is_refilled(spark):
+    rows = [(price, 0.0, weight) for price, weight in [(0.0, 3), (4.0, 1), (100.0, 1), (1000.0, 1)]]
+    points = literal_table(spark, rows, "avg_close_price double, interest double, weight bigint")
+    refilled = refill(RegimeModel(((1.0, 0.0), (1e9, 0.0)), 1), points, PRICE_SPACE, 3)
+    assert refilled.centres == ((1.0, 0.0), (100.0, 0.0), (1000.0, 0.0))
+
+
+def test_many_equal_leading_rows_do_not_decide_the_fit(spark):
+    points = [(1.0, 1.0)] * 300 + [(1000.0 * (1 + n % 3) + n, 5.0) for n in range(30)]
+    assert_good_fit(pair_regimes(months_of(spark, points)).collect(), PRICE_SPACE)
+
+
+def test_starts_are_drawn_from_all_points_however_rare_a_trials_points_are(spark):
+    columns = ["id", "double(id) price_level", "0D interest", "IF(id IN (5, 7777, 39999), 1, 0) rare"]
+    points, trials = spark.range(40_000).selectExpr(*columns), [Trial(3, 1, "rare"), Trial(4, 1, "rare")]
+    fitted = fit_together(points, LEVEL_SPACE, ["id"], trials)
+    assert list(fitted) == trials[:1] and fitted[trials[0]].centres[:, 0].tolist() == [5, 7777, 39999]
