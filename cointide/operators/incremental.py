@@ -3,7 +3,7 @@
 Every ``apply`` may be repeated, and batches may come in any order: the tables end up the same.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -45,7 +45,7 @@ class CurrentCloses:
 
     def apply(self, raw: DataFrame) -> None:
         closes = readable_closes(raw).withColumn("first_loaded_at", F.col("loaded_at"))
-        self.table.merge(checkpoint(self._combine(closes)))
+        self.table.merge(self._combine(closes))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -58,16 +58,13 @@ class CurrentCloses:
 
 
 class CurrentInterest:
-    """One search-interest value per term and month, from the newest export that has one.
-
-    An export restates all months of one term, so the table is partitioned by term and not by time.
-    """
+    """One search-interest value per term and month, from the newest export that has one."""
 
     SCHEMA = "term string, month_start date, interest double, exported_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_term = Partitioning.by_hash("term")
-        self.table = MergeTable(spark, f"{folder}/current_interest", self.SCHEMA, TERM_MONTH, by_term, newest_interest)
+        by_year = Partitioning.by_year("month_start")
+        self.table = MergeTable(spark, f"{folder}/current_interest", self.SCHEMA, TERM_MONTH, by_year, newest_interest)
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """Merge in raw export lines, and return the terms and months that they state."""
@@ -90,7 +87,7 @@ class PriceBoard:
 
     def apply(self, raw: DataFrame) -> None:
         as_record = {"record_high": F.col("close_price"), "record_at": F.col("quoted_at")}
-        self.table.merge(checkpoint(self._combine(readable_closes(raw).withColumns(as_record))))
+        self.table.merge(self._combine(readable_closes(raw).withColumns(as_record)))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ class MonthlyPrices:
     COLUMNS = [*SYMBOL_MONTH, "n_prices", "avg_close_price", "min_close_price", "max_close_price"]
     SCHEMA = (
         "symbol string, month_start date, n_prices bigint, avg_close_price double, min_close_price double, "
-        "max_close_price double, upper_sum double, lower_sum double, append_no bigint"
+        "max_close_price double, upper_sum double, lower_sum double, counted_no bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -140,9 +137,9 @@ class MonthlyPrices:
         self.quotes = QuoteLog(spark, folder)
         self.table = MergeTable(spark, f"{folder}/monthly_prices", self.SCHEMA, SYMBOL_MONTH, by_month)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table without its bookkeeping columns."""
-        return self.table.read(partitions).select(*self.COLUMNS)
+        return self.table.read(partitions, among).select(*self.COLUMNS)
 
     def apply(self, raw: DataFrame) -> Refresh:
         """Take in raw price rows. A change is ``inserted`` or ``updated``, and has its old count and mean."""
@@ -154,7 +151,7 @@ class MonthlyPrices:
             *[F.sum(name).alias(name) for name in ("n_prices", "upper_sum", "lower_sum")],
             F.min("min_close_price").alias("min_close_price"),
             F.max("max_close_price").alias("max_close_price"),
-            F.max("append_no").alias("append_no"),
+            F.max("counted_no").alias("counted_no"),
             F.max(F.when(is_old, F.col("n_prices"))).alias("old_n_prices"),
             F.max("avg_close_price").alias("old_avg_close_price"),
         )
@@ -170,13 +167,9 @@ class MonthlyPrices:
 
     def _uncounted_quotes(self, old: DataFrame, months: list[int]) -> DataFrame:
         """The logged quotes that their month does not include yet, each as the totals of a month with one quote."""
-        partitioning = self.table.partitioning
-        last_counted = old.groupBy(partitioning.value).agg(F.max("append_no")).collect()
-        by_month = F.expr(f"map({', '.join(f'{month}, {append_no}' for month, append_no in last_counted)})")
-        counted_up_to = F.try_element_at(by_month.cast("map<int, bigint>"), F.col(partitioning.name))
-        logged = self.quotes.table.read_numbered(months)
+        last_counted = dict(old.groupBy(self.table.partitioning.value).agg(F.max("counted_no")).collect())
         upper, lower = halves("close_price")
-        return logged.where(F.col("append_no") > F.coalesce(counted_up_to, F.lit(0))).select(
+        return self.quotes.table.read_since(dict.fromkeys(months, 0) | last_counted).select(
             "symbol",
             month_of("trade_date").alias("month_start"),
             F.lit(1).alias("n_prices"),
@@ -184,7 +177,7 @@ class MonthlyPrices:
             lower.alias("lower_sum"),
             F.col("close_price").alias("min_close_price"),
             F.col("close_price").alias("max_close_price"),
-            "append_no",
+            F.col("append_no").alias("counted_no"),
         )
 
 
@@ -208,12 +201,15 @@ class AlignedStudies:
         refresh, restated = concurrently(
             self.table.spark, lambda: self.prices.apply(raw_prices), lambda: self.interest.apply(raw_interest)
         )
-        interest = self.interest.table.read()
-        repriced = self.prices.read(refresh.partitions).join(refresh.named, SYMBOL_MONTH, "semi")
         restated_months = self.prices.table.partitioning.row_counts(restated)
+        repriced = self.prices.read(refresh.partitions, among=refresh.named)
         other_prices = self.prices.read(restated_months).join(refresh.named, SYMBOL_MONTH, "anti")
-        by_price = align(self.studies, repriced, interest)
-        restated_interest = interest.join(restated, TERM_MONTH, "semi")
-        by_interest = align(self.studies, other_prices, restated_interest, interest_first=True)
+        by_price = align(self.studies, repriced, self._interest_of(refresh.partitions))
+        by_interest = align(self.studies, other_prices, self._interest_of(restated_months, restated), interest_first=True)
         columns = ["study_id", "month_start", "avg_close_price", "interest"]
-        self.table.merge(checkpoint(by_price.select(*columns).unionByName(by_interest.select(*columns))))
+        self.table.merge(by_price.select(*columns).unionByName(by_interest.select(*columns)))
+
+    def _interest_of(self, months: Collection[int], among: DataFrame | None = None) -> DataFrame:
+        """The current interest of some months, for which only their years' folders are read."""
+        of_years = self.interest.table.read({month // 100 for month in months}, among)
+        return of_years.where(self.prices.table.partitioning.value.isin(list(months)))

@@ -1,11 +1,14 @@
 """Jobs that keep stored tables current as loads and exports accumulate. Run again on the same folder, they resume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cointide.operators.incremental import CurrentCloses, CurrentInterest, MonthlyPrices, batches_by_time
 from cointide.operators.prices import close_versions
 from cointide.sources.sinks import output_folder, save_table
+from cointide.sources.storage import Location
 from cointide.sources.tables import read_table
 
 
@@ -37,13 +40,21 @@ def refresh_monthly_prices(
 ) -> DataFrame:
     """Bring the stored monthly prices up to date with the loads from ``cutoff`` on, and report the months that changed.
 
-    The earlier loads are applied first, which builds the table if there is none and otherwise leaves it as it is.
+    Earlier loads that no call has applied yet are applied first, which builds the table if there is none. A marker
+    records how far that has come, so they are never read again.
     """
-    raw = read_table(spark, data_dir, "price_rows")
-    is_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    monthly = MonthlyPrices(spark, output_folder(spark, out_dir))
-    monthly.apply(raw.where(is_earlier))
-    return monthly.apply(raw.where(~is_earlier)).changes.select(
+    out_dir, until = output_folder(spark, out_dir), datetime.fromisoformat(cutoff)
+    raw, monthly = read_table(spark, data_dir, "price_rows"), MonthlyPrices(spark, out_dir)
+    markers = f"{monthly.table.path}/_complete_before"
+    done = max(map(datetime.fromisoformat, Location(spark, markers).entries()), default=datetime.min)
+
+    def loaded_before(time: datetime) -> Column:
+        return F.col("loaded_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
+
+    if done < until:
+        monthly.apply(raw.where(loaded_before(until) & ~loaded_before(done)))
+        Location(spark, f"{markers}/{until.isoformat().replace(':', '')}").touch()
+    return monthly.apply(raw.where(~loaded_before(until))).changes.select(
         "symbol", "month_start", "change_kind", "old_n_prices", "old_avg_close_price", "n_prices", "avg_close_price"
     )
 

@@ -1,22 +1,32 @@
 """Partitioned Parquet tables that are kept up to date batch by batch, by one writer at a time.
 
-A batch lists, reads and writes only the partitions that its rows fall into. Applying a batch twice has the effect of
-applying it once, so after a stop the caller simply sends the unconfirmed batch again. Any Parquet reader can read the
-folders.
+A batch only adds files, so its cost follows its own size. Its rows carry a rising ``append_no`` and count once a marker
+confirms that number. Applying a batch twice has the effect of applying it once, so after a stop the caller simply
+sends the unconfirmed batch again.
+
+Now and then the partitions that many appends have reached are compacted. Replacing a partition is not atomic, so its
+new contents are first written to ``_staged`` and marked as pending. While they are, reads take those partitions from
+there, and the next write finishes the replacement.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cointide.operators.columns import greatest_per_key
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
 
 MAX_BROADCAST_HASHES = 2_000_000
+COMPACT_EVERY = 32
+MIN_APPENDS_TO_COMPACT = 8
+CONFIRMED = "-confirmed"
 
 
 @dataclass(frozen=True)
@@ -52,125 +62,150 @@ class StoredTable:
     schema: str
     keys: Sequence[str]
     partitioning: Partitioning
-    max_broadcast_hashes: int = field(default=MAX_BROADCAST_HASHES, kw_only=True)
+    compact_every: int = field(default=COMPACT_EVERY, kw_only=True)
+
+    def read(self, partitions: Iterable[int] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table, or only the given partitions, or only the rows that match ``among`` on some key columns."""
+        rows = self._scan(partitions)
+        chosen = rows if among is None else rows.join(among, among.columns, "semi")
+        return self._current(chosen).select(*rows.columns).drop("append_no")
+
+    def compact(self, min_appends: int = 1) -> None:
+        """Rewrite the partitions that hold rows of ``min_appends`` appends since their last compaction.
+
+        They then hold just the table's rows, in few files, for any Parquet reader.
+        """
+        self._publish_pending()
+        writes = self._files(self._stored_partitions()).groupBy(self.partitioning.name).agg(F.count_distinct("write_no"))
+        if crowded := [partition for partition, n_appends in writes.collect() if n_appends >= min_appends]:
+            self._current(self._scan(crowded)).write.parquet(self._staged, mode="overwrite")
+            self._pending_marker.touch()
+            self._publish_pending()
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table, or only the given partitions; empty before the first batch."""
-        return self._scan(partitions, self.schema)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The table's rows, from all that were appended."""
+        return rows
+
+    def _append(self, rows: DataFrame) -> None:
+        """Add ``rows``: all of them, or after a stop none. A number is never used again, even if its append failed."""
+        self._publish_pending()
+        number = max(self._appends(), default=0) + 1
+        marker = Location(self.spark, f"{self.path}/_appends/{number}")
+        marker.touch()
+        self._write(rows.withColumn("append_no", F.lit(number).cast("bigint")), number)
+        marker.rename(f"{number}{CONFIRMED}")
+        if number % self.compact_every == 0:
+            self.compact(min(MIN_APPENDS_TO_COMPACT, self.compact_every))
+
+    def _appends(self) -> dict[int, bool]:
+        """Every number that was taken, and whether its append was confirmed."""
+        names = Location(self.spark, f"{self.path}/_appends").entries()
+        return {int(name.removesuffix(CONFIRMED)): name.endswith(CONFIRMED) for name in names}
 
     def _stored_partitions(self) -> set[int]:
         prefix, names = f"{self.partitioning.name}=", Location(self.spark, self.path).entries()
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
-    def _scan(self, partitions: Iterable[int] | None, ddl: str) -> DataFrame:
-        schema, stored = StructType.fromDDL(ddl), self._stored_partitions()
-        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
-        if not wanted:
+    def _scan(self, partitions: Iterable[int] | None) -> DataFrame:
+        """All confirmed rows of the partitions, with their ``append_no``."""
+        wanted, stored, staged = None if partitions is None else list(partitions), self._stored_partitions(), None
+        if self._pending_marker.exists():
+            staged = self._read_staged()
+            stored -= self.partitioning.row_counts(staged).keys()
+        failed = [number for number, is_confirmed in self._appends().items() if not is_confirmed]
+        rows = self._files(stored if wanted is None else stored.intersection(wanted))
+        rows = rows.where(~F.col("append_no").isin(failed)).drop("write_no", self.partitioning.name)
+        if staged is None:
+            return rows
+        return rows.unionByName(staged if wanted is None else staged.where(self.partitioning.value.isin(wanted)))
+
+    def _files(self, partitions: Iterable[int]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, append_no bigint, write_no bigint, {self.partitioning.name} int")
+        folders = [f"{self.path}/{self.partitioning.name}={value}" for value in sorted(partitions)]
+        if not folders:
             return empty_table(self.spark, schema)
-        folders = [f"{self.path}/{self.partitioning.name}={value}" for value in wanted]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _split_stored(self, batch: DataFrame, counts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of a batch's partitions: those that may share a key with the batch, and those that cannot.
+    def _write(self, rows: DataFrame, write_no: int | None) -> None:
+        """Add files under a ``write_no``, or without one replace the folders that ``rows`` fall into.
 
-        A few late rows must not cause a shuffle of all the old partitions that they fall into. So the partitions with
-        the fewest new rows, up to ``max_broadcast_hashes`` in all, are split in the scan by those rows' key hashes.
+        Rebalancing gives few files, yet splits a large partition. Sorting by key lets a lookup skip most of a file.
         """
-        ascending = sorted(self._stored_partitions().intersection(counts), key=counts.get)
-        n_sparse = sum(total <= self.max_broadcast_hashes for total in accumulate(map(counts.get, ascending)))
-        sparse, dense = self.read(ascending[:n_sparse]), self.read(ascending[n_sparse:])
-        key_hash = F.xxhash64(*self.keys)
-        few = batch.where(self.partitioning.value.isin(ascending[:n_sparse]))
-        hashes, same_hash = F.broadcast(few.select(key_hash.alias("new_hash"))), key_hash == F.col("new_hash")
-        return sparse.join(hashes, same_hash, "semi").unionByName(dense), sparse.join(hashes, same_hash, "anti")
-
-    def _write_partitions(self, rows: DataFrame, *subfolders: str) -> None:
-        """Write the folders that ``rows`` fall into. Rebalancing gives few files, yet splits a large partition."""
         name = self.partitioning.name
-        laid_out = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
-        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[name, *subfolders])
+        laid_out = rows.withColumns({name: self.partitioning.value, "write_no": F.lit(write_no).cast("bigint")})
+        writer = laid_out.hint("rebalance", name).sortWithinPartitions(name, *self.keys).write.partitionBy(name)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "append" if write_no else "overwrite")
+
+    def _publish_pending(self) -> None:
+        marker = self._pending_marker
+        if marker.exists():
+            self._write(self._read_staged(), None)
+            marker.rename("_PUBLISHED")
+
+    def _read_staged(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, append_no bigint").parquet(self._staged)
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staged/rows"
+
+    @property
+    def _pending_marker(self) -> Location:
+        return Location(self.spark, f"{self._staged}/_PENDING")
 
 
 @dataclass(frozen=True)
 class AppendTable(StoredTable):
-    """A table that only gains rows, each key once.
+    """A table that only gains rows, each key once. A reader can ask for just the appends that it has not seen."""
 
-    Each append writes subfolders of its own under a rising ``append_no``. So nothing stored is rewritten, and a reader
-    can ask for just the appends that it has not seen.
-    """
+    max_broadcast_hashes: int = MAX_BROADCAST_HASHES
 
     def append_new(self, rows: DataFrame) -> list[int]:
         """Append those of the checkpointed ``rows``, one per key, that the table lacks. Returns their partitions."""
         counts = self.partitioning.row_counts(rows)
         if counts:
-            possible_matches, _ = self._split_stored(rows, counts)
-            new = rows.join(possible_matches, list(self.keys), "anti")
-            self._write_partitions(new.withColumn("append_no", F.lit(self._take_append_number())), "append_no")
+            self._publish_pending()
+            self._append(rows.join(self._possible_matches(rows, counts), list(self.keys), "anti"))
         return list(counts)
 
-    def read_numbered(self, partitions: Iterable[int]) -> DataFrame:
-        """The given partitions with each row's ``append_no``. A filter on it skips whole folders."""
-        return self._scan(partitions, f"{self.schema}, {self.partitioning.name} int, append_no bigint")
+    def read_since(self, last_seen: Mapping[int, int]) -> DataFrame:
+        """The rows of some partitions whose ``append_no`` is above that partition's. Older files are skipped."""
+        partitions_at = defaultdict(list, {0: []})
+        for partition, append_no in last_seen.items():
+            partitions_at[append_no].append(partition)
+        newer = [self._scan(partitions).where(F.col("append_no") > seen) for seen, partitions in partitions_at.items()]
+        return reduce(DataFrame.unionByName, newer)
 
-    def _take_append_number(self) -> int:
-        """A number above all earlier ones, also those of appends that failed."""
-        taken = Location(self.spark, f"{self.path}/_appends").entries()
-        number = max(map(int, taken), default=0) + 1
-        Location(self.spark, f"{self.path}/_appends/{number}").touch()
-        return number
+    def _possible_matches(self, batch: DataFrame, counts: dict[int, int]) -> DataFrame:
+        """The stored rows that may share a key with the batch.
+
+        A few late rows must not cause a shuffle of all the old partitions that they fall into. So the partitions with
+        the fewest new rows, up to ``max_broadcast_hashes`` in all, are filtered in the scan by those rows' key hashes.
+        """
+        ascending = sorted(self._stored_partitions().intersection(counts), key=counts.get)
+        n_sparse = sum(total <= self.max_broadcast_hashes for total in accumulate(map(counts.get, ascending)))
+        sparse, dense = self.read(ascending[:n_sparse]), self.read(ascending[n_sparse:])
+        key_hash = F.xxhash64(*self.keys)
+        hashes = batch.where(self.partitioning.value.isin(ascending[:n_sparse])).select(key_hash.alias("new_hash"))
+        return sparse.join(F.broadcast(hashes), key_hash == F.col("new_hash"), "semi").unionByName(dense)
 
 
 @dataclass(frozen=True)
 class MergeTable(StoredTable):
     """A table with one row per key, which batches insert and update.
 
-    ``combine`` reduces a key's stored and new rows to one, and must not mind repeats. Without it the new row wins.
-
-    Replacing a partition is not atomic, so its new contents are first written to ``_staged`` and marked as pending.
-    While they are, reads take those partitions from there, and the next merge finishes the replacement.
+    When the table is read or compacted, ``combine`` reduces a key's rows to one. It must mind neither their order nor
+    repeats. Without it the row of the latest append wins.
     """
 
     combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        stored = super().read(partitions)
-        if not self._pending_marker.exists():
-            return stored
-        staged, partition = self._read_staged(), self.partitioning.value
-        current = stored.where(~partition.isin(*self.partitioning.row_counts(staged))).unionByName(staged)
-        return current if partitions is None else current.where(partition.isin(list(partitions)))
-
     def merge(self, changes: DataFrame) -> None:
-        """Merge in the checkpointed ``changes``, one row per key: all of them, or after a stop none."""
-        self._publish_pending()
-        if counts := self.partitioning.row_counts(changes):
-            self._merged(changes, counts).write.parquet(self._staged, mode="overwrite")
-            self._pending_marker.touch()
-            self._publish_pending()
+        """Merge in ``changes``, one row per key: all of them, or after a stop none. No stored row is read."""
+        self._append(changes)
 
-    def _merged(self, changes: DataFrame, counts: dict[int, int]) -> DataFrame:
-        """The new contents of the partitions that ``changes`` fall into."""
-        if self._stored_partitions().isdisjoint(counts):
-            return changes
-        possible_matches, unaffected = self._split_stored(changes, counts)
+    def _current(self, rows: DataFrame) -> DataFrame:
         if self.combine:
-            return unaffected.unionByName(self.combine(possible_matches.unionByName(changes)))
-        return unaffected.unionByName(possible_matches.join(changes, list(self.keys), "anti")).unionByName(changes)
-
-    def _publish_pending(self) -> None:
-        marker = self._pending_marker
-        if marker.exists():
-            self._write_partitions(self._read_staged())
-            marker.rename("_PUBLISHED")
-
-    def _read_staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staged)
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_staged/rows"
-
-    @property
-    def _pending_marker(self) -> Location:
-        return Location(self.spark, f"{self._staged}/_PENDING")
+            return self.combine(rows).withColumn("append_no", F.lit(0).cast("bigint"))
+        values = [name for name in rows.columns if name not in [*self.keys, "append_no"]]
+        return greatest_per_key(rows, self.keys, ["append_no", *values])

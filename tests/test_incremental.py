@@ -3,12 +3,15 @@
 import dataclasses
 import shutil
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from cointide.operators.incremental import CurrentCloses, CurrentInterest, MonthlyPrices, QuoteLog, batches_by_time
 from cointide.operators.prices import distinct_quotes, monthly_means
-from cointide.plans.upkeep import upsert_prices
+from cointide.plans.upkeep import refresh_monthly_prices, upsert_prices
+from cointide.sources.storage import Location
 from cointide.sources.stored_tables import MergeTable, StoredTable
 from cointide.sources.tables import read_table
 from tests.support import (
@@ -43,13 +46,27 @@ def test_batches_hold_every_row_once_and_in_order(spark, odd_dir):
     assert len(spans) == 4 and all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+def test_a_merge_adds_only_its_own_rows_and_rewrites_nothing(spark, tmp_path):
     closes = CurrentCloses(spark, tmp_path)
     closes.apply(raw_prices(spark, *FIRST_LOAD))
-    january = data_files_in(tmp_path / "current_closes/part_month=203001")
+    before = data_files_in(tmp_path)
     closes.apply(raw_prices(spark, *SECOND_LOAD))
-    assert january and january == data_files_in(tmp_path / "current_closes/part_month=203001")
-    assert_rows(spark.read.parquet(f"{tmp_path}/current_closes").drop("part_month"), CLOSES_AFTER_BOTH)
+    assert before < data_files_in(tmp_path)
+    assert spark.read.parquet(*map(str, data_files_in(tmp_path) - before)).count() == 2
+    assert_rows(closes.table.read(), CLOSES_AFTER_BOTH)
+
+
+@pytest.mark.parametrize(("kind", "n_rows"), [(CurrentCloses, 4), (QuoteLog, 6)])
+def test_only_partitions_of_many_appends_are_compacted(spark, tmp_path, kind, n_rows):
+    store = kind(spark, tmp_path)
+    store.table = dataclasses.replace(store.table, compact_every=2)
+    store.apply(raw_prices(spark, *FIRST_LOAD))
+    january = data_files_in(Path(store.table.path, "part_month=203001"))
+    store.apply(raw_prices(spark, *SECOND_LOAD))
+    assert january == data_files_in(Path(store.table.path, "part_month=203001"))
+    assert len(data_files_in(Path(store.table.path, "part_month=203002"))) == 1
+    assert store.table.read().count() == n_rows
+    assert_rows(spark.read.parquet(store.table.path).select(*store.table.read().columns), store.table.read())
 
 
 def test_order_and_replays_of_loads_do_not_matter(spark, tmp_path):
@@ -69,16 +86,18 @@ def test_a_nightly_run_merges_only_the_new_loads(spark, tmp_path):
 
 
 def test_a_stop_while_a_partition_is_being_replaced_loses_nothing(spark, tmp_path):
-    CurrentCloses(spark, tmp_path).apply(raw_prices(spark, *FIRST_LOAD))
-    with stopping_in(StoredTable, "_write_partitions"), pytest.raises(Stop):
-        CurrentCloses(spark, tmp_path).apply(raw_prices(spark, *SECOND_LOAD))
+    for load in (FIRST_LOAD, SECOND_LOAD):
+        CurrentCloses(spark, tmp_path).apply(raw_prices(spark, *load))
+    with stopping_in(StoredTable, "_write"), pytest.raises(Stop):
+        CurrentCloses(spark, tmp_path).table.compact()
     # The old folder is gone and the new one is not yet in place.
     shutil.rmtree(tmp_path / "current_closes/part_month=203002")
 
     resumed = CurrentCloses(spark, tmp_path)
     assert_rows(resumed.table.read(), CLOSES_AFTER_BOTH)
     resumed.apply(raw_prices(spark, *SECOND_LOAD))
-    assert_rows(spark.read.parquet(resumed.table.path).drop("part_month"), CLOSES_AFTER_BOTH)
+    resumed.table.compact()
+    assert_rows(spark.read.parquet(resumed.table.path).select(*resumed.table.read().columns), CLOSES_AFTER_BOTH)
 
 
 def test_an_older_or_unreadable_export_never_overwrites_a_newer_value(spark, tmp_path):
@@ -103,8 +122,8 @@ def test_a_half_written_append_is_completed_not_doubled(spark, tmp_path):
 @pytest.mark.parametrize("max_broadcast_hashes", [0, 1, 100])
 def test_stored_keys_are_found_whether_or_not_the_new_ones_are_broadcast(spark, tmp_path, max_broadcast_hashes):
     log, closes = QuoteLog(spark, tmp_path), CurrentCloses(spark, tmp_path)
+    log.table = dataclasses.replace(log.table, max_broadcast_hashes=max_broadcast_hashes)
     for store in (log, closes):
-        store.table = dataclasses.replace(store.table, max_broadcast_hashes=max_broadcast_hashes)
         store.apply(raw_prices(spark, *FIRST_LOAD))
         store.apply(raw_prices(spark, *FIRST_LOAD[:2], *SECOND_LOAD))
     assert_rows(log.table.read(), distinct_quotes(raw_prices(spark, *FIRST_LOAD, *SECOND_LOAD)))
@@ -122,10 +141,14 @@ def test_monthly_prices_equal_a_rebuild_to_the_last_bit(spark, odd_dir, tmp_path
 def test_a_stop_before_the_monthly_merge_is_confirmed_counts_nothing_twice(spark, tmp_path):
     monthly = MonthlyPrices(spark, tmp_path)
     monthly.apply(raw_prices(spark, *FIRST_LOAD))
-    with stopping_in(MergeTable, "_write_partitions"), pytest.raises(Stop):
-        monthly.apply(raw_prices(spark, *SECOND_LOAD))
-    monthly.apply(raw_prices(spark, *SECOND_LOAD))
-    stored = spark.read.parquet(monthly.table.path).select("symbol", "month_start", "n_prices")
+    second = raw_prices(spark, *SECOND_LOAD)
+    logged = monthly.quotes.apply(second)
+    # The monthly rows are written, but the marker that would confirm them is not.
+    with mock.patch.object(QuoteLog, "apply", return_value=logged), stopping_in(Location, "rename"), pytest.raises(Stop):
+        monthly.apply(second)
+    assert monthly.read().count() == len(FIRST_LOAD)
+    assert monthly.apply(second).changes.count() == 2
+    stored = monthly.read().select("symbol", "month_start", "n_prices")
     assert_rows(stored, [("A", JANUARY, 1), ("A", FEBRUARY, 3), ("B", FEBRUARY, 1), ("C", FEBRUARY, 1)])
 
 
@@ -145,3 +168,15 @@ def test_a_refresh_heals_a_stop_and_a_second_one_changes_nothing(spark, tmp_path
     stored = data_files_in(tmp_path)
     assert monthly.apply(second).changes.isEmpty()
     assert data_files_in(tmp_path) == stored
+
+
+def test_a_refresh_applies_each_earlier_load_only_once(spark, tmp_path):
+    def rows_applied(cutoff):
+        with mock.patch.object(MonthlyPrices, "apply", autospec=True, side_effect=MonthlyPrices.apply) as apply:
+            n_changes = refresh_monthly_prices(spark, data_dir, tmp_path, cutoff).count()
+        return [call.args[1].count() for call in apply.call_args_list], n_changes
+
+    data_dir = write_tables(tmp_path / "tables", price_rows=[price_row(*row) for row in [*FIRST_LOAD, *SECOND_LOAD]])
+    assert rows_applied("2030-03-02") == ([3, 4], 2)
+    assert rows_applied("2030-03-02") == ([4], 0)
+    assert rows_applied("2030-03-03 12:30:00") == ([4, 0], 0)
