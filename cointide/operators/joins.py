@@ -78,7 +78,8 @@ def expand_portions(rows: DataFrame, times: str) -> DataFrame:
 def broadcast_if_small(
     stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Mark a checkpointed, flat table for broadcast if its rows and the bytes of its texts are measured to be few."""
-    lengths = [F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    """Mark a stored table for broadcast if its rows, and the bytes of its texts and lists, are measured to be few."""
+    unsized = [name for name, kind in stored.dtypes if kind in ("string", "binary") or kind.endswith(">")]
+    lengths = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in unsized]
     n_rows, *n_bytes = stored.agg(F.count("*"), *lengths).first()
     return F.broadcast(stored) if n_rows <= max_rows and sum(filter(None, n_bytes)) <= max_bytes else stored
