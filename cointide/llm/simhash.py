@@ -7,12 +7,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointide.llm.batches import offsets, text_function
 from cointide.llm.components import LINKS, component_roots, stars_of
 from cointide.llm.corpus import DOCUMENT_KEY, document_key, join_counted, over_groups, packed, store, unpacked
+from cointide.operators.joins import broadcast_if_small
 from cointide.sources.tables import literal_table
 
 SHINGLE_WORDS = 3
@@ -37,12 +38,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component of ``simhash_groups``, one with its smallest id, with all its columns."""
-    roots = _with_roots(docs, shingle_words, max_distance)
-    firsts = store(roots.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first")).select("first.*"))
-    kept = packed(docs, *document_key()).join(firsts, DOCUMENT_KEY, "left_semi")
-    delivery = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return unpacked(kept.withColumn("delivery", delivery).where(F.col("delivery") == 1))
+    """Exactly one row of each component of ``simhash_groups``, one with its smallest id, with all its columns.
+
+    Only the documents that must go, or that stay but came more than once, are joined to the texts.
+    """
+    key = F.struct(*DOCUMENT_KEY)
+    grouped = over_groups(_with_roots(docs, shingle_words, max_distance), ["root"], min_rows=2, first=F.min(key))
+    deliveries = grouped.groupBy(*DOCUMENT_KEY, (key == F.col("first")).alias("stays")).count()
+    surplus = store(deliveries.where(~F.col("stays") | (F.col("count") > 1)))
+    rows = packed(docs, *document_key())
+    kept = rows.join(broadcast_if_small(surplus), DOCUMENT_KEY, "anti")
+    if not surplus.where("stays").isEmpty():
+        repeated = rows.join(broadcast_if_small(surplus.where("stays")), DOCUMENT_KEY, "semi")
+        one_each = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.unionByName(repeated.groupBy(*DOCUMENT_KEY).agg(one_each))
+    return unpacked(kept)
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
