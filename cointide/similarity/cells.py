@@ -2,7 +2,7 @@
 
 A bounded sample of profiles serves as pivots, and every profile belongs to the cell of its year's nearest pivot. No
 member of another cell can be closer to a profile than the plane halfway between the two pivots, so a search of known
-radius skips every cell whose plane is further away. The sample affects speed only, never results.
+radius skips every cell whose plane is further away. For such a search the sample affects speed only.
 
 Crowded cells are cut into blocks, and a block's visitors are dealt into lanes, which bounds the size of every task.
 """

@@ -15,17 +15,21 @@ from cointide.similarity.profiles import distance_at, unit_matrix
 DECIMALS = 12
 # Below every correlation.
 NO_MATCH = -2.0
+N_PROBES = 20
 
 
-def nearest_profiles(profiles: DataFrame, n_neighbours: int = 5, sizing: Sizing = Sizing()) -> DataFrame:
-    """The exact ``n_neighbours`` best-correlated other coins of each profile, by ``place``.
+def nearest_profiles(
+    profiles: DataFrame, n_neighbours: int = 5, sizing: Sizing = Sizing(), n_probes: int | None = N_PROBES
+) -> DataFrame:
+    """The ``n_neighbours`` best-correlated other coins found for each profile, by ``place``, with true correlations.
 
-    A profile's own block gives it provisional neighbours. It then visits only the blocks that could hold better ones.
-    A profile among many copies of itself cannot do better, so it visits none.
+    A profile's own block gives it provisional neighbours. Of the cells that could hold better ones, it then visits
+    those among its ``n_probes`` nearest, so the work per profile does not grow with the data. With None it visits all,
+    and the result is exact. A profile among many copies of itself cannot do better, so it visits none.
     """
     index = CellIndex.build(profiles, sizing)
     candidates = index.search(
-        partial(_route, index.pivots, n_neighbours),
+        partial(route, index.pivots, n_neighbours, n_probes),
         partial(_compare, n_neighbours),
         "symbol string, neighbour string, correlation double",
     )
@@ -34,10 +38,17 @@ def nearest_profiles(profiles: DataFrame, n_neighbours: int = 5, sizing: Sizing
     return ranked.where(F.col("place") <= n_neighbours).select("yr", "symbol", "place", "neighbour", "correlation")
 
 
-def _route(pivots: Pivots, n_neighbours: int, members: pa.Table, blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+def route(
+    pivots: Pivots, n_neighbours: int, n_probes: int | None, members: pa.Table, blocks: Blocks
+) -> tuple[np.ndarray, np.ndarray]:
+    """The correlation that each member of a block has to beat, and the blocks that it visits."""
     provisional = [_best(n_neighbours, members[chunk], members)[1] for chunk in chunks(len(members), len(members))]
     floors = np.concatenate(provisional)[:, -1]
     visits = pivots.within_reach(members["cell"][0].as_py(), unit_matrix(members), distance_at(floors), blocks.cells)
+    cells, cell_of_block = np.unique(blocks.cells, return_inverse=True)
+    if n_probes and len(cells) > (n_cells := max(n_probes, n_neighbours + 1)):
+        closeness = unit_matrix(members) @ pivots.units[cells].T
+        visits &= (closeness >= np.partition(closeness, -n_cells, axis=1)[:, [-n_cells]])[:, cell_of_block]
     return floors, (visits & (floors < 1)[:, None]) | (blocks.numbers == members["block"][0].as_py())
 
 

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cointide.similarity.cells import CellIndex, Sizing
+from cointide.similarity.cells import Blocks, CellIndex, Pivots, Sizing
 from cointide.similarity.components import smallest_connected
 from cointide.similarity.groups import linked_groups
-from cointide.similarity.neighbours import nearest_profiles
+from cointide.similarity.neighbours import N_PROBES, nearest_profiles, route
 from cointide.similarity.profiles import distance_at, unit_matrix
 from cointide.sources.tables import literal_table
 from tests.support import assert_rows
@@ -57,9 +57,9 @@ def smallest_reachable(nodes, links):
     return smallest
 
 
-def test_neighbours_are_the_true_five_best(profiles, years):
+def test_without_a_limit_on_probes_neighbours_are_the_true_five_best(profiles, years):
     found = defaultdict(list)
-    for row in sorted(nearest_profiles(profiles, sizing=SMALL).collect()):
+    for row in sorted(nearest_profiles(profiles, sizing=SMALL, n_probes=None).collect()):
         found[row.yr, row.symbol].append(row)
     for year, (symbols, units) in years.items():
         for symbol, correlations in zip(symbols, units @ units.T):
@@ -72,6 +72,38 @@ def test_neighbours_are_the_true_five_best(profiles, years):
             assert rows == sorted(rows, key=lambda row: (-row.correlation, row.neighbour))
 
 
+def drawn_units(n_profiles, n_clusters=0):
+    draw = np.random.default_rng(n_profiles)
+    rows = draw.normal(size=(n_profiles, 12))
+    if n_clusters:
+        rows += 4 * draw.normal(size=(n_clusters, 12))[draw.integers(0, n_clusters, n_profiles)]
+    rows -= rows.mean(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("n_clusters", [0, 7])
+def test_a_few_probes_find_over_nine_tenths_of_the_true_neighbours(spark, n_clusters):
+    units = drawn_units(20_000, n_clusters)
+    rows = [(2020, str(n), unit) for n, unit in enumerate(units.tolist())]
+    found = nearest_profiles(literal_table(spark, rows, "yr int, symbol string, unit array<double>"), sizing=Sizing(128))
+    checked = found.where("int(symbol) < 400").collect()
+    fifth_best = np.sort(units[:400] @ units.T)[:, -6]
+    assert len(checked) == 2000
+    assert np.mean([row.correlation >= fifth_best[int(row.symbol)] - 1e-9 for row in checked]) > 0.95
+
+
+def test_visits_per_profile_stay_flat_at_ten_times_the_data():
+    def mean_visits(n_profiles):
+        units, n_cells = drawn_units(n_profiles), n_profiles // Sizing().cell_rows
+        pivots = Pivots(np.zeros(n_cells), np.arange(n_cells), units[:n_cells])
+        own = units[pivots.nearest(np.zeros(n_profiles), units)[0] == 0]
+        members = pa.table({"symbol": range(len(own)), "unit": own.tolist(), "cell": [0] * len(own), "block": [0] * len(own)})
+        blocks = Blocks(np.arange(n_cells), np.arange(n_cells), np.zeros(n_cells, bool))
+        return route(pivots, 5, N_PROBES, members, blocks)[1].sum(axis=1).mean()
+
+    assert mean_visits(300_000) <= min(N_PROBES, 1.2 * mean_visits(30_000))
+
+
 @pytest.mark.parametrize("min_correlation", [0.98, 0.75])
 def test_groups_miss_no_link(profiles, years, min_correlation):
     expected = []
