@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from cointide.operators.prices import MONTH_PRICINGS
 from cointide.plans import files, interest, markets, prices, quality, regimes, shares, steps, studies, upkeep
 from cointide.plans.inputs import Inputs
 from cointide.session import build_session
-from cointide.settings import REGIME_COUNT, SEED
+from cointide.settings import FILE_STUDY
 from cointide.sources.interest_files import INTEREST_FILE_GLOB
 from cointide.sources.price_files import PRICE_FILE_GLOB
 from cointide.sources.sinks import read_csv, save_table
@@ -42,10 +43,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
-    kinds = {name: type(p.default) for name, p in parameters.items() if isinstance(p.default, str | int | float)}
-    if unknown := sorted(dict(args.set).keys() - kinds.keys()):
-        raise SystemExit(f"{args.job} has no setting {unknown[0]}; it has: {', '.join(kinds) or 'none'}")
-    options = {name: kinds[name](value) for name, value in args.set}
+    own = {name: p.default for name, p in parameters.items() if isinstance(p.default, str | int | float | tuple)}
+    study = asdict(parameters["settings"].default) if "settings" in parameters else {}
+    given = _typed(args.job, args.set, own | study)
+    options = {name: value for name, value in given.items() if name in own}
+    if study:
+        options["settings"] = replace(parameters["settings"].default, **{name: given[name] for name in given.keys() & study})
     if "out_dir" in parameters:
         options["out_dir"] = args.out
     return save_table(job(spark, args.data, **options), f"{args.out}/results", args.job)
@@ -61,13 +64,16 @@ def _run_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         run = (1, symbol, *posixpath.split(price_path), *posixpath.split(interest_path))
         runs = literal_table(spark, [run], SCHEMAS["file_runs"])
     surveyed = _read_settings(spark, args.shares, "investor_shares") if args.shares else ()
-    files.run_market_study(spark, args.files, runs, surveyed, args.out, args.k, args.seed, args.pricing)
+    given = {"k": args.k, "seed": args.seed, "pricing": args.pricing} | _typed("study", args.set, asdict(FILE_STUDY))
+    files.run_market_study(spark, args.files, runs, surveyed, args.out, replace(FILE_STUDY, **given))
     spark.read.parquet(f"{args.out}/run_status").orderBy("run_id").show(truncate=False)
     return spark.read.parquet(f"{args.out}/regime_summary").orderBy("run_id", "cluster")
 
 
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files.import_price_files(spark, args.files, args.out, args.price_glob)
+    files.import_price_files(spark, args.files, args.out, args.price_glob, args.time_format)
+    if args.recover_dates:
+        save_table(files.recover_dates(spark, args.files, args.out, args.price_glob), args.out, "date_forms")
     files.import_interest_files(spark, args.files, args.out, args.interest_glob)
     return files.catalog_folder(spark, args.files, args.out).groupBy("layout").count().orderBy("layout")
 
@@ -80,7 +86,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.job == "files":
-        return price_files_job(spark, args.landing, args.out)
+        return price_files_job(spark, args.landing, args.out, args.time_format)
     rows = read_arrivals(spark, args.landing, "price_rows")
     if args.job in FEED_JOBS:
         return FEED_JOBS[args.job](rows, args.out)
@@ -99,6 +105,19 @@ def _read_settings(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
 
 
+def _typed(job: str, given: Sequence[tuple[str, str]], defaults: Mapping[str, object]) -> dict[str, object]:
+    """The given settings, each in the type of its default. Lists are written with commas."""
+
+    def like(default: object, text: str) -> object:
+        if isinstance(default, tuple):
+            return tuple(like(default[0], part) for part in text.split(","))
+        return bool(["false", "true"].index(text.lower())) if isinstance(default, bool) else type(default)(text)
+
+    if unknown := sorted(dict(given).keys() - defaults.keys()):
+        raise SystemExit(f"{job} has no setting {unknown[0]}; it has: {', '.join(defaults) or 'none'}")
+    return {name: like(defaults[name], text) for name, text in given}
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -131,19 +150,23 @@ def _parser() -> argparse.ArgumentParser:
     runs.add_argument("--runs", help="CSV or Parquet table of runs")
     runs.add_argument("--run", nargs=3, metavar=("SYMBOL", "PRICES", "INTEREST"), help="one run; files as FOLDER/NAME")
     study.add_argument("--shares", help="CSV or Parquet table of investor shares")
-    study.add_argument("-k", type=int, default=REGIME_COUNT, help="number of regimes")
-    study.add_argument("--seed", type=int, default=SEED)
-    study.add_argument("--pricing", choices=MONTH_PRICINGS, default="first_day", help="how a month is priced")
+    study.add_argument("-k", type=int, default=FILE_STUDY.k, help="number of regimes")
+    study.add_argument("--seed", type=int, default=FILE_STUDY.seed)
+    study.add_argument("--pricing", choices=MONTH_PRICINGS, default=FILE_STUDY.pricing, help="how a month is priced")
+    study.add_argument("--set", help=f"one of {', '.join(asdict(FILE_STUDY))}; lists with commas", **pairs)
 
     load = command("import", _run_import, "catalogue a folder tree and load its price and interest files")
     load.add_argument("--files", required=True, help="root of the folder tree")
     load.add_argument("--price-glob", default=PRICE_FILE_GLOB)
     load.add_argument("--interest-glob", default=INTEREST_FILE_GLOB)
+    load.add_argument("--time-format", help="a further form of times to read, such as MM/dd/yyyy")
+    load.add_argument("--recover-dates", action="store_true", help="work out other date forms and store their quotes")
 
     stream = command("stream", _run_stream, "keep tables current from a landing folder")
     stream.add_argument("job", choices=[*FEED_JOBS, "aligned", "scores", "files"])
     stream.add_argument("--landing", required=True, help="folder in which price rows or price files arrive")
     stream.add_argument("--exports", help="folder in which search-interest rows arrive")
     stream.add_argument("--data", help="folder of input tables, for the studies or the model")
+    stream.add_argument("--time-format", help="a further form of times to read in price files")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     return parser

@@ -9,6 +9,11 @@ FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 QUOTED_FIELD = r'(?s)^"(.*)"\z'
 
 
+def non_empty_lines(text: ColumnOrName) -> Column:
+    """The lines of a text that have any character, without their LF or CRLF."""
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
 def raw_fields(line: ColumnOrName) -> Column:
     """The line's fields, still in their quotes. Most lines have none and take the plain split."""
     line = as_column(line)

@@ -36,7 +36,7 @@ def parse_time(text: ColumnOrName, time_format: str | None = None) -> Column:
     text = F.trim(text)
     if time_format:
         form = F.lit(time_format)
-        return F.when(F.try_to_timestamp(text, form).isNotNull(), F.to_timestamp_ntz(text, form))
+        return F.when(F.year(F.try_to_timestamp(text, form)).between(1, 9999), F.to_timestamp_ntz(text, form))
     return F.when(text.rlike(TIME_FORM), text.try_cast("timestamp_ntz"))
 
 

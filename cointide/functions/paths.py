@@ -21,8 +21,3 @@ def enclosing_folders(path: ColumnOrName) -> Column:
     segments = F.split(path, "/")
     folders = F.slice(segments, 1, F.array_size(segments) - 1)
     return F.transform(folders, lambda _, depth: F.array_join(F.slice(segments, 1, depth + 1), "/"))
-
-
-def decode_uri(uri: ColumnOrName) -> Column:
-    """Undo percent-encoding. A plus sign in a file's URI is a plus sign, not a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

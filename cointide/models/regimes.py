@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from cointide.functions.dates import month_number
 from cointide.models.grouped_kmeans import cluster_from_quantiles, cluster_from_seed
 from cointide.models.kmeans import LEVEL_SPACE, PRICE_SPACE, RegimeModel, Space, fit_regimes
-from cointide.operators.columns import drop_incomplete
+from cointide.operators.columns import drop_incomplete, narrowed
 from cointide.operators.interest import of_term
 from cointide.operators.joins import repeat_rows
 from cointide.operators.prices import MONTH_PRICINGS, of_symbol
 from cointide.operators.studies import align_pair
 from cointide.session import checkpoint
-from cointide.settings import MARKET_TERM, REGIME_COUNT, REGIME_NAMES, SEED, TARGET_SYMBOL
+from cointide.settings import (
+    FILE_STUDY,
+    MARKET_TERM,
+    REGIME_COUNT,
+    REGIME_NAMES,
+    SEED,
+    TABLE_STUDY,
+    TARGET_SYMBOL,
+    StudySettings,
+)
 
 # The columns that tell one point from another, for a single coin and term and for all studies.
 PAIR_POINT = ("month_start", "interest")
@@ -26,10 +35,13 @@ def pair_points(
     interest: DataFrame,
     symbol: str = TARGET_SYMBOL,
     term: str = MARKET_TERM,
-    pricing: str = "monthly_mean",
+    settings: StudySettings = TABLE_STUDY,
 ) -> DataFrame:
-    """One coin's monthly price with each of one term's interest rows. ``pricing`` may also be ``first_day``."""
-    return align_pair(MONTH_PRICINGS[pricing](of_symbol(quotes, symbol)), of_term(interest, term))
+    """One coin's monthly price with each of one term's interest rows, in the pricing and precision of ``settings``."""
+    quotes, interest = of_symbol(quotes, symbol), of_term(interest, term)
+    if settings.single_precision:
+        quotes, interest = narrowed(quotes, "close_price"), narrowed(interest, "interest")
+    return align_pair(MONTH_PRICINGS[settings.pricing](quotes), interest)
 
 
 def fit_pair(points: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> RegimeModel:
@@ -37,11 +49,10 @@ def fit_pair(points: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> Regi
     return fit_regimes(checkpoint(points), PRICE_SPACE, PAIR_POINT, k, seed)
 
 
-def pair_regimes(
-    points: DataFrame, k: int = REGIME_COUNT, seed: int = SEED, names: Sequence[str] = REGIME_NAMES
-) -> DataFrame:
-    """Label ``pair_points`` by one k-means fit on their unscaled price and interest."""
-    return _fit_and_label(points, PRICE_SPACE, PAIR_POINT, k, seed, names)
+def pair_regimes(points: DataFrame, settings: StudySettings = TABLE_STUDY) -> DataFrame:
+    """Label ``pair_points`` by one k-means fit on their unscaled features."""
+    space = PRICE_SPACE.only(settings.features)
+    return _fit_and_label(points, space, PAIR_POINT, settings.k, settings.seed, settings.names)
 
 
 def shared_regimes(
@@ -56,11 +67,20 @@ def own_regimes(levels: DataFrame, k: int = REGIME_COUNT) -> DataFrame:
     return cluster_from_quantiles(levels, "study_id", LEVEL_SPACE, k).drop("n_rounds")
 
 
-def run_regimes(paired_months: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> DataFrame:
+def run_regimes(paired_months: DataFrame, settings: StudySettings = FILE_STUDY) -> DataFrame:
     """Label each file run's checkpointed months by a model of its own, with one row per interest line."""
-    complete = drop_incomplete(paired_months, PRICE_SPACE.features)
-    labelled = cluster_from_seed(complete, "run_id", PRICE_SPACE, k, seed)
-    return repeat_rows(labelled, "weight").drop(*PRICE_SPACE.centre_names)
+    complete, space = drop_incomplete(paired_months, PRICE_SPACE.features), PRICE_SPACE.only(settings.features)
+    labelled = cluster_from_seed(complete, "run_id", space, settings.k, settings.seed, settings.names)
+    return repeat_rows(labelled, "weight").drop(*space.centre_names)
+
+
+def regime_changes(labelled: DataFrame, base: str) -> DataFrame:
+    """For each scenario and run, the months that the ``base`` scenario has too, and how many have other regimes."""
+    month = ["run_id", "month_start"]
+    regimes = labelled.groupBy("scenario", *month).agg(F.sort_array(F.collect_set("regime")).alias("regimes"))
+    of_base = F.max(F.when(F.col("scenario") == base, F.col("regimes"))).over(Window.partitionBy(*month))
+    counts = [F.count("base").alias("n_shared"), F.count_if(F.col("regimes") != F.col("base")).alias("n_changed")]
+    return regimes.withColumn("base", of_base).groupBy("scenario", "run_id").agg(F.count("*").alias("n_months"), *counts)
 
 
 def spells(labelled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointide.functions.parsing import finite
+from cointide.functions.parsing import finite, single_precision
 
 
 def rename_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,6 +27,11 @@ def drop_incomplete(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     return rows.where(reduce(and_, [finite(name).isNotNull() for name in numbers]))
 
 
+def narrowed(rows: DataFrame, number: str) -> DataFrame:
+    """Round a column to the nearest 32-bit value, null on overflow. It stays a double, so means lose no more."""
+    return rows.withColumn(number, finite(single_precision(number).cast("double")))
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a filter will test.
 

@@ -27,8 +27,9 @@ BAR_NUMBERS = {
 
 
 def parse_closes(raw: DataFrame, time_format: str | None = None) -> DataFrame:
-    """Add ``quoted_at`` and ``close_price``, null where their text is unreadable."""
-    return compute_once(raw, quoted_at=parse_time("date_text", time_format), close_price=parse_number("close_text"))
+    """Add ``quoted_at`` and ``close_price``, null where unreadable. A ``time_format`` is read besides the usual one."""
+    quoted_at = F.coalesce(*[parse_time("date_text", form) for form in dict.fromkeys([time_format or None, None])])
+    return compute_once(raw, quoted_at=quoted_at, close_price=parse_number("close_text"))
 
 
 def parse_bars(raw: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ All runs are handled together by joins, and a file that several runs share is cl
 file simply has no rows, so it empties its own branch and stops nothing else.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cointide.functions.dates import is_new_year
 from cointide.functions.paths import enclosing_folders, file_name
+from cointide.operators.columns import narrowed
 from cointide.operators.interest import typed_interest
 from cointide.operators.joins import hot_keys, salted_join
 from cointide.operators.prices import MONTH_PRICINGS, distinct_quotes
@@ -21,7 +22,6 @@ from cointide.sources.interest_files import interest_layouts, interest_lines
 from cointide.sources.price_files import price_layouts, price_lines
 
 FILE_ROLES = ("price", "interest")
-MAX_NAMES_IN_FILTER = 1000
 
 
 def locate_files(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -62,29 +62,26 @@ class RunInputs:
     interest: DataFrame
 
     @classmethod
-    def load(cls, runs: DataFrame, files: FileTree | FileArchive) -> "RunInputs":
-        """Find and clean the files of all ``runs``."""
+    def load(cls, runs: DataFrame, files: FileTree | FileArchive, time_format: str | None = None) -> "RunInputs":
+        """Find and clean the files of all ``runs``. No other file is opened."""
         found = locate_files(runs, files.paths()).groupBy("run_id")
         in_role = {role: F.when(F.col("file_role") == role, F.col("found_path")) for role in FILE_ROLES}
         paths = found.agg(*[F.max(path).alias(f"{role}_path") for role, path in in_role.items()])
-        price_names, interest_names = (_few_names(runs, role) for role in FILE_ROLES)
-        all_names = None if price_names is None or interest_names is None else price_names | interest_names
-        located, heads = concurrently(
-            files.spark,
-            lambda: checkpoint(runs.select("run_id", "symbol").join(paths, "run_id")),
-            lambda: files.heads(all_names),
-        )
+        located = checkpoint(runs.select("run_id", "symbol").join(paths, "run_id"))
 
         def heads_of(path: str) -> DataFrame:
-            return heads.join(located.select(F.col(path).alias("file_path")).distinct(), "file_path", "semi")
-
-        price_files = price_layouts(heads_of("price_path"))
-        interest_files = interest_layouts(heads_of("interest_path"))
-        quotes, interest = concurrently(
-            files.spark,
-            lambda: checkpoint(distinct_quotes(price_lines(files.lines(price_names), price_files), ["file_path"])),
-            lambda: checkpoint(typed_interest(interest_lines(files.lines(interest_names), interest_files))),
-        )
+            return files.heads(located.select(F.col(path).alias("file_path")).dropna().distinct())
+
+        def load_prices() -> tuple[DataFrame, DataFrame]:
+            layouts = price_layouts(heads_of("price_path"))
+            return layouts, checkpoint(distinct_quotes(price_lines(files, layouts), ["file_path"], time_format))
+
+        def load_interest() -> tuple[DataFrame, DataFrame]:
+            layouts = interest_layouts(heads_of("interest_path"))
+            typed = typed_interest(interest_lines(files, layouts))
+            return layouts, checkpoint(typed.groupBy(*typed.columns).agg(F.count("*").alias("weight")))
+
+        (price_files, quotes), (interest_files, interest) = concurrently(files.spark, load_prices, load_interest)
         return cls(
             located,
             price_files.select(F.col("file_path").alias("price_path")),
@@ -93,6 +90,11 @@ class RunInputs:
             interest.withColumnRenamed("file_path", "interest_path"),
         )
 
+    def in_single_precision(self) -> "RunInputs":
+        """With each close and interest rounded to 32 bits; one that overflows counts as unreadable."""
+        quotes = narrowed(self.quotes, "close_price").dropna(subset=["close_price"])
+        return replace(self, quotes=quotes, interest=narrowed(self.interest, "interest"))
+
     def per_run(self, by_file: DataFrame, path: str) -> DataFrame:
         """Hand each run the rows of its file, where ``path`` is ``price_path`` or ``interest_path``."""
         return salted_join(self.runs.select("run_id", "symbol", path), by_file, [path], ["run_id"]).drop(path)
@@ -129,9 +131,3 @@ class RunInputs:
             .select("run_id", status.alias("status"), "n_prices", "n_annual", "n_interest", "n_joined")
             .fillna(0)
         )
-
-
-def _few_names(runs: DataFrame, role: str) -> set[str] | None:
-    """The file names that the runs ask for, if they are few enough to narrow the scan; else the joins alone choose."""
-    names = {row[0] for row in runs.select(f"{role}_file").distinct().take(MAX_NAMES_IN_FILTER + 1)}
-    return names if len(names) <= MAX_NAMES_IN_FILTER else None

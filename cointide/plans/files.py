@@ -1,21 +1,25 @@
 """Jobs on raw files, up to the whole study from CSV files to labelled market regimes."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cointide.models.regimes import run_regimes
-from cointide.operators import reports
+from cointide.models.regimes import regime_changes, run_regimes
+from cointide.operators import date_forms, reports
 from cointide.operators.joins import repeat_rows
 from cointide.operators.prices import new_year_quotes
 from cointide.operators.runs import RunInputs, locate_files
 from cointide.operators.shares import Shares
 from cointide.plans.shares import save_profile_chart
 from cointide.session import checkpoint, concurrently
-from cointide.settings import REGIME_COUNT, SEED
+from cointide.settings import FILE_STUDY, SCENARIOS, StudySettings
 from cointide.sources.catalog import catalog
 from cointide.sources.file_archive import FileArchive
 from cointide.sources.file_tree import FileTree, LoadedFiles
 from cointide.sources.interest_files import INTEREST_FILE_GLOB, read_interest_files
-from cointide.sources.price_files import PRICE_FILE_GLOB, read_price_files
+from cointide.sources.price_files import PRICE_FILE_GLOB, price_layouts, price_lines, read_price_files
 from cointide.sources.sinks import output_folder, save_table
 from cointide.sources.tables import read_table
 
@@ -30,10 +34,12 @@ def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_files(read_table(spark, data_dir, "file_runs"), read_table(spark, data_dir, "data_files"))
 
 
-def archived_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = REGIME_COUNT) -> DataFrame:
+def archived_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = FILE_STUDY
+) -> DataFrame:
     """The whole study for every configured run, straight from the archived raw files."""
     archive, runs, shares = (read_table(spark, data_dir, t) for t in ("data_files", "file_runs", "investor_shares"))
-    return run_market_study(spark, archive, runs, shares, out_dir, k)
+    return run_market_study(spark, archive, runs, shares, out_dir, settings)
 
 
 def archived_study_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +53,23 @@ def catalog_folder(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def import_price_files(
-    spark: SparkSession, root: str, out_dir: str | None = None, name_glob: str = PRICE_FILE_GLOB
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    name_glob: str = PRICE_FILE_GLOB,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Store the clean quotes of all price files in a folder tree, and the list of files that were skipped."""
-    return _save_loaded(read_price_files(spark, root, name_glob), output_folder(spark, out_dir), "file_prices")
+    loaded = read_price_files(spark, root, name_glob, time_format=time_format)
+    return _save_loaded(loaded, output_folder(spark, out_dir), "file_prices")
+
+
+def recover_dates(spark: SparkSession, root: str, out_dir: str | None = None, name_glob: str = PRICE_FILE_GLOB) -> DataFrame:
+    """How each price file in a folder tree writes its dates. The quotes that strict reading loses are stored."""
+    tree = FileTree(spark, root, name_glob)
+    dated = checkpoint(date_forms.dated_lines(price_lines(tree, price_layouts(tree.heads()))))
+    save_table(date_forms.recovered_quotes(dated), out_dir, "recovered_prices")
+    return date_forms.form_summary(dated)
 
 
 def import_interest_files(
@@ -60,10 +79,12 @@ def import_interest_files(
     return _save_loaded(read_interest_files(spark, root, name_glob), output_folder(spark, out_dir), "file_interest")
 
 
-def check_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame, pricing: str = "first_day") -> DataFrame:
+def check_runs(
+    spark: SparkSession, files: str | DataFrame, runs: DataFrame, settings: StudySettings = FILE_STUDY
+) -> DataFrame:
     """The ``run_status`` table of ``run_market_study``, without fitting or storing anything."""
-    inputs = _load_runs(spark, files, runs)
-    return inputs.status(inputs.paired_months(pricing))
+    inputs = _in_precision(_load_runs(spark, files, runs, settings.time_format), settings)
+    return inputs.status(inputs.paired_months(settings.pricing))
 
 
 def run_market_study(
@@ -72,40 +93,73 @@ def run_market_study(
     runs: DataFrame,
     shares: Shares = (),
     out_dir: str | None = None,
-    k: int = REGIME_COUNT,
-    seed: int = SEED,
-    pricing: str = "first_day",
+    settings: StudySettings = FILE_STUDY,
 ) -> DataFrame:
     """Do the whole study for every run, and return the labelled months.
 
-    ``files`` is the root of a folder tree, or a table of archived files. ``pricing`` says whether a month is priced by
-    its ``first_day`` or its ``monthly_mean``. These tables are stored in ``out_dir``, each replacing that of an earlier
-    or interrupted call: ``run_status``, ``annual_prices``, ``interest_series``, ``profile_series``,
-    ``rejected_profile_series``, ``labelled_months``, ``regime_summary`` and ``regime_chart``.
+    ``files`` is the root of a folder tree, or a table of archived files. These tables are stored in ``out_dir``, each
+    replacing that of an earlier or interrupted call: ``run_status``, ``annual_prices``, ``interest_series``,
+    ``profile_series``, ``rejected_profile_series``, ``labelled_months``, ``regime_summary`` and ``regime_chart``.
     """
     out_dir = output_folder(spark, out_dir)
-    inputs, _ = concurrently(
-        spark, lambda: _load_runs(spark, files, runs), lambda: save_profile_chart(spark, shares, out_dir)
+    labelled_months, _ = concurrently(
+        spark,
+        lambda: _save_run_tables(_load_runs(spark, files, runs, settings.time_format), out_dir, settings),
+        lambda: save_profile_chart(spark, shares, out_dir, settings.share_years),
     )
+    return labelled_months
+
+
+def run_scenarios(
+    spark: SparkSession,
+    files: str | DataFrame,
+    runs: DataFrame,
+    shares: Shares = (),
+    out_dir: str | None = None,
+    scenarios: Mapping[str, StudySettings] = SCENARIOS,
+) -> DataFrame:
+    """Do ``run_market_study`` under several settings, and return all labelled months with their ``scenario``.
+
+    Each scenario's tables go to ``scenarios/NAME`` in ``out_dir``, and ``regime_changes`` counts the months that it
+    labels otherwise than the first. Scenarios that read times alike share one reading of the files.
+    """
+    if not scenarios or not all(name.replace("-", "_").isidentifier() for name in scenarios):
+        raise ValueError("Give at least one scenario, named by letters, digits, dashes and underscores.")
+    out_dir, forms = output_folder(spark, out_dir), list({settings.time_format for settings in scenarios.values()})
+    inputs = dict(zip(forms, concurrently(spark, *[partial(_load_runs, spark, files, runs, form) for form in forms])))
+
+    def run(name: str, settings: StudySettings) -> DataFrame:
+        folder = f"{out_dir}/scenarios/{name}"
+        save_profile_chart(spark, shares, folder, settings.share_years)
+        labelled = _save_run_tables(inputs[settings.time_format], folder, settings)
+        return labelled.select(F.lit(name).alias("scenario"), "*")
+
+    months = reduce(DataFrame.unionByName, concurrently(spark, *[partial(run, *named) for named in scenarios.items()]))
+    save_table(regime_changes(months, next(iter(scenarios))), out_dir, "regime_changes")
+    return months
+
+
+def _save_run_tables(inputs: RunInputs, out_dir: str, settings: StudySettings) -> DataFrame:
+    inputs = _in_precision(inputs, settings)
     annual = reports.annual_price_chart(inputs.per_run(new_year_quotes(inputs.quotes), "price_path"))
     lines = repeat_rows(inputs.per_run(inputs.interest, "interest_path"), "weight")
     labelled_months, *_ = concurrently(
-        spark,
-        lambda: _save_regimes(spark, inputs, out_dir, k, seed, pricing),
+        inputs.runs.sparkSession,
+        lambda: _save_regimes(inputs, out_dir, settings),
         lambda: save_table(annual, out_dir, "annual_prices"),
         lambda: save_table(reports.interest_chart(lines, ["run_id", "term", "geo"]), out_dir, "interest_series"),
     )
     return labelled_months
 
 
-def _save_regimes(spark: SparkSession, inputs: RunInputs, out_dir: str, k: int, seed: int, pricing: str) -> DataFrame:
-    paired = checkpoint(inputs.paired_months(pricing))
+def _save_regimes(inputs: RunInputs, out_dir: str, settings: StudySettings) -> DataFrame:
+    spark, paired = inputs.runs.sparkSession, checkpoint(inputs.paired_months(settings.pricing))
     labelled, _ = concurrently(
         spark,
-        lambda: save_table(run_regimes(paired, k, seed), out_dir, "labelled_months"),
+        lambda: save_table(run_regimes(paired, settings), out_dir, "labelled_months"),
         lambda: save_table(inputs.status(paired), out_dir, "run_status"),
     )
-    summary = reports.regime_profiles(labelled, k, ["run_id"]).orderBy("run_id", "cluster")
+    summary = reports.regime_profiles(labelled, settings.k, ["run_id"]).orderBy("run_id", "cluster")
     concurrently(
         spark,
         lambda: save_table(summary, out_dir, "regime_summary"),
@@ -114,9 +168,13 @@ def _save_regimes(spark: SparkSession, inputs: RunInputs, out_dir: str, k: int,
     return labelled
 
 
-def _load_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame) -> RunInputs:
+def _load_runs(spark: SparkSession, files: str | DataFrame, runs: DataFrame, time_format: str) -> RunInputs:
     opened = FileArchive(files) if isinstance(files, DataFrame) else FileTree(spark, files, missing_ok=True)
-    return RunInputs.load(runs, opened)
+    return RunInputs.load(runs, opened, time_format)
+
+
+def _in_precision(inputs: RunInputs, settings: StudySettings) -> RunInputs:
+    return inputs.in_single_precision() if settings.single_precision else inputs
 
 
 def _save_loaded(loaded: LoadedFiles, out_dir: str, name: str) -> DataFrame:

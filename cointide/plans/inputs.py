@@ -16,6 +16,7 @@ from cointide.operators.prices import (
 from cointide.operators.quality import plausible_days
 from cointide.operators.studies import analysis_table, price_levels
 from cointide.operators.vendors import daily_history
+from cointide.settings import MARKET_TERM, TABLE_STUDY, TARGET_SYMBOL, StudySettings
 from cointide.sources.tables import read_table
 
 
@@ -62,5 +63,8 @@ class Inputs:
     def price_levels(self) -> DataFrame:
         return price_levels(self.study_months())
 
-    def target_points(self) -> DataFrame:
-        return pair_points(self.quotes(), self.interest())
+    def target_points(
+        self, symbol: str = TARGET_SYMBOL, term: str = MARKET_TERM, settings: StudySettings = TABLE_STUDY
+    ) -> DataFrame:
+        quotes = distinct_quotes(self.table("price_rows"), time_format=settings.time_format)
+        return pair_points(quotes, self.interest(), symbol, term, settings)

@@ -10,25 +10,53 @@ from cointide.operators import reports
 from cointide.operators.studies import price_levels
 from cointide.plans.inputs import Inputs
 from cointide.session import checkpoint
-from cointide.settings import HOLDOUT_YEAR, REGIME_COUNT
+from cointide.settings import (
+    HOLDOUT_YEAR,
+    MARKET_TERM,
+    REGIME_COUNT,
+    REGIME_NAMES,
+    SEED,
+    TABLE_STUDY,
+    TARGET_SYMBOL,
+    StudySettings,
+)
 from cointide.sources.sinks import output_folder, save_table
 
 
-def market_regimes(spark: SparkSession, data_dir: str, k: int = REGIME_COUNT) -> DataFrame:
-    """The target coin's months, grouped into named market regimes by price and market-wide search interest."""
-    return regimes.pair_regimes(Inputs(spark, data_dir).target_points(), k)
+def market_regimes(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = TARGET_SYMBOL,
+    term: str = MARKET_TERM,
+    settings: StudySettings = TABLE_STUDY,
+) -> DataFrame:
+    """A coin's months, grouped into named market regimes by its price and a term's search interest."""
+    return regimes.pair_regimes(Inputs(spark, data_dir).target_points(symbol, term, settings), settings)
 
 
-def regime_summary(spark: SparkSession, data_dir: str, k: int = REGIME_COUNT) -> DataFrame:
-    """The months, mean price and mean interest of each of the target coin's regimes, in cluster order."""
-    return reports.regime_profiles(market_regimes(spark, data_dir, k), k).orderBy("cluster")
+def regime_summary(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = TARGET_SYMBOL,
+    term: str = MARKET_TERM,
+    settings: StudySettings = TABLE_STUDY,
+) -> DataFrame:
+    """The months, mean price and mean interest of each of a coin's regimes, in cluster order."""
+    labelled = market_regimes(spark, data_dir, symbol, term, settings)
+    return reports.regime_profiles(labelled, settings.k).orderBy("cluster")
 
 
 def report_regime_scatter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = REGIME_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    symbol: str = TARGET_SYMBOL,
+    term: str = MARKET_TERM,
+    settings: StudySettings = TABLE_STUDY,
 ) -> DataFrame:
-    """Store the table behind the regime chart: the target coin's labelled months and each regime's centroid."""
-    return save_table(reports.regime_chart(market_regimes(spark, data_dir, k)), out_dir, "regime_chart")
+    """Store the table behind the regime chart: a coin's labelled months and each regime's centroid."""
+    labelled = market_regimes(spark, data_dir, symbol, term, settings)
+    return save_table(reports.regime_chart(labelled), out_dir, "regime_chart")
 
 
 def regimes_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +74,11 @@ def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.transitions(regimes_per_study(spark, data_dir))
 
 
-def pooled_regimes(spark: SparkSession, data_dir: str, k: int = REGIME_COUNT) -> DataFrame:
+def pooled_regimes(
+    spark: SparkSession, data_dir: str, k: int = REGIME_COUNT, seed: int = SEED, names: tuple[str, ...] = REGIME_NAMES
+) -> DataFrame:
     """One set of regimes learnt from the months of all studies, so that regimes compare across coins."""
-    return regimes.shared_regimes(Inputs(spark, data_dir).price_levels(), k)
+    return regimes.shared_regimes(Inputs(spark, data_dir).price_levels(), k, seed, names)
 
 
 def choose_regime_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,11 @@ def save_profile_chart(
     return chart
 
 
-def report_profile_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the table behind the investor profile chart: every group's share for 2021 to 2023, gaps estimated."""
-    return save_profile_chart(spark, read_table(spark, data_dir, "investor_shares"), out_dir)
+def report_profile_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: shares.Years = PROFILE_YEARS
+) -> DataFrame:
+    """Store the table behind the investor profile chart: every group's share in each year, gaps estimated."""
+    return save_profile_chart(spark, read_table(spark, data_dir, "investor_shares"), out_dir, years)
 
 
 def interpolate_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,20 +32,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A copy of the session with some settings changed, which leaves the caller's as it is.
-
-    A session that was built a second time may list start-up settings that never took effect; those cannot be copied.
-    """
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        with suppress(AnalysisException):
-            copy.conf.set(name, value)
-    for name, value in settings.items():
-        copy.conf.set(name, value)
-    return copy
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,5 +1,7 @@
 """Default settings of the study. Operators take each of them as an argument."""
 
+from dataclasses import dataclass
+
 TARGET_SYMBOL = "VRAXO"
 MARKET_TERM = "digital coins"
 
@@ -21,3 +23,35 @@ SURVEY_YEARS = (2017, 2024)
 
 # Models that are scored on unseen months learn only from prices dated before this year.
 HOLDOUT_YEAR = 2024
+
+
+@dataclass(frozen=True)
+class StudySettings:
+    """What a caller may change about a study.
+
+    ``names`` label the clusters in ascending order, and ``features`` are the columns that are clustered. A Spark
+    ``time_format`` makes times of that form readable too. ``pricing`` says whether a month is priced by its
+    ``first_day`` or its ``monthly_mean``, and ``single_precision`` rounds every close and interest to 32 bits.
+    """
+
+    k: int = REGIME_COUNT
+    seed: int = SEED
+    names: tuple[str, ...] = REGIME_NAMES
+    features: tuple[str, ...] = ("avg_close_price", "interest")
+    share_years: tuple[int, int] = PROFILE_YEARS
+    time_format: str = ""
+    pricing: str = "first_day"
+    single_precision: bool = False
+
+
+FILE_STUDY = StudySettings()
+TABLE_STUDY = StudySettings(pricing="monthly_mean")
+
+# Variations that show how far the regimes depend on the settings; the others are compared with the first.
+SCENARIOS = {
+    "base": FILE_STUDY,
+    "narrow": StudySettings(single_precision=True),
+    "five": StudySettings(k=5, seed=2, names=(*REGIME_NAMES, "mania"), share_years=SURVEY_YEARS),
+    "attention": StudySettings(features=("interest",)),
+    "whole_month": StudySettings(time_format="MM/dd/yyyy", pricing="monthly_mean"),
+}

@@ -1,17 +1,15 @@
 """Raw files kept as table rows, which can stand in for a ``FileTree``.
 
-Spark lists a folder tree in one process and opens each file separately, which stops working at many millions of small
-files. As rows of a Parquet table they need neither.
+A tree costs a request for every file, which is slow for many millions of small ones. As rows of a Parquet table they
+are read in bulk.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointide.functions.paths import file_name
+from cointide.functions.csv_text import non_empty_lines
 from cointide.operators.columns import compute_once
-from cointide.session import checkpoint
+from cointide.operators.joins import broadcast_if_small
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -26,25 +24,19 @@ class FileArchive:
     def paths(self) -> DataFrame:
         return self._files.select("file_path")
 
-    def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """Every non-empty line of all files, or of those with one of ``names``."""
-        line = F.explode("lines").alias("line")
-        return self._split(names).select("file_uri", "n_bytes", F.lit(0).alias("split_start"), line)
-
-    def heads(self, names: Collection[str] | None = None) -> DataFrame:
-        """The ``first_line`` and ``second_line`` of each such file that has a line."""
-        return checkpoint(self.outlines(names).where(F.col("n_lines") > 0).drop("n_lines"))
-
-    def outlines(self, names: Collection[str] | None = None) -> DataFrame:
-        """Each such file's size, first two lines and ``n_lines``."""
-        summary = {"first_line": F.get("lines", 0), "second_line": F.get("lines", 1), "n_lines": F.array_size("lines")}
-        return self._split(names).withColumns(summary).drop("lines")
-
-    def _split(self, names: Collection[str] | None) -> DataFrame:
-        files = self._files if names is None else self._files.where(file_name("file_path").isin(list(names)))
+    def heads(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The size, ``first_line``, ``second_line`` and ``body`` of all files, or of the distinct ``wanted`` paths."""
+        files = self._files if wanted is None else self._files.join(broadcast_if_small(wanted), "file_path", "semi")
         text = F.col("file_text")
         unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-        return compute_once(files, lines=lines).select(
-            "file_path", F.col("file_path").alias("file_uri"), F.octet_length(text).alias("n_bytes"), "lines"
-        )
+        leading = [F.get("body", 0).alias("first_line"), F.get("body", 1).alias("second_line")]
+        split = compute_once(files, n_bytes=F.octet_length(text), body=non_empty_lines(unmarked))
+        return split.select("file_path", "n_bytes", *leading, "body")
+
+    def lines(self, heads: DataFrame, skip: int = 0) -> DataFrame:
+        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with their columns apart from ``body``."""
+        return heads.withColumn("line", F.explode(F.slice("body", skip + 1, F.array_size("body")))).drop("body")
+
+    def outlines(self) -> DataFrame:
+        """Each file's size, first two lines and ``n_lines``."""
+        return self.heads().withColumn("n_lines", F.array_size("body")).drop("body")

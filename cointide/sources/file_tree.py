@@ -1,30 +1,39 @@
-"""A folder tree of raw text files, read line by line.
+"""A folder tree of raw text files, listed and read in tasks.
 
-Spark's CSV reader binds columns by position and needs one layout per read, but a tree mixes layouts and preambles.
-So files are scanned as lines, which also lets Spark split a large file over many tasks, and each line is then joined
-to what the head of its own file says.
+Spark's own readers do not fit such a tree. They bind CSV columns by position, though layouts and preambles are mixed.
+They hold the whole listing in one process, hide names that begin with ``_`` or ``.``, and fail on a misleading suffix.
 
-As everywhere in Spark, files and folders whose names begin with ``_`` or ``.`` count as hidden.
+Here tasks list the folders, then read just the head of each file. What the head says travels with the byte ranges of
+the rest, so the data is read once, a large file by many tasks, and no line is shuffled to meet its header.
 """
 
-import re
-from collections.abc import Collection
-from functools import cached_property
+import math
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cointide.functions.paths import decode_uri, file_name
-from cointide.operators.joins import broadcast_if_small
-from cointide.session import checkpoint, session_with
+from cointide.functions.csv_text import non_empty_lines
+from cointide.operators.joins import spread
+from cointide.session import checkpoint
+from cointide.sources.file_store import BLOCK_BYTES, FileStore
 from cointide.sources.storage import Location
-from cointide.sources.tables import empty_table, literal_table
 
-LINES_SCHEMA = "file_uri string, n_bytes bigint, split_start bigint, line string"
-BLOCK_BYTES = 128 * 1024 * 1024
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+ENTRIES = "file_path string, is_folder boolean"
+HEADS = (
+    "file_path string, n_bytes bigint, first_line string, second_line string, "
+    "body struct<starts: array<bigint>, stop: bigint, can_split: boolean>"
+)
+SPLIT_BYTES = 64 * 1024 * 1024
+FOLDERS_TO_SHARE = 256
+ROWS_PER_BATCH = 1000
 
 
 class LoadedFiles(NamedTuple):
@@ -35,121 +44,103 @@ class LoadedFiles(NamedTuple):
 
 
 class FileTree:
-    """The files at any depth below ``root`` whose names match ``name_glob``.
+    """The files at any depth below ``root`` whose names match the shell pattern ``name_glob``.
 
     A missing root is an error, or with ``missing_ok`` a tree without files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name_glob: str = "*", missing_ok: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, name_glob: str = "*", missing_ok: bool = False, split_bytes: int = SPLIT_BYTES
+    ):
         location = Location(spark, str(root))
-        self._exists = location.exists()
-        if not self._exists and not missing_ok:
+        if not missing_ok and not location.exists():
             raise FileNotFoundError(f"There is no folder {root}.")
-        self.spark = spark
-        self._root = literal_glob(str(root))
-        self._root_length = len(unquote(urlsplit(location.uri()).path).rstrip("/"))
-        self._options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob, "lineSep": "\n"}
+        self.spark, self._uri, self._name_glob, self._split_bytes = spark, location.uri(), name_glob, split_bytes
 
     def paths(self) -> DataFrame:
-        """Each file's ``file_path`` relative to the root.
+        """Each file's ``file_path`` relative to the root."""
+        return self._listed(self.spark.range(0, 1, 1, 1))
 
-        It comes from the listing that Spark has made for its scan, as a scan itself passes over empty files.
-        """
-        uris = self._scan.inputFiles() if self._exists else []
-        listing = literal_table(self.spark, zip(uris), "file_uri string")
-        return listing.select(self._relative_path().alias("file_path"))
+    def arriving_paths(self) -> DataFrame:
+        """``paths`` as a stream: every trigger lists the tree, and the stream's state lets each path through once."""
+        triggers = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._listed(triggers.select("value")).dropDuplicates(["file_path"])
 
-    def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """Every non-empty line, without its line end and without a file's leading byte-order mark.
+    def heads(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The size, ``first_line``, ``second_line`` and ``body`` of all files, or of the distinct ``wanted`` paths.
 
-        With ``names``, files of any other name are not even opened.
+        No other file is opened. Empty lines and a leading byte-order mark are skipped.
         """
-        lines = _non_empty_lines(self._scan) if self._exists else empty_table(self.spark, LINES_SCHEMA)
-        return lines if names is None else lines.where(decode_uri(file_name("file_uri")).isin(list(names)))
-
-    def arriving_lines(self, stream_options: dict[str, str]) -> DataFrame:
-        """``lines`` as a stream, in which each file appears once and whole.
-
-        Listing is limited to one task per core; by default Spark would start one for every file of a batch.
-        """
-        session = session_with(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)})
-        reader = session.readStream.options(**self._options | stream_options)
-        return _non_empty_lines(reader.text(self._root))
-
-    def heads(self, names: Collection[str] | None = None) -> DataFrame:
-        """The ``first_line`` and ``second_line`` of each file that has a line, and one of ``names`` if given."""
-        return self.heads_of(self.lines(names))
-
-    def heads_of(self, lines: DataFrame) -> DataFrame:
-        """The ``heads`` of the files in ``lines``, which must still be in the order of their scan.
-
-        Spark applies the rank limit before the shuffle, so no more than two lines per file and task are moved.
-        """
-        reading_order = Window.partitionBy("file_uri").orderBy("split_start", "position")
-        ranked = lines.withColumn("position", F.monotonically_increasing_id()).withColumn(
-            "line_no", F.row_number().over(reading_order)
-        )
-        heads = (
-            ranked.where(F.col("line_no") <= 2)
-            .groupBy("file_uri", "n_bytes")
-            .agg(
-                F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-                F.max(F.when(F.col("line_no") == 2, F.col("line"))).alias("second_line"),
-            )
-        )
-        return checkpoint(heads.withColumn("file_path", self._relative_path()))
+        paths = self.paths() if wanted is None else wanted.select("file_path")
+        read_heads = partial(_read_heads, self._uri, to_arrow_schema(StructType.fromDDL(HEADS)))
+        return checkpoint(spread(paths, "file_path").mapInArrow(read_heads, HEADS))
+
+    def lines(self, heads: DataFrame, skip: int = 0) -> DataFrame:
+        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with their columns apart from ``body``."""
+        first, stop = F.get("body.starts", skip), F.col("body.stop")
+        step = F.when(F.col("body.can_split"), F.lit(self._split_bytes)).otherwise(stop)
+        starts = heads.where(first < stop).withColumn("start", F.explode(F.sequence(first, stop - 1, step)))
+        bounds = {"stop": F.least(F.col("start") + step, stop), "starts_line": F.col("start") == first}
+        ranges, files = starts.withColumns(bounds).drop("body"), heads.drop("body")
+        read_blocks = partial(_read_blocks, self._uri, files.columns)
+        blocks = spread(ranges, "file_path", "start").mapInArrow(read_blocks, f"{files.schema.toDDL()}, block binary")
+        return blocks.select(*files.columns, F.explode(non_empty_lines(F.col("block").cast("string"))).alias("line"))
 
     def outlines(self) -> DataFrame:
         """Each file's size, first two lines and ``n_lines``."""
-        line_counts = self.lines().groupBy("file_uri").agg(F.count("*").alias("n_lines"))
-        contents = self.heads().drop("n_bytes").join(line_counts, "file_uri")
-        return self.paths().join(self._sizes(), "file_path", "left").join(contents, "file_path", "left").fillna(0)
-
-    def other_files(self, heads: DataFrame, used: DataFrame, reason: str) -> DataFrame:
-        """The files that are not among ``used``, each with ``reason``, or with ``empty`` if it has no head."""
-        unused = self.paths().join(used, "file_path", "anti").join(heads, "file_path", "left")
-        why = F.when(F.col("first_line").isNull(), "empty").otherwise(reason)
-        return unused.select("file_path", why.alias("reason"))
-
-    @cached_property
-    def _scan(self) -> DataFrame:
-        return self.spark.read.options(**self._options).format("text").load(self._root)
-
-    def _sizes(self) -> DataFrame:
-        """The ``n_bytes`` of each file that has any, for which no contents are read."""
-        if not self._exists:
-            return empty_table(self.spark, "file_path string, n_bytes bigint")
-        found = self.spark.read.options(**self._options).format("binaryFile").load(self._root)
-        sized = found.select(F.col("_metadata.file_path").alias("file_uri"), F.col("length").alias("n_bytes"))
-        return sized.select(self._relative_path().alias("file_path"), "n_bytes")
-
-    def _relative_path(self) -> Column:
-        absolute = decode_uri(F.regexp_replace("file_uri", r"^[^/]*:(//[^/]*)?", ""))
-        return F.substr(absolute, F.lit(self._root_length + 2))
-
-
-def literal_glob(name: str) -> str:
-    """A pattern that matches exactly ``name``, brackets and stars included."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
-
-
-def lines_with_heads(lines: DataFrame, heads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Give each line the columns of its file's row in ``heads``; lines of other files drop out.
-
-    The join key includes the line's block of the file, so even a shuffle never gathers a large file in one task.
-    """
-    blocks = F.sequence(F.lit(0), F.floor(F.col("n_bytes") / block_bytes))
-    per_block = heads.withColumn("block", F.explode(blocks))
-    located = lines.select("file_uri", F.floor(F.col("split_start") / block_bytes).alias("block"), "line")
-    return located.join(broadcast_if_small(per_block), ["file_uri", "block"]).drop("file_uri", "block")
-
-
-def _non_empty_lines(scan: DataFrame) -> DataFrame:
-    text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return scan.where(~text.isin("", "\r")).select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        line.alias("line"),
-    )
+        heads = self.heads()
+        counts = self.lines(heads.select("file_path", "body")).groupBy("file_path").agg(F.count("*").alias("n_lines"))
+        return heads.drop("body").join(counts, "file_path", "left").fillna(0)
+
+    def _listed(self, requests: DataFrame) -> DataFrame:
+        """One task descends until it knows enough folders to share out; all tasks then list those."""
+        roots = requests.select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+        top = roots.mapInArrow(partial(_list_folders, self._uri, self._name_glob, FOLDERS_TO_SHARE), ENTRIES)
+        rest = spread(top, "file_path").mapInArrow(partial(_list_folders, self._uri, self._name_glob, math.inf), ENTRIES)
+        return rest.select("file_path")
+
+
+def skipped_files(heads: DataFrame, used: DataFrame, reason: str) -> DataFrame:
+    """The files that are not among ``used``, each as ``unreadable``, as ``empty``, or else with ``reason``."""
+    why = F.when(F.col("body").isNull(), "unreadable").when(F.col("first_line").isNull(), "empty").otherwise(reason)
+    return heads.select("file_path", why.alias("reason")).join(used.select("file_path"), "file_path", "anti")
+
+
+def _list_folders(
+    uri: str, name_glob: str, max_waiting: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store = FileStore(uri)
+    given = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+    found = (entry for path, is_folder in given for entry in (store.walk(path, max_waiting) if is_folder else [(path, False)]))
+    matching = (entry for entry in found if entry[1] or fnmatchcase(entry[0].rpartition("/")[2], name_glob))
+    for entries in batched(matching, ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*entries)), ["file_path", "is_folder"])
+
+
+def _read_heads(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = FileStore(uri)
+    for batch in batches:
+        for paths in batched(batch["file_path"].to_pylist(), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(map(store.head, paths)), schema)
+
+
+def _read_blocks(uri: str, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = FileStore(uri)
+    for batch in batches:
+        ranges = zip(*batch.select(["file_path", "start", "stop", "starts_line"]).to_pydict().values())
+        numbered = ((row, block) for row, wanted in enumerate(ranges) for block in store.blocks(*wanted))
+        for rows, blocks in _bundled(numbered):
+            yield batch.select(columns).take(rows).append_column("block", pa.array(blocks, pa.binary()))
+
+
+def _bundled(numbered: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The blocks of small files together, so that they do not each make a batch."""
+    rows, blocks, n_bytes = [], [], 0
+    for row, block in numbered:
+        rows.append(row)
+        blocks.append(block)
+        if (n_bytes := n_bytes + len(block)) >= BLOCK_BYTES:
+            yield rows, blocks
+            rows, blocks, n_bytes = [], [], 0
+    if rows:
+        yield rows, blocks

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cointide.functions.csv_text import field_at, raw_fields
 from cointide.operators.columns import compute_once
 from cointide.operators.interest import typed_interest
-from cointide.operators.joins import repeat_rows
-from cointide.sources.file_tree import FileTree, LoadedFiles, lines_with_heads
+from cointide.sources.file_archive import FileArchive
+from cointide.sources.file_tree import FileTree, LoadedFiles, skipped_files
 
 INTEREST_FILE_GLOB = "timeline*.csv"
 TERM_AND_GEO = r"(?s)^(.*): \((.*)\)\z"
@@ -22,27 +22,13 @@ def interest_layouts(heads: DataFrame) -> DataFrame:
         "geo": F.when(names_geo, F.regexp_extract(title, TERM_AND_GEO, 2)),
     }
     titled = compute_once(heads, title=field_at(raw_fields("second_line"), 1))
-    return titled.where(title.isNotNull()).withColumns(named).drop("title")
+    return titled.where(title.isNotNull()).withColumns(named).select("file_path", *named, "body")
 
 
-def interest_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``period_text`` and ``interest_text``, bound by position, of each distinct line after the header.
-
-    ``weight`` counts a line's copies. The note and the header each count one less, which needs no line numbers and
-    holds even where a note looks like data or a header comes again further down.
-    """
-    export = ["file_path", "term", "geo"]
-    preambles = layouts.select(*export, F.explode(F.array("first_line", "second_line")).alias("line"))
-    counted = (
-        lines_with_heads(lines, layouts)
-        .select(*export, "line", F.lit(1).alias("weight"))
-        .unionByName(preambles.withColumn("weight", F.lit(-1)))
-        .groupBy(*export, "line")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return compute_once(counted.where(F.col("weight") > 0), fields=raw_fields("line")).select(
-        *export, field_at("fields", 0).alias("period_text"), field_at("fields", 1).alias("interest_text"), "weight"
-    )
+def interest_lines(files: FileTree | FileArchive, layouts: DataFrame) -> DataFrame:
+    """``period_text`` and ``interest_text``, bound by position, of each line after the note and the header."""
+    texts = [field_at("fields", 0).alias("period_text"), field_at("fields", 1).alias("interest_text")]
+    return compute_once(files.lines(layouts, skip=2), fields=raw_fields("line")).select("file_path", "term", "geo", *texts)
 
 
 def read_interest_files(
@@ -52,5 +38,4 @@ def read_interest_files(
     tree = FileTree(spark, root, name_glob, missing_ok)
     heads = tree.heads()
     layouts = interest_layouts(heads)
-    rows = repeat_rows(typed_interest(interest_lines(tree.lines(), layouts)), "weight")
-    return LoadedFiles(rows, tree.other_files(heads, layouts, "no_header"))
+    return LoadedFiles(typed_interest(interest_lines(tree, layouts)), skipped_files(heads, layouts, "no_header"))

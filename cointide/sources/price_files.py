@@ -7,7 +7,8 @@ from cointide.functions.csv_text import field_at, has_names, header_names, raw_f
 from cointide.functions.paths import file_stem
 from cointide.operators.columns import compute_once, tag_symbol
 from cointide.operators.prices import distinct_quotes
-from cointide.sources.file_tree import FileTree, LoadedFiles, lines_with_heads
+from cointide.sources.file_archive import FileArchive
+from cointide.sources.file_tree import FileTree, LoadedFiles, skipped_files
 
 PRICE_FILE_GLOB = "*.csv"
 
@@ -22,20 +23,16 @@ def price_layouts(heads: DataFrame) -> DataFrame:
     header = header_names("first_line")
     positions = {"date_at": DATE_HEADER, "close_at": CLOSE_HEADER, "symbol_at": SYMBOL_HEADER}
     return heads.where(has_names(header, DATE_HEADER, CLOSE_HEADER)).select(
-        "file_uri",
-        "n_bytes",
         "file_path",
+        "body",
         file_stem("file_path").alias("stem"),
         *[(F.array_position(header, name) - 1).cast("int").alias(column) for column, name in positions.items()],
     )
 
 
-def price_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``symbol``, ``date_text`` and ``close_text`` of every line. Without a symbol field, the file's name is used.
-
-    The header is among the lines. It needs no special care, as cleaning drops it like any other unreadable row.
-    """
-    return compute_once(lines_with_heads(lines, layouts), fields=raw_fields("line")).select(
+def price_lines(files: FileTree | FileArchive, layouts: DataFrame) -> DataFrame:
+    """``symbol``, ``date_text`` and ``close_text`` of every line after the header; by default the symbol is the stem."""
+    return compute_once(files.lines(layouts, skip=1), fields=raw_fields("line")).select(
         "file_path",
         F.coalesce(F.nullif(field_at("fields", "symbol_at"), F.lit("")), "stem").alias("symbol"),
         field_at("fields", "date_at").alias("date_text"),
@@ -55,6 +52,6 @@ def read_price_files(
     tree = FileTree(spark, root, name_glob, missing_ok)
     heads = tree.heads()
     layouts = price_layouts(heads)
-    raw = price_lines(tree.lines(), layouts)
+    raw = price_lines(tree, layouts)
     quotes = distinct_quotes(tag_symbol(raw, symbol) if symbol else raw, ["file_path", "symbol"], time_format)
-    return LoadedFiles(quotes, tree.other_files(heads, layouts, "no_date_and_close"))
+    return LoadedFiles(quotes, skipped_files(heads, layouts, "no_date_and_close"))

@@ -11,14 +11,12 @@ from cointide.sources.price_files import PRICE_FILE_GLOB, price_layouts, price_l
 from cointide.sources.sinks import save_table
 from cointide.sources.storage import Location
 from cointide.sources.tables import empty_table
-from cointide.streaming.job import MAX_BYTES_PER_BATCH, StreamJob, arrival_options
+from cointide.streaming.job import StreamJob
 
 LOG_SCHEMA = "file_path string, n_lines bigint, n_rejected bigint, n_prices bigint, first_date date, last_date date"
 
 
-def price_files_job(
-    spark: SparkSession, root: str, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> StreamJob:
+def price_files_job(spark: SparkSession, root: str, folder: str, time_format: str | None = None) -> StreamJob:
     """Load each price file below ``root`` once into ``file_prices``, and note what it gave in ``file_log``.
 
     A batch writes its own partition of both tables, so a batch that is repeated after a stop replaces itself. Files
@@ -26,26 +24,30 @@ def price_files_job(
     """
     tree = FileTree(spark, root, PRICE_FILE_GLOB)
 
-    def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_closes(price_lines(lines, price_layouts(tree.heads_of(lines))))
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        layouts = price_layouts(tree.heads(arrived))
+        if layouts.isEmpty():
+            return
+        parsed = parse_closes(price_lines(tree, layouts), time_format)
         trade_date = F.when(F.col("close_price").isNotNull(), day_of("quoted_at"))
         tally = checkpoint(parsed.groupBy("file_path", *QUOTE_KEY).count().withColumn("trade_date", trade_date))
         save_table(tally.dropna(subset=["trade_date"]).drop("count"), f"{folder}/file_prices", f"batch_id={batch_id}")
-        save_table(_log_entries(tally), f"{folder}/file_log", f"batch_id={batch_id}")
+        log = layouts.select("file_path").join(_log_entries(tally), "file_path", "left").fillna(0)
+        save_table(log, f"{folder}/file_log", f"batch_id={batch_id}")
 
     def read_log() -> DataFrame:
         if not Location(spark, f"{folder}/file_log").exists():
             return empty_table(spark, LOG_SCHEMA)
         return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/file_log").drop("batch_id")
 
-    return StreamJob(tree.arriving_lines(arrival_options(max_bytes_per_batch)), folder, apply_batch, read_log)
+    return StreamJob(tree.arriving_paths(), folder, apply_batch, read_log)
 
 
 def _log_entries(tally: DataFrame) -> DataFrame:
-    """Sum up the counted lines of each file. Its header is one of the unreadable lines, and is taken off."""
+    """Sum up the counted lines of each file."""
     return tally.groupBy("file_path").agg(
-        (F.sum("count") - 1).alias("n_lines"),
-        (F.sum(F.when(F.col("trade_date").isNull(), F.col("count"))) - 1).alias("n_rejected"),
+        F.sum("count").alias("n_lines"),
+        F.sum(F.when(F.col("trade_date").isNull(), F.col("count"))).alias("n_rejected"),
         F.count("trade_date").alias("n_prices"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),

@@ -1,13 +1,21 @@
 """Reading folder trees. All file contents are made up."""
 
+import glob
+import gzip
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from cointide.plans import files, files_sql
-from cointide.sources.file_tree import FileTree, lines_with_heads, literal_glob
+from cointide.sources import file_tree
+from cointide.sources.catalog import catalog
+from cointide.sources.file_archive import FileArchive
+from cointide.sources.file_tree import FileTree
 from cointide.sources.interest_files import read_interest_files
-from cointide.sources.price_files import read_price_files
+from cointide.sources.price_files import price_layouts, price_lines, read_price_files
+from cointide.sources.tables import SCHEMAS, literal_table
+from cointide.streaming.files import price_files_job
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, write_tree
 
@@ -65,7 +73,7 @@ def test_only_the_preamble_of_an_export_is_skipped(spark, root, tmp_path):
 
 def test_one_named_file_with_a_given_symbol_and_date_format(spark, tmp_path):
     root = write_tree(tmp_path, {"deep/er/c[1].csv": "Date,Close\n03/17/2030,2", "c1.csv": "Date,Close\n03/17/2030,9"})
-    quotes = read_price_files(spark, root, literal_glob("c[1].csv"), "ABC", "MM/dd/yyyy").rows
+    quotes = read_price_files(spark, root, glob.escape("c[1].csv"), "ABC", "MM/dd/yyyy").rows
     assert_rows(quotes, [("deep/er/c[1].csv", "ABC", datetime(2030, 3, 17), 2.0, date(2030, 3, 17))])
 
 
@@ -78,8 +86,7 @@ def test_a_missing_root_is_an_error_or_a_typed_empty_table(spark, root, read):
     assert all(table.isEmpty() for table in [*missing, *unmatched])
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, spark_setting, tmp_path):
-    spark_setting("spark.sql.files.maxPartitionBytes", "4096")
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     days = [date(2020, 1, 1) + timedelta(n) for n in range(3000)]
     tree = {
         "big.csv": "\n" * 5000 + "Close,Date\r\n" + "".join(f"{n},{day}\r\n" for n, day in enumerate(days)),
@@ -90,7 +97,67 @@ def test_a_large_file_is_read_by_many_tasks(spark, spark_setting, tmp_path):
     assert_rows(quotes.select("trade_date", "close_price"), zip(days, map(float, range(3000))))
     assert_rows(read_interest_files(spark, root).rows.groupBy("term", "interest").count(), [("term", 5.0, 2000)])
 
-    big = FileTree(spark, root, "big.csv")
-    assert big.lines().select("split_start").distinct().count() > 10
-    in_blocks = lines_with_heads(big.lines(), big.heads(), block_bytes=10_000)
-    assert_rows(in_blocks.groupBy("first_line").count(), [("Close,Date", 3001)])
+    for split_bytes in (17, 4096):
+        big = FileTree(spark, root, "big.csv", split_bytes=split_bytes)
+        lines = big.lines(big.heads(), skip=1).selectExpr("line", "spark_partition_id() AS task").collect()
+        assert sorted(row.line for row in lines) == sorted(f"{n},{day}" for n, day in enumerate(days))
+        assert len({row.task for row in lines}) > 4
+
+
+def test_no_name_hides_a_file_or_ends_the_batch(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_old/e.csv", "BTC:USD.csv", "x=1/f.csv", "plain.csv.gz"]
+    tree = {f"d/{name}": f"Date,Close\n2030-01-01,{close}" for close, name in enumerate(names)}
+    tree |= {"d/error.csv.gz": "<html>Not found</html>", "d/.old/timeline.csv": "Note\nMonth,t\n2030-01,5"}
+    root, table = write_tree(tmp_path / "tree", tree), literal_table(spark, tree.items(), "file_path string, file_text string")
+    expected = [(f"d/{name}", "2030-01-01", str(close)) for close, name in enumerate(names)]
+    for source in (FileTree(spark, root), FileArchive(table)):
+        assert_rows(price_lines(source, price_layouts(source.heads())).drop("symbol"), expected)
+    assert_rows(catalog(FileTree(spark, root)), catalog(FileArchive(table)))
+
+    wanted = [(n, "A", "d", name.rpartition("/")[2], "d", "timeline.csv") for n, name in enumerate([*names, "error.csv.gz"])]
+    statuses = [(n, "ready", 1, 1, 1, 1) for n in range(len(names))] + [(len(names), "bad_price_file", 0, 0, 1, 0)]
+    for source in (root, table):
+        assert_rows(files.check_runs(spark, source, literal_table(spark, wanted, SCHEMAS["file_runs"])), statuses)
+
+    log = price_files_job(spark, root, tmp_path / "stream").catch_up()
+    assert_rows(log.select("file_path", "n_lines"), [(f"d/{name}", 1) for name in names[:-1]])
+
+
+def test_gzip_is_read_whole_or_not_at_all(spark, tmp_path):
+    packed = gzip.compress(("Date,Close\n" + "".join(f"2030-01-01,{n}\n" for n in range(5000))).encode())
+    (tmp_path / "whole.csv").write_bytes(packed)
+    (tmp_path / "cut.csv").write_bytes(packed[:-100])
+    loaded = read_price_files(spark, tmp_path)
+    assert_rows(loaded.rows.groupBy("file_path").count(), [("whole.csv", 5000)])
+    assert_rows(loaded.skipped, [("cut.csv", "unreadable")])
+
+
+def test_tasks_list_the_tree_and_no_line_is_sorted_or_joined(spark, root, monkeypatch, capsys):
+    monkeypatch.setattr(file_tree, "FOLDERS_TO_SHARE", 2)
+    monkeypatch.setattr(file_tree, "checkpoint", lambda rows: rows)
+    tree = FileTree(spark, root)
+    assert_rows(tree.paths(), zip(odd_tables.files()))
+    price_lines(tree, price_layouts(tree.heads())).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and not re.search("Sort|Window|Join|LocalTableScan", plan)
+
+
+def test_each_file_decides_how_its_ambiguous_dates_are_read(spark, tmp_path):
+    lines = {
+        "day.csv": ["13/01/2030,1", "13/01/2030,1", "01/14/2030,2", "02/03/2030,3", "02/03/2030,x"],
+        "tie.csv": ["13/01/2030,1", "01/14/2030,2", "02/03/2030,3"],
+        "iso.csv": ["2030-01-01,1", "2030-01-01 10:30,2", " 2030-01-02T10:30:05-03:00,2", "2030-01-01Z,1", "30/02/2030,1", ","],
+    }
+    root = write_tree(tmp_path / "tree", {name: "\n".join(["Date,Close", *rows]) for name, rows in lines.items()})
+    january_13, january_14 = datetime(2030, 1, 13), datetime(2030, 1, 14)
+    expected = [
+        ("day.csv", "day_first", 4, 2, january_13, datetime(2030, 3, 2)),
+        ("day.csv", "month_first", 1, 1, january_14, january_14),
+        ("tie.csv", "day_first", 1, 1, january_13, january_13),
+        ("tie.csv", "month_first", 2, 2, january_14, datetime(2030, 2, 3)),
+        ("iso.csv", "strict", 1, 1, datetime(2030, 1, 1), datetime(2030, 1, 1)),
+        ("iso.csv", "iso_other", 2, 2, datetime(2030, 1, 1, 10, 30), datetime(2030, 1, 2, 10, 30, 5)),
+        ("iso.csv", "unreadable", 3, 0, None, None),
+    ]
+    assert_rows(files.recover_dates(spark, root, tmp_path), expected)
+    assert spark.read.parquet(f"{tmp_path}/recovered_prices").count() == 8

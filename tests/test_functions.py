@@ -94,7 +94,6 @@ def test_unknown_clusters_have_no_name(spark):
 def test_path_parts(spark):
     assert_reads(spark, paths.enclosing_folders, {"a/b c/d.csv": ["a", "a/b c"], "d.csv": []})
     assert_reads(spark, paths.file_stem, {"a.csv/Coin 2.0.csv": "Coin 2.0", "x.csv.csv": "x.csv"})
-    assert_reads(spark, paths.decode_uri, {"a%20b+c%25": "a b+c%"})
 
 
 @settings(max_examples=15)

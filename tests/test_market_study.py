@@ -2,16 +2,19 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from cointide.cli import main
 from cointide.models.kmeans import PRICE_SPACE
-from cointide.plans.files import archived_study, check_runs, run_market_study
+from cointide.operators.runs import RunInputs, locate_files
+from cointide.plans.files import archived_study, check_runs, run_market_study, run_scenarios
 from cointide.plans.files_sql import STUDY_POINTS
-from cointide.sources.tables import read_table
+from cointide.sources.file_tree import FileTree
+from cointide.sources.tables import SCHEMAS, literal_table, read_table
 from tests import odd_tables
 from tests.clustering import assert_good_groups
-from tests.support import assert_matches_sql, assert_rows, raw_prices, write_tree
+from tests.support import assert_matches_sql, assert_rows, interest_row, price_row, raw_prices, write_tables, write_tree
 
 SHARES = [(1, "gender", "women", 2021, 6.0), (1, "gender", "women", 2023, 9.0)]
 STATUS = [
@@ -77,14 +80,60 @@ def test_a_missing_tree_stops_no_run(spark, root, runs):
     assert_rows(check_runs(spark, f"{root}/missing", runs), [(run[0], "no_price_file", 0, 0, 0, 0) for run in STATUS])
 
 
-def test_files_that_no_run_names_are_not_opened(spark, runs, tmp_path):
-    root = write_tree(tmp_path, odd_tables.files() | {"a/unrelated.gz": "reading this as gzip would fail"})
-    assert_rows(check_runs(spark, root, runs), STATUS)
-
-
-def test_runs_with_too_many_file_names_for_a_filter_lose_nothing(spark, root, runs, monkeypatch):
-    monkeypatch.setattr("cointide.operators.runs.MAX_NAMES_IN_FILTER", 2)
-    assert_rows(check_runs(spark, root, runs), STATUS)
+@pytest.mark.parametrize("n_more_runs", [0, 1001])
+def test_only_the_located_files_are_opened_however_many_are_named(spark, runs, tmp_path, n_more_runs):
+    class WatchedTree(FileTree):
+        def heads(self, wanted=None):
+            heads = super().heads(wanted)
+            opened.update(row.file_path for row in heads.collect())
+            return heads
+
+    more = [(100 + n, "A", "more", f"{n}.csv", "a", "timeline.csv") for n in range(n_more_runs)]
+    named = {f"more/{run[3]}": "Date,Close\n2023-01-01,1" for run in more}
+    opened, tree = set(), WatchedTree(spark, write_tree(tmp_path, odd_tables.files() | named | {"a/unrelated.gz": "?"}))
+    all_runs = runs.union(literal_table(spark, more, SCHEMAS["file_runs"]))
+    inputs = RunInputs.load(all_runs, tree)
+    assert_rows(inputs.status(inputs.paired_months("first_day")), STATUS + [(run[0], "ready", 1, 1, 16, 2) for run in more])
+    assert opened == {row.found_path for row in locate_files(all_runs, tree.paths()).dropna().collect()}
+    assert "a/unrelated.gz" not in opened
+
+
+def test_each_scenario_changes_only_what_it_sets(spark, tmp_path):
+    closes = [f"2030-{month:02}-01,{10**month}.1" for month in range(1, 7)] + ["01/15/2030,20.1", "2030-07-01,1e99"]
+    interest = [f"2030-{month:02},{value}" for month, value in enumerate([90, 90, 50, 50, 10, 10, 10], 1)]
+    root = write_tree(tmp_path / "tree", {"d/p.csv": "\n".join(["Date,Close", *closes]), "d/i.csv": "\n".join(["n", "m,t", *interest])})
+    runs = literal_table(spark, [(1, "A", "d", "p.csv", "d", "i.csv"), (2, "B", "d", "none", "d", "i.csv")], SCHEMAS["file_runs"])
+    rows = sorted(run_scenarios(spark, root, runs, SHARES, tmp_path).collect())
+    months = {name: [row for row in rows if row.scenario == name] for name in {row.scenario for row in rows}}
+
+    assert_rows([row[1:] for row in months["base"]], run_market_study(spark, root, runs))
+    assert [row.avg_close_price for row in months["narrow"]] == [float(np.float32(10**n + 0.1)) for n in range(1, 7)]
+    assert months["five"][-1].regime == "mania"
+    assert [row.cluster for row in months["attention"]] == [2, 2, 1, 1, 0, 0, 0]
+    assert months["whole_month"][0].avg_close_price == pytest.approx(15.1)
+    assert spark.read.parquet(f"{tmp_path}/scenarios/five/profile_series").count() == 8
+    changed = {name: sum(a.regime != b.regime for a, b in zip(own, months["base"])) for name, own in months.items()}
+    expected = [(name, 1, len(own), len(own), changed[name]) for name, own in months.items()]
+    assert_rows(spark.read.parquet(f"{tmp_path}/regime_changes"), expected)
+
+
+def test_the_studys_settings_from_the_command_line(spark, tmp_path):
+    closes = [(f"{month:02}/01/2030", f"{month}00.1") for month in range(1, 6)]
+    interest = [(f"2030-{month:02}", "7") for month in range(1, 6)]
+    tree = {"d/p.csv": [("Date", "Close"), *closes], "d/i.csv": [("Note",), ("Month", "t"), *interest]}
+    root = write_tree(tmp_path / "tree", {path: "\n".join(map(",".join, lines)) for path, lines in tree.items()})
+    data_dir = write_tables(
+        tmp_path / "tables",
+        price_rows=[price_row("ABC", *close) for close in closes],
+        search_interest=[interest_row("t", *line) for line in interest],
+    )
+    settings = ["k=5", "seed=9", "names=a,b,c,d,e", "time_format=MM/dd/yyyy", "single_precision=true", "features=avg_close_price"]
+    options = [f"--set={setting}" for setting in settings] + ["--out", str(tmp_path)]
+    main(["study", "--files", root, "--run", "ABC", "d/p.csv", "d/i.csv", "--set=share_years=2020,2022", *options])
+    main(["run", "market_regimes", "--data", data_dir, "--set=symbol=ABC", "--set=term=t", *options])
+    expected = [(float(np.float32(close)), name) for (_, close), name in zip(closes, "abcde")]
+    for table in ("labelled_months", "results/market_regimes"):
+        assert sorted(spark.read.parquet(f"{tmp_path}/{table}").select("avg_close_price", "regime").collect()) == expected
 
 
 def test_one_run_from_the_command_line(spark, root, tmp_path, capsys):

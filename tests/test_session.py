@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cointide.session import build_session, checkpoint, concurrently, fresh_folder, session_with, shared_folder
+from cointide.session import checkpoint, concurrently, fresh_folder, shared_folder
 
 
 def test_working_files_go_to_the_configured_folder(spark):
@@ -18,14 +18,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_a_session_copy_keeps_the_callers_settings_and_changes_none(spark, spark_setting):
-    spark_setting("spark.sql.shuffle.partitions", "3")
-    rebuilt = build_session(settings={"spark.executor.memory": "3g"})
-    copy = session_with(rebuilt, {"spark.sql.ansi.enabled": "false"})
-    assert (copy.conf.get("spark.sql.shuffle.partitions"), copy.conf.get("spark.sql.ansi.enabled")) == ("3", "false")
-    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
-
-
 def test_concurrent_actions_return_in_order_and_do_not_hide_errors(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):
