@@ -9,7 +9,6 @@ equal vectors is spread over all of them.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,8 @@ from cointide.settings import SEED
 N_PIVOTS = 512
 PREFIX_LENGTH = 96
 SHARD_ROWS = 4096
-BLOCK_QUERIES = 4096
+BLOCK_VALUES = 1 << 22
+LANE_SHARDS = 16
 QUERIES_AT_ONCE = 128
 WAVE_PER_NEIGHBOUR = 16
 
@@ -51,21 +51,19 @@ class PermutationIndex:
         """
         pivots, prefix_length, wave = self.pivots, self.prefix_length, wave or WAVE_PER_NEIGHBOUR * k
         queries = _usable(queries).where(F.size("embedding") == pivots.shape[1]).distinct()
-        n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-        members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-        blocks = queries.groupBy(_dealt(n_blocks).alias("block")).agg(members)
-        visits = spread(blocks.withColumn("shard", _each_of(self.n_shards)), "shard", "block").join(
-            spread(self.shards.withColumn("block", _each_of(n_blocks)), "shard", "block").hint("merge"),
-            ["shard", "block"],
-        )
-
-        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for visit in batch.to_struct_array():
-                    yield from _search_shard(visit, pivots, prefix_length, k, wave)
+        n_blocks = max(math.ceil(queries.count() * pivots.shape[1] / BLOCK_VALUES), 1)
+        n_cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_lanes = max(math.ceil(self.n_shards / LANE_SHARDS), min(self.n_shards, n_cores))
+        blocks = queries.withColumn("block", _dealt(n_blocks)).withColumn("lane", _each_of(n_lanes))
+        lanes = self.shards.withColumn("lane", F.col("shard") % n_lanes).withColumn("block", _each_of(n_blocks))
 
+        def search_lane(block: pa.Table, lane: pa.Table) -> pa.Table:
+            return _search_lane(block, lane, pivots, prefix_length, k, wave)
+
+        # Each task holds one bounded block of queries and one bounded lane of shards.
+        by_block, by_lane = (spread(side, "block", "lane").groupBy("block", "lane") for side in (blocks, lanes))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        found = visits.mapInArrow(search_shards, MATCHES)
+        found = by_block.cogroup(by_lane).applyInArrow(search_lane, MATCHES)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -99,7 +97,7 @@ def build_index(
         prefixes = _nearest_pivots(points, pivots, prefix_length).ravel()
         slots, positions = np.divmod(np.argsort(prefixes, kind="stable"), prefix_length)
         file_sizes = np.bincount(prefixes, minlength=len(pivots))
-        files = [lists_of(lists_of(posted.astype(np.int16), file_sizes), [len(pivots)]) for posted in (slots, positions)]
+        files = [lists_of(lists_of(own.astype(np.int16), file_sizes), [len(pivots)]) for own in (slots, positions)]
         columns = [[key[0].as_py()], lists_of(rows["vec_id"].chunk(0), [len(rows)]), [points.tobytes()], *files]
         return pa.table(columns, ["shard", "vec_ids", "vectors", "slots", "positions"])
 
@@ -129,23 +127,41 @@ def _nearest_pivots(points: np.ndarray, pivots: np.ndarray, prefix_length: int)
     return np.argsort(distances, axis=1)[:, :prefix_length]
 
 
-def _search_shard(
-    visit: pa.StructScalar, pivots: np.ndarray, prefix_length: int, k: int, wave: int
-) -> Iterator[pa.RecordBatch]:
-    vec_ids = visit["vec_ids"].values.to_numpy()
-    points = np.frombuffer(visit["vectors"].as_py()).reshape(len(vec_ids), -1)
-    file_bounds = visit["slots"].values.value_lengths().to_numpy().cumsum()[:-1]
-    slots, positions = (np.split(visit[name].values.flatten().to_numpy(), file_bounds) for name in ("slots", "positions"))
-    block = visit["queries"].values
-    for start in range(0, len(block), QUERIES_AT_ONCE):
-        query_ids, embeddings = block[start : start + QUERIES_AT_ONCE].flatten()
-        queries = embeddings.flatten().to_numpy().reshape(len(query_ids), -1)
-        found = []
-        for query_id, query, prefix in zip(query_ids.to_numpy(), queries, _nearest_pivots(queries, pivots, prefix_length)):
-            order = np.argsort(footrule_distances(prefix, slots, positions, len(vec_ids)), kind="stable")
-            nearest, scores = _rerank(query, points, order[vec_ids[order] != query_id], k, wave)
-            found.append((np.full(len(nearest), query_id), vec_ids[nearest], scores))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _search_lane(
+    block: pa.Table, lane: pa.Table, pivots: np.ndarray, prefix_length: int, k: int, wave: int
+) -> pa.Table:
+    shards = [_Shard.of(row) for row in lane.to_struct_array()]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for batch in block.to_batches(QUERIES_AT_ONCE) if shards else []:
+        queries = batch["embedding"].flatten().to_numpy().reshape(-1, pivots.shape[1])
+        prefixes = _nearest_pivots(queries, pivots, prefix_length)
+        for query_id, query, prefix in zip(batch["vec_id"].to_numpy(), queries, prefixes):
+            by_shard = [shard.nearest(query_id, query, prefix, k, wave) for shard in shards]
+            vec_ids, scores = map(np.concatenate, zip(*by_shard))
+            best = np.lexsort((vec_ids, scores))[:k]
+            found.append((np.full(len(best), query_id), vec_ids[best], scores[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A row of ``PermutationIndex.shards`` in NumPy. Slots are in order of id."""
+
+    vec_ids: np.ndarray
+    points: np.ndarray
+    slots: list[np.ndarray]
+    positions: list[np.ndarray]
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "_Shard":
+        vec_ids, file_ends = row["vec_ids"].values.to_numpy(), row["slots"].values.value_lengths().to_numpy().cumsum()
+        files = [np.split(row[name].values.flatten().to_numpy(), file_ends[:-1]) for name in ("slots", "positions")]
+        return cls(vec_ids, np.frombuffer(row["vectors"].as_py()).reshape(len(vec_ids), -1), *files)
+
+    def nearest(self, query_id: int, query: np.ndarray, prefix: np.ndarray, k: int, wave: int) -> tuple:
+        order = np.argsort(footrule_distances(prefix, self.slots, self.positions, len(self.vec_ids)), kind="stable")
+        slots, scores = _rerank(query, self.points, order[self.vec_ids[order] != query_id], k, wave)
+        return self.vec_ids[slots], scores
 
 
 def footrule_distances(
