@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cointide.llm.batches import Memo, once_per_worker, text_function
 from cointide.llm.corpus import document_key, join_counted, store
 from cointide.llm.vocabularies import VocabularyFile, load_tokenizer
+from cointide.operators.joins import broadcast_if_small
 from cointide.sources.storage import Location
-from cointide.sources.tables import empty_table
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -35,8 +35,8 @@ def count_tokens(
     texts = docs.select("doc_id", *document_key(), content).withColumn("digest", F.unhex(F.sha2("content", 256)))
     rows = store(texts.select("doc_id", "doc_key", "digest", F.octet_length("content").cast("long").alias("n_bytes")))
 
-    distinct = rows.groupBy("digest").agg(F.min("doc_key").alias("doc_key"), F.count("*").alias("n_rows"))
-    looked_up = store(distinct.join(_stored_counts(spark, folder), "digest", "left"))
+    distinct = store(rows.groupBy("digest").agg(F.min("doc_key").alias("doc_key"), F.count("*").alias("n_rows")))
+    looked_up = _with_stored_counts(distinct, folder)
     misses = looked_up.where(F.col("n_tokens").isNull()).drop("n_tokens")
     counts = looked_up.where(F.col("n_tokens").isNotNull()).withColumn("cached", F.lit(True))
     if not misses.isEmpty():
@@ -62,8 +62,11 @@ def _token_count(spark: SparkSession, vocabulary: VocabularyFile, text: str) ->
     return text_function(lambda texts: [list(map(counter(), map(bytes.decode, texts)))], "n long")(text)["n"]
 
 
-def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """One count per digest, even if two writers both appended it."""
+def _with_stored_counts(distinct: DataFrame, folder: str) -> DataFrame:
+    """Add ``n_tokens`` where the cache has it, even if twice. A small batch scans the cache without shuffling it."""
+    spark = distinct.sparkSession
     if not Location(spark, folder).exists():
-        return empty_table(spark, CACHE_SCHEMA)
-    return spark.read.schema(CACHE_SCHEMA).parquet(folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        return distinct.withColumn("n_tokens", F.lit(None).cast("long"))
+    cache = spark.read.schema(CACHE_SCHEMA).parquet(folder)
+    hits = cache.join(broadcast_if_small(distinct.select("digest")), "digest", "semi")
+    return store(distinct.join(hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "digest", "left"))
