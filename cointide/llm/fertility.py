@@ -52,7 +52,10 @@ BANDS = {
 
 
 def judge_quality(
-    docs: DataFrame, vocabulary_paths: Sequence[str], spreads: float = BAND_SPREADS, min_group_docs: int = MIN_GROUP_DOCS
+    docs: DataFrame,
+    vocabulary_paths: Sequence[str],
+    spreads: float = BAND_SPREADS,
+    min_group_docs: int = MIN_GROUP_DOCS,
 ) -> DataFrame:
     """The columns of ``measure_texts`` for each row, with the measures that are ``out_of_band`` and ``kept``.
 

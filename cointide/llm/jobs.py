@@ -33,7 +33,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that repeat earlier ones, and what was cut."""
-    return remove_repeated_passages(_texts(spark, data_dir)).select("doc_id", "n_removed_words", "removed_spans", "text")
+    cut = remove_repeated_passages(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_removed_words", "removed_spans", "text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,8 +48,8 @@ class LanguageModels:
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """The struct whose fields ``identify_languages`` adds."""
-        arrays, order, typical, margins = spark.sparkContext.broadcast(self.arrays), self.order, self.typical, self.margins
-        names = np.array(self.languages, object)
+        arrays, names = spark.sparkContext.broadcast(self.arrays), np.array(self.languages, object)
+        order, typical, margins = self.order, self.typical, self.margins
 
         def predict(texts: list[bytes]) -> list:
             bits, n_scored, has_letter = _total_bits(texts, arrays.value, order)
@@ -82,20 +84,12 @@ def fit_language_models(
     sample = store(_sample(labelled, docs_per_language, seed))
     held_back = F.col("number") % CALIBRATION_EVERY == 0
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in batch["lang"].unique().to_pylist():
-                for _, texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    for _, grams, numbers in _distinct_grams(symbols_of(texts, order)[0], order):
-                        listed = lists_of(grams.ravel().astype(np.int32), [order] * len(grams))
-                        yield pa.record_batch([[language] * len(grams), listed, np.bincount(numbers)], ["lang", "gram", "n"])
-
     def estimate(counted: pa.Table) -> pa.Table:
         grams = counted["gram"].combine_chunks().flatten().to_numpy().reshape(-1, order).astype(np.uint32)
         arrays = kneser_ney(grams, counted["n"].to_numpy())
         return pa.table({"lang": counted["lang"][:1]} | {name: lists_of(a, [len(a)]) for name, a in arrays.items()})
 
-    counts = sample.where(~held_back).mapInArrow(count, "lang string, gram array<int>, n long")
+    counts = sample.where(~held_back).mapInArrow(partial(_gram_counts, order), "lang string, gram array<int>, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     schema = ", ".join(["lang string", *(f"{name} array<{kind}>" for name, kind in ARRAYS.items())])
@@ -198,6 +192,16 @@ def _sample(labelled: DataFrame, docs_per_language: int, seed: int) -> DataFrame
     return numbered.where(F.col("number") <= docs_per_language)
 
 
+def _gram_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language in batch["lang"].unique().to_pylist():
+            chunks = text_chunks(batch["text"].filter(pc.equal(batch["lang"], language)))
+            stretches = (_distinct_grams(symbols_of(texts, order)[0], order) for _, texts in chunks)
+            for _, grams, numbers in chain.from_iterable(stretches):
+                listed = lists_of(grams.ravel().astype(np.int32), [order] * len(grams))
+                yield pa.record_batch({"lang": [language] * len(grams), "gram": listed, "n": np.bincount(numbers)})
+
+
 def _calibrated(models: LanguageModels, held_back: DataFrame, false_rejection: float) -> LanguageModels:
     """Set the limits from the held-back texts that are identified rightly; there are few enough to collect."""
     scored = identify_languages(held_back, models).where(F.col("lang") == F.col("lang_pred"))

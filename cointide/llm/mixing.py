@@ -130,7 +130,8 @@ def _targets(lengths: DataFrame, weights: DataFrame, budget_share: float, max_ep
     """Each source's ``target``: the tokens per unit of weight rise until the sources below their cap hold the rest."""
     sizes = lengths.groupBy("source_key").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"))
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    by_key = usable.groupBy(F.xxhash64("source").alias("source_key")).agg(F.sum("weight").cast("double").alias("weight"))
+    source_key = F.xxhash64("source").alias("source_key")
+    by_key = usable.groupBy(source_key).agg(F.sum("weight").cast("double").alias("weight"))
     sources = store(sizes.join(by_key, "source_key", "left").fillna({"weight": 0.0}))
     cap, weight, level = F.col("source_size") * max_epochs, F.col("weight"), 0.0
     while True:

@@ -50,8 +50,9 @@ def remove_repeated_passages(docs: DataFrame, minhash: MinHash = MinHash(), min_
     colliding = paragraphs.join(collisions.select("node").distinct(), "node").select("node", *PLACE, "n_copies")
     originals = _originals_at_edges(copies, min_words)
     wording = store(_with_wording(colliding.unionByName(originals, allowMissingColumns=True), texts))
-    colliding = wording.where(F.col("lead").isNull()).select("node", *PLACE, "n_copies", "text")
-    originals = wording.where(F.col("lead").isNotNull()).select("node", "n_rows", "lead", F.col("text").alias("original"))
+    is_paragraph = F.col("lead").isNull()
+    colliding = wording.where(is_paragraph).select("node", *PLACE, "n_copies", "text")
+    originals = wording.where(~is_paragraph).select("node", "n_rows", "lead", F.col("text").alias("original"))
 
     members = store(collisions.join(colliding.drop(*PLACE), "node"))
     clustered = store(colliding.select("node", *PLACE).join(component_roots(verified_links(members, minhash)), "node"))
@@ -87,7 +88,8 @@ def _after_first(units: DataFrame, key: str) -> DataFrame:
 def _collisions(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct paragraphs at their first places, and the members of each bucket that two or more of them share."""
     summary = [F.min(F.struct(*PLACE, "buckets")).alias("first"), F.count("*").alias("n_copies")]
-    paragraphs = store(units.where(~F.col("is_excerpt")).groupBy("node").agg(*summary).select("node", "n_copies", "first.*"))
+    distinct = units.where(~F.col("is_excerpt")).groupBy("node").agg(*summary)
+    paragraphs = store(distinct.select("node", "n_copies", "first.*"))
     load = tile_load(F.col("stop") - F.col("start")).alias("load")
     entries = paragraphs.select("node", load, F.explode("buckets").alias("bucket"))
     return paragraphs, store(over_groups(entries, ["bucket"], min_rows=2, bucket_load=F.sum("load")))

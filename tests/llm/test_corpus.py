@@ -35,7 +35,9 @@ def test_components_of_chains_and_stars_that_span_tasks(spark, spark_setting):
     chain, star = rng.sample(range(-500, 0), 80), range(1, 400)
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in star if leaf != 200), (2**63 - 1, -(2**63))]
     roots = component_roots(literal_table(spark, [(max(link), min(link)) for link in links], LINKS)).collect()
-    assert sorted(map(tuple, roots)) == sorted(smallest_reachable({end for link in links for end in link}, links).items())
+    assert sorted(map(tuple, roots)) == sorted(
+        smallest_reachable({end for link in links for end in link}, links).items()
+    )
 
 
 def test_chunks_cover_every_text_once(monkeypatch):

@@ -34,7 +34,14 @@ def test_the_job_counts_exactly_and_keeps_good_documents(spark, sample_dir):
 
 def test_odd_rows_very_long_texts_and_the_edge_of_the_repeat_rule(spark):
     at_limit = " ".join(["a b c d e", *map(str, range(40)), "a b c d e"])
-    texts = [*ODD_TEXTS, prose(1, 150_000), "x #1\n \nx #1\n \nx #1 \nx #1", at_limit, at_limit.replace(" 0", ""), "a b c d e"]
+    texts = [
+        *ODD_TEXTS,
+        prose(1, 150_000),
+        "x #1\n \nx #1\n \nx #1 \nx #1",
+        at_limit,
+        at_limit.replace(" 0", ""),
+        "a b c d e",
+    ]
     rows = [*enumerate(texts), (None, at_limit), (None, at_limit)]
     judged = judge_quality(with_clashing_columns(documents(spark, rows)).drop("lang"), [PIECE_MODEL])
     expected = [(doc, *base_rules(text), not base_rules(text)[-1]) for doc, text in rows]
@@ -52,7 +59,9 @@ def test_token_measures_match_the_library(spark):
         most = sum(len(window) * math.log2(len(window)) for window in windows)
         if tokens:
             fallbacks = sum(map(library.is_byte, tokens))
-            assert found == pytest.approx((row.word_chars / len(tokens), fallbacks / len(tokens), bits / most if most else 1))
+            assert found == pytest.approx(
+                (row.word_chars / len(tokens), fallbacks / len(tokens), bits / most if most else 1)
+            )
         else:
             assert found == (None, None, None)
 
@@ -68,7 +77,9 @@ def test_each_language_has_its_own_bands(spark):
     clean = [(n, prose((n, language), 60 + 5 * n, language), language) for n in range(30) for language in ("br", "ru")]
     unlabelled = [(50, prose(50, 200, "ru"), None), (51, prose(51, 200, "ru"), "rare")]
     rows = [*clean, *unlabelled, *((100 + n, text, "br") for n, text in enumerate(junk.values()))]
-    judged = judge_quality(documents(spark, [*rows, (103, junk["fallback_share"], None)]), FERTILITY_VOCABULARIES).collect()
+    judged = judge_quality(
+        documents(spark, [*rows, (103, junk["fallback_share"], None)]), FERTILITY_VOCABULARIES
+    ).collect()
     assert all(row.kept == (row.doc_id < 100) and not row.base_failed for row in judged)
     reasons = [*junk, "fallback_share"]
     assert all(reasons[row.doc_id - 100] in row.out_of_band for row in judged if not row.kept)

@@ -17,14 +17,24 @@ from cointide.llm.language_id import (
     log_probabilities,
     symbols_of,
 )
-from tests.llm.documents import ODD_TEXTS, assert_own_columns_kept, by_id, documents, numbered, prose, with_clashing_columns
+from tests.llm.documents import (
+    ODD_TEXTS,
+    assert_own_columns_kept,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
 def models(spark):
     rows = [(n, prose(n, 20 + n, language), language) for n in range(60) for language in ("ka", "br")]
-    return fit_language_models(with_clashing_columns(documents(spark, [*rows, (1, None, "xx"), (2, "7", "yy"), (3, "a", None)])))
+    return fit_language_models(
+        with_clashing_columns(documents(spark, [*rows, (1, None, "xx"), (2, "7", "yy"), (3, "a", None)]))
+    )
 
 
 def by_definition(counts: Counter, gram: tuple) -> float:
@@ -34,7 +44,9 @@ def by_definition(counts: Counter, gram: tuple) -> float:
     followers = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(n) for n in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (
+        max(counts[gram] - discount, 0) + discount * len(followers) * lower
+    ) / sum(followers) if followers else lower
 
 
 def test_the_arrays_give_interpolated_kneser_ney_probabilities_that_sum_to_one():
@@ -82,7 +94,9 @@ def test_the_whole_of_a_very_long_text_decides(spark, models):
 
 
 def test_odd_rows(spark, models):
-    rows = identify_languages(with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "one")] * 2)), models).collect()
+    rows = identify_languages(
+        with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "one")] * 2)), models
+    ).collect()
     assert len(rows) == 2 * len(set(rows)) == 2 * (len(ODD_TEXTS) + 1)
     for row in rows:
         if any(map(str.isalpha, row.text or "")):

@@ -53,7 +53,9 @@ def test_the_job_matches_brute_force_and_runs_no_python(spark, sample_dir, monke
     result = deduplicated_lines(spark, sample_dir)
     rows = list(map(tuple, read_documents(spark, sample_dir).select("doc_id", "text").collect()))
     assert_rows(result.select("doc_id", "text", "removed_lines"), by_brute_force(rows, 3))
-    assert plans and not any(word in plan for plan in [*plans, plan_of(result)] for word in ("Python", "Arrow", "Pandas"))
+    assert plans and not any(
+        word in plan for plan in [*plans, plan_of(result)] for word in ("Python", "Arrow", "Pandas")
+    )
 
 
 def test_only_some_lines_become_fingerprints(spark):

@@ -94,7 +94,9 @@ def test_odd_and_very_long_texts(spark):
     rows = [(n, text, None, "ab"[n < 3]) for n, text in enumerate(texts)]
     planned = plan_mix(with_clashing_columns(documents(spark, rows)), weights(spark, a=1, b=1)).collect()
     sizes = [len(words_of(text)) for text in texts]
-    assert_rows([(row.doc_id, row.size, row.taken) for row in planned], [(n, size, size) for n, size in enumerate(sizes)])
+    assert_rows(
+        [(row.doc_id, row.size, row.taken) for row in planned], [(n, size, size) for n, size in enumerate(sizes)]
+    )
     assert {row.target for row in planned if row.source == "b"} == {0.0}
     assert_own_columns_kept(planned, replaced=["size"])
 

@@ -22,7 +22,9 @@ from tests.support import assert_rows
 
 
 def jaccard(text: str, other: str) -> float:
-    ours, theirs = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (text.split(), other.split()))
+    ours, theirs = (
+        {tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (text.split(), other.split())
+    )
     return len(ours & theirs) / len(ours | theirs)
 
 
@@ -76,7 +78,9 @@ def test_passages_are_cut_exactly_wherever_they_are_pasted(spark):
     for number in range(12):
         passage = prose(("passage", number), 50 + 7 * number)
         for copy in range(3):
-            before, after = f"{prose((number, copy), 9 * number + 1)} left{copy}", f"right{copy} {prose((copy, -number - 1), 200)}"
+            before, after = (
+                f"{prose((number, copy), 9 * number + 1)} left{copy}", f"right{copy} {prose((copy, -number - 1), 200)}"
+            )
             pasted = passage.replace(" ", "\n", 12) if copy == 2 else passage
             texts.append(f"{before} {pasted} {after}")
             expected.append(f"{before} {after}" if copy else texts[-1])
@@ -102,7 +106,9 @@ def test_odd_rows_and_very_long_texts(spark):
     long, twice, inner, short = prose("long", 100_000), prose("twice", 30), prose("inner", 30), prose("short", 24)
     stay = [*enumerate(ODD_TEXTS), (20, twice), (20, twice), (21, long), (22, short), (23, short), (24, "la " * 300)]
     ending = " ".join(long.split()[-60:])
-    cut = {(None, f"top\n{twice}\nend"): "top\nend", (25, f"{inner}\nx\n{inner}"): f"{inner}\nx", (26, f"! {ending}"): "!"}
+    cut = {
+        (None, f"top\n{twice}\nend"): "top\nend", (25, f"{inner}\nx\n{inner}"): f"{inner}\nx", (26, f"! {ending}"): "!"
+    }
     tied = [(27, f"{prose('tied', 40)}\n{end}") for end in "ab"]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, [*stay, *cut, *tied]))).collect()
     expected = [*stay, *((doc_id, text) for (doc_id, _), text in cut.items())]

@@ -55,13 +55,17 @@ def test_recall_against_brute_force(spark, shape):
 
 
 def test_the_job_finds_the_nearest_with_true_distances(spark, sample_dir):
-    points = np.array([row.embedding for row in spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").collect()])
+    points = np.array(
+        [row.embedding for row in spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").collect()]
+    )
     result = nearest_embeddings(spark, sample_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert "Cartesian" not in plan_of(result) and "Broadcast" not in plan_of(result)
     found = result.collect()
     assert len(found) == 50 and recall(found, by_brute_force(points, range(0, len(points), 100))) >= 0.9
-    assert all(row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), rel=1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), rel=1e-12) for row in found
+    )
 
 
 def test_copies_spread_over_shards_and_tie_to_the_smaller_id(spark):
@@ -78,7 +82,9 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     usable = [(10, [1.0, 0.0]), (11, [1.0, 3.0]), (11, [1.0, 3.0]), (12, [5.0, 0.0])]
     rows = with_clashing_columns(vectors(spark, [*enumerate(unusable), *usable, (None, [1.0, 1.0])]))
-    expected = [(10, 1, 11, 3.0), (10, 2, 12, 4.0), (11, 1, 10, 3.0), (11, 2, 12, 5.0), (12, 1, 10, 4.0), (12, 2, 11, 5.0)]
+    expected = [
+        (10, 1, 11, 3.0), (10, 2, 12, 4.0), (11, 1, 10, 3.0), (11, 2, 12, 5.0), (12, 1, 10, 4.0), (12, 2, 11, 5.0)
+    ]
     assert_rows(build_index(rows).search(rows), expected)
 
 

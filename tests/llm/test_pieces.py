@@ -18,7 +18,9 @@ from cointide.sources.tables import literal_table
 from tests.llm.documents import ODD_TEXTS, assert_own_columns_kept, documents, plan_of, prose, with_clashing_columns
 from tests.support import assert_rows
 
-FRAGMENTS = [*"abcz \n\t▁\x00é漢😀ﬁＡａ①\u3000\u200b", "  ", "     ", "e\u0301", "the", "ing", "<s>", "<sep>", "----", "aaa"]
+FRAGMENTS = [
+    *"abcz \n\t▁\x00é漢😀ﬁＡａ①\u3000\u200b", "  ", "     ", "e\u0301", "the", "ing", "<s>", "<sep>", "----", "aaa"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=14).map("".join)
 
 
@@ -28,17 +30,23 @@ def field(number: int, value: int | float | bytes) -> bytes:
 
     if isinstance(value, bytes):
         return varint(number << 3 | 2) + varint(len(value)) + value
-    return varint(number << 3 | 5) + struct.pack("<f", value) if isinstance(value, float) else varint(number << 3) + varint(value)
+    return varint(number << 3 | 5) + struct.pack("<f", value) if isinstance(
+        value, float
+    ) else varint(number << 3) + varint(value)
 
 
 def written_model(kind: int, byte_fallback: bool, rules: str | None, extra: tuple = ()) -> bytes:
     """A model file with pieces and scores made up for the test. The scores add up exactly, even in 32 bits."""
     rng = random.Random(kind)
     texts = ["▁", *(lead + "".join(body) for lead in ("", "▁") for n in (1, 2, 3) for body in product("abc", repeat=n))]
-    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), ("<sep>", 0.0, USER_DEFINED), *extra]
+    pieces = [
+        ("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), ("<sep>", 0.0, USER_DEFINED), *extra
+    ]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.randrange(256, 4096) / 256, NORMAL) for text in texts if len(text) < 2 or rng.random() < 0.7]
-    content = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, own)) for text, score, own in pieces)
+    content = b"".join(
+        field(1, field(1, text.encode()) + field(2, score) + field(3, own)) for text, score, own in pieces
+    )
     content += field(2, field(3, kind) + field(35, int(byte_fallback)))
     if rules is None:
         return content + field(3, field(3, 0) + field(4, 0))
@@ -52,7 +60,9 @@ def library():
 
 
 @pytest.fixture(
-    scope="module", params=[None, (UNIGRAM, True, "nmt_nfkc"), (UNIGRAM, False, None), (BPE, False, "nmt_nfkc")], ids=str
+    scope="module", params=[
+        None, (UNIGRAM, True, "nmt_nfkc"), (UNIGRAM, False, None), (BPE, False, "nmt_nfkc")
+    ], ids=str
 )
 def both(request):
     content = written_model(*request.param) if request.param else VocabularyFile.read(PIECE_MODEL).content
@@ -92,7 +102,9 @@ def test_odd_rows_and_very_long_texts_make_the_round_trip(spark, library):
     rows = [*enumerate(texts), (3, "one"), (None, "one")]
     encoded = encode_pieces(with_clashing_columns(documents(spark, rows)), PIECE_MODEL)
     result = decode_pieces(encoded, PIECE_MODEL).collect()
-    expected = [(doc, (text or "").replace("▁", " "), library.encode(text or ""), "▁" not in (text or "")) for doc, text in rows]
+    expected = [
+        (doc, (text or "").replace("▁", " "), library.encode(text or ""), "▁" not in (text or "")) for doc, text in rows
+    ]
     assert_rows([(row.doc_id, row.text, row.token_ids, row.round_trip) for row in result], expected)
     assert_own_columns_kept(result, replaced=["n_tokens"])
 

@@ -64,11 +64,15 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     texts = [paired_words(-2, 4), "open1", *ODD_TEXTS[3:]]
     for doc, row in by_id(score_documents(numbered(spark, texts).coalesce(1), model)).items():
-        entries = [model.types[xxhash.xxh3_64_intdigest(word.encode()) % len(model.types)] for word in words_of(texts[doc])]
+        entries = [
+            model.types[xxhash.xxh3_64_intdigest(word.encode()) % len(model.types)] for word in words_of(texts[doc])
+        ]
         inputs, total = [0, 0, *(entry["input"] for entry in entries), 0, 0], 0.0
         for at, entry in enumerate(entries):
             context = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5]])
-            total += model.network.log_probabilities(model.weights, context, np.array([entry["leaf"]]))[0] + entry["log_share"]
+            total += model.network.log_probabilities(
+                model.weights, context, np.array([entry["leaf"]])
+            )[0] + entry["log_share"]
         assert row.log_likelihood == pytest.approx(total, abs=1e-3)
 
 
@@ -85,7 +89,9 @@ def test_odd_rows_and_very_long_texts(spark, model):
 def test_an_empty_table_gives_a_uniform_model(spark):
     uniform = fit_masked_model(documents(spark, []))
     assert score_documents(documents(spark, []), uniform).collect() == []
-    assert score_documents(numbered(spark, ["any words"]), uniform).first().pseudo_perplexity == pytest.approx(N_TYPES, rel=1e-3)
+    assert score_documents(numbered(spark, ["any words"]), uniform).first().pseudo_perplexity == pytest.approx(
+        N_TYPES, rel=1e-3
+    )
 
 
 def test_the_job_scores_every_document_the_same_each_time(spark, sample_dir):

@@ -31,7 +31,9 @@ def fingerprint_of(text: str | None) -> int:
 
 
 def groups_of(fingerprints: dict[int, int], max_distance: int = 2) -> dict[int, int]:
-    distances = {(a, b): ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() for a, b in combinations(fingerprints, 2)}
+    distances = {
+        (a, b): ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() for a, b in combinations(fingerprints, 2)
+    }
     return smallest_reachable(fingerprints, [pair for pair, distance in distances.items() if distance <= max_distance])
 
 

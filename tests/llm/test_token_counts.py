@@ -52,7 +52,9 @@ def test_the_job_matches_the_library(spark, sample_dir, count):
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, PIECE_MODEL, "word_bpe_49k.json"])
 def test_odd_rows_and_very_long_texts(spark, tmp_path, name):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 60_000)]), (3, "one"), (3, "other"), (None, "one"), (None, "none")]
-    counted, count = count_tokens(with_clashing_columns(documents(spark, rows)), name, str(tmp_path)), library_count(name)
+    counted, count = count_tokens(
+        with_clashing_columns(documents(spark, rows)), name, str(tmp_path)
+    ), library_count(name)
     assert_rows(counted, [(doc, len((text or "").encode()), count(text), False) for doc, text in rows])
 
 
@@ -69,7 +71,9 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 
 
 def test_hits_come_from_the_cache_even_if_it_holds_them_twice(spark, tmp_path):
-    planted = spark.range(2).select(F.unhex(F.sha2(F.lit("text"), 256)).alias("digest"), F.lit(99).cast("long").alias("n_tokens"))
+    planted = spark.range(2).select(
+        F.unhex(F.sha2(F.lit("text"), 256)).alias("digest"), F.lit(99).cast("long").alias("n_tokens")
+    )
     planted.write.parquet(f"{tmp_path}/tokenizer={VocabularyFile.read(COUNTING_VOCABULARY).digest()}")
     counted = count_tokens(numbered(spark, [" text ", "new"]), COUNTING_VOCABULARY, str(tmp_path), normalise=F.trim)
     assert_rows(counted, [(0, 4, 99, True), (1, 3, 1, False)])
