@@ -28,8 +28,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Delete later copies of runs of lines and update ``n_chars``. A document goes only if that takes its last word."""
     cut = remove_repeated_lines(packed(docs, F.col("doc_id"), F.col("text")))
     untouched = F.size("removed_lines") == 0
-    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpacked(cut.where(untouched | F.col("text").rlike(WORD)), text=F.col("text"), n_chars=n_chars)
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    return unpacked(cut.where(untouched | F.col("text").rlike(WORD)), **changed)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
