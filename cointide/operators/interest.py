@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from cointide.functions.dates import month_number
 from cointide.functions.parsing import parse_interest, parse_month
+from cointide.functions.stats import mean
 from cointide.operators.columns import compute_once, greatest_per_key
+from cointide.operators.joins import salted_join
+
+EXPORT = ["term", "exported_at"]
 
 
 def typed_interest(raw: DataFrame) -> DataFrame:
@@ -26,6 +30,43 @@ def newest_interest(typed: DataFrame) -> DataFrame:
     return newest.select("term", "month_start", "interest", "exported_at")
 
 
+def export_values(typed: DataFrame) -> DataFrame:
+    """Each export's highest value for each month that it has one for."""
+    readable = typed.dropna(subset=["month_start", "interest"])
+    return readable.groupBy(*EXPORT, "month_start").agg(F.max("interest").alias("interest"))
+
+
+def export_factors(values: DataFrame) -> DataFrame:
+    """The ``factor`` that brings each of ``export_values`` onto the scale of its term's latest export.
+
+    It is the ratio of their sums over the months that they share, and null unless both sums are positive.
+    """
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "interest"))).alias("by_month")
+    latest_exports = values.groupBy("term").agg(F.max("exported_at").alias("exported_at"))
+    latest = values.join(latest_exports, EXPORT).groupBy("term", F.col("exported_at").alias("latest_at")).agg(by_month)
+    theirs = F.try_element_at("by_month", "month_start")
+    own_mean, their_mean = mean(F.when(theirs.isNotNull(), F.col("interest"))), mean(theirs)
+    factor = F.when(F.col("exported_at") == F.max("latest_at"), 1.0).when(
+        (own_mean > 0) & (their_mean > 0), their_mean / own_mean
+    )
+    return salted_join(values, latest, ["term"], ["exported_at"]).groupBy(*EXPORT).agg(factor.alias("factor"))
+
+
+def combined_exports(values: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each term's months with the mean, lowest and highest rescaled value of the exports that have a factor."""
+    rescaled = F.col("interest") * F.col("factor")
+    return (
+        values.join(factors.dropna(subset=["factor"]), EXPORT)
+        .groupBy("term", "month_start")
+        .agg(
+            F.count("*").alias("n_exports"),
+            mean(rescaled).alias("interest"),
+            F.min(rescaled).alias("lowest"),
+            F.max(rescaled).alias("highest"),
+        )
+    )
+
+
 def interest_spikes(
     current: DataFrame, baseline_months: int = 6, factor: float = 2.0, min_interest: float = 10.0
 ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cointide.operators.interest import combined_exports, export_factors, export_values
 from cointide.operators.reports import interest_chart
 from cointide.plans.inputs import Inputs
+from cointide.session import checkpoint
 from cointide.sources.sinks import save_table
 
 
@@ -15,3 +17,12 @@ def clean_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_interest_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table behind the search-interest chart: every term's whole series, priced or not."""
     return save_table(interest_chart(Inputs(spark, data_dir).interest()), out_dir, "interest_series")
+
+
+def rescale_interest_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A term's exports, each scaled to its own peak, brought onto one scale to show how far they disagree.
+
+    Each export's factor is stored beside it, and is null for one that had to be left out.
+    """
+    values = checkpoint(export_values(Inputs(spark, data_dir).interest()))
+    return combined_exports(values, save_table(export_factors(values), out_dir, "export_factors"))

@@ -7,6 +7,7 @@ from cointide.functions.parsing import single_precision
 from cointide.operators import correlation, studies
 from cointide.operators.interest import interest_spikes
 from cointide.operators.prices import first_day_means, monthly_prices
+from cointide.operators.significance import FALSE_DISCOVERY_RATE, correlation_p_value, with_false_discovery_rate
 from cointide.plans.inputs import Inputs
 from cointide.sources.sinks import save_csv, save_table
 
@@ -52,6 +53,16 @@ def price_interest_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.level_and_change_correlation(Inputs(spark, data_dir).study_months())
 
 
+def significant_correlations(spark: SparkSession, data_dir: str, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """Which coins' price changes follow a term's interest by more than chance, given how many pairs were tested."""
+    inputs = Inputs(spark, data_dir)
+    pairs = inputs.table("studies").groupBy("symbol", "term").agg(F.min("study_id").alias("study_id"))
+    months = studies.analysis_table(pairs, inputs.monthly(), inputs.current_interest())
+    tested = correlation.level_and_change_correlation(months).dropna(subset=["corr_change"])
+    p_value = correlation_p_value(F.col("corr_change"), F.col("n_changes")).alias("p_value")
+    return with_false_discovery_rate(tested.select("symbol", "term", "n_changes", "corr_change", p_value), rate)
+
+
 def interest_rank_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each study's price and interest rise together, by rank."""
     return correlation.rank_correlation(Inputs(spark, data_dir).study_months())

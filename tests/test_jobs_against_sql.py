@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
 
-# Estimates and fits from a random start; other modules test them by their properties.
+# Estimates, t tests and fits from a random start; other modules test them by their properties.
 WITHOUT_SQL = {
     "approx_active_assets",
     "approx_price_quantiles",
@@ -25,6 +25,7 @@ WITHOUT_SQL = {
     "regime_summary",
     "report_regime_scatter",
     "sequential_regimes",
+    "significant_correlations",
     "unscaled_clusters",
 }
 

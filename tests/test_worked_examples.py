@@ -57,7 +57,9 @@ def bar(time: str, numbers: str, currency: str | None = "USD", load: int = 0) ->
     return ("A", time, *numbers.split(), currency, LOAD[load])
 
 
-def history(symbol: str | None, n: int, close: float | None, cap: float = 0.0, sno: int = 1, volume: float = 1.0) -> tuple:
+def history(
+    symbol: str | None, n: int, close: float | None, cap: float = 0.0, sno: int = 1, volume: float = 1.0
+) -> tuple:
     return (sno, "Name", symbol, datetime.fromisoformat(f"{day(n)} 23:59:59"), 0.0, 0.0, 0.0, close, volume, cap)
 
 
@@ -66,7 +68,9 @@ def board(rank: int, symbol: str, *texts: str | None) -> tuple:
 
 
 def test_daily_means_gaps_and_fills(tables):
-    first_day = [("2030-01-30", "1"), ("2030-01-30T00:00:00", "1.0"), ("2030-01-30 12:00:00", "1"), ("2030-01-30", "-8")]
+    first_day = [
+        ("2030-01-30", "1"), ("2030-01-30T00:00:00", "1.0"), ("2030-01-30 12:00:00", "1"), ("2030-01-30", "-8")
+    ]
     run = tables(price_rows=[price_row("A", *row) for row in first_day] + daily("A", {31: "NaN", 33: 4, 34: 0}))
     assert_rows(run("avg_price_daily"), [("A", day(30), 3, -2.0), ("A", day(33), 1, 4.0), ("A", day(34), 1, 0.0)])
     assert_rows(run("price_gaps"), [("A", day(31), day(32), 2, 1)])
@@ -75,8 +79,11 @@ def test_daily_means_gaps_and_fills(tables):
 
 
 def test_monthly_changes_and_their_ranking(tables):
-    run = tables(price_rows=monthly("a", {1: 4, 2: 5, 3: 0, 4: 7, 6: 9}) + monthly("B", {1: 8, 2: 10}) + monthly("C", {1: 2, 2: 1}))
-    changes = [(1, 4.0, None, None), (2, 5.0, 4.0, 0.25), (3, 0.0, 5.0, -1.0), (4, 7.0, 0.0, None), (6, 9.0, None, None)]
+    rivals = monthly("B", {1: 8, 2: 10}) + monthly("C", {1: 2, 2: 1})
+    run = tables(price_rows=monthly("a", {1: 4, 2: 5, 3: 0, 4: 7, 6: 9}) + rivals)
+    changes = [
+        (1, 4.0, None, None), (2, 5.0, 4.0, 0.25), (3, 0.0, 5.0, -1.0), (4, 7.0, 0.0, None), (6, 9.0, None, None)
+    ]
     assert_rows(run("price_change").where("symbol = 'a'"), [("a", month(n), *rest) for n, *rest in changes])
     movers = [(month(2), 1, "B", 0.25), (month(2), 2, "a", 0.25), (month(3), 1, "a", -1.0)]
     assert_rows(run("top_monthly_movers", n_places=2), movers)
@@ -113,18 +120,26 @@ def test_a_version_starts_with_each_change_of_value(tables):
 def test_outliers_against_the_median_of_a_fortnight(tables):
     run = tables(price_rows=daily("A", in_turn(9, 9, 9, 27, 28, 3, 2, 0, 9)) + daily("B", {1: 1, 8: 9, 16: 1000}))
     expected = [("A", day(5), 28.0, 9.0, "too_high"), ("A", day(7), 2.0, 9.0, "too_low")]
-    assert_rows(run("price_outliers"), [*expected, ("A", day(8), 0.0, 9.0, "not_positive"), ("B", day(1), 1.0, 5.0, "too_low")])
+    assert_rows(
+        run("price_outliers"), [*expected, ("A", day(8), 0.0, 9.0, "not_positive"), ("B", day(1), 1.0, 5.0, "too_low")]
+    )
 
 
 def test_rolling_figures_skip_absent_and_outlying_days(tables):
     run, up = tables(price_rows=daily("A", {1: 2, 2: 4, 3: 2, 4: 0, 5: 4, 32: 3})), math.log(2)
     spread = up * math.sqrt(2)
-    expected = [(1, 2.0, None, 2.0, None), (2, 4.0, up, 3.0, None), (3, 2.0, -up, 8 / 3, spread), (5, 4.0, None, 3.0, spread)]
-    assert_rows(run("rolling_price_stats"), [("A", day(n), *rest) for n, *rest in [*expected, (32, 3.0, None, 3.0, None)]])
+    expected = [
+        (1, 2.0, None, 2.0, None), (2, 4.0, up, 3.0, None), (3, 2.0, -up, 8 / 3, spread), (5, 4.0, None, 3.0, spread)
+    ]
+    assert_rows(
+        run("rolling_price_stats"), [("A", day(n), *rest) for n, *rest in [*expected, (32, 3.0, None, 3.0, None)]]
+    )
 
 
 def test_the_deepest_fall_is_the_earliest_of_equal_ones(tables):
-    run = tables(price_rows=daily("A", in_turn(8, 8, 4, 6, 8, 4)) + daily("B", in_turn(1, 1, 2)) + daily("C", in_turn(4, 3)))
+    run = tables(
+        price_rows=daily("A", in_turn(8, 8, 4, 6, 8, 4)) + daily("B", in_turn(1, 1, 2)) + daily("C", in_turn(4, 3))
+    )
     expected = [("A", 0.5, day(1), day(3), day(5)), ("B", 0.0, None, None, None), ("C", 0.25, day(1), day(2), None)]
     assert_rows(run("max_drawdown"), expected)
 
@@ -138,7 +153,9 @@ def test_betas_and_correlations_need_thirty_shared_days(tables):
         "SHORT": dict(list(swings.items())[1:]),
     }
     leaderboard = [board(rank, symbol) for rank, symbol in enumerate([*closes, "A"], 1)]
-    run = tables(price_rows=[row for symbol in closes for row in daily(symbol, closes[symbol])], leaderboard=leaderboard)
+    run = tables(
+        price_rows=[row for symbol in closes for row in daily(symbol, closes[symbol])], leaderboard=leaderboard
+    )
     assert_rows(run("beta_to_target"), [("A", 30, -2.0, -1.0), ("FLAT", 30, 0.0, None)])
     pairs = [("A", "FLAT", 30, None), ("A", TARGET_SYMBOL, 30, -1.0), ("FLAT", TARGET_SYMBOL, 30, None)]
     assert_rows(run("top_asset_correlations"), pairs)
@@ -159,31 +176,47 @@ def test_the_second_vendor_cleaned_merged_and_compared(tables):
     dropped = [history("A", 1, 9.0, 9.0), history("A", 1, 2.0, 9.0, sno=2), history("A", 1, 3.0, sno=2)]
     dropped += [history("A", 1, math.nan, sno=3), history(None, 1, 1.0), history("A", 5, None)]
     run = tables(coin_history=kept + dropped, price_rows=daily("A", {1: 0, 32: 10, 60: 100}))
-    assert_rows(run("clean_history"), [("A", day(1), 3.0, 1.0, 7.0), ("A", day(32), 6.0, None, None), ("A", day(33), 12.0, 1.0, None)])
+    assert_rows(
+        run("clean_history"),
+        [("A", day(1), 3.0, 1.0, 7.0), ("A", day(32), 6.0, None, None), ("A", day(33), 12.0, 1.0, None)],
+    )
     merged = [(1, "both", 0.0, None), (32, "both", 10.0, 0.6), (33, "history", 12.0, None), (60, "feed", 100.0, None)]
     assert_rows(run("merge_price_sources"), [("A", day(n), *rest) for n, *rest in merged])
     feed = [("feed", "A", month(1), 0.0, None, None), ("feed", "A", month(2), 10.0, 1.0, 100.0)]
-    vendor = [("history", "A", month(1), 3.0, math.log10(3), 100.0), ("history", "A", month(2), 9.0, math.log10(9), 300.0)]
+    vendor = [
+        ("history", "A", month(1), 3.0, math.log10(3), 100.0), ("history", "A", month(2), 9.0, math.log10(9), 300.0)
+    ]
     assert_rows(run("compare_assets"), [*feed, ("feed", "A", month(3), 100.0, 2.0, 1000.0), *vendor])
 
 
 def test_the_index_weighs_by_the_previous_days_value_and_skips_empty_days(tables):
     rows = [history("A", 1, 1.0, 30.0), history("A", 2, 2.0), history("A", 3, 9.0), history("B", 1, 4.0, 10.0)]
     rows += [history("B", 2, 4.0, 999.0), history("B", 3, 0.0), history("B", 365, 4.0, 5.0), history("B", 366, 2.0)]
-    assert_rows(tables(coin_history=rows)("market_index"), [(day(2), 2, 1.75, 175.0, 0.75), (day(366), 1, 0.5, 87.5, 1.0)])
+    assert_rows(
+        tables(coin_history=rows)("market_index"), [(day(2), 2, 1.75, 175.0, 0.75), (day(366), 1, 0.5, 87.5, 1.0)]
+    )
 
 
 def test_leaderboard_texts(tables):
     rows = [board(1, "A", " $4.27M", "$3", "0%", "+3.08%", "-4.5%"), board(2, "a", "$1.5b", "$--", "-", "3", None)]
     run = tables(leaderboard=rows, price_rows=daily("A", {1: 0}) + daily("a", {1: "?"}))
-    assert_rows(run("clean_leaderboard"), [(1, "A", 1.5, 4.27e6, 3.0, 0.0, 3.08, -4.5, True), (2, "a", 1.5, *[None] * 5, False)])
+    assert_rows(
+        run("clean_leaderboard"), [(1, "A", 1.5, 4.27e6, 3.0, 0.0, 3.08, -4.5, True), (2, "a", 1.5, *[None] * 5, False)]
+    )
 
 
 def test_export_checks(tables):
     faulty = [("2030-01", "<1"), ("2030-01", "101"), ("2030-04", "<10"), ("2030-13", "-1")]
-    rows = [interest_row("bad", *line) for line in faulty] + searches("good", {1: "<1", 2: 100}) + [interest_row("none", None, None)]
-    expected = [("bad", LOAD[0], 4, 1, 1, 1, 2, 1, 2, 101.0, False), ("good", LOAD[0], 2, 0, 0, 1, 0, 0, 0, 100.0, True)]
-    assert_rows(tables(search_interest=rows)("validate_interest_exports"), [*expected, ("none", LOAD[0], 1, 1, 1, 0, 0, 0, 0, None, False)])
+    rows = [interest_row("bad", *line) for line in faulty] + searches("good", {1: "<1", 2: 100}) + [
+        interest_row("none", None, None)
+    ]
+    expected = [
+        ("bad", LOAD[0], 4, 1, 1, 1, 2, 1, 2, 101.0, False), ("good", LOAD[0], 2, 0, 0, 1, 0, 0, 0, 100.0, True)
+    ]
+    assert_rows(
+        tables(search_interest=rows)("validate_interest_exports"),
+        [*expected, ("none", LOAD[0], 1, 1, 1, 0, 0, 0, 0, None, False)],
+    )
 
 
 def test_share_totals_report_the_first_fault(tables):
@@ -195,15 +228,21 @@ def test_share_totals_report_the_first_fault(tables):
         ("conflict", 1, 101.0): [("m", 101.0), ("m", None)],
     }
     rows = [(panel, "gender", grp, 2021, pct) for panel, own in enumerate(shares.values()) for grp, pct in own]
-    expected = [(panel, "gender", 2021, n_groups, total, status) for panel, (status, n_groups, total) in enumerate(shares)]
+    expected = [
+        (panel, "gender", 2021, n_groups, total, status) for panel, (status, n_groups, total) in enumerate(shares)
+    ]
     assert_rows(tables(investor_shares=rows)("validate_share_totals"), expected)
 
 
 def test_share_shifts_backtests_and_the_yearly_overview(tables):
-    surveyed = {1: [(2021, 10.0), (2022, 13.0), (2023, 20.0), (2023, 20.0)], 2: [(2020, 0.0), (2021, 30.0), (2023, 30.0)]}
+    surveyed = {
+        1: [(2021, 10.0), (2022, 13.0), (2023, 20.0), (2023, 20.0)], 2: [(2020, 0.0), (2021, 30.0), (2023, 30.0)]
+    }
     run = tables(
         investor_shares=[(panel, "t", "g", *year) for panel, years in surveyed.items() for year in years],
-        price_rows=[price_row(TARGET_SYMBOL, *row) for row in [("2021-01-01", "1"), ("2021-01-02", "3"), ("2021-02-01", "8")]],
+        price_rows=[
+            price_row(TARGET_SYMBOL, *row) for row in [("2021-01-01", "1"), ("2021-01-02", "3"), ("2021-02-01", "8")]
+        ],
         search_interest=[interest_row(MARKET_TERM, "2022-05", "40"), interest_row(MARKET_TERM, "2022-06", "<1")],
     )
     assert_rows(run("profile_share_shift"), [("t", "g", 2, 20.0, 25.0, 5.0, 1)])
@@ -217,7 +256,9 @@ def test_aligning_keeps_repeats_and_null_interest_and_says_what_it_drops(tables)
     run = tables(
         studies=[(1, "A", "t"), (2, "a", "t ")],
         price_rows=daily("A", {1: 0.1, 2: 3.9, 40: 5, 60: "?", 91: 7}) + daily("A", {1: ".10"}),
-        search_interest=searches("t", {1: "<1", 2: 20, 3: 30, 4: "?"}) + searches("t", {1: 9}) + [interest_row("t", "?", "1")],
+        search_interest=searches("t", {1: "<1", 2: 20, 3: 30, 4: "?"}) + searches("t", {1: 9}) + [
+            interest_row("t", "?", "1")
+        ],
     )
     joined = [(1, 2.0, 0.0), (1, 2.0, 9.0), (2, 5.0, 20.0), (4, 7.0, None)]
     assert_rows(run("price_interest_join"), [(1, "A", "t", month(n), *rest) for n, *rest in joined])
@@ -247,7 +288,9 @@ def test_correlations_peaks_and_regression_of_a_study(tables):
 
 def test_interest_that_leads_by_a_month(tables):
     run = tables(
-        studies=[(1, "A", "t")], price_rows=monthly("A", in_turn(1, 2, 6, 24)), search_interest=searches("t", in_turn(10, 20, 30, 10))
+        studies=[(1, "A", "t")], price_rows=monthly("A", in_turn(1, 2, 6, 24)), search_interest=searches(
+            "t", in_turn(10, 20, 30, 10)
+        )
     )
     assert_rows(run("interest_lead_lag"), [(1, 1, 3, 1.0), (1, 0, 3, -0.5)])
 
@@ -256,9 +299,13 @@ def test_spikes_need_six_months_before_them_and_a_positive_price(tables):
     run = tables(
         studies=[(1, "A", "t"), (2, "A", "gap")],
         price_rows=monthly("A", {7: 4, 8: 2, 9: 0, 11: 5}),
-        search_interest=searches("t", in_turn(*[5] * 6, 10, 12, 90)) + searches("gap", dict.fromkeys(range(2, 7), 1) | {7: 50}),
+        search_interest=searches("t", in_turn(*[5] * 6, 10, 12, 90)) + searches(
+            "gap", dict.fromkeys(range(2, 7), 1) | {7: 50}
+        ),
+    )
+    assert_rows(
+        run("interest_spike_returns"), [(1, month(7), 10.0, 5.0, 0.5, None), (1, month(8), 12.0, 35 / 6, 0.0, 2.5)]
     )
-    assert_rows(run("interest_spike_returns"), [(1, month(7), 10.0, 5.0, 0.5, None), (1, month(8), 12.0, 35 / 6, 0.0, 2.5)])
 
 
 def test_cluster_sizes_come_in_cluster_order(tables):
@@ -268,3 +315,30 @@ def test_cluster_sizes_come_in_cluster_order(tables):
         search_interest=searches("t", in_turn(5, 5, 5)),
     )
     assert run("ordered_cluster_sizes").collect() == [(1, 0, 2), (2, 0, 2), (3, 0, 2), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
+def test_older_exports_are_rescaled_on_shared_months_or_left_out(tables):
+    exports = [{9: 50}, {2: "<1", 7: 9}, {1: 10, 2: 20, 3: 30}, {2: 50, 3: 50, 4: "?"}]
+    rows = [
+        interest_row("t", f"{month(n):%Y-%m}", str(value), str(exported_at))
+        for exported_at, values in zip(LOAD, exports)
+        for n, value in [*values.items(), (min(values), -1)]
+    ]
+    expected = [(1, 1, 20.0, 20.0, 20.0), (2, 2, 45.0, 40.0, 50.0), (3, 2, 55.0, 50.0, 60.0)]
+    rescaled = tables(search_interest=rows)("rescale_interest_exports")
+    assert_rows(rescaled, [("t", month(n), *rest) for n, *rest in expected])
+
+
+def test_studies_of_one_pair_are_one_significance_test(tables):
+    run = tables(
+        studies=[(1, "A", "line"), (2, "A", "line"), (3, "A", "loose"), (4, "A", "flat")],
+        price_rows=monthly("A", in_turn(1, 2, 6, 24)),
+        search_interest=[
+            *searches("line", in_turn(9, 1, 2, 3)),
+            *searches("loose", in_turn(9, 2, 3, 1)),
+            *searches("flat", in_turn(9, 5, 5, 5)),
+        ],
+    )
+    line, loose = sorted(run("significant_correlations").collect())
+    assert line == ("A", "line", 3, pytest.approx(1), pytest.approx(0, abs=1e-7), pytest.approx(0, abs=1e-7), True)
+    assert_rows([loose], [("A", "loose", 3, -0.5, 2 / 3, 2 / 3, False)])
