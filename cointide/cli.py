@@ -46,9 +46,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     own = {name: p.default for name, p in parameters.items() if isinstance(p.default, str | int | float | tuple)}
     study = asdict(parameters["settings"].default) if "settings" in parameters else {}
     given = _typed(args.job, args.set, own | study)
-    options = {name: value for name, value in given.items() if name in own}
+    options = {name: given.pop(name) for name in own if name in given}
     if study:
-        options["settings"] = replace(parameters["settings"].default, **{name: given[name] for name in given.keys() & study})
+        options["settings"] = replace(parameters["settings"].default, **given)
     if "out_dir" in parameters:
         options["out_dir"] = args.out
     return save_table(job(spark, args.data, **options), f"{args.out}/results", args.job)

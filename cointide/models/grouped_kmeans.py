@@ -73,7 +73,8 @@ def _fit_across_tasks(blocks: DataFrame, key: str, space: Space, start: np.ndarr
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            summaries = lloyd.summarise(_groups_of(batch, space)[0], _unpack(batch["fit"], start.dtype)["centres"], seed)
+            groups, fits = _groups_of(batch, space)[0], _unpack(batch["fit"], start.dtype)
+            summaries = lloyd.summarise(groups, fits["centres"], seed)
             yield batch.select([key, "block", "fit"]).append_column("summary", _pack(summaries))
 
     def advance(group: pa.Table) -> pa.Table:
@@ -108,8 +109,8 @@ def _labelled(
             groups, distinct_at = _groups_of(batch, space)
             fits = fit(groups, batch)
             group, labels = groups.group[distinct_at], lloyd.nearest(groups, fits["centres"])[distinct_at]
-            reported = fits["reported"]
-            found = [lloyd.cluster_numbers(reported)[group, labels], *reported[group, labels].T, fits["n_rounds"][group]]
+            numbers = lloyd.cluster_numbers(fits["reported"])
+            found = [numbers[group, labels], *fits["reported"][group, labels].T, fits["n_rounds"][group]]
             members = batch["members"].flatten().flatten()
             yield pa.record_batch([batch[key].take(group), *members, *found], names=schema.names)
 

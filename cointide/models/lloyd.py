@@ -66,7 +66,8 @@ def fit_from_seed(groups: Groups, k: int, seed: int) -> np.ndarray:
 
 
 def summary_type(k: int, n_axes: int) -> np.dtype:
-    return np.dtype([("mass", float, (k,)), ("sums", float, (2, k, n_axes)), ("claim", float), ("claimant", float, (n_axes,))])
+    shapes = {"mass": (k,), "sums": (2, k, n_axes), "claim": (), "claimant": (n_axes,)}
+    return np.dtype([(name, float, shape) for name, shape in shapes.items()])
 
 
 def summarise(groups: Groups, centres: np.ndarray, seed: int) -> np.ndarray:
@@ -131,7 +132,8 @@ def _moved(fits: np.ndarray, mass: np.ndarray, sums: np.ndarray) -> np.ndarray:
     has_points, moved = mass[:, :, None] > 0, fits.copy()
     means = np.where(has_points, (sums / np.maximum(mass, 1)[:, None, :, None]).sum(axis=1), fits["centres"])
     is_settled = (means == fits["centres"]).all(axis=(1, 2)) & (fits["n_rounds"] > 0)
-    moved["done"], moved["reported"] = is_settled | (fits["n_rounds"] == MAX_ROUNDS), np.where(has_points, means, np.inf)
+    moved["done"] = is_settled | (fits["n_rounds"] == MAX_ROUNDS)
+    moved["reported"] = np.where(has_points, means, np.inf)
     moved["centres"][~moved["done"]] = means[~moved["done"]]
     moved["n_rounds"] += ~moved["done"]
     return moved
@@ -149,7 +151,8 @@ def _sums(groups: Groups, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
 
     scaled = groups.points * (2.0**27 + 1)
     upper = scaled - (scaled - groups.points)
-    return by_centre(1.0), np.stack([np.dstack(list(map(by_centre, half.T))) for half in (upper, groups.points - upper)], 1)
+    halves = [np.dstack([by_centre(axis) for axis in half.T]) for half in (upper, groups.points - upper)]
+    return by_centre(1.0), np.stack(halves, axis=1)
 
 
 def _squared_distances(groups: Groups, centres: np.ndarray) -> np.ndarray:

@@ -80,7 +80,8 @@ def regime_changes(labelled: DataFrame, base: str) -> DataFrame:
     regimes = labelled.groupBy("scenario", *month).agg(F.sort_array(F.collect_set("regime")).alias("regimes"))
     of_base = F.max(F.when(F.col("scenario") == base, F.col("regimes"))).over(Window.partitionBy(*month))
     counts = [F.count("base").alias("n_shared"), F.count_if(F.col("regimes") != F.col("base")).alias("n_changed")]
-    return regimes.withColumn("base", of_base).groupBy("scenario", "run_id").agg(F.count("*").alias("n_months"), *counts)
+    by_run = regimes.withColumn("base", of_base).groupBy("scenario", "run_id")
+    return by_run.agg(F.count("*").alias("n_months"), *counts)
 
 
 def spells(labelled: DataFrame) -> DataFrame:

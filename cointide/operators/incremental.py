@@ -205,7 +205,8 @@ class AlignedStudies:
         repriced = self.prices.read(refresh.partitions, among=refresh.named)
         other_prices = self.prices.read(restated_months).join(refresh.named, SYMBOL_MONTH, "anti")
         by_price = align(self.studies, repriced, self._interest_of(refresh.partitions))
-        by_interest = align(self.studies, other_prices, self._interest_of(restated_months, restated), interest_first=True)
+        restated_interest = self._interest_of(restated_months, restated)
+        by_interest = align(self.studies, other_prices, restated_interest, interest_first=True)
         columns = ["study_id", "month_start", "avg_close_price", "interest"]
         self.table.merge(by_price.select(*columns).unionByName(by_interest.select(*columns)))
 

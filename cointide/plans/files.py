@@ -64,7 +64,9 @@ def import_price_files(
     return _save_loaded(loaded, output_folder(spark, out_dir), "file_prices")
 
 
-def recover_dates(spark: SparkSession, root: str, out_dir: str | None = None, name_glob: str = PRICE_FILE_GLOB) -> DataFrame:
+def recover_dates(
+    spark: SparkSession, root: str, out_dir: str | None = None, name_glob: str = PRICE_FILE_GLOB
+) -> DataFrame:
     """How each price file in a folder tree writes its dates. The quotes that strict reading loses are stored."""
     tree = FileTree(spark, root, name_glob)
     dated = checkpoint(date_forms.dated_lines(price_lines(tree, price_layouts(tree.heads()))))

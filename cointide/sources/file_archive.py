@@ -34,7 +34,7 @@ class FileArchive:
         return split.select("file_path", "n_bytes", *leading, "body")
 
     def lines(self, heads: DataFrame, skip: int = 0) -> DataFrame:
-        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with their columns apart from ``body``."""
+        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with all their columns but ``body``."""
         return heads.withColumn("line", F.explode(F.slice("body", skip + 1, F.array_size("body")))).drop("body")
 
     def outlines(self) -> DataFrame:

@@ -34,7 +34,8 @@ class FileStore:
         """
         waiting = deque([folder])
         while 0 < len(waiting) < max_waiting:
-            for entry in self.files.get_file_info(fs.FileSelector(self.prefix + waiting.popleft(), allow_not_found=True)):
+            children = fs.FileSelector(self.prefix + waiting.popleft(), allow_not_found=True)
+            for entry in self.files.get_file_info(children):
                 if entry.type == fs.FileType.Directory:
                     waiting.append(entry.path.removeprefix(self.prefix))
                 elif entry.is_file:
@@ -42,7 +43,7 @@ class FileStore:
         yield from ((path, True) for path in waiting)
 
     def head(self, path: str) -> dict:
-        """A file's size, its first two non-empty lines, and the offsets at which what follows 0, 1 and 2 of them starts.
+        """A file's size, its first two non-empty lines, and the offsets just after 0, 1 and 2 of them.
 
         A file is gzip by its contents, not its name. It is then read through, so that a broken one gives no lines at
         all instead of some. An unreadable file has no ``body``.

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,7 +50,12 @@ class FileTree:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name_glob: str = "*", missing_ok: bool = False, split_bytes: int = SPLIT_BYTES
+        self,
+        spark: SparkSession,
+        root: str,
+        name_glob: str = "*",
+        missing_ok: bool = False,
+        split_bytes: int = SPLIT_BYTES,
     ):
         location = Location(spark, str(root))
         if not missing_ok and not location.exists():
@@ -76,7 +81,7 @@ class FileTree:
         return checkpoint(spread(paths, "file_path").mapInArrow(read_heads, HEADS))
 
     def lines(self, heads: DataFrame, skip: int = 0) -> DataFrame:
-        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with their columns apart from ``body``."""
+        """Each non-empty ``line`` after the first ``skip`` of some ``heads``, with all their columns but ``body``."""
         first, stop = F.get("body.starts", skip), F.col("body.stop")
         step = F.when(F.col("body.can_split"), F.lit(self._split_bytes)).otherwise(stop)
         starts = heads.where(first < stop).withColumn("start", F.explode(F.sequence(first, stop - 1, step)))
@@ -95,9 +100,9 @@ class FileTree:
     def _listed(self, requests: DataFrame) -> DataFrame:
         """One task descends until it knows enough folders to share out; all tasks then list those."""
         roots = requests.select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-        top = roots.mapInArrow(partial(_list_folders, self._uri, self._name_glob, FOLDERS_TO_SHARE), ENTRIES)
-        rest = spread(top, "file_path").mapInArrow(partial(_list_folders, self._uri, self._name_glob, math.inf), ENTRIES)
-        return rest.select("file_path")
+        list_folders = partial(_list_folders, self._uri, self._name_glob)
+        top = roots.mapInArrow(partial(list_folders, FOLDERS_TO_SHARE), ENTRIES)
+        return spread(top, "file_path").mapInArrow(partial(list_folders, math.inf), ENTRIES).select("file_path")
 
 
 def skipped_files(heads: DataFrame, used: DataFrame, reason: str) -> DataFrame:
@@ -111,7 +116,8 @@ def _list_folders(
 ) -> Iterator[pa.RecordBatch]:
     store = FileStore(uri)
     given = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
-    found = (entry for path, is_folder in given for entry in (store.walk(path, max_waiting) if is_folder else [(path, False)]))
+    walks = (store.walk(path, max_waiting) if is_folder else [(path, False)] for path, is_folder in given)
+    found = chain.from_iterable(walks)
     matching = (entry for entry in found if entry[1] or fnmatchcase(entry[0].rpartition("/")[2], name_glob))
     for entries in batched(matching, ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*entries)), ["file_path", "is_folder"])

@@ -28,7 +28,8 @@ def interest_layouts(heads: DataFrame) -> DataFrame:
 def interest_lines(files: FileTree | FileArchive, layouts: DataFrame) -> DataFrame:
     """``period_text`` and ``interest_text``, bound by position, of each line after the note and the header."""
     texts = [field_at("fields", 0).alias("period_text"), field_at("fields", 1).alias("interest_text")]
-    return compute_once(files.lines(layouts, skip=2), fields=raw_fields("line")).select("file_path", "term", "geo", *texts)
+    split = compute_once(files.lines(layouts, skip=2), fields=raw_fields("line"))
+    return split.select("file_path", "term", "geo", *texts)
 
 
 def read_interest_files(

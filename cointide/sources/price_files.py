@@ -31,7 +31,7 @@ def price_layouts(heads: DataFrame) -> DataFrame:
 
 
 def price_lines(files: FileTree | FileArchive, layouts: DataFrame) -> DataFrame:
-    """``symbol``, ``date_text`` and ``close_text`` of every line after the header; by default the symbol is the stem."""
+    """``symbol``, ``date_text`` and ``close_text`` of every data line. The file's name stands in for no symbol."""
     return compute_once(files.lines(layouts, skip=1), fields=raw_fields("line")).select(
         "file_path",
         F.coalesce(F.nullif(field_at("fields", "symbol_at"), F.lit("")), "stem").alias("symbol"),

@@ -76,7 +76,8 @@ class StoredTable:
         They then hold just the table's rows, in few files, for any Parquet reader.
         """
         self._publish_pending()
-        writes = self._files(self._stored_partitions()).groupBy(self.partitioning.name).agg(F.count_distinct("write_no"))
+        by_partition = self._files(self._stored_partitions()).groupBy(self.partitioning.name)
+        writes = by_partition.agg(F.count_distinct("write_no"))
         if crowded := [partition for partition, n_appends in writes.collect() if n_appends >= min_appends]:
             self._current(self._scan(crowded)).write.parquet(self._staged, mode="overwrite")
             self._pending_marker.touch()

@@ -108,13 +108,17 @@ def test_no_name_hides_a_file_or_ends_the_batch(spark, tmp_path):
     names = ["a.csv", "_b.csv", ".c.csv", "_old/e.csv", "BTC:USD.csv", "x=1/f.csv", "plain.csv.gz"]
     tree = {f"d/{name}": f"Date,Close\n2030-01-01,{close}" for close, name in enumerate(names)}
     tree |= {"d/error.csv.gz": "<html>Not found</html>", "d/.old/timeline.csv": "Note\nMonth,t\n2030-01,5"}
-    root, table = write_tree(tmp_path / "tree", tree), literal_table(spark, tree.items(), "file_path string, file_text string")
+    root, table = write_tree(tmp_path / "tree", tree), literal_table(
+        spark, tree.items(), "file_path string, file_text string"
+    )
     expected = [(f"d/{name}", "2030-01-01", str(close)) for close, name in enumerate(names)]
     for source in (FileTree(spark, root), FileArchive(table)):
         assert_rows(price_lines(source, price_layouts(source.heads())).drop("symbol"), expected)
     assert_rows(catalog(FileTree(spark, root)), catalog(FileArchive(table)))
 
-    wanted = [(n, "A", "d", name.rpartition("/")[2], "d", "timeline.csv") for n, name in enumerate([*names, "error.csv.gz"])]
+    wanted = [
+        (n, "A", "d", name.rpartition("/")[2], "d", "timeline.csv") for n, name in enumerate([*names, "error.csv.gz"])
+    ]
     statuses = [(n, "ready", 1, 1, 1, 1) for n in range(len(names))] + [(len(names), "bad_price_file", 0, 0, 1, 0)]
     for source in (root, table):
         assert_rows(files.check_runs(spark, source, literal_table(spark, wanted, SCHEMAS["file_runs"])), statuses)
@@ -146,7 +150,9 @@ def test_each_file_decides_how_its_ambiguous_dates_are_read(spark, tmp_path):
     lines = {
         "day.csv": ["13/01/2030,1", "13/01/2030,1", "01/14/2030,2", "02/03/2030,3", "02/03/2030,x"],
         "tie.csv": ["13/01/2030,1", "01/14/2030,2", "02/03/2030,3"],
-        "iso.csv": ["2030-01-01,1", "2030-01-01 10:30,2", " 2030-01-02T10:30:05-03:00,2", "2030-01-01Z,1", "30/02/2030,1", ","],
+        "iso.csv": [
+            "2030-01-01,1", "2030-01-01 10:30,2", " 2030-01-02T10:30:05-03:00,2", "2030-01-01Z,1", "30/02/2030,1", ","
+        ],
     }
     root = write_tree(tmp_path / "tree", {name: "\n".join(["Date,Close", *rows]) for name, rows in lines.items()})
     january_13, january_14 = datetime(2030, 1, 13), datetime(2030, 1, 14)

@@ -144,7 +144,9 @@ def test_a_stop_before_the_monthly_merge_is_confirmed_counts_nothing_twice(spark
     second = raw_prices(spark, *SECOND_LOAD)
     logged = monthly.quotes.apply(second)
     # The monthly rows are written, but the marker that would confirm them is not.
-    with mock.patch.object(QuoteLog, "apply", return_value=logged), stopping_in(Location, "rename"), pytest.raises(Stop):
+    with mock.patch.object(QuoteLog, "apply", return_value=logged), stopping_in(
+        Location, "rename"
+    ), pytest.raises(Stop):
         monthly.apply(second)
     assert monthly.read().count() == len(FIRST_LOAD)
     assert monthly.apply(second).changes.count() == 2

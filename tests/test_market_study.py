@@ -93,7 +93,9 @@ def test_only_the_located_files_are_opened_however_many_are_named(spark, runs, t
     opened, tree = set(), WatchedTree(spark, write_tree(tmp_path, odd_tables.files() | named | {"a/unrelated.gz": "?"}))
     all_runs = runs.union(literal_table(spark, more, SCHEMAS["file_runs"]))
     inputs = RunInputs.load(all_runs, tree)
-    assert_rows(inputs.status(inputs.paired_months("first_day")), STATUS + [(run[0], "ready", 1, 1, 16, 2) for run in more])
+    assert_rows(
+        inputs.status(inputs.paired_months("first_day")), STATUS + [(run[0], "ready", 1, 1, 16, 2) for run in more]
+    )
     assert opened == {row.found_path for row in locate_files(all_runs, tree.paths()).dropna().collect()}
     assert "a/unrelated.gz" not in opened
 
@@ -101,8 +103,13 @@ def test_only_the_located_files_are_opened_however_many_are_named(spark, runs, t
 def test_each_scenario_changes_only_what_it_sets(spark, tmp_path):
     closes = [f"2030-{month:02}-01,{10**month}.1" for month in range(1, 7)] + ["01/15/2030,20.1", "2030-07-01,1e99"]
     interest = [f"2030-{month:02},{value}" for month, value in enumerate([90, 90, 50, 50, 10, 10, 10], 1)]
-    root = write_tree(tmp_path / "tree", {"d/p.csv": "\n".join(["Date,Close", *closes]), "d/i.csv": "\n".join(["n", "m,t", *interest])})
-    runs = literal_table(spark, [(1, "A", "d", "p.csv", "d", "i.csv"), (2, "B", "d", "none", "d", "i.csv")], SCHEMAS["file_runs"])
+    root = write_tree(
+        tmp_path / "tree",
+        {"d/p.csv": "\n".join(["Date,Close", *closes]), "d/i.csv": "\n".join(["n", "m,t", *interest])},
+    )
+    runs = literal_table(
+        spark, [(1, "A", "d", "p.csv", "d", "i.csv"), (2, "B", "d", "none", "d", "i.csv")], SCHEMAS["file_runs"]
+    )
     rows = sorted(run_scenarios(spark, root, runs, SHARES, tmp_path).collect())
     months = {name: [row for row in rows if row.scenario == name] for name in {row.scenario for row in rows}}
 
@@ -127,13 +134,22 @@ def test_the_studys_settings_from_the_command_line(spark, tmp_path):
         price_rows=[price_row("ABC", *close) for close in closes],
         search_interest=[interest_row("t", *line) for line in interest],
     )
-    settings = ["k=5", "seed=9", "names=a,b,c,d,e", "time_format=MM/dd/yyyy", "single_precision=true", "features=avg_close_price"]
+    settings = [
+        "k=5",
+        "seed=9",
+        "names=a,b,c,d,e",
+        "time_format=MM/dd/yyyy",
+        "single_precision=true",
+        "features=avg_close_price",
+    ]
     options = [f"--set={setting}" for setting in settings] + ["--out", str(tmp_path)]
     main(["study", "--files", root, "--run", "ABC", "d/p.csv", "d/i.csv", "--set=share_years=2020,2022", *options])
     main(["run", "market_regimes", "--data", data_dir, "--set=symbol=ABC", "--set=term=t", *options])
     expected = [(float(np.float32(close)), name) for (_, close), name in zip(closes, "abcde")]
     for table in ("labelled_months", "results/market_regimes"):
-        assert sorted(spark.read.parquet(f"{tmp_path}/{table}").select("avg_close_price", "regime").collect()) == expected
+        assert sorted(
+            spark.read.parquet(f"{tmp_path}/{table}").select("avg_close_price", "regime").collect()
+        ) == expected
 
 
 def test_one_run_from_the_command_line(spark, root, tmp_path, capsys):

@@ -85,7 +85,9 @@ def drawn_units(n_profiles, n_clusters=0):
 def test_a_few_probes_find_over_nine_tenths_of_the_true_neighbours(spark, n_clusters):
     units = drawn_units(20_000, n_clusters)
     rows = [(2020, str(n), unit) for n, unit in enumerate(units.tolist())]
-    found = nearest_profiles(literal_table(spark, rows, "yr int, symbol string, unit array<double>"), sizing=Sizing(128))
+    found = nearest_profiles(
+        literal_table(spark, rows, "yr int, symbol string, unit array<double>"), sizing=Sizing(128)
+    )
     checked = found.where("int(symbol) < 400").collect()
     fifth_best = np.sort(units[:400] @ units.T)[:, -6]
     assert len(checked) == 2000
@@ -97,7 +99,9 @@ def test_visits_per_profile_stay_flat_at_ten_times_the_data():
         units, n_cells = drawn_units(n_profiles), n_profiles // Sizing().cell_rows
         pivots = Pivots(np.zeros(n_cells), np.arange(n_cells), units[:n_cells])
         own = units[pivots.nearest(np.zeros(n_profiles), units)[0] == 0]
-        members = pa.table({"symbol": range(len(own)), "unit": own.tolist(), "cell": [0] * len(own), "block": [0] * len(own)})
+        members = pa.table(
+            {"symbol": range(len(own)), "unit": own.tolist(), "cell": [0] * len(own), "block": [0] * len(own)}
+        )
         blocks = Blocks(np.arange(n_cells), np.arange(n_cells), np.zeros(n_cells, bool))
         return route(pivots, 5, N_PROBES, members, blocks)[1].sum(axis=1).mean()
 
