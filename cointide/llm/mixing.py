@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cointide.llm.corpus import join_counted, packed, store, unpacked, word_count
-from cointide.operators.joins import MAX_BROADCAST_ROWS
+from cointide.operators.joins import MAX_BROADCAST_ROWS, repeat_rows
 from cointide.settings import SEED
 
 MAX_EPOCHS = 3
@@ -68,10 +68,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
-    """Weights that repeat ``cycle`` over the distinct sources in code-point order, null last."""
-    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.array(*(F.lit(float(weight)) for weight in cycle))[number % len(cycle)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    """Weights that repeat ``cycle`` over the distinct sources in code-point order, null last.
+
+    Sources are numbered range by range, so that no task has to sort them all.
+    """
+    order = F.col("source").asc_nulls_last()
+    in_ranges = docs.select("source").distinct().repartitionByRange(order)
+    sources = store(in_ranges.withColumn("part", F.spark_partition_id()))
+    n_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    parts = F.broadcast(sources.groupBy("part").count().select("part", n_before.alias("n_before")))
+    number = F.col("n_before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    weight = F.array(*(F.lit(float(weight)) for weight in cycle))[(number % len(cycle)).cast("int")]
+    return sources.join(parts, "part").select("source", weight.alias("weight"))
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
@@ -166,7 +174,7 @@ def _last_draws(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     """
 
     def crossing(counted: DataFrame, step: str) -> DataFrame:
-        before = F.sum("count").over(Window.partitionBy(*LENGTH_CLASS).orderBy(step)) - F.col("count")
+        before = _count_before(step)
         return counted.withColumn("quota", F.col("quota") - before).where(F.col("quota").between(1, F.col("count")))
 
     sliced = draws.withColumn("slice", F.shiftright("draw", 64 - DRAW_SLICE_BITS))
@@ -178,8 +186,18 @@ def _last_draws(draws: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _split_ties(rows: DataFrame) -> DataFrame:
-    """Of repeated rows that share their class's last draw, keep only as many drawn as the quota has room for."""
+    """Of repeated rows that share their class's last draw, keep only as many drawn as the quota has room for.
+
+    Equal rows are counted and made again, so that any number of them may tie.
+    """
     tied = F.col("draw").eqNullSafe(F.col("last_draw")) & (F.col("n_tied") > F.col("n_wanted"))
-    order = Window.partitionBy(*LENGTH_CLASS).orderBy(F.xxhash64(F.col("row").cast("string")))
-    split = rows.where(tied).withColumn("drawn", F.row_number().over(order) <= F.col("n_wanted"))
-    return rows.where(~tied).unionByName(split)
+    by_content = rows.where(tied).groupBy(*LENGTH_CLASS, F.xxhash64(F.col("row").cast("string")).alias("content"))
+    counted = by_content.agg(F.first(F.struct(*rows.drop("drawn").columns)).alias("one"), F.count("*").alias("count"))
+    n_drawn = F.least("count", F.greatest(F.col("one.n_wanted") - _count_before("content"), F.lit(0)))
+    outcomes = F.create_map(F.lit(True), "n_drawn", F.lit(False), F.col("count") - F.col("n_drawn"))
+    split = counted.withColumn("n_drawn", n_drawn).select("one.*", F.explode(outcomes).alias("drawn", "times"))
+    return rows.where(~tied).unionByName(repeat_rows(split.where(F.col("times") > 0), "times"))
+
+
+def _count_before(order: str) -> Column:
+    return F.sum("count").over(Window.partitionBy(*LENGTH_CLASS).orderBy(order)) - F.col("count")
