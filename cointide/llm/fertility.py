@@ -42,12 +42,14 @@ class Band:
 
     below: float | None
     above: float | None
+    wider_for_short_texts: bool = True
 
 
 BANDS = {
     "chars_per_token": Band(below=0.35, above=0.9),
     "fallback_share": Band(below=None, above=0.05),
-    "token_entropy": Band(below=0.075, above=None),
+    # Few tokens have little chance to recur, so a short text errs only towards high entropy.
+    "token_entropy": Band(below=0.06, above=None, wider_for_short_texts=False),
 }
 
 
@@ -182,8 +184,9 @@ def _quartiles(sound: DataFrame, key: str, min_docs: int) -> DataFrame:
 
 def _is_outside(name: str, spreads: float) -> Column:
     low, median, high = (F.col("quartiles")[name][at] for at in range(3))
-    departure = (F.col(name) - median) / F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n_words", F.lit(1)))
-    outside = F.lit(False)
+    departure, outside = F.col(name) - median, F.lit(False)
+    if BANDS[name].wider_for_short_texts:
+        departure /= F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n_words", F.lit(1)))
     for sign, room in ((-1, BANDS[name].below), (1, BANDS[name].above)):
         if room is not None:
             outside |= sign * departure > F.greatest(spreads * (high - low) / QUARTILES_PER_SPREAD, F.lit(room))
