@@ -20,7 +20,7 @@ from cointide.settings import SEED
 N_TYPES = 1 << 20
 UNSEEN_SHARE = 0.02
 N_SLICES = 3
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 4000
 LEARNING_RATE = 0.02
 FIXED_POINT = 1 << 12
 EDGE_INPUT = 0
