@@ -42,6 +42,7 @@ class PieceModel:
         trainer, normaliser, denormaliser = (dict(_fields(sections.get(number, b""))) for number in (2, 3, 5))
         unsupported = {
             "a word or character model": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
+            "positive log-probabilities": trainer.get(3, UNIGRAM) == UNIGRAM and any(p.score > 0 for p in pieces),
             "unused pieces": any(piece.kind == UNUSED for piece in pieces),
             "pieces that span words": any(" " in piece.text.lstrip(" ") for piece in pieces),
             "spaces as suffixes or unescaped": trainer.get(24) or not normaliser.get(5, True),

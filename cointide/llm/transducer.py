@@ -7,13 +7,14 @@ A text's tokens are the output of the shortest path through ``text o normaliser
   arc, which writes the ids of its bytes.
 * A unigram model weighs pieces by their negative log-probability and needs no grammar. A BPE model's scores are merge
   ranks, and their smallest sum is not what merging gives. But a sequence is what merging gives exactly if every two
-  neighbours in it are (Berglund et al., 2024). So its grammar remembers the last piece, and has an arc to each piece
-  that may follow. Those arcs are compiled as they are first needed.
+  neighbours in it are (Berglund et al., 2024). So its grammar remembers the last piece, and weighs each next one 0
+  if it may follow and infinitely otherwise. Those arcs are compiled as they are first needed.
 """
 
 import math
 import re
 from array import array
+from heapq import heappop, heappush
 from itertools import groupby
 
 from cointide.llm.batches import Memo
@@ -84,9 +85,10 @@ class PieceTransducer:
         # A state of the lexicon is the prefix read so far; a final one has an output and a weight.
         self.lexicon = {text[:end]: () for text in self.scores for end in range(1, len(text))}
         for token, piece in numbered:
-            if piece.kind == NORMAL and (model.kind != BPE or self._merged(piece.text) == [piece.text]):
-                self.lexicon[piece.text] = _packed(token), 1.0 if model.kind == BPE else -piece.score
-        self.fallback_weight = FALLBACK_PENALTY + max((arc[1] for arc in self.lexicon.values() if arc), default=0.0)
+            if piece.kind == NORMAL and (model.kind != BPE or self._merge_history(piece.text)[-1][1] == piece.text):
+                self.lexicon[piece.text] = _packed(token), 0.0 if model.kind == BPE else -piece.score
+        self.fallback_weight = 0.0 if model.kind == BPE else FALLBACK_PENALTY - min(self.scores.values(), default=0.0)
+        self.histories = Memo(self._merge_history)
         self.grammar = Memo(self._may_follow) if model.kind == BPE else None
         self.paths = Memo(self.shortest_path)
 
@@ -115,29 +117,30 @@ class PieceTransducer:
     def shortest_path(self, word: str) -> bytes:
         """The output of the lightest path through the composition of ``word`` with the lexicon and the grammar.
 
-        The composition has no cycle, so its states are relaxed once each, in order of the characters read. Only one
-        grammar state can be reached after any prefix, since merging gives that prefix one last piece.
+        Dijkstra's search builds only the states that it settles, the furthest first among equally light ones. A state
+        is named by the characters read: merging gives any prefix one last piece, so one grammar state can be reached.
         """
         lexicon, grammar, n = self.lexicon, self.grammar, len(word)
-        distances, last_pieces, outputs = [0.0] + [math.inf] * n, [""] * (n + 1), [b""] * (n + 1)
-        for start in range(n):
-            distance, last_piece = distances[start], last_pieces[start]
-            for end in range(start + 1, n + 1):
-                piece = word[start:end]
-                arc = lexicon.get(piece)
-                if not arc:
-                    if end == start + 1:
-                        arc = self._fallback(piece)
-                    elif arc is None:
-                        break
-                    else:
-                        continue
-                if distance + arc[1] < distances[end] and (grammar is None or grammar[last_piece, piece]):
-                    distances[end], last_pieces[end], outputs[end] = distance + arc[1], piece, arc[0]
+        pieces, outputs, frontier = [None] * (n + 1), [b""] * (n + 1), []
+        distance, state = 0.0, 0
+        while state < n:
+            output, weight = lexicon.get(word[state]) or self._fallback(word[state])
+            heappush(frontier, (distance + weight, n - state - 1, state, word[state], output))
+            for end in range(state + 2, n + 1):
+                if arc := lexicon.get(piece := word[state:end]):
+                    heappush(frontier, (distance + arc[1], n - end, state, piece, arc[0]))
+                elif arc is None:
+                    break
+            while True:
+                distance, n_unread, source, piece, output = heappop(frontier)
+                state = n - n_unread
+                if not pieces[state] and (grammar is None or not source or grammar[pieces[source], piece]):
+                    break
+            pieces[state], outputs[state] = piece, output
         path = []
-        while n:
-            path.append(outputs[n])
-            n -= len(last_pieces[n])
+        while state:
+            path.append(outputs[state])
+            state -= len(pieces[state])
         return b"".join(reversed(path))
 
     def _fallback(self, character: str) -> tuple[bytes, float]:
@@ -146,18 +149,31 @@ class PieceTransducer:
         return b"".join(map(self.byte_ids.__getitem__, character.encode())), self.fallback_weight
 
     def _may_follow(self, neighbours: tuple[str, str]) -> bool:
-        return not neighbours[0] or self._merged("".join(neighbours)) == list(neighbours)
-
-    def _merged(self, text: str) -> list[str]:
-        """What the merge ranks make of one or two pieces' characters: best rank first, leftmost on a tie."""
-        parts = list(text)
-        while len(parts) > 1:
+        """Whether two pieces can both be merged, in order of rank, without a merge across their seam coming first."""
+        left, right = (iter(self.histories[piece]) for piece in neighbours)
+        (left_score, _, last), (right_score, first, _) = next(left), next(right)
+        while not left_score < self.scores.get(last + first, -math.inf) >= right_score:
+            if left_score == right_score == -math.inf:
+                return True
+            if left_score >= right_score:
+                left_score, _, last = next(left)
+            else:
+                right_score, first, _ = next(right)
+        return False
+
+    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
+        """The score of each merge of a piece's characters, best and leftmost first, with the outer parts before it.
+
+        The last entry has the outer parts that remain, and no finite score.
+        """
+        parts, history = list(piece), []
+        while True:
             scores = [self.scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            if (best := max(scores)) == -math.inf:
-                break
+            history.append((best := max(scores, default=-math.inf), parts[0], parts[-1]))
+            if best == -math.inf:
+                return history
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
 
     def _fuse_unknowns(self, packed: bytes) -> bytes:
         tokens, unknown = array("i", packed), array("i", self.unknown)[0]
