@@ -65,6 +65,9 @@ def judge_quality(
     wider for short texts. Copies count once towards it. It is that of the row's ``lang`` and script; of its script
     alone if ``lang`` is null or has fewer than ``min_group_docs`` texts; and open if the script has too few as well.
     A value on the edge of its band is inside. A row is kept if it fails no base rule and leaves no band.
+
+    Texts of any length are measured whole, and a null or empty one is not kept. Rows with a null or repeated id each
+    get their verdict, other columns are ignored, and no rows give no rows.
     """
     measured = store(measure_texts(docs, vocabulary_paths).withColumn("group", F.xxhash64("script", "lang")))
     sound = measured.where(~F.col("base_failed")).select("group", "script", *BASE_COUNTS, *BANDS).distinct()

@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     The new columns are ``lang_pred``, a confidence ``score`` from 0 to 1, the ``cross_entropy`` in bits for each of
     the ``n_scored`` characters, and ``rejected`` if even that language fits too badly. Ties go to the first language
     by name. A text that is null or has no letter is ``und`` with score 0, and rejected. If no language was learned,
-    every text is ``und`` and only those are rejected.
+    every text is ``und`` and only those are rejected. No other column is looked at, so equal texts get equal results;
+    one that is named like a new column is replaced. No rows give no rows.
     """
     return annotate(docs, models.predict(docs.sparkSession, "text"))
 

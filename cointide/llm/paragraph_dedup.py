@@ -36,7 +36,8 @@ def remove_repeated_passages(docs: DataFrame, minhash: MinHash = MinHash(), min_
 
     All rows and columns are returned, with ``removed_spans`` (ranges of word numbers from 0, ``stop`` excluded) and
     ``n_removed_words`` added. A null text stays null, a text that loses every word becomes empty, texts that share an
-    id are ordered by their hash, and repeated rows do not count as copies of each other.
+    id are ordered by their hash, and repeated rows do not count as copies of each other. Texts of any length are read
+    whole, a null id comes last, and no rows give no rows.
     """
     if min_words < minhash.shingle_words:
         raise ValueError("A paragraph needs at least the words of one shingle.")

@@ -9,6 +9,7 @@ equal vectors is spread over all of them.
 """
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,16 @@ class PermutationIndex:
         found = by_block.cogroup(by_lane).applyInArrow(search_lane, MATCHES)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int = 10, wave: int | None = None) -> float | None:
+        """The share of the queries' true ``k`` nearest that ``search`` finds, or None if there are none.
+
+        The truth comes from measuring every distance, so this is for a modest number of queries.
+        """
+        pair = ["query_id", "vec_id"]
+        found = self.search(queries, k, wave).select(*pair, F.lit(True).alias("found")).distinct()
+        exact = self.search(queries, k, sys.maxsize).join(found, pair, "left")
+        return exact.agg(F.try_divide(F.count("found"), F.count("*"))).first()[0]
+
 
 def build_index(
     vectors: DataFrame,
@@ -77,7 +88,8 @@ def build_index(
     """Index every usable row of (``vec_id``, ``embedding``) under a seeded sample of ``n_pivots`` distinct vectors.
 
     A row is unusable if its id or vector is null, or the vector is zero, has a null or non-finite component, or is
-    not of the most common length. Repeated rows count once. Other columns are ignored.
+    not of the most common length. Repeated rows count once. Other columns are ignored, and in an index without rows
+    nothing is found.
     """
     if not 0 < shard_rows <= 16_384:
         raise ValueError(f"Slots are 16-bit numbers, so a shard has 1 to 16384 rows, not {shard_rows}.")

@@ -19,7 +19,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     The ids are those of the SentencePiece library, without begin and end tokens. ``round_trip`` says whether decoding
     them gives the text back, which fails only where the model normalises or lacks a character, or the text holds the
-    space mark U+2581. A null text counts as empty and has no tokens.
+    space mark U+2581. A null text counts as empty and has no tokens, and none is truncated. Tied merges go to the left.
+    No other column is looked at; one that is named like a new column is replaced. No rows give no rows.
     """
     compiled = _compiled(docs.sparkSession, model_path)
 

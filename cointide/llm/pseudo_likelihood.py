@@ -74,6 +74,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     ``n_tokens``, ``mean_log_likelihood`` and ``pseudo_perplexity`` (lower is more typical) are added too. Equal texts
     get equal scores, up to rounding. A null or wordless text has no tokens, a sum of 0 and null for the other two.
+    Texts of any length are scored whole. No other column is looked at; one that is named like a new column is replaced.
+    No rows give no rows.
     """
     network, weights, types = model.network, model.weights, docs.sparkSession.sparkContext.broadcast(model.types)
 

@@ -28,7 +28,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and no such link is missed. A component is
     named by its smallest id, which is null only if all its ids are. A null or wordless text has fingerprint zero and
-    is linked like any other. Repeated rows each count towards the size. Other columns are ignored.
+    is linked like any other. A tied bit is 0, and every shingle of a text of any length votes. Repeated rows each count
+    towards the size. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_roots(docs, shingle_words, max_distance)
     grouped = over_groups(rows, ["root"], component_id=F.min("doc_id"))

@@ -27,7 +27,10 @@ def count_tokens(
     Texts are normalised before they are digested and counted; by default that only mends invalid UTF-8, and null
     counts as empty. Counts are stored below ``cache_dir`` by the SHA-256 of the content and of the tokenizer's version.
     Only texts that are missing there are encoded, once however many rows hold them, and appended. A call that is
-    stopped, repeated or run beside another leaves the cache right. Other columns are ignored.
+    stopped, repeated or run beside another leaves the cache right.
+
+    Texts of any length are counted whole. Rows with a null or repeated id each get their count, other columns are
+    ignored, and no rows give no rows.
     """
     spark, vocabulary = docs.sparkSession, VocabularyFile.read(tokenizer_path)
     folder = f"{cache_dir}/tokenizer={vocabulary.digest()}"

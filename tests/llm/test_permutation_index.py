@@ -54,6 +54,14 @@ def test_recall_against_brute_force(spark, shape):
     assert recall(found, by_brute_force(points, range(0, 6000, 50))) >= 0.95
 
 
+def test_the_index_measures_its_own_recall(spark):
+    points = np.random.default_rng(3).normal(size=(500, 32))
+    rows = vectors(spark, enumerate(points.tolist()))
+    coarse, queries = build_index(rows, n_pivots=8, prefix_length=2), rows.where("vec_id < 20")
+    expected = recall(coarse.search(queries, wave=5).collect(), by_brute_force(points, range(20)))
+    assert coarse.recall(queries, wave=5) == pytest.approx(expected) and 0 < expected < 0.9
+
+
 def test_the_job_finds_the_nearest_with_true_distances(spark, sample_dir):
     points = np.array(
         [row.embedding for row in spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").collect()]
