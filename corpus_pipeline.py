@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is stored in
 the shared folder before the next stage reads it. Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
+
+Every stage reads texts of any length whole, accepts nulls in any column, passes further columns on whatever their
+names, and gives no rows for no rows.
 """
 
 import argparse
@@ -20,12 +23,18 @@ from cointide.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit none of the languages in ``lang``; fill a null ``lang``."""
+    """Drop texts that are null, have no letter or fit none of the languages in ``lang``; fill a null ``lang``.
+
+    Repeated rows all stay or all go. If no row has a language, all texts with a letter stay, as ``und``.
+    """
     return drop_unidentified(docs, fit_language_models(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and update ``n_chars``. A document goes only if that takes its last word."""
+    """Delete later copies of runs of lines and update ``n_chars``. A document goes only if that takes its last word.
+
+    So null and empty texts stay, as do repeated rows. Of two copies, that with the larger or null id is the later.
+    """
     cut = remove_repeated_lines(packed(docs, F.col("doc_id"), F.col("text")))
     untouched = F.size("removed_lines") == 0
     changed = {"text": F.col("text")}
@@ -35,17 +44,26 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are one group."""
+    """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are one group.
+
+    Of repeated rows exactly one stays, and a null id only if the group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, three times at most, until the sources weigh 5, 2, 1, 5, ... with null last."""
+    """Leave out or repeat documents, three times at most, until the sources weigh 5, 2, 1, 5, ... with null last.
+
+    Repeated rows are separate documents. A null or empty text appears as often as its source is taken whole.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its SentencePiece ids, of which a null or empty text has none."""
+    """Replace every row's text by its SentencePiece ids, of which a null or empty text has none.
+
+    Each copy of a repeated row is encoded. ``token_ids``, ``n_tokens`` and ``round_trip`` replace columns so named.
+    """
     return encode_pieces(docs, PIECE_MODEL).drop("text")
 
 
