@@ -10,6 +10,7 @@ from cointide.operators import columns, reports
 from cointide.operators.interest import typed_interest
 from cointide.operators.prices import distinct_quotes
 from cointide.plans.quality import quarantine_prices
+from cointide.settings import FILE_STUDY
 from cointide.sources.tables import literal_table, read_table
 from tests.support import assert_rows, raw_interest, raw_prices
 
@@ -70,7 +71,7 @@ def test_interest_keeps_unreadable_rows(interest):
 def test_a_month_is_priced_by_its_mean_or_its_first_day(quotes, interest):
     by_mean = [(date(2030, 1, 1), 25.0, 0.0), (date(2030, 2, 1), 40.0, 100.0)]
     assert_rows(pair_points(quotes, interest, "A", "t"), by_mean)
-    assert_rows(pair_points(quotes, interest, "A", "t", "first_day"), [(date(2030, 1, 1), 10.0, 0.0)])
+    assert_rows(pair_points(quotes, interest, "A", "t", FILE_STUDY), [(date(2030, 1, 1), 10.0, 0.0)])
     assert_rows(pair_points(quotes, interest, "a", "t"), [])
 
 
