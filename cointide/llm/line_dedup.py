@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cointide.llm.corpus import DOCUMENT_KEY, document_key, over_groups, packed, store, unpacked
+from cointide.operators.joins import broadcast_if_small
 
 MIN_RUN_LINES = 3
 WHITE_SPACE = " \t\x0b\x0c\r"
@@ -31,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN_LINES) -> Data
 
     text = F.col("row.text")
     return unpacked(
-        packed(docs, *document_key()).join(removed, DOCUMENT_KEY, "left"),
+        packed(docs, *document_key()).join(broadcast_if_small(removed), DOCUMENT_KEY, "left"),
         text=F.when(F.col("removed").isNull(), text).otherwise(_let(F.split(text, "\n"), without_removed)),
         removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
     )
@@ -51,7 +52,8 @@ def line_fingerprints(docs: DataFrame, window: int = MIN_RUN_LINES) -> DataFrame
     def winnowed(lines: Column) -> Column:
         def smallest(start: Column) -> Column:
             places = [start + shift for shift in range(window)]
-            return F.array_min(F.array(*(F.struct(lines[p]["hash"].alias("hash"), p.alias("at")) for p in places)))["at"]
+            ranked = [F.struct(lines[at]["hash"].alias("hash"), at.alias("at")) for at in places]
+            return F.array_min(F.array(*ranked))["at"]
 
         def fingerprint(at: Column) -> Column:
             first = F.greatest(at - (window - 1), F.lit(0))
