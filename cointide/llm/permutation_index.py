@@ -28,7 +28,7 @@ SHARD_ROWS = 4096
 BLOCK_VALUES = 1 << 22
 LANE_SHARDS = 16
 QUERIES_AT_ONCE = 128
-WAVE_PER_NEIGHBOUR = 16
+WAVE_PER_NEIGHBOUR = 20
 
 SHARDS = "shard long, vec_ids array<long>, vectors binary, slots array<array<short>>, positions array<array<short>>"
 MATCHES = "query_id long, vec_id long, score double"
@@ -46,9 +46,10 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 10, wave: int | None = None) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score``.
 
-        Each shard is reranked in footrule order, ``wave`` rows at a time, for as long as a wave still improves on the
-        nearest found there; a wave of a whole shard makes the search exact. Rows with the query's own id are skipped,
-        ties go to the smaller id, and queries that share an id share one list. Unusable queries get no rows.
+        Each shard is reranked in footrule order, ``wave`` ranks at a time, for as long as a wave still improves on the
+        nearest found there. Equal footrules share a rank, so a crowd of copies cannot fill a wave and end the search. A
+        wave of a whole shard makes it exact. Rows with the query's own id are skipped, ties go to the smaller id, and
+        queries that share an id share one list. Unusable queries get no rows.
         """
         pivots, prefix_length, wave = self.pivots, self.prefix_length, wave or WAVE_PER_NEIGHBOUR * k
         queries = _usable(queries).where(F.size("embedding") == pivots.shape[1]).distinct()
@@ -171,8 +172,11 @@ class _Shard:
         return cls(vec_ids, np.frombuffer(row["vectors"].as_py()).reshape(len(vec_ids), -1), *files)
 
     def nearest(self, query_id: int, query: np.ndarray, prefix: np.ndarray, k: int, wave: int) -> tuple:
-        order = np.argsort(footrule_distances(prefix, self.slots, self.positions, len(self.vec_ids)), kind="stable")
-        slots, scores = _rerank(query, self.points, order[self.vec_ids[order] != query_id], k, wave)
+        footrules = footrule_distances(prefix, self.slots, self.positions, len(self.vec_ids))
+        order = np.argsort(footrules, kind="stable")
+        order = order[self.vec_ids[order] != query_id]
+        next_ranks = np.flatnonzero(np.diff(footrules[order])) + 1
+        slots, scores = _rerank(query, self.points, np.split(order, next_ranks[wave - 1 :: wave]), k)
         return self.vec_ids[slots], scores
 
 
@@ -191,15 +195,14 @@ def footrule_distances(
     return (n * (n + 1) - 2 * shared).astype(np.min_scalar_type(n * (n + 1)))
 
 
-def _rerank(query: np.ndarray, points: np.ndarray, order: np.ndarray, k: int, wave: int) -> tuple[np.ndarray, ...]:
+def _rerank(query: np.ndarray, points: np.ndarray, waves: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest slots and their distances, measured wave by wave until a whole wave brings none."""
-    nearest, scores = order[:0], np.empty(0)
-    for start in range(0, len(order), wave):
-        fresh = order[start : start + wave]
+    nearest, scores = np.empty(0, np.intp), np.empty(0)
+    for fresh in waves:
         slots = np.concatenate([nearest, fresh])
         distances = np.concatenate([scores, np.sqrt(np.square(points[fresh] - query).sum(axis=1))])
         best = np.lexsort((slots, distances))[:k]
-        if best.max() < len(nearest):
+        if (best < len(nearest)).all():
             break
         nearest, scores = slots[best], distances[best]
     return nearest, scores

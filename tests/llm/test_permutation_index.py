@@ -57,9 +57,9 @@ def test_recall_against_brute_force(spark, shape):
 def test_the_index_measures_its_own_recall(spark):
     points = np.random.default_rng(3).normal(size=(500, 32))
     rows = vectors(spark, enumerate(points.tolist()))
-    coarse, queries = build_index(rows, n_pivots=8, prefix_length=2), rows.where("vec_id < 20")
-    expected = recall(coarse.search(queries, wave=5).collect(), by_brute_force(points, range(20)))
-    assert coarse.recall(queries, wave=5) == pytest.approx(expected) and 0 < expected < 0.9
+    coarse, queries = build_index(rows, n_pivots=16, prefix_length=8), rows.where("vec_id < 20")
+    expected = recall(coarse.search(queries, wave=1).collect(), by_brute_force(points, range(20)))
+    assert coarse.recall(queries, wave=1) == pytest.approx(expected) and 0 < expected < 0.9
 
 
 def test_the_job_finds_the_nearest_with_true_distances(spark, sample_dir):
@@ -86,6 +86,16 @@ def test_copies_spread_over_shards_and_tie_to_the_smaller_id(spark):
     assert_rows(index.search(rows.where("vec_id < 9"), wave=200), by_brute_force(points, range(9)))
 
 
+def test_a_crowd_of_copies_does_not_end_the_search_early(spark):
+    points = np.random.default_rng(4).normal(size=(3000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[2000:] = points[2000]
+    near_the_crowd = np.argsort(points[:2000] @ points[2000])[-120:-20].tolist()
+    rows = vectors(spark, enumerate(points.tolist()))
+    found = build_index(rows).search(rows.where(F.col("vec_id").isin(near_the_crowd))).collect()
+    assert recall(found, by_brute_force(points, near_the_crowd)) >= 0.995
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     usable = [(10, [1.0, 0.0]), (11, [1.0, 3.0]), (11, [1.0, 3.0]), (12, [5.0, 0.0])]
