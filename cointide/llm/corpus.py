@@ -9,14 +9,18 @@ from cointide.operators.joins import KEY_SLICES, MIN_ROWS_PER_SALT, salted_join
 from cointide.session import fresh_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
+COLUMN_TYPES = {"doc_id": "long", "text": "string", "lang": "string", "source": "string"}
 DOCUMENT_KEY = ["doc_key", "text_key"]
 NO_ID = 2**63 - 1
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table of a data folder, with whatever columns it has."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The ``documents`` table of a data folder. Its usual columns get their usual types, even if they are all null."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return docs.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in COLUMN_TYPES.items() if name in docs.columns}
+    )
 
 
 def word_count(text: Column) -> Column:

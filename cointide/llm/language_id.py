@@ -20,7 +20,7 @@ from cointide.settings import SEED
 UNDETERMINED = "und"
 ORDER = 4
 DOCS_PER_LANGUAGE = 2000
-GRAMS_PER_LANGUAGE = 200_000
+MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 500
 FALSE_REJECTION = 0.005
 MIN_MARGIN_BITS = 1.5
@@ -71,17 +71,18 @@ def fit_language_models(
     labelled: DataFrame,
     order: int = ORDER,
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    grams_per_language: int = GRAMS_PER_LANGUAGE,
+    max_grams: int = MAX_GRAMS,
     false_rejection: float = FALSE_REJECTION,
     seed: int = SEED,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``, skipping rows without a language or a letter.
 
-    At most ``docs_per_language`` distinct, whole texts of each language are drawn. A model keeps its
-    ``grams_per_language`` most frequent n-grams, which bounds what is broadcast. Every fifth text is held back to set
-    the limit that rejects a share ``false_rejection`` of them; a language with fewer than five texts gets no limit.
+    At most ``docs_per_language`` distinct, whole texts of each language are drawn. The languages share ``max_grams``
+    equally and keep their most frequent n-grams, which bounds what is broadcast. Every fifth text is held back to set a
+    limit that rejects at most a share ``false_rejection`` of them; a language with fewer than five texts gets no limit.
     """
     sample = store(_sample(labelled, docs_per_language, seed))
+    grams_per_language = max_grams // max(sample.where(F.col("number") == 1).count(), 1)
     held_back = F.col("number") % CALIBRATION_EVERY == 0
 
     def estimate(counted: pa.Table) -> pa.Table:

@@ -1,15 +1,24 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cointide.llm import batches
 from cointide.llm.components import LINKS, component_roots
-from cointide.llm.corpus import SHUFFLE_CLEANUP, over_groups, store
+from cointide.llm.corpus import SHUFFLE_CLEANUP, over_groups, read_documents, store
 from cointide.sources.tables import literal_table
 from tests.llm.documents import smallest_reachable
 
 
+def test_columns_that_are_all_null_are_read_in_their_usual_types(spark, tmp_path):
+    pq.write_table(
+        pa.table({"doc_id": [1], "text": [None], "lang": [None], "own": [0.5]}), tmp_path / "documents.parquet"
+    )
+    types = [("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("own", "double")]
+    assert read_documents(spark, tmp_path).dtypes == types
+
+
 def test_stored_rows_lie_in_the_shared_folder_and_leave_the_session_as_it_was(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP)
     stored = store(spark.range(10).repartition(2))

@@ -1,9 +1,13 @@
 import random
+import statistics
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from cointide.llm.batches import Words
+from cointide.llm.corpus import read_documents
+from cointide.llm.jobs import deduplicated_passages
 from cointide.llm.minhash import TILE_WORDS, MinHash, verified_links
 from cointide.llm.paragraph_dedup import remove_repeated_passages
 from cointide.sources.tables import literal_table
@@ -17,6 +21,7 @@ from tests.llm.documents import (
     prose,
     smallest_reachable,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import assert_rows
 
@@ -89,6 +94,20 @@ def test_passages_are_cut_exactly_wherever_they_are_pasted(spark):
     assert (result[1].n_removed_words, list(map(tuple, result[1].removed_spans))) == (50, [(2, 52)])
 
 
+def test_the_job_cuts_into_every_long_repeat_and_touches_nothing_unique(spark, sample_dir):
+    result, first_holders, seen = by_id(deduplicated_passages(spark, sample_dir)), {}, Counter()
+    for doc_id, text in sorted(read_documents(spark, sample_dir).select("doc_id", "text").collect()):
+        words, removed = words_of(text), {at for span in result[doc_id].removed_spans for at in range(*span)}
+        assert words_of(result[doc_id].text) == [word for at, word in enumerate(words) if at not in removed]
+        for at in range(len(words) - 49):
+            if first_holders.setdefault(tuple(words[at : at + 50]), doc_id) != doc_id:
+                assert len(removed.intersection(range(at, at + 50))) >= 25
+        seen.update(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+        for start, stop in result[doc_id].removed_spans:
+            assert statistics.mean(seen[tuple(words[at : at + 5])] > 1 for at in range(start, stop - 4)) > 0.6
+    assert 0 < sum(row.n_removed_words > 0 for row in result.values()) < len(result) / 3
+
+
 def test_a_crowded_bucket_loses_no_link(spark):
     rng, texts = random.Random(2), []
     for family in range(3):
