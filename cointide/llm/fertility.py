@@ -26,6 +26,7 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 ENTROPY_WINDOW = 256
+WORD_SLICE_CHARS = 2000
 BAND_SPREADS = 5.0
 MIN_GROUP_DOCS = 20
 SHORT_TEXT_WORDS = 50
@@ -146,9 +147,12 @@ class _FertilityMeter:
         return [np.ma.masked_array(values, words.counts == 0) for values in np.mean(measures, axis=0)]
 
     def _encode(self, word: bytes) -> bytes:
+        """A huge word is encoded slice by slice, since whole it would overflow the stack of a tokenizer's splitter."""
         text, tokens = word.decode(errors="replace"), []
-        for tokenizer, first in zip(self.tokenizers, self.first_ids):
-            tokens += [first + token for token in tokenizer.encode(tokenizer.word_prefix + text)]
+        for start in range(0, len(text), WORD_SLICE_CHARS):
+            part = text[start : start + WORD_SLICE_CHARS]
+            for tokenizer, first in zip(self.tokenizers, self.first_ids):
+                tokens += [first + token for token in tokenizer.encode(tokenizer.word_prefix + part)]
         return array("i", tokens).tobytes()
 
 

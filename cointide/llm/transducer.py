@@ -15,12 +15,13 @@ import math
 import re
 from array import array
 from heapq import heappop, heappush
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from cointide.llm.batches import Memo
 from cointide.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
 FALLBACK_PENALTY = 10.0
+LONG_WORD = 1000
 SPACED_WORD = re.compile(" *+[^ ]+| +")
 
 
@@ -90,7 +91,8 @@ class PieceTransducer:
         self.fallback_weight = 0.0 if model.kind == BPE else FALLBACK_PENALTY - min(self.scores.values(), default=0.0)
         self.histories = Memo(self._merge_history)
         self.grammar = Memo(self._may_follow) if model.kind == BPE else None
-        self.paths = Memo(self.shortest_path)
+        self.joints = {pair for text in self.scores for pair in pairwise(text)}
+        self.paths = Memo(self._word_path)
 
     def encode(self, text: str) -> bytes:
         """No piece spans words, so every path passes the start of each word, and words are solved one by one."""
@@ -143,6 +145,13 @@ class PieceTransducer:
             state -= len(pieces[state])
         return b"".join(reversed(path))
 
+    def _word_path(self, word: str) -> bytes:
+        """A long word is solved in parts, cut between characters that no piece joins, to keep the search small."""
+        if len(word) <= LONG_WORD:
+            return self.shortest_path(word)
+        seams = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self.joints]
+        return b"".join(self.shortest_path(word[start:stop]) for start, stop in pairwise([0, *seams, len(word)]))
+
     def _fallback(self, character: str) -> tuple[bytes, float]:
         if not self.model.byte_fallback:
             return self.unknown, self.fallback_weight

@@ -37,6 +37,7 @@ def test_odd_rows_very_long_texts_and_the_edge_of_the_repeat_rule(spark):
     texts = [
         *ODD_TEXTS,
         prose(1, 150_000),
+        "x" * 1_200_000,
         "x #1\n \nx #1\n \nx #1 \nx #1",
         at_limit,
         at_limit.replace(" 0", ""),

@@ -98,7 +98,7 @@ def test_the_job_matches_the_library_without_a_shuffle(spark, sample_dir, librar
 
 
 def test_odd_rows_and_very_long_texts_make_the_round_trip(spark, library):
-    texts = [*ODD_TEXTS, prose(1, 50_000), prose(2, 10_000).replace(" ", ""), " " * 5000]
+    texts = [*ODD_TEXTS, prose(1, 50_000), prose(2, 10_000).replace(" k", "7\n").replace(" ", ""), " " * 5000]
     rows = [*enumerate(texts), (3, "one"), (None, "one")]
     encoded = encode_pieces(with_clashing_columns(documents(spark, rows)), PIECE_MODEL)
     result = decode_pieces(encoded, PIECE_MODEL).collect()
