@@ -32,10 +32,13 @@ class MinHash:
     max_hashes: int = 32
     seed: int = SEED
 
-    def banding(self) -> tuple[int, int]:
-        """The bands and rows per band: as many rows as ``max_hashes`` allows, since each keeps out unlike pairs."""
+    def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
+        self.banding()
+
+    def banding(self) -> tuple[int, int]:
+        """The bands and rows per band: as many rows as ``max_hashes`` allows, since each keeps out unlike pairs."""
         for n_rows in range(self.max_hashes, 0, -1):
             for n_bands in range(1, self.max_hashes // n_rows + 1):
                 if 1 - (1 - self.threshold**n_rows) ** n_bands >= self.recall:

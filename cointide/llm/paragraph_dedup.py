@@ -1,7 +1,8 @@
 """Removal of passages that a corpus repeats, exactly or nearly, by MinHash banding over paragraphs.
 
 A paragraph is a line. A passage that was pasted into the middle of other lines leaves those lines unlike each other,
-so texts also yield excerpts: paragraphs of fixed length whose start is chosen by their own words, not by a line break.
+so no band would find it. Texts therefore also yield excerpts of fixed length, whose start is chosen by their own words
+and not by a line break. Like equal paragraphs, equal excerpts meet by the hash of their words and need no bands.
 """
 
 from collections.abc import Iterator
@@ -41,27 +42,17 @@ def remove_repeated_passages(docs: DataFrame, minhash: MinHash = MinHash(), min_
     """
     if min_words < minhash.shingle_words:
         raise ValueError("A paragraph needs at least the words of one shingle.")
-    minhash.banding()
     texts = docs.select(*document_key(), F.col("text").alias("text"))
     units = store(texts.mapInArrow(lambda batches: _units(batches, minhash, min_words), UNITS))
     copies = store(_exact_copies(units))
-    paragraphs, collisions = _collisions(units)
+    colliding, collisions = _collisions(units)
+    colliding, originals = _fetch_wording(texts, colliding, _originals_at_edges(copies, min_words))
 
-    # Both kinds of wording are fetched together, which takes a single further pass over the texts.
-    colliding = paragraphs.join(collisions.select("node").distinct(), "node").select("node", *PLACE, "n_copies")
-    originals = _originals_at_edges(copies, min_words)
-    wording = store(_with_wording(colliding.unionByName(originals, allowMissingColumns=True), texts))
-    is_paragraph = F.col("lead").isNull()
-    colliding = wording.where(is_paragraph).select("node", *PLACE, "n_copies", "text")
-    originals = wording.where(~is_paragraph).select("node", "n_rows", "lead", F.col("text").alias("original"))
-
-    members = store(collisions.join(colliding.drop(*PLACE), "node"))
-    clustered = store(colliding.select("node", *PLACE).join(component_roots(verified_links(members, minhash)), "node"))
-    near_copies = _after_first(clustered, "root").select(*PLACE)
+    whole = copies.where(~F.col("at_edge")).select(*PLACE).union(_near_copies(colliding, collisions, minhash))
     edges = join_counted(copies.where("at_edge").select("node", *PLACE), originals, ["node"])
-    removals = copies.where(~F.col("at_edge")).select(*PLACE).union(near_copies).unionByName(edges, True)
-    cuts = F.collect_set(F.struct("start", "stop", "lead", "original")).alias("cuts")
-    rows = packed(docs, *document_key()).join(store(removals.groupBy(*DOCUMENT_KEY).agg(cuts)), DOCUMENT_KEY, "left")
+    by_document = whole.unionByName(edges, allowMissingColumns=True).groupBy(*DOCUMENT_KEY)
+    cuts = store(by_document.agg(F.collect_set(F.struct("start", "stop", "lead", "original")).alias("cuts")))
+    rows = packed(docs, *document_key()).join(cuts, DOCUMENT_KEY, "left")
 
     spans = F.col("cut.removed_spans")
     return unpacked(
@@ -87,13 +78,21 @@ def _after_first(units: DataFrame, key: str) -> DataFrame:
 
 
 def _collisions(units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct paragraphs at their first places, and the members of each bucket that two or more of them share."""
+    """The distinct paragraphs that share a bucket with another, at their first places, and those buckets' members."""
     summary = [F.min(F.struct(*PLACE, "buckets")).alias("first"), F.count("*").alias("n_copies")]
     distinct = units.where(~F.col("is_excerpt")).groupBy("node").agg(*summary)
     paragraphs = store(distinct.select("node", "n_copies", "first.*"))
     load = tile_load(F.col("stop") - F.col("start")).alias("load")
     entries = paragraphs.select("node", load, F.explode("buckets").alias("bucket"))
-    return paragraphs, store(over_groups(entries, ["bucket"], min_rows=2, bucket_load=F.sum("load")))
+    collisions = store(over_groups(entries, ["bucket"], min_rows=2, bucket_load=F.sum("load")))
+    return paragraphs.drop("buckets").join(collisions.select("node").distinct(), "node"), collisions
+
+
+def _near_copies(colliding: DataFrame, collisions: DataFrame, minhash: MinHash) -> DataFrame:
+    """The places of the paragraphs that verified links connect with an earlier one."""
+    members = store(collisions.join(colliding.drop(*PLACE), "node"))
+    roots = component_roots(verified_links(members, minhash))
+    return _after_first(store(colliding.select("node", *PLACE).join(roots, "node")), "root").select(*PLACE)
 
 
 def _originals_at_edges(copies: DataFrame, margin: int) -> DataFrame:
@@ -104,6 +103,16 @@ def _originals_at_edges(copies: DataFrame, margin: int) -> DataFrame:
     return firsts.select("node", "n_rows", "first.*").withColumns(widened)
 
 
+def _fetch_wording(texts: DataFrame, paragraphs: DataFrame, originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The paragraphs with their ``text`` and the excerpts with their ``original``, from one pass over the texts."""
+    wording = store(_with_wording(paragraphs.unionByName(originals, allowMissingColumns=True), texts))
+    is_paragraph = F.col("lead").isNull()
+    return (
+        wording.where(is_paragraph).select(*paragraphs.columns, "text"),
+        wording.where(~is_paragraph).select("node", "n_rows", "lead", F.col("text").alias("original")),
+    )
+
+
 def _with_wording(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` of each wanted place, its words joined by single spaces."""
 
