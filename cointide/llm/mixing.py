@@ -13,7 +13,7 @@ from cointide.settings import SEED
 
 MAX_EPOCHS = 3
 LENGTH_CLASS = ["source_key", "size"]
-DRAW_SLICE_BITS = 12
+SLICE_BITS = 8
 KNAPSACK_RESERVES = (1 << 11, 1 << 14, 1 << 17, 1 << 20)
 
 
@@ -170,17 +170,21 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
 def _last_draws(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     """The draw at which each length class has its quota, with the ``n_tied`` rows that drew it and the ``n_wanted``.
 
-    The slice of draws that holds it is found from counts first, so only that slice of a class is ever sorted.
+    Counts show first which of 256 slices of the draws holds it, and then which of 256 slivers of that slice. Only that
+    sliver of a class is ever sorted.
     """
 
     def crossing(counted: DataFrame, step: str) -> DataFrame:
         before = _count_before(step)
         return counted.withColumn("quota", F.col("quota") - before).where(F.col("quota").between(1, F.col("count")))
 
-    sliced = draws.withColumn("slice", F.shiftright("draw", 64 - DRAW_SLICE_BITS))
+    slivered = draws.withColumn("sliver", F.shiftright("draw", 64 - 2 * SLICE_BITS))
+    counts = slivered.groupBy(*LENGTH_CLASS, "sliver").count().withColumn("slice", F.shiftright("sliver", SLICE_BITS))
+    by_slice = counts.groupBy(*LENGTH_CLASS, "slice").agg(F.sum("count").alias("count"))
     wanted = quotas.where(F.col("quota") > 0).select(*LENGTH_CLASS, "quota")
-    slices = crossing(sliced.groupBy(*LENGTH_CLASS, "slice").count().join(wanted, LENGTH_CLASS), "slice")
-    inside = sliced.join(slices.drop("count"), [*LENGTH_CLASS, "slice"])
+    slices = crossing(by_slice.join(wanted, LENGTH_CLASS), "slice")
+    slivers = crossing(counts.join(slices.drop("count"), [*LENGTH_CLASS, "slice"]), "sliver")
+    inside = slivered.join(slivers.drop("count", "slice"), [*LENGTH_CLASS, "sliver"])
     last = crossing(inside.groupBy(*LENGTH_CLASS, "quota", "draw").count(), "draw")
     return last.withColumnsRenamed({"draw": "last_draw", "count": "n_tied", "quota": "n_wanted"})
 
