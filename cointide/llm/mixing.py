@@ -33,7 +33,8 @@ def plan_mix(
     All rows and columns are returned, with ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (size times
     copies) added. Null is a source like any other, a source without a positive weight gets nothing, and a null text
     has size 0. Repeated rows are separate documents, of which some may be taken once more than the rest. The same rows
-    and seed give the same mix under any partitioning.
+    and seed give the same mix under any partitioning. A text of any length is taken whole or not at all, and no rows
+    give no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("A mix needs a budget_share of 0 or more and max_epochs of 1 or more.")
