@@ -34,12 +34,13 @@ def text_function(compute: Callable[[list[bytes]], Sequence], fields: str) -> Ca
     schema = StructType.fromDDL(fields)
     kind = to_arrow_type(schema)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for _, chunk in text_chunks(texts):
-            columns = [pa.array(values, field.type) for values, field in zip(compute(chunk), kind, strict=True)]
-            parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
-        return pa.concat_arrays(parts)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Results leave chunk by chunk, so a worker never holds those of a whole batch."""
+        for texts in batches:
+            for _, chunk in text_chunks(texts):
+                columns = [pa.array(values, field.type) for values, field in zip(compute(chunk), kind, strict=True)]
+                yield pa.StructArray.from_arrays(columns, fields=list(kind))
+        pa.default_memory_pool().release_unused()
 
     # The mark only keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(over_texts, schema).asNondeterministic()

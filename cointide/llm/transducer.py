@@ -83,11 +83,11 @@ class PieceTransducer:
         self.reserved_pattern = "|".join(map(re.escape, sorted(self.reserved, key=len, reverse=True)))
         self.surfaces = [self._surface(piece.text, piece.kind) for piece in model.pieces]
 
-        # A state of the lexicon is the prefix read so far; a final one has an output and a weight.
+        # A state of the lexicon is the prefix read so far; a final one has an output, a weight and its piece.
         self.lexicon = {text[:end]: () for text in self.scores for end in range(1, len(text))}
         for token, piece in numbered:
             if piece.kind == NORMAL and (model.kind != BPE or self._merge_history(piece.text)[-1][1] == piece.text):
-                self.lexicon[piece.text] = _packed(token), 0.0 if model.kind == BPE else -piece.score
+                self.lexicon[piece.text] = _packed(token), 0.0 if model.kind == BPE else -piece.score, piece.text
         self.fallback_weight = 0.0 if model.kind == BPE else FALLBACK_PENALTY - min(self.scores.values(), default=0.0)
         self.histories = Memo(self._merge_history)
         self.grammar = Memo(self._may_follow) if model.kind == BPE else None
@@ -126,11 +126,11 @@ class PieceTransducer:
         pieces, outputs, frontier = [None] * (n + 1), [b""] * (n + 1), []
         distance, state = 0.0, 0
         while state < n:
-            output, weight = lexicon.get(word[state]) or self._fallback(word[state])
-            heappush(frontier, (distance + weight, n - state - 1, state, word[state], output))
+            output, weight, piece = lexicon.get(word[state]) or self._fallback(word[state])
+            heappush(frontier, (distance + weight, n - state - 1, state, piece, output))
             for end in range(state + 2, n + 1):
-                if arc := lexicon.get(piece := word[state:end]):
-                    heappush(frontier, (distance + arc[1], n - end, state, piece, arc[0]))
+                if arc := lexicon.get(word[state:end]):
+                    heappush(frontier, (distance + arc[1], n - end, state, arc[2], arc[0]))
                 elif arc is None:
                     break
             while True:
@@ -152,10 +152,10 @@ class PieceTransducer:
         seams = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self.joints]
         return b"".join(self.shortest_path(word[start:stop]) for start, stop in pairwise([0, *seams, len(word)]))
 
-    def _fallback(self, character: str) -> tuple[bytes, float]:
+    def _fallback(self, character: str) -> tuple[bytes, float, str]:
         if not self.model.byte_fallback:
-            return self.unknown, self.fallback_weight
-        return b"".join(map(self.byte_ids.__getitem__, character.encode())), self.fallback_weight
+            return self.unknown, self.fallback_weight, character
+        return b"".join(map(self.byte_ids.__getitem__, character.encode())), self.fallback_weight, character
 
     def _may_follow(self, neighbours: tuple[str, str]) -> bool:
         """Whether two pieces can both be merged, in order of rank, without a merge across their seam coming first."""
