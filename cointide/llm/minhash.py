@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cointide.llm.batches import Words, combined
+from cointide.llm.batches import Words, combined, lists_of, text_function
 from cointide.llm.components import LINKS, stars_of
 from cointide.llm.corpus import over_groups, store
 from cointide.settings import SEED
@@ -90,9 +91,10 @@ def verified_links(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Links that connect every two similar texts that share a bucket, at most one for each member of a tile.
 
     ``members`` is stored and has a ``bucket``, the ``bucket_load``, and a distinct text's ``node``, ``text``, ``load``
-    and ``n_copies``. A bucket that is larger than a tile is mostly variants of one text, so its members are first held
-    against its most copied one. Those that match are connected. Only the rest must still meet every other member,
-    which they do tile by tile, in as many tasks as that takes.
+    and ``n_copies``. A bucket that is larger than a tile is mostly variants of one text. Members with too many shingles
+    of their own to be similar to any other are set aside, and the others are held against the most copied one. Those
+    that match are connected. Only the rest must still meet every other member, which they do tile by tile, in as many
+    tasks as that takes.
     """
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +126,44 @@ def verified_links(members: DataFrame, minhash: MinHash) -> DataFrame:
     return links.union(to_leaders.mapInArrow(thin, LINKS)).union(links_within(_meetings(crowded), "bucket", *meetings))
 
 
+def _own_shingles(members: DataFrame, width: int) -> DataFrame:
+    """The texts with shingles that no other member has: ``n_own`` of their ``n_shingles``.
+
+    Shingles are only counted and never joined on, so one that every text has costs a row per task.
+    """
+
+    def hashed(texts: list[bytes]) -> list:
+        words = Words(texts)
+        hashes = words.windows(width)[0].view(np.int64)
+        sets = [np.unique(hashes[start : stop - width + 1]) for start, stop in pairwise(words.bounds)]
+        return [lists_of(np.concatenate(sets), list(map(len, sets)))]
+
+    shingles = text_function(hashed, "shingles array<long>")("text")["shingles"].alias("shingles")
+    sets = members.select("node", "text").distinct().select("node", shingles)
+    held = sets.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    holder = [F.min(name).alias(name) for name in ("node", "n_shingles")]
+    unshared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), *holder).where(F.col("n_holders") == 1)
+    return unshared.groupBy("node", "n_shingles").agg(F.count("*").alias("n_own"))
+
+
 def _held_against_leader(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could have a partner in their bucket, and whether each ``matches`` its ``leader``.
+
+    A text's own shingles add to the union of any pair and never to its overlap, which bounds its Jaccard index. Of
+    equally copied texts, that with the fewest of them leads, as it is nearest to what the bucket has in common.
+    """
+
     @F.arrow_udf("boolean")
     def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()), others.cast(pa.large_binary()))
         return pa.array([minhash.are_similar(text.as_py(), other.as_py()) for text, other in pairs], pa.bool_())
 
-    led = over_groups(members, ["bucket"], best=F.max(F.struct("n_copies", "node", "text")))
+    counted = members.join(store(_own_shingles(members, minhash.shingle_words)), "node", "left").fillna({"n_own": 0})
+    n_own, n_shingles = F.col("n_own"), F.col("n_shingles")
+    best = F.max(F.struct("n_copies", (-n_own).alias("plainness"), "node", "text"))
+    highest_jaccard = (n_shingles - n_own) / (n_shingles + F.col("fewest_own"))
+    led = over_groups(counted, ["bucket"], best=best, fewest_own=F.min(n_own))
+    led = led.where((n_own == 0) | (highest_jaccard >= minhash.threshold))
     verdict = [F.col("best.node").alias("leader"), similar("text", "best.text").alias("matches")]
     return led.select("bucket", "node", "text", "load", *verdict)
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cointide.llm import minhash
 from cointide.llm.batches import Words
 from cointide.llm.corpus import read_documents
 from cointide.llm.jobs import deduplicated_passages
@@ -38,6 +39,19 @@ def components_of(texts: list[str], threshold: float = 0.8) -> dict[int, int]:
     return smallest_reachable(range(len(texts)), pairs)
 
 
+def components_in_one_crowded_bucket(spark, texts: list[str], most_copied: int | None = None) -> dict[int, int]:
+    load = TILE_WORDS // 20
+    members = [(7, load * len(texts), node, text, load, 1 + (node == most_copied)) for node, text in enumerate(texts)]
+    schema = "bucket long, bucket_load long, node long, text string, load int, n_copies long"
+    links = verified_links(literal_table(spark, members, schema), MinHash()).collect()
+    return smallest_reachable(range(len(texts)), links)
+
+
+def filled_template(number: int, n_own_words: int) -> str:
+    """Forty shingles that all such texts share, and one more for each word of its own."""
+    return " ".join([*map(str, range(44)), *(f"{number}/{at}" for at in range(n_own_words))])
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.995), (0.5, 0.99), (0.95, 0.9999), (1.0, 0.9)])
 def test_bands_are_tuned_to_the_recall(threshold, recall):
     n_bands, n_rows = MinHash(threshold, recall=recall).banding()
@@ -114,11 +128,18 @@ def test_a_crowded_bucket_loses_no_link(spark):
         text = prose(family, 60)
         texts += [text, *(edited(text, *rng.sample(range(0, 60, 6), rng.randint(1, 3))) for _ in range(40))]
     texts = list(dict.fromkeys(texts))
-    load = TILE_WORDS // 20
-    members = [(7, load * len(texts), node, text, load, 1 + (node == 0)) for node, text in enumerate(texts)]
-    schema = "bucket long, bucket_load long, node long, text string, load int, n_copies long"
-    links = verified_links(literal_table(spark, members, schema), MinHash()).collect()
-    assert smallest_reachable(range(len(texts)), links) == components_of(texts)
+    assert components_in_one_crowded_bucket(spark, texts, most_copied=0) == components_of(texts)
+
+
+@pytest.mark.parametrize(("special", "n_components"), [([], 100), ([5, 5], 101), ([0], 1)])
+def test_fillings_of_one_template_are_settled_without_meeting_each_other(spark, monkeypatch, special, n_components):
+    """Fillings of six words are just below the threshold, those of five exactly on it, and the bare text links all."""
+    meetings, plan_meetings = [], minhash._meetings
+    monkeypatch.setattr(minhash, "_meetings", lambda crowded: meetings.append(plan_meetings(crowded)) or meetings[0])
+    texts = [filled_template(number, n_own_words) for number, n_own_words in enumerate([*special, *[6] * 100])]
+    roots = components_in_one_crowded_bucket(spark, texts)
+    assert roots == components_of(texts) and len(set(roots.values())) == n_components
+    assert meetings[0].isEmpty()
 
 
 def test_odd_rows_and_very_long_texts(spark):
