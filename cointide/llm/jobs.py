@@ -38,7 +38,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that repeat earlier ones, and which lines went."""
+    """Each document without the runs of lines, of three or more words, that repeat earlier ones, and which went."""
     n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
     return remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", n_removed, "removed_lines", "text")
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from cointide.llm.corpus import DOCUMENT_KEY, document_key, over_groups, packed, store, unpacked
 from cointide.operators.joins import broadcast_if_small
 
-MIN_RUN_LINES = 3
+MIN_RUN_WORDS = 3
+MAX_WORD_CHARS = 20
 WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN_LINES) -> DataFrame:
-    """Delete from ``text`` every run of ``min_run`` or more lines that also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN_WORDS) -> DataFrame:
+    """Delete from ``text`` every run of whole lines with ``min_run`` or more words that also starts earlier.
+
+    One line can be such a run, and ``min_run`` lines always are; only chance repeats of a word or two stay. A line
+    counts at least one word for every ``MAX_WORD_CHARS`` characters, so that scripts without spaces are covered.
 
     Places are ordered by ``doc_id`` and line, so the first copy of a run stays, also within one text; texts that share
     an id are ordered by their hash. Lines are compared without the white space around them. Blank lines neither count
@@ -38,20 +42,23 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN_LINES) -> Data
     )
 
 
-def line_fingerprints(docs: DataFrame, window: int = MIN_RUN_LINES) -> DataFrame:
-    """The smallest line hash of every ``window`` lines in a row, once per place, with the lines ``around`` it.
+def line_fingerprints(docs: DataFrame, window: int = MIN_RUN_WORDS) -> DataFrame:
+    """The smallest line hash of every stretch, once per place, with the lines ``around`` it.
 
-    Equal windows choose the same line, so two copies of a run that long always share a ``fingerprint``.
+    A stretch has at most ``window`` lines and at least ``window`` words. Equal stretches choose the same line, so two
+    copies of a run with that many words always share a ``fingerprint``.
     """
     if window < 1:
-        raise ValueError(f"A run has at least one line, not {window}.")
+        raise ValueError(f"A run has at least one word, not {window}.")
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line")))
+        # Words beyond the window decide nothing, so the split stops there.
+        spaced = F.size(F.split(line, f"[{WHITE_SPACE}]+", window))
+        words = F.least(F.greatest(spaced, F.ceil(F.length(line) / MAX_WORD_CHARS)), F.lit(window)).cast("int")
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line"), words.alias("words")))
 
     def winnowed(lines: Column) -> Column:
-        def smallest(start: Column) -> Column:
-            places = [start + shift for shift in range(window)]
+        def smallest(places: list[Column]) -> Column:
             ranked = [F.struct(lines[at]["hash"].alias("hash"), at.alias("at")) for at in places]
             return F.array_min(F.array(*ranked))["at"]
 
@@ -60,8 +67,7 @@ def line_fingerprints(docs: DataFrame, window: int = MIN_RUN_LINES) -> DataFrame
             around = F.slice(lines, first + 1, at + window - first)
             return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"))
 
-        chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(lines) - window), smallest))
-        return F.when(F.size(lines) >= window, F.transform(chosen, fingerprint))
+        return F.transform(F.array_distinct(_over_stretches(lines, window, smallest)), fingerprint)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     return docs.select(*document_key(), "text").select(
@@ -70,28 +76,41 @@ def line_fingerprints(docs: DataFrame, window: int = MIN_RUN_LINES) -> DataFrame
 
 
 def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of every stretch of ``min_run`` lines that has an earlier copy.
+    """The ``first_line`` and ``last_line`` of every stretch of ``min_run`` or more words that has an earlier copy.
 
     The places that share a fingerprint are extended to the left and right in every way that makes a full stretch, and
     each is matched with the earliest place that extends alike. No pairs of places are formed, and stretches overlap
     into runs of any length.
     """
 
-    def stretch(start: Column) -> Column:
-        return F.struct(
-            F.xxhash64(F.slice("around.hash", start + 1, min_run)).alias("stretch"),
-            F.col("around")[start]["line"].alias("first_line"),
-            F.col("around")[start + (min_run - 1)]["line"].alias("last_line"),
-        )
+    def stretch(places: list[Column]) -> Column:
+        lines = [F.col("around")[at] for at in places]
+        hashes = F.array(*(line["hash"] for line in lines))
+        ends = lines[0]["line"].alias("first_line"), lines[-1]["line"].alias("last_line")
+        return F.when(F.array_min(hashes) == F.col("fingerprint"), F.struct(F.xxhash64(hashes).alias("stretch"), *ends))
 
     matches = over_groups(store(line_fingerprints(docs, min_run)), ["fingerprint"], min_rows=2)
-    stretches = F.transform(F.sequence(F.lit(0), F.size("around") - min_run), stretch)
+    stretches = _over_stretches(F.col("around"), min_run, stretch)
     extended = store(matches.select(*DOCUMENT_KEY, "fingerprint", F.inline(stretches)))
     place = F.struct(*DOCUMENT_KEY, "first_line")
     copies = over_groups(extended, ["fingerprint", "stretch"], min_rows=2, earliest=F.min(place))
     return copies.where(place > F.col("earliest"))
 
 
+def _over_stretches(lines: Column, size: int, body: Callable[[list[Column]], Column]) -> Column:
+    """``body(places)``, unless null, for every stretch of at most ``size`` lines and at least ``size`` words."""
+
+    def of_length(length: int) -> Column:
+        def from_start(_: Column, start: Column) -> Column:
+            places = [start + shift for shift in range(length)]
+            enough = sum(lines[at]["words"] for at in places) >= size
+            return F.when(start + length <= F.size(lines), F.when(enough, body(places)))
+
+        return F.transform(lines, from_start)
+
+    return F.array_compact(F.concat(*map(of_length, range(1, size + 1))))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; inside a lambda Spark would compute it for every element."""
     return F.transform(F.array(value), body)[0]

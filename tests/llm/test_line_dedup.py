@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from tests.llm.documents import (
     documents,
     numbered,
     plan_of,
+    prose,
     with_clashing_columns,
 )
 from tests.support import assert_rows
@@ -22,11 +24,13 @@ def by_brute_force(rows: list[tuple[int, str]], min_run: int) -> list[tuple]:
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.encode().strip()) for number, line in enumerate(lines) if line.encode().strip()]
-        for start in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[start : start + min_run])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        words = [max(len(line.split()), math.ceil(len(line.decode()) / 20)) for _, line in filled]
+        for length in range(1, min_run + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if run in seen and sum(words[start : start + length]) >= min_run:
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         results.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), sorted(removed)))
     return results
 
@@ -38,6 +42,22 @@ def test_later_runs_go_and_shorter_repeats_stay(spark):
     assert_rows(result, [*expected, (4, "p\nq\nr\ns", [3, 4, 5])])
 
 
+def test_repeats_of_one_or_two_lines_go_unless_they_are_a_word_or_two(spark):
+    one, two, footer, unspaced = prose(1, 60), f"{prose(2, 9)}\n\n{prose(3, 9)}", "share this page", "漢字かな" * 20
+    firsts = [one, two, f"x\n{footer}\nbye", "good day\nsir", unspaced, "good day"]
+    later = {
+        one: "",
+        two: "",
+        unspaced: "",
+        f"y\n{footer}\nz": "y\nz",
+        f"w\n{footer}\nbye": "w",
+        "v\ngood day\nsir": "v",
+        "said it twice\nu\nsaid it twice": "said it twice\nu",
+    }
+    result = remove_repeated_lines(numbered(spark, [*firsts, *later]))
+    assert_rows(result.select("doc_id", "text"), enumerate([*firsts, *later.values()]))
+
+
 @pytest.mark.parametrize("min_run", [1, 2, 5])
 def test_winnowing_misses_no_run(spark, min_run):
     rng, lines = random.Random(min_run), ["", *map(str, range(3 if min_run == 5 else 40))]
