@@ -1,45 +1,74 @@
 """Document scores by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
-Each word is masked in turn and predicted from its neighbours on both sides by a ``WindowNetwork``. Words are hashed
-into a fixed number of types, so the model has one size whatever the corpus, and every document trains it.
+Each word is masked in turn and predicted from its neighbours on both sides by a ``WindowNetwork``. Every document
+trains it, and every word is counted by its 64-bit hash. Only the network and a bounded head of frequent words are
+broadcast. The counts of all other words, the tail, stay in a table that grows with the corpus and is joined.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cointide.llm.batches import Words, text_chunks, text_function
-from cointide.llm.corpus import annotate
+from cointide.llm.batches import Words, lists_of, text_chunks, text_function
+from cointide.llm.corpus import DOCUMENT_KEY, document_key, join_counted, packed, store, unpacked
 from cointide.llm.window_network import Adam, WindowNetwork
 from cointide.settings import SEED
 
-N_TYPES = 1 << 20
+HEAD_WORDS = 1 << 16
+WORDS_AT_ONCE = 1 << 22
+UNSEEN_WORDS = 1 << 20
 UNSEEN_SHARE = 0.02
 N_SLICES = 3
 BATCH_TOKENS = 4000
 LEARNING_RATE = 0.02
 FIXED_POINT = 1 << 12
+LOG_FIXED_POINT = 1 << 28
 EDGE_INPUT = 0
-SCORES = "n_tokens long, log_likelihood double, mean_log_likelihood double, pseudo_perplexity double"
+HEAD_SCORES = "n_tokens long, head_sum double, word array<long>, n_uses array<int>"
 
 TYPE_ENTRY = np.dtype([("input", np.uint16), ("leaf", np.uint16), ("log_share", np.float32)])
 
 
+@dataclass(frozen=True)
+class Head:
+    """The hashes of the frequent ``words``, and their ``types``: network ``input``, ``leaf`` and ``log_share`` of it.
+
+    One more type comes last, that of a word which was never seen.
+    """
+
+    words: pd.Index
+    types: np.ndarray
+
+    def look_up(self, hashes: np.ndarray, network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
+        """The type of each word, and the places of those outside the head, which are taken as never seen."""
+        ranks = self.words.get_indexer(hashes.view(np.int64))
+        entries, outside = self.types.take(ranks), np.flatnonzero(ranks < 0)
+        entries["input"][outside] = _shared_inputs(hashes[outside], network)
+        return entries, outside
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """``types`` gives each word type its network ``input``, its ``leaf`` and the ``log_share`` it has of that leaf."""
+    """``tail`` has the count ``n_rows`` of each ``word`` outside the head. ``smoothing`` is added to every count."""
 
     network: WindowNetwork
-    types: np.ndarray
     weights: np.ndarray
+    head: Head
+    tail: DataFrame
+    smoothing: float
 
 
 def fit_masked_model(
-    docs: DataFrame, network: WindowNetwork = WindowNetwork(), epochs: int = 1, n_types: int = N_TYPES, seed: int = SEED
+    docs: DataFrame,
+    network: WindowNetwork = WindowNetwork(),
+    epochs: int = 1,
+    head_words: int = HEAD_WORDS,
+    seed: int = SEED,
 ) -> MaskedModel:
     """Count the words of every ``text`` and train on each of them ``epochs`` times.
 
@@ -47,26 +76,31 @@ def fit_masked_model(
     copies are averaged by their tokens before the next slice. The same rows, partitions and seed give the same model.
     Null and empty texts add nothing, repeated rows count each time, and an empty table gives a uniform model.
     """
-    context = docs.sparkSession.sparkContext
-
-    def count(chunks: Iterator[Words]) -> np.ndarray:
-        counts = np.zeros(n_types, np.int64)
-        for words in chunks:
-            np.add.at(counts, _type_numbers(words, n_types), 1)
-        return counts
-
-    types, leaf_counts = arrange_types(_summed(docs, count, n_types), network)
-    shared_types, weights = context.broadcast(types), network.initial_weights(leaf_counts, seed)
+    partial = docs.select("text").mapInArrow(_word_counts, "word long, n long")
+    counts = store(partial.groupBy("word").agg(F.sum("n").alias("n_rows")))
+    # A corpus of n tokens has fewer than sqrt(2 n) different counts, so these can be collected.
+    levels = sorted(counts.groupBy("n_rows").count().collect(), reverse=True)
+    frequencies, n_words = np.array(levels, np.int64).reshape(-1, 2).T
+    in_tail = np.cumsum(n_words) > head_words
+    in_head = F.col("n_rows") > int(frequencies[in_tail].max(initial=0))
+    smoothing = float(UNSEEN_SHARE * max(frequencies @ n_words, 1) / (n_words.sum() + UNSEEN_WORDS))
+    tail_count = (frequencies[in_tail] + smoothing) @ n_words[in_tail] + smoothing * UNSEEN_WORDS
+
+    frequent = counts.where(in_head).toArrow()
+    head, leaf_counts = arrange_head(
+        frequent["word"].to_numpy(), frequent["n_rows"].to_numpy(), tail_count, smoothing, network
+    )
+    shared_head, weights = docs.sparkSession.sparkContext.broadcast(head), network.initial_weights(leaf_counts, seed)
     for step in range(epochs * N_SLICES):
         part = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(N_SLICES)) == step % N_SLICES)
 
         def train(chunks: Iterator[Words], start: np.ndarray = weights, step: int = step) -> np.ndarray:
             rate, rng = LEARNING_RATE / (1 + step) ** 0.5, np.random.default_rng([seed % 2**64, step])
-            return _weighted_change(MaskedModel(network, shared_types.value, start), chunks, rate, rng)
+            return _weighted_change(network, shared_head.value, start, chunks, rate, rng)
 
         changes = _summed(part, train, len(weights) + 1)
         weights = (weights + changes[:-1] / (FIXED_POINT * max(changes[-1], 1))).astype(np.float32)
-    return MaskedModel(network, types, weights)
+    return MaskedModel(network, weights, head, counts.where(~in_head), smoothing)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -77,49 +111,63 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Texts of any length are scored whole. No other column is looked at; one that is named like a new column is replaced.
     No rows give no rows.
     """
-    network, weights, types = model.network, model.weights, docs.sparkSession.sparkContext.broadcast(model.types)
+    network, weights, head = model.network, model.weights, docs.sparkSession.sparkContext.broadcast(model.head)
 
     def score(texts: list[bytes]) -> list:
         words = Words(texts)
-        examples = _Examples(words, types.value, network.reach)
+        examples = _Examples(words, head.value, network)
         logs = examples.entries["log_share"].astype(float)
         for start in range(0, len(logs), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
             logs[batch] += network.log_probabilities(weights, *examples[batch])
         sums = np.bincount(words.owners, logs, len(texts)).astype(float)
-        means = np.ma.masked_array(sums / np.maximum(words.counts, 1), words.counts == 0)
-        return [words.counts, sums, means, np.exp(-means)]
-
-    return annotate(docs, text_function(score, SCORES)("text"))
-
-
-def arrange_types(counts: np.ndarray, network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
-    """The ``types`` of a model, and the smoothed count of each leaf.
-
-    The most frequent types get an input and a leaf of their own. The others share inputs by hash, and leaves with
-    types of like frequency, where they divide the leaf's probability by their counts.
+        return [words.counts, sums, *_uses_by_text(words, examples.outside)]
+
+    scores = text_function(score, HEAD_SCORES)("text").alias("scores")
+    number = F.monotonically_increasing_id().alias("number")
+    scored = store(docs.select(*document_key(), scores).select(*DOCUMENT_KEY, number, "scores.*"))
+    total = (F.col("head_sum") + F.coalesce("gain", F.lit(0))).alias("total")
+    totals = scored.join(_tail_gains(scored, model), "number", "left").select(*DOCUMENT_KEY, "n_tokens", total)
+    mean = F.try_divide("total", "n_tokens")
+    return unpacked(
+        packed(docs, *document_key()).join(store(totals.dropDuplicates(DOCUMENT_KEY)), DOCUMENT_KEY, "left"),
+        n_tokens=F.col("n_tokens"),
+        log_likelihood=F.col("total"),
+        mean_log_likelihood=mean,
+        pseudo_perplexity=F.exp(-mean),
+    )
+
+
+def arrange_head(
+    words: np.ndarray, counts: np.ndarray, tail_count: float, smoothing: float, network: WindowNetwork
+) -> tuple[Head, np.ndarray]:
+    """The head of a model, and the smoothed count of each leaf.
+
+    The most frequent words get an input and a leaf of their own. The others share inputs by hash, and leaves with
+    words of like frequency, where they divide the leaf's probability by their counts. The last leaf is that of the
+    tail and of unseen words, whose smoothed counts add up to ``tail_count``.
     """
-    smoothed = counts + UNSEEN_SHARE * max(counts.sum(), 1) / len(counts)
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.argsort(order)
-    own_inputs, own_leaves = network.n_inputs * 3 // 4, network.n_leaves * 3 // 4
-    tail = smoothed[order[own_leaves:]]
-    shared_leaves = (np.cumsum(tail) - tail) / max(tail.sum(), 1e-9) * (network.n_leaves - own_leaves)
-
-    types = np.empty(len(counts), TYPE_ENTRY)
-    shared_inputs = own_inputs + np.arange(len(counts)) % (network.n_inputs - own_inputs)
-    types["input"] = np.where(ranks + 1 < own_inputs, ranks + 1, shared_inputs)
-    types["leaf"] = np.concatenate([np.arange(own_leaves), own_leaves + shared_leaves.astype(int)])[ranks]
-    leaf_counts = np.bincount(types["leaf"], smoothed, network.n_leaves)
-    types["log_share"] = np.log(smoothed / leaf_counts[types["leaf"]])
-    return types, leaf_counts
+    order, ranks = np.lexsort((words, -counts)), np.arange(len(words))
+    words, smoothed = words[order], counts[order] + smoothing
+    own_leaves, last_leaf = network.n_leaves * 3 // 4, network.n_leaves - 1
+    sharing = smoothed[own_leaves:]
+    shared_leaves = (np.cumsum(sharing) - sharing) / max(sharing.sum(), 1e-9) * (last_leaf - own_leaves)
+
+    types = np.zeros(len(words) + 1, TYPE_ENTRY)
+    shared_inputs = _shared_inputs(words.view(np.uint64), network)
+    types["input"][:-1] = np.where(ranks + 1 < _n_own_inputs(network), ranks + 1, shared_inputs)
+    types["leaf"] = np.concatenate([ranks[:own_leaves], own_leaves + shared_leaves.astype(int), [last_leaf]])
+    leaf_counts = np.bincount(types["leaf"], np.append(smoothed, tail_count), network.n_leaves)
+    types["log_share"] = np.log(np.append(smoothed, smoothing) / leaf_counts[types["leaf"]])
+    return Head(pd.Index(words), types), leaf_counts
 
 
 class _Examples:
     """Indexed by word, gives the inputs of the words around it, never its own or another text's, and its leaf."""
 
-    def __init__(self, words: Words, types: np.ndarray, reach: int):
-        self.entries = types.take(_type_numbers(words, len(types)))
+    def __init__(self, words: Words, head: Head, network: WindowNetwork):
+        reach = network.reach
+        self.entries, self.outside = head.look_up(words.hashes, network)
         self.places = np.arange(len(self.entries)) + reach * (words.owners + 1)
         self.stream = np.full(len(self.entries) + reach * (len(words.counts) + 1), EDGE_INPUT, np.uint16)
         self.stream[self.places] = self.entries["input"]
@@ -129,23 +177,71 @@ class _Examples:
         return self.stream.take(self.places[words, None] + self.shifts), self.entries["leaf"][words]
 
 
-def _type_numbers(words: Words, n_types: int) -> np.ndarray:
-    return (words.hashes % np.uint64(n_types)).astype(np.intp)
+def _n_own_inputs(network: WindowNetwork) -> int:
+    return network.n_inputs * 3 // 4
+
+
+def _shared_inputs(hashes: np.ndarray, network: WindowNetwork) -> np.ndarray:
+    first = _n_own_inputs(network)
+    return first + (hashes % np.uint64(network.n_inputs - first)).astype(np.intp)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a few million words at a time, so that a task never holds its whole vocabulary."""
 
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(pa.chunked_array(hashes, pa.int64()).value_counts().flatten(), ["word", "n"])
 
-def _weighted_change(model: MaskedModel, chunks: Iterator[Words], rate: float, rng: np.random.Generator) -> np.ndarray:
+    held = []
+    for batch in batches:
+        for _, texts in text_chunks(batch.column(0)):
+            held.append(Words(texts).hashes.view(np.int64))
+            if sum(map(len, held)) >= WORDS_AT_ONCE:
+                yield counted(held)
+                held = []
+    if held:
+        yield counted(held)
+
+
+def _uses_by_text(words: Words, places: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each text, its distinct words among ``places`` and how often it has each."""
+    numbers, distinct = pd.factorize(words.hashes[places].view(np.int64))
+    pairs, n_uses = np.unique(words.owners[places] * len(distinct) + numbers, return_counts=True)
+    owners, numbers = np.divmod(pairs, max(len(distinct), 1))
+    lengths = np.bincount(owners, minlength=len(words.counts))
+    return lists_of(distinct[numbers], lengths), lists_of(n_uses.astype(np.int32), lengths)
+
+
+def _tail_gains(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """The ``gain`` in each text's log-likelihood when its tail words have their own counts instead of none.
+
+    Gains are summed in fixed point, so that the order of the rows does not matter.
+    """
+    uses = scored.select("number", F.inline(F.arrays_zip("word", "n_uses")))
+    gain = F.rint(F.log1p(F.col("n_rows") / model.smoothing) * LOG_FIXED_POINT).cast("long") * F.col("n_uses")
+    return join_counted(uses, model.tail, ["word"]).groupBy("number").agg((F.sum(gain) / LOG_FIXED_POINT).alias("gain"))
+
+
+def _weighted_change(
+    network: WindowNetwork,
+    head: Head,
+    weights: np.ndarray,
+    chunks: Iterator[Words],
+    rate: float,
+    rng: np.random.Generator,
+) -> np.ndarray:
     """How one pass moves the weights, times its number of tokens, followed by that number.
 
     The change is in fixed point, so that its sum over tasks does not depend on their order.
     """
-    optimiser, n_tokens = Adam(model.weights.copy(), rate), 0
+    optimiser, n_tokens = Adam(weights.copy(), rate), 0
     for words in chunks:
-        examples, shuffled = _Examples(words, model.types, model.network.reach), rng.permutation(len(words.hashes))
+        examples, shuffled = _Examples(words, head, network), rng.permutation(len(words.hashes))
         n_batches = -(-len(shuffled) // BATCH_TOKENS)
         for number in range(n_batches):
-            optimiser.step(model.network.gradient(optimiser.weights, *examples[shuffled[number::n_batches]]))
+            optimiser.step(network.gradient(optimiser.weights, *examples[shuffled[number::n_batches]]))
         n_tokens += len(shuffled)
-    return np.append(np.rint((optimiser.weights - model.weights) * FIXED_POINT).astype(np.int64), 1) * n_tokens
+    return np.append(np.rint((optimiser.weights - weights) * FIXED_POINT).astype(np.int64), 1) * n_tokens
 
 
 def _summed(docs: DataFrame, compute: Callable[[Iterator[Words]], np.ndarray], length: int) -> np.ndarray:

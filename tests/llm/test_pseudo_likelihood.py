@@ -1,12 +1,13 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
 from cointide.llm.jobs import likelihood_scores
-from cointide.llm.pseudo_likelihood import N_TYPES, arrange_types, fit_masked_model, score_documents
+from cointide.llm.pseudo_likelihood import UNSEEN_SHARE, UNSEEN_WORDS, arrange_head, fit_masked_model, score_documents
 from cointide.llm.window_network import WindowNetwork
 from tests.llm.documents import (
     ODD_TEXTS,
@@ -14,6 +15,7 @@ from tests.llm.documents import (
     by_id,
     documents,
     numbered,
+    prose,
     with_clashing_columns,
     words_of,
 )
@@ -29,7 +31,7 @@ def paired_words(seed: int, n_pairs: int = 100) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = with_clashing_columns(numbered(spark, [*map(paired_words, range(1500)), *ODD_TEXTS])).coalesce(2)
-    return fit_masked_model(docs, epochs=2, n_types=1 << 14)
+    return fit_masked_model(docs, epochs=2, head_words=1 << 14)
 
 
 def test_the_gradient_matches_finite_differences():
@@ -46,12 +48,38 @@ def test_the_gradient_matches_finite_differences():
 
 def test_the_probabilities_of_all_word_types_sum_to_one():
     rng = np.random.default_rng(0)
-    types, leaf_counts = arrange_types(rng.poisson(1.0, 200), TINY)
+    head, leaf_counts = arrange_head(np.arange(150), rng.poisson(1.0, 150), 50 * 0.1, 0.1, TINY)
+    types, _ = head.look_up(np.arange(200, dtype=np.uint64), TINY)
     weights = TINY.initial_weights(leaf_counts, 0)
     logs = TINY.log_probabilities(weights + rng.normal(0, 0.5, len(weights)), np.tile([3, 5], (200, 1)), types["leaf"])
     assert np.exp(logs + types["log_share"]).sum() == pytest.approx(1)
 
 
+def test_an_unseen_word_does_not_borrow_the_count_of_one_with_a_like_hash(spark):
+    holders = {}
+    for unseen in map("word{}".format, range(100_000)):
+        if (frequent := holders.setdefault(xxhash.xxh3_64_intdigest(unseen.encode()) % 2**20, unseen)) != unseen:
+            break
+    untrained = fit_masked_model(numbered(spark, [f"{frequent} " * 100]), epochs=0)
+    scores = by_id(score_documents(numbered(spark, [frequent, unseen, "other"]), untrained))
+    assert scores[0].log_likelihood > scores[1].log_likelihood == pytest.approx(scores[2].log_likelihood)
+
+
+@pytest.mark.parametrize("head_words", [0, 20])
+def test_words_outside_the_head_are_scored_by_their_exact_counts(spark, head_words):
+    texts = [prose(n, 200) for n in range(30)]
+    counts = Counter(word for text in texts for word in text.split())
+    untrained = fit_masked_model(numbered(spark, texts), TINY, epochs=0, head_words=head_words)
+    assert len(untrained.head.words) == len(counts) - untrained.tail.count() <= head_words
+    smoothing, total = UNSEEN_SHARE * counts.total() / (len(counts) + UNSEEN_WORDS), (1 + UNSEEN_SHARE) * counts.total()
+    scored = score_documents(documents(spark, [*enumerate(texts), (0, texts[0]), (0, "never seen")]), untrained)
+    rows = scored.collect()
+    assert len(rows) == 32
+    for row in rows:
+        expected = sum(math.log((counts[word] + smoothing) / total) for word in row.text.split())
+        assert row.log_likelihood == pytest.approx(expected, abs=1e-3)
+
+
 def test_held_out_words_are_predicted_from_both_sides(spark, model):
     text = paired_words(-1)
     shuffled = " ".join(random.Random(0).sample(text.split(), 200))
@@ -64,9 +92,8 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
 def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     texts = [paired_words(-2, 4), "open1", *ODD_TEXTS[3:]]
     for doc, row in by_id(score_documents(numbered(spark, texts).coalesce(1), model)).items():
-        entries = [
-            model.types[xxhash.xxh3_64_intdigest(word.encode()) % len(model.types)] for word in words_of(texts[doc])
-        ]
+        hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(texts[doc])], np.uint64)
+        entries, _ = model.head.look_up(hashes, model.network)
         inputs, total = [0, 0, *(entry["input"] for entry in entries), 0, 0], 0.0
         for at, entry in enumerate(entries):
             context = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5]])
@@ -90,7 +117,7 @@ def test_an_empty_table_gives_a_uniform_model(spark):
     uniform = fit_masked_model(documents(spark, []))
     assert score_documents(documents(spark, []), uniform).collect() == []
     assert score_documents(numbered(spark, ["any words"]), uniform).first().pseudo_perplexity == pytest.approx(
-        N_TYPES, rel=1e-3
+        UNSEEN_WORDS, rel=1e-3
     )
 
 
