@@ -30,10 +30,11 @@ CUT_TEXT = "text string, removed_spans array<struct<start: int, stop: int>>"
 def remove_repeated_passages(docs: DataFrame, minhash: MinHash = MinHash(), min_words: int = MIN_WORDS) -> DataFrame:
     """Cut from ``text`` the paragraphs and passages that occur at an earlier place.
 
-    Paragraphs of ``min_words`` or more are linked if they collide in a band and their exact Jaccard index reaches the
+    Paragraphs of at least one shingle are linked if they collide in a band and their exact Jaccard index reaches the
     threshold. Of each connected component the first stays, by ``doc_id`` and position, and the others go, also within
-    one text. A passage of twice ``min_words`` that an earlier document has word for word is found wherever it starts,
-    and cut as far as it agrees with its first copy. Nothing shorter than ``min_words`` is ever cut.
+    one text. A passage of twice ``min_words`` that an earlier document, or an earlier part of the same text, has word
+    for word is found wherever it starts, and cut as far as it agrees with its first copy. Nothing shorter than a
+    shingle is ever cut.
 
     All rows and columns are returned, with ``removed_spans`` (ranges of word numbers from 0, ``stop`` excluded) and
     ``n_removed_words`` added. A null text stays null, a text that loses every word becomes empty, texts that share an
@@ -65,8 +66,11 @@ def remove_repeated_passages(docs: DataFrame, minhash: MinHash = MinHash(), min_
 
 def _exact_copies(units: DataFrame) -> DataFrame:
     """The units whose words occur earlier. An excerpt is ``at_edge`` unless other copies adjoin it on both sides."""
-    elsewhere = F.struct(*DOCUMENT_KEY) != F.struct(*(f"first.{name}" for name in DOCUMENT_KEY))
-    copies = _after_first(units.drop("buckets"), "node").where(~F.col("is_excerpt") | elsewhere).drop("n_rows")
+    # A stretch that overlaps its own first copy is not a second one.
+    past_first = F.struct(*DOCUMENT_KEY, "start") >= F.struct(
+        *(f"first.{name}" for name in DOCUMENT_KEY), F.col("first.stop").alias("start")
+    )
+    copies = _after_first(units.drop("buckets"), "node").where(past_first).drop("n_rows")
     in_text = Window.partitionBy(*DOCUMENT_KEY, "is_excerpt").orderBy("start")
     adjoined = (F.lag("stop").over(in_text) >= F.col("start")) & (F.lead("start").over(in_text) <= F.col("stop"))
     return copies.distinct().withColumn("at_edge", F.col("is_excerpt") & ~F.coalesce(adjoined, F.lit(False)))
@@ -136,7 +140,7 @@ def _units(batches: Iterator[pa.RecordBatch], minhash: MinHash, min_words: int)
         for first_row, texts in text_chunks(batch["text"]):
             words = Words(texts)
             lines = offsets([len(line.split()) for text in texts for line in text.split(b"\n")])
-            long_enough = np.diff(lines) >= min_words
+            long_enough = np.diff(lines) >= minhash.shingle_words
             starts, stops = lines[:-1][long_enough], lines[1:][long_enough]
             nodes = [xxhash.xxh3_64_intdigest(words.hashes[start:stop]) for start, stop in zip(starts, stops)]
             buckets = minhash.buckets(words, starts, stops)

@@ -108,8 +108,17 @@ def test_passages_are_cut_exactly_wherever_they_are_pasted(spark):
     assert (result[1].n_removed_words, list(map(tuple, result[1].removed_spans))) == (50, [(2, 52)])
 
 
+def test_repeats_within_one_line_and_short_paragraphs_go(spark):
+    passage, five, four, twenty = prose("passage", 51), prose("five", 5), prose("four", 4), prose("twenty", 20)
+    first = f"{five}\n{four}\n{twenty}"
+    texts = {f"a {passage} b {passage} c": f"a {passage} b c", first: first, f"{five}\n{four}": four, f"{twenty} d": ""}
+    result = remove_repeated_passages(numbered(spark, texts))
+    assert_rows(result.select("doc_id", "text"), enumerate(texts.values()))
+
+
 def test_the_job_cuts_into_every_long_repeat_and_touches_nothing_unique(spark, sample_dir):
     result, first_holders, seen = by_id(deduplicated_passages(spark, sample_dir)), {}, Counter()
+    short_paragraphs, n_cut_further = set(), 0
     for doc_id, text in sorted(read_documents(spark, sample_dir).select("doc_id", "text").collect()):
         words, removed = words_of(text), {at for span in result[doc_id].removed_spans for at in range(*span)}
         assert words_of(result[doc_id].text) == [word for at, word in enumerate(words) if at not in removed]
@@ -119,7 +128,16 @@ def test_the_job_cuts_into_every_long_repeat_and_touches_nothing_unique(spark, s
         seen.update(tuple(words[at : at + 5]) for at in range(len(words) - 4))
         for start, stop in result[doc_id].removed_spans:
             assert statistics.mean(seen[tuple(words[at : at + 5])] > 1 for at in range(start, stop - 4)) > 0.6
-    assert 0 < sum(row.n_removed_words > 0 for row in result.values()) < len(result) / 3
+        short_copies, start = set(), 0
+        for paragraph in (tuple(words_of(line)) for line in text.split("\n")):
+            if paragraph in short_paragraphs:
+                short_copies.update(range(start, start + len(paragraph)))
+            if 5 <= len(paragraph) < 25:
+                short_paragraphs.add(paragraph)
+            start += len(paragraph)
+        assert short_copies <= removed and result[doc_id].n_removed_words == len(removed)
+        n_cut_further += removed != short_copies
+    assert 0 < n_cut_further < len(result) / 3
 
 
 def test_a_crowded_bucket_loses_no_link(spark):
@@ -144,11 +162,12 @@ def test_fillings_of_one_template_are_settled_without_meeting_each_other(spark,
 
 def test_odd_rows_and_very_long_texts(spark):
     long, twice, inner, short = prose("long", 100_000), prose("twice", 30), prose("inner", 30), prose("short", 24)
-    stay = [*enumerate(ODD_TEXTS), (20, twice), (20, twice), (21, long), (22, short), (23, short), (24, "la " * 300)]
+    stay = [*enumerate(ODD_TEXTS), (20, twice), (20, twice), (21, long), (22, short)]
     ending = " ".join(long.split()[-60:])
     cut = {
         (None, f"top\n{twice}\nend"): "top\nend", (25, f"{inner}\nx\n{inner}"): f"{inner}\nx", (26, f"! {ending}"): "!"
     }
+    cut |= {(23, short): "", (24, "la " * 300): " ".join(["la"] * 25)}
     tied = [(27, f"{prose('tied', 40)}\n{end}") for end in "ab"]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, [*stay, *cut, *tied]))).collect()
     expected = [*stay, *((doc_id, text) for (doc_id, _), text in cut.items())]
