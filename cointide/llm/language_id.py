@@ -22,8 +22,7 @@ ORDER = 4
 DOCS_PER_LANGUAGE = 2000
 MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 500
-FALSE_REJECTION = 0.005
-MIN_MARGIN_BITS = 1.5
+FALSE_REJECTION = 0.0005
 SHORT_TEXT_CHARS = 60
 CALIBRATION_EVERY = 5
 SYMBOLS_AT_ONCE = 1 << 20
@@ -79,7 +78,8 @@ def fit_language_models(
 
     At most ``docs_per_language`` distinct, whole texts of each language are drawn. The languages share ``max_grams``
     equally and keep their most frequent n-grams, which bounds what is broadcast. Every fifth text is held back to set a
-    limit that rejects at most a share ``false_rejection`` of them; a language with fewer than five texts gets no limit.
+    limit that rejects about a share ``false_rejection`` of new texts; a language with fewer than five gets no limit.
+    One whose held-back texts all score alike takes its margin from those of the others, if they differ.
     """
     sample = store(_sample(labelled, docs_per_language, seed))
     grams_per_language = max_grams // max(sample.where(F.col("number") == 1).count(), 1)
@@ -209,14 +209,28 @@ def _calibrated(models: LanguageModels, held_back: DataFrame, false_rejection: f
     scored = identify_languages(held_back, models).where(F.col("lang") == F.col("lang_pred"))
     scored = scored.select("lang", "cross_entropy", "n_scored").toArrow().to_pandas()
     typical, margins = models.typical.copy(), models.margins.copy()
+    medians = scored.groupby("lang")["cross_entropy"].transform("median")
+    scored["excess"] = (scored["cross_entropy"] - medians) / np.sqrt(1 + SHORT_TEXT_CHARS / scored["n_scored"])
     for language, texts in scored.groupby("lang"):
         at = models.languages.index(language)
         typical[at] = texts["cross_entropy"].median()
-        excess = (texts["cross_entropy"] - typical[at]) / np.sqrt(1 + SHORT_TEXT_CHARS / texts["n_scored"])
-        margins[at] = max(excess.quantile(1 - false_rejection), MIN_MARGIN_BITS)
+        margins[at] = _margin((texts if texts["excess"].max() > 0 else scored)["excess"], false_rejection)
     return replace(models, typical=typical, margins=margins)
 
 
+def _margin(excess: pd.Series, false_rejection: float) -> float:
+    """The excess over the median that a new text passes with probability ``false_rejection``.
+
+    A sample's own quantile is too low when few texts lie beyond it. So an exponential tail is also fitted to the texts
+    above the median; its prediction bound is wider the fewer they are.
+    """
+    above = excess[excess > 0]
+    if above.empty or not false_rejection:
+        return np.inf
+    bound = above.sum() * ((len(above) / len(excess) / false_rejection) ** (1 / len(above)) - 1)
+    return max(excess.quantile(1 - false_rejection), bound)
+
+
 def _total_bits(texts: list[bytes], models: list[dict[str, np.ndarray]], order: int) -> tuple[np.ndarray, ...]:
     """The bits that each model needs for each text, the symbols in each text, and which texts have a letter."""
     symbols, starts, has_letter = symbols_of(texts, order)

@@ -87,6 +87,16 @@ def test_unknown_languages_are_rejected_and_known_ones_are_not(spark, models):
         assert row.lang_pred in ("ka", "br") and row.rejected == (row.lang_pred != languages[doc])
 
 
+def test_the_margin_follows_the_false_rejection_rate(spark):
+    labelled = documents(spark, [(n, prose(n, 40), "ka") for n in range(500)])
+    new = numbered(spark, [prose(("new", n), 40) for n in range(500)])
+    strict, lenient = (
+        identify_languages(new, fit_language_models(labelled, false_rejection=rate)).where("rejected").count() / 500
+        for rate in (0.2, 0.005)
+    )
+    assert 0.1 < strict < 0.3 and lenient < 0.02
+
+
 def test_the_whole_of_a_very_long_text_decides(spark, models):
     text = f"{prose(1, 60_000, 'ka')} {prose(2, 200_000, 'br')}"
     row = identify_languages(numbered(spark, [text]), models).first()
