@@ -180,10 +180,10 @@ def log_probabilities(grams: np.ndarray, models: list[dict[str, np.ndarray]]) ->
 
 
 def _sample(labelled: DataFrame, docs_per_language: int, seed: int) -> DataFrame:
-    """Each language's distinct texts with the lowest draws, numbered. Counts thin the rows before any is shuffled."""
+    """Each language's distinct texts with the lowest draws, numbered. They are thinned before any is shuffled."""
     draw = F.xxhash64(F.lit(seed), "text").alias("draw")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", draw)
-    share = F.least(2 * docs_per_language / F.count("*"), F.lit(1))
+    share = F.least(2 * docs_per_language / F.count_distinct("draw"), F.lit(1))
     last_draw = F.greatest((2 * share - 1) * 2.0**63, F.min("draw")).alias("last_draw")
     languages = store(rows.groupBy("lang").agg(last_draw))
     if languages.count() > MAX_LANGUAGES:

@@ -10,6 +10,7 @@ from cointide.llm.corpus import read_documents
 from cointide.llm.jobs import predicted_languages
 from cointide.llm.language_id import (
     N_CODE_POINTS,
+    _sample,
     drop_unidentified,
     fit_language_models,
     identify_languages,
@@ -130,6 +131,12 @@ def test_a_tie_goes_to_the_first_language_and_a_language_of_copies_is_learned(sp
     assert (tied.languages, row.lang_pred, row.score, row.rejected) == (["a", "b"], "a", 0.5, False)
 
 
+def test_copies_of_one_text_do_not_shrink_the_training_sample(spark):
+    texts = [*(prose(n, 10) for n in range(100)), *[prose(0, 10)] * 2000]
+    sample = _sample(documents(spark, [(n, text, "ka") for n, text in enumerate(texts)]), 50, seed=0)
+    assert len({row.text for row in sample.collect()}) == 50
+
+
 def test_without_labels_nothing_is_identified(spark):
     none = fit_language_models(documents(spark, []))
     result = identify_languages(numbered(spark, ["words", "1"]), none).select("lang_pred", "score", "rejected")
