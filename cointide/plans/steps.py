@@ -2,7 +2,6 @@
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,8 +197,3 @@ def share_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_filled_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share grid filled by Spark windows."""
     return interpolation.interpolate(share_grid(spark, data_dir), shares.SERIES, "yr", "pct").drop("fill_kind")
-
-
-def pandas_filled_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share grid filled by pandas, series by series. It must agree with the windows."""
-    return interpolation.fill_with(share_grid(spark, data_dir), shares.SERIES, "yr", "pct", pd.Series.interpolate)

@@ -52,4 +52,3 @@ SELECT study_id, month_start, cluster, regime, {list(REGIME_DESCRIPTIONS)}[clust
 SHARE_GRID = f"""{INPUTS}, {filled_between(2017, 2024)}
 SELECT panel_id, trait, grp, yr, CASE WHEN fill_kind = 'observed' THEN pct END AS pct FROM filled"""
 WINDOW_FILLED_SHARES = f"{INPUTS}, {filled_between(2017, 2024)} SELECT panel_id, trait, grp, yr, pct FROM filled"
-PANDAS_FILLED_SHARES = WINDOW_FILLED_SHARES
