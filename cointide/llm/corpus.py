@@ -85,4 +85,5 @@ def join_counted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: s
     rows_per_salt = F.greatest(groups.select(F.sum("n_rows")).scalar() / KEY_SLICES, F.lit(MIN_ROWS_PER_SALT))
     salts = F.ceil(F.col("n_rows") / rows_per_salt).cast("int").alias("n_salts")
     hot = groups.select(*keys, salts).where(F.col("n_salts") > 1)
-    return salted_join(rows, groups, keys, [name for name in rows.columns if name != "row"], how, hot)
+    spread_by = [name for name in rows.columns if name != "row"]
+    return salted_join(rows, groups, keys, spread_by, how, hot, may_broadcast=True)

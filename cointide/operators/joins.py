@@ -31,12 +31,16 @@ def salted_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     fans_out: bool = False,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which the hot keys of ``many`` are split over several tasks.
 
     Rows of a hot key are dealt out by the hash of ``spread_by``, and only that key's ``lookup`` rows are copied, once
     per salt. ``hot`` is a ``hot_keys`` table over some of the join columns, for when the skew can be measured on a
     cheaper table than ``many``. Set ``fans_out`` if ``lookup`` has many rows per key.
+
+    Only the hot keys are broadcast. ``may_broadcast`` leaves that choice to Spark, for stored tables whose files give
+    a fair measure of their size.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}.")
@@ -48,7 +52,18 @@ def salted_join(
     left, right = dealt.drop("n_salts"), copied.drop("n_salts")
     if fans_out:
         left, right = spread(left, *on, "salt"), spread(right, *on, "salt")
-    return left.join(right, [*on, "salt"], how).drop("salt")
+    keys = [*on, "salt"]
+    joined = left.join(right, keys, how) if may_broadcast else shuffled_join(left, right, keys, how)
+    return joined.drop("salt")
+
+
+def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join of two tables that both grow with the input. It sorts and merges, so neither is held in memory.
+
+    Left to itself, Spark broadcasts a side that it estimates to be small. It goes by compressed file sizes and does not
+    count rows that tasks generate, so a table of millions of rows can pass for a few megabytes.
+    """
+    return left.join(right.hint("merge"), list(on), how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
