@@ -7,7 +7,9 @@ import pytest
 from cointide.cli import JOBS
 from cointide.operators.joins import salted_join
 from cointide.plans.files import recover_dates
-from tests.support import write_tree
+from tests.support import interest_row, price_row, write_tables, write_tree
+
+MONTHS = range(1, 7)
 
 
 @pytest.fixture
@@ -31,6 +33,17 @@ def inner_joins_of(spark, spark_setting, capsys, monkeypatch):
     return methods
 
 
+@pytest.fixture
+def study_dir(spark, tmp_path):
+    """One study, with prices and interest that are made up for the test."""
+    return write_tables(
+        tmp_path,
+        price_rows=[price_row("A", f"2020-0{month}-01", str(1 + month % 4)) for month in MONTHS],
+        search_interest=[interest_row("t", f"2020-0{month}", str(10 * month)) for month in MONTHS],
+        studies=[(1, "A", "t")],
+    )
+
+
 def test_a_salted_join_broadcasts_a_side_only_on_request(spark, inner_joins_of):
     many, lookup = spark.range(20).selectExpr("id", "id % 4 AS key"), spark.range(4).toDF("key")
     assert inner_joins_of(salted_join, many, lookup, ["key"], ["id"]) == {"SortMergeJoin"}
@@ -41,3 +54,13 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
     # The quotes are made up for the test.
     root = write_tree(tmp_path, {"a.csv": "Date,Close\n13/02/2021,1\n01/02/2021,2\n"})
     assert inner_joins_of(recover_dates, spark, root) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "predict_price_direction",
+    ],
+)
+def test_monthly_series_and_studies_are_not_broadcast(spark, study_dir, inner_joins_of, name):
+    assert inner_joins_of(JOBS[name], spark, study_dir) == {"SortMergeJoin"}
