@@ -7,7 +7,7 @@ from cointide.functions.dates import month_number
 from cointide.functions.parsing import parse_interest, parse_month
 from cointide.functions.stats import mean
 from cointide.operators.columns import compute_once, greatest_per_key
-from cointide.operators.joins import salted_join
+from cointide.operators.joins import salted_join, shuffled_join
 
 EXPORT = ["term", "exported_at"]
 
@@ -43,7 +43,8 @@ def export_factors(values: DataFrame) -> DataFrame:
     """
     by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "interest"))).alias("by_month")
     latest_exports = values.groupBy("term").agg(F.max("exported_at").alias("exported_at"))
-    latest = values.join(latest_exports, EXPORT).groupBy("term", F.col("exported_at").alias("latest_at")).agg(by_month)
+    latest_values = shuffled_join(values, latest_exports, EXPORT)
+    latest = latest_values.groupBy("term", F.col("exported_at").alias("latest_at")).agg(by_month)
     theirs = F.try_element_at("by_month", "month_start")
     own_mean, their_mean = mean(F.when(theirs.isNotNull(), F.col("interest"))), mean(theirs)
     factor = F.when(F.col("exported_at") == F.max("latest_at"), 1.0).when(
@@ -56,7 +57,7 @@ def combined_exports(values: DataFrame, factors: DataFrame) -> DataFrame:
     """Each term's months with the mean, lowest and highest rescaled value of the exports that have a factor."""
     rescaled = F.col("interest") * F.col("factor")
     return (
-        values.join(factors.dropna(subset=["factor"]), EXPORT)
+        shuffled_join(values, factors.dropna(subset=["factor"]), EXPORT)
         .groupBy("term", "month_start")
         .agg(
             F.count("*").alias("n_exports"),
