@@ -62,6 +62,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "predict_price_direction",
         "rescale_interest_exports",
         "stage_row_counts",
+        "study_months",
     ],
 )
 def test_monthly_series_and_studies_are_not_broadcast(spark, study_dir, inner_joins_of, name):
