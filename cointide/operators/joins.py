@@ -37,7 +37,8 @@ def salted_join(
 
     Rows of a hot key are dealt out by the hash of ``spread_by``, and only that key's ``lookup`` rows are copied, once
     per salt. ``hot`` is a ``hot_keys`` table over some of the join columns, for when the skew can be measured on a
-    cheaper table than ``many``. Set ``fans_out`` if ``lookup`` has many rows per key.
+    cheaper table than ``many``. ``fans_out`` spreads the result over all shuffle partitions however small the sides
+    are; set it if ``lookup`` has many rows per key, or to keep rows spread that have just multiplied.
 
     Only the hot keys are broadcast. ``may_broadcast`` leaves that choice to Spark, for stored tables whose files give
     a fair measure of their size.

@@ -19,7 +19,8 @@ def align(studies: DataFrame, prices: DataFrame, interest: DataFrame, interest_f
     sides = [(prices, "symbol"), (interest, "term")]
     (first, first_key), (second, second_key) = reversed(sides) if interest_first else sides
     months = salted_join(studies, first, [first_key], ["study_id"], fans_out=True)
-    return salted_join(months, second, [second_key, "month_start"], ["study_id"], hot=hot_keys(studies, [second_key]))
+    hot = hot_keys(studies, [second_key])
+    return salted_join(months, second, [second_key, "month_start"], ["study_id"], hot=hot, fans_out=True)
 
 
 def align_repeated(studies: DataFrame, prices: DataFrame, interest: DataFrame) -> DataFrame:
