@@ -64,6 +64,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "stage_row_counts",
         "feature_vectors",
         "study_cluster_sizes",
+        "study_cluster_profiles",
         "study_months",
     ],
 )
