@@ -65,6 +65,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "feature_vectors",
         "study_cluster_sizes",
         "study_cluster_profiles",
+        "export_study_csv",
         "study_months",
     ],
 )
