@@ -67,6 +67,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "study_cluster_profiles",
         "export_study_csv",
         "interest_rank_corr",
+        "described_regimes",
         "study_months",
     ],
 )
