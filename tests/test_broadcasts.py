@@ -68,6 +68,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "export_study_csv",
         "interest_rank_corr",
         "described_regimes",
+        "ordered_cluster_sizes",
         "study_months",
     ],
 )
