@@ -69,6 +69,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "interest_rank_corr",
         "described_regimes",
         "ordered_cluster_sizes",
+        "study_months_preview",
         "study_months",
     ],
 )
