@@ -70,6 +70,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "described_regimes",
         "ordered_cluster_sizes",
         "study_months_preview",
+        "regime_spells",
         "study_months",
     ],
 )
