@@ -71,6 +71,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "ordered_cluster_sizes",
         "study_months_preview",
         "regime_spells",
+        "regime_transitions",
         "study_months",
     ],
 )
