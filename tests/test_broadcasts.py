@@ -73,6 +73,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "regime_spells",
         "regime_transitions",
         "regimes_per_study",
+        "rolling_interest_corr",
         "study_months",
     ],
 )
