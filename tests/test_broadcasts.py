@@ -69,6 +69,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "export_study_csv",
         "interest_rank_corr",
         "unscaled_clusters",
+        "pooled_centres",
         "described_regimes",
         "ordered_cluster_sizes",
         "study_months_preview",
