@@ -74,6 +74,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "ordered_cluster_sizes",
         "pooled_regimes",
         "study_months_preview",
+        "regime_holdout",
         "regime_spells",
         "regime_transitions",
         "regimes_per_study",
