@@ -76,6 +76,7 @@ def test_the_lines_of_price_files_are_not_broadcast(spark, tmp_path, inner_joins
         "study_months_preview",
         "regime_holdout",
         "regime_spells",
+        "regime_stability",
         "regime_transitions",
         "regimes_per_study",
         "rolling_interest_corr",
